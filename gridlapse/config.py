@@ -12,6 +12,12 @@ POLLS_PER_DAY = 24 * 60 // POLL_MINUTES
 # A county-day is significant when strictly more than this share of its customers is out at once.
 SIGNIFICANT_SHARE = 0.05
 
+# In counties with fewer customers than this, a single fault can already make a day significant.
+SIZABLE_CUSTOMERS = 1000
+
+# Feed coverage was thin before this year, which dilutes every rate.
+WELL_COVERED_SINCE = 2018
+
 # Customers in each year relative to the 2022 baseline count, by state name.
 GROWTH_FACTORS: Mapping[str, Mapping[int, float]] = {
     "Texas": {

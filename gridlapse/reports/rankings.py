@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlapse.config import SIGNIFICANT_SHARE
+from gridlapse.config import SIGNIFICANT_SHARE, SIZABLE_CUSTOMERS, WELL_COVERED_SINCE
 from gridlapse.functions.numbers import percent, round_half_even
 from gridlapse.operators.frames import top_k
 from gridlapse.operators.panel import has_outage, is_significant
@@ -15,10 +15,6 @@ from gridlapse.operators.panel import has_outage, is_significant
 _COUNTY = ("fips_code", "county")
 _FREQUENCY = ("significant_days", "total_days", "outage_pct_days", "avg_max_customers")
 
-# Feed coverage was thin before this year, which dilutes every rate.
-WELL_COVERED_SINCE = 2018
-SIZABLE_CUSTOMERS = 1000
-
 
 def _day_counts(share: float) -> list[Column]:
     significant = F.count_if(is_significant(share)).alias("significant_days")
