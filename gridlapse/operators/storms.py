@@ -38,11 +38,15 @@ def filed_reports(events: DataFrame, years: range) -> DataFrame:
     return dated.where(in_years(F.col("file_year"), years))
 
 
+def state_reports(events: DataFrame, state: State, years: range) -> DataFrame:
+    """The `filed_reports` of one state, with their fields as written."""
+    return filed_reports(events.where(is_in_state(state)), years)
+
+
 def typed_reports(events: DataFrame, state: State, years: range) -> DataFrame:
     """The state's reports with `begin_time` (null if unreadable), dollars and casualty counts."""
     return (
-        filed_reports(events, years)
-        .where(is_in_state(state))
+        state_reports(events, state, years)
         .withColumns(
             {
                 "begin_time": parse_storm_time(F.col("begin_date_time")),

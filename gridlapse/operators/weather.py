@@ -34,6 +34,24 @@ def wanted_observations(
     return thin_by_keys(wanted, station_map.select("station_id"))
 
 
+def first_observations(observations: DataFrame, elements: Sequence[str]) -> DataFrame:
+    """Long-form observations without repeats: the first valid one per station, date and element.
+
+    Values and dates stay as written, and `kept_lines` counts the valid rows behind each.
+    """
+    key = ["station_id", "date", "element"]
+    return (
+        observations.where(is_wanted(elements))
+        .dropna(subset=[*key, "value"])
+        .groupBy(*key)
+        .agg(
+            F.min_by(F.struct("value", "file_year"), "obs_seq").alias("first"),
+            F.count("*").alias("kept_lines"),
+        )
+        .select(*key, "first.*", "kept_lines")
+    )
+
+
 def _first(name: str, value: Column | str, order: Column | str) -> list[Column]:
     return [F.min_by(value, order).alias(name), F.min(order).alias(f"{name}_seq")]
 
