@@ -11,11 +11,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridlapse.functions.codes import lookup
-
 _DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
 _SCIENTIFIC = _DECIMAL + r"(?:[eE][+-]?[0-9]+)?"
-_SHORT_INTEGER = r"[0-9]{1,18}"
+_DIGITS_FIRST = r"[+-]?[0-9]++\.?[0-9]*+"
 
 # Suffixes of dollar amounts: thousand, million, billion. Lower case is not recognised.
 _DOLLAR_SCALES = {"K": 1e3, "M": 1e6, "B": 1e9}
@@ -44,15 +42,11 @@ def parse_decimal(text: Column) -> Column:
 
 def parse_count(text: Column) -> Column:
     """A number truncated toward zero; null if it is unreadable or does not fit a bigint."""
-    whole_part = F.regexp_replace(text, r"\A *(?<sign>[+-]?)(?<whole>[0-9]*).*", "${sign}0${whole}")
+    exact = F.substring_index(text, ".", 1).try_cast("bigint")
     approximate = text.try_cast("double")
-    return (
-        F.when(_reads_as(text, _SHORT_INTEGER), text.try_cast("bigint"))
-        .when(_reads_as(text, _DECIMAL), whole_part.try_cast("bigint"))
-        .when(
-            _reads_as(text, _SCIENTIFIC) & (F.abs(approximate) < 2.0**63),
-            approximate.try_cast("bigint"),
-        )
+    return F.when(_reads_as(text, _DIGITS_FIRST), exact).when(
+        _reads_as(text, _SCIENTIFIC) & (F.abs(approximate) < 2.0**63),
+        approximate.try_cast("bigint"),
     )
 
 
@@ -61,14 +55,17 @@ def count_or_zero(text: Column) -> Column:
     return F.coalesce(parse_count(text), F.lit(0))
 
 
-def dollars_or_zero(text: Column) -> Column:
-    """An amount such as `750` or `2.50K` in dollars; 0 if it is unreadable or overflows."""
+def parse_dollars(text: Column) -> Column:
+    """An amount such as `750` or `2.50K` in dollars; null if unreadable, infinite on overflow."""
     suffixes = "".join(_DOLLAR_SCALES)
-    amount = F.trim(text)
-    scale = F.coalesce(lookup(F.right(amount, F.lit(1)), _DOLLAR_SCALES), F.lit(1.0))
-    dollars = F.rtrim(amount, F.lit(suffixes)).try_cast("double") * scale
-    readable = _reads_as(text, f"{_SCIENTIFIC}[{suffixes}]?") & is_finite(dollars)
-    return F.when(readable, dollars).otherwise(0.0)
+    scales = [F.when(text.contains(suffix), scale) for suffix, scale in _DOLLAR_SCALES.items()]
+    dollars = F.rtrim(text, F.lit(f"{suffixes} ")).try_cast("double") * F.coalesce(*scales, F.lit(1))
+    return F.when(_reads_as(text, f"{_SCIENTIFIC}[{suffixes}]?"), dollars)
+
+
+def finite_or_zero(value: Column) -> Column:
+    """0 in place of null, NaN and the infinities."""
+    return F.when(is_finite(value), value).otherwise(0.0)
 
 
 def flag(condition: Column) -> Column:

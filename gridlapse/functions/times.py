@@ -6,16 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gridlapse.config import POLL_MINUTES
-from gridlapse.functions.codes import lookup
 
 MICROS_PER_HOUR = 3_600_000_000
 
-_MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+_MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 _SEASONS = ("winter", "spring", "summer", "autumn")
 
 # Storm start times look like 15-FEB-21 06:00:00. Two-digit years from 69 on are in the 1900s.
 _STORM_TIME = r"\A[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2} [0-9]{1,2}:[0-9]{1,2}:[0-5]?[0-9]\z"
-_FIRST_YEAR_OF_1900S = 69
+_FIRST_YEAR_OF_1900S = "69"
 
 # Counting from the first day of the calendar keeps offsets positive, so division rounds down.
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
@@ -36,14 +35,13 @@ def parse_compact_date(text: Column) -> Column:
 
 def parse_storm_time(text: Column) -> Column:
     """A time like `15-FEB-21 06:00:00`; null for other text and for impossible times."""
-    parts = F.split(text, "[- :]")
-    day, short_year, hour, minute, second = (parts[i].try_cast("int") for i in (0, 2, 3, 4, 5))
-    year = short_year + F.when(short_year >= _FIRST_YEAR_OF_1900S, 1900).otherwise(2000)
-    letters = "".join(sorted(set("".join(_MONTHS))))
-    month_name = F.translate(parts[1], letters.upper(), letters)
-    month = lookup(month_name, {name: number for number, name in enumerate(_MONTHS, start=1)})
-    moment = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
-    return F.when(text.rlike(_STORM_TIME), moment)
+    day, year_and_clock = F.substring_index(text, "-", 1), F.substring_index(text, "-", -1)
+    month_name = F.lower(F.substring(F.substring_index(text, "-", 2), -3, 3))
+    month = F.find_in_set(month_name, F.lit(_MONTHS))
+    short_year = F.substring(year_and_clock, 1, 2)
+    year = F.concat(F.when(short_year >= _FIRST_YEAR_OF_1900S, "19").otherwise("20"), short_year)
+    iso = F.concat_ws(" ", F.concat_ws("-", year, month, day), F.substring_index(text, " ", -1))
+    return F.when(text.rlike(_STORM_TIME), iso.try_cast("timestamp_ntz"))
 
 
 def parse_year(text: Column) -> Column:
@@ -76,6 +74,11 @@ def month_number(time_column: str) -> Column:
     return F.year(time_column) * 12 + F.month(time_column) - 1
 
 
+def block_of_days(time_column: str, days: int) -> Column:
+    """The running number of the stretch of `days` days that holds a date or time."""
+    return F.floor(F.unix_date(F.to_date(time_column)) / days)
+
+
 def season(day: Column) -> Column:
     """The meteorological season; winter is December to February."""
     return F.get(F.lit(list(_SEASONS)), F.floor(F.month(day) % 12 / 3).cast("int"))

@@ -17,6 +17,10 @@ from gridlapse.operators.panel import is_significant
 ALL_COUNTIES = "all"
 
 
+def _mean(value: Column, weight: Column) -> Column:
+    return F.try_divide(F.sum(value * weight), F.sum(weight))
+
+
 class OutageRisk:
     """A class-balanced logistic model, fitted on construction.
 
@@ -37,14 +41,17 @@ class OutageRisk:
             "fips_code", "date", "label", risk.alias("risk"), flag(risk >= 0.5).alias("predicted")
         )
 
-    def _log_odds_by_signal(self) -> dict[str, Column]:
+    def _log_odds_by_signal(self) -> DataFrame:
+        """One row per training example and signal, with the signal's part of the log-odds."""
         model, position = self.classifier.model, count()
-        parts = {}
+        parts = []
         for signal in self.signals:
             indexes = [next(position) for _ in signal.terms]
-            slopes = [float(model.coefficients[i]) if model else 0.0 for i in indexes]
-            parts[signal.name] = sum(F.col("terms")[i] * b for i, b in zip(indexes, slopes))
-        return parts
+            slopes = {i: float(model.coefficients[i]) if model else 0.0 for i in indexes}
+            log_odds = sum(F.col("terms")[i] * slope for i, slope in slopes.items())
+            names = F.lit(signal.group).alias("signal_group"), F.lit(signal.name).alias("signal")
+            parts.append(F.struct(*names, log_odds.alias("log_odds")))
+        return self.examples.training.select("fips_code", "label", "days", F.inline(F.array(*parts)))
 
     def signal_importance(self) -> DataFrame:
         """How far each signal moves the risk over the training days, per county and for `all`.
@@ -55,39 +62,19 @@ class OutageRisk:
         `effect_when_significant` is the mean signed effect on significant days, if there are any.
         """
         parts = self._log_odds_by_signal()
-        days = self.examples.training.select(
-            "fips_code", "label", *[part.alias(name) for name, part in parts.items()]
-        )
-        average_day = days.agg(*[F.avg(name).alias(name) for name in parts]).first()
-        weight = lookup(F.col("label"), self.classifier.label_weights).cast("double")
-
-        def sums(name: str) -> list[Column]:
-            effect = F.col(name) - F.lit(average_day[name])
-            return [
-                F.sum(F.abs(effect) * weight).alias("absolute"),
-                F.sum(effect * F.col("label")).alias("signed"),
-            ]
-
-        per_signal = [
-            F.struct(F.lit(s.group).alias("signal_group"), F.lit(s.name).alias("signal"), *sums(s.name))
-            for s in self.signals
-        ]
+        days, weight = F.col("days"), F.col("weight")
+        label_weight = lookup(F.col("label"), self.classifier.label_weights).cast("double")
+        average = parts.groupBy("signal").agg(_mean(F.col("log_odds"), days).alias("average"))
+        effect = F.col("log_odds") - F.col("average")
         county = Window.partitionBy("fips_code")
         return (
-            days.groupBy("fips_code")
-            .agg(
-                F.sum(weight).alias("weight"),
-                F.sum("label").alias("significant_days"),
-                F.array(*per_signal).alias("signals"),
-            )
+            parts.join(average, "signal")
+            .withColumn("weight", days * label_weight)
             .withColumn("fips_code", F.explode(F.array("fips_code", F.lit(ALL_COUNTIES))))
-            .select("fips_code", "weight", "significant_days", F.inline("signals"))
             .groupBy("fips_code", "signal_group", "signal")
             .agg(
-                (F.sum("absolute") / F.sum("weight")).alias("importance"),
-                F.try_divide(F.sum("signed"), F.sum("significant_days")).alias(
-                    "effect_when_significant"
-                ),
+                _mean(F.abs(effect), weight).alias("importance"),
+                _mean(effect, days * F.col("label")).alias("effect_when_significant"),
             )
             .withColumn("share_pct", percent("importance", F.sum("importance").over(county)))
             .withColumn("rank", F.row_number().over(county.orderBy(F.desc("importance"), "signal")))

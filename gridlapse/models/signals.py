@@ -18,9 +18,6 @@ from gridlapse.operators.storms import category_columns
 _HOT = 35
 _WINDY = 7
 
-# No honest term comes near this size, so clipping to it only disarms wild sensor values.
-_TERM_LIMIT = 100.0
-
 
 class Signal(NamedTuple):
     group: str
@@ -38,7 +35,7 @@ def _excess(value: Column) -> Column:
 
 def standing_signals() -> list[Signal]:
     """What is known about a day in advance: the season, the county's size and the feed's era."""
-    angle = F.col("day_of_year") * (2 * math.pi / 365.25)
+    angle = F.col("month") * (2 * math.pi / 12)
     waves = [wave(angle * harmonic) for harmonic in (1, 2) for wave in (F.sin, F.cos)]
     return [
         Signal("season", "time_of_year", waves),
@@ -66,6 +63,7 @@ def earlier_day_signals() -> list[Signal]:
     timeline = county_timeline()
     earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
     with_outage, without = (F.count_if(test).over(earlier) for test in (has_outage(), ~has_outage()))
+    log_odds = F.log((with_outage + 1) / (without + 1))
 
     def days_ago(column: str, days: int = 1) -> Column:
         return F.lag(column, days).over(timeline)
@@ -74,12 +72,15 @@ def earlier_day_signals() -> list[Signal]:
         Signal("history", "last_two_days", [days_ago("outage_flag"), days_ago("outage_flag", 2)]),
         Signal("history", "last_size", [_log_size("previous_peak"), _log_size(days_ago("outage_hours"))]),
         Signal("history", "last_month", [F.col("outage_days_30d")]),
-        Signal("history", "long_run_odds", [F.log((with_outage + 1) / (without + 1))]),
+        Signal("history", "long_run_odds", [F.rint(log_odds * 10) / 10]),
         Signal("history", "last_weather", [days_ago("any_storm"), _log_size(days_ago("prcp"))]),
     ]
 
 
-def term_array(signals: Sequence[Signal]) -> Column:
-    """All terms in order, as an array of finite doubles in which missing is 0."""
-    values = [F.nanvl(F.coalesce(t.cast("double"), F.lit(0.0)), F.lit(0.0)) for s in signals for t in s.terms]
-    return F.array(*[F.least(F.greatest(v, F.lit(-_TERM_LIMIT)), F.lit(_TERM_LIMIT)) for v in values])
+def term_columns(signals: Sequence[Signal]) -> dict[str, Column]:
+    """All terms in order, by name, as doubles that may still be missing or wild."""
+    return {
+        f"{signal.name}_{number}": term.cast("double")
+        for signal in signals
+        for number, term in enumerate(signal.terms)
+    }

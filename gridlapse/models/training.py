@@ -12,17 +12,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlapse.functions.codes import lookup
-from gridlapse.models.signals import Signal, term_array
-from gridlapse.runtime import materialize
+from gridlapse.models.signals import Signal, term_columns
+from gridlapse.runtime import materialize, shuffle_partitions
 
 FIRST_HELD_OUT_YEAR = 2022
 
 _PENALTY = 0.003
+_TOLERANCE = 1e-5
+
+# No honest term comes near this size, so clipping to it only disarms wild sensor values.
+_TERM_LIMIT = 100
 
 
 @dataclass(frozen=True)
 class Examples:
-    """Rows of `fips_code`, `date`, `label`, `terms` and `features`, split by time."""
+    """Rows of `fips_code`, `label`, `terms` and `features`, split by time.
+
+    A held-out row has its `date`. A training row stands for a number of identical `days`: most days
+    have neither weather nor storms, so counting them shrinks every pass of the fit several times.
+    """
 
     training: DataFrame
     held_out: DataFrame
@@ -31,11 +39,26 @@ class Examples:
 def split_examples(
     days: DataFrame, label: Column, signals: Sequence[Signal], first_held_out_year: int
 ) -> Examples:
-    """Compute the label and terms once, for all the passes that fitting and scoring make."""
-    columns = "fips_code", "date", label.alias("label"), term_array(signals).alias("terms")
-    examples = materialize(days.select(*columns)).withColumn("features", array_to_vector("terms"))
-    is_held_out = F.year("date") >= first_held_out_year
-    return Examples(examples.where(~is_held_out), examples.where(is_held_out))
+    """Turn county-days into examples. Missing terms become 0."""
+    terms = term_columns(signals)
+    tamed = ", ".join(
+        f"least(greatest(nanvl(coalesce({name}, 0), 0), -{_TERM_LIMIT}), {_TERM_LIMIT})"
+        for name in terms
+    )
+
+    def with_features(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("terms", F.expr(f"array({tamed})")).drop(*terms)
+        return rows.withColumn("features", array_to_vector("terms"))
+
+    key = ["fips_code", "label", *terms]
+    # The coalesce moves no rows. It keeps the terms out of the code generated for the joins below
+    # them, which together would be a method too long for the JVM to compile.
+    staged = days.coalesce(shuffle_partitions(days.sparkSession))
+    labelled = staged.withColumns({"label": label, **terms})
+    is_held_out = F.col("year") >= first_held_out_year
+    training = labelled.where(~is_held_out).groupBy(*key).agg(F.count("*").alias("days"))
+    held_out = labelled.where(is_held_out).select(*key, "date")
+    return Examples(materialize(with_features(training)), with_features(held_out))
 
 
 @dataclass(frozen=True)
@@ -48,13 +71,14 @@ class Classifier:
     @classmethod
     def fit(cls, training: DataFrame, balanced: bool) -> Classifier:
         """With `balanced`, both labels get the same total weight, however rare one of them is."""
-        counts = dict(training.groupBy("label").count().collect())
+        counts = dict(training.groupBy("label").sum("days").collect())
         total = sum(counts.values())
         weights = {label: total / (2 * n) if balanced else 1.0 for label, n in counts.items()}
         if len(weights) < 2:
             return cls(weights, None)
-        weighted = training.withColumn("weight", lookup(F.col("label"), weights))
-        return cls(weights, LogisticRegression(weightCol="weight", regParam=_PENALTY).fit(weighted))
+        weighted = training.withColumn("weight", F.col("days") * lookup(F.col("label"), weights))
+        learner = LogisticRegression(weightCol="weight", regParam=_PENALTY, tol=_TOLERANCE)
+        return cls(weights, learner.fit(weighted))
 
     def score(self, examples: DataFrame) -> DataFrame:
         """Add `score`, the probability of label 1; without a model, the only label ever seen."""
@@ -67,4 +91,5 @@ def regress(examples: Examples) -> DataFrame:
     """The held-out examples with the `prediction` of a ridge regression; 0 without training."""
     if examples.training.isEmpty():
         return examples.held_out.withColumn("prediction", F.lit(0.0))
-    return LinearRegression(regParam=_PENALTY).fit(examples.training).transform(examples.held_out)
+    model = LinearRegression(weightCol="days", regParam=_PENALTY).fit(examples.training)
+    return model.transform(examples.held_out)

@@ -36,9 +36,11 @@ def _quantile(share: float) -> Column:
     return below + (above - below) * F.max(position - F.floor(position))
 
 
-def _describe(
-    counts: DataFrame, by: Sequence[str], quantiles: Mapping[str, float], *extra: Column
-) -> DataFrame:
+def with_rows_through(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add to each distinct `value` the running sum of `weight` up to it, and its group's `total`.
+
+    Only the band totals of a group meet in one window. `counts` is read twice.
+    """
     banded = counts.withColumn("band", _band(F.col("value")))
     bands_of_group = Window.partitionBy(*by)
     bands = (
@@ -56,6 +58,14 @@ def _describe(
         banded.withColumn("within_band", within_band)
         .join(bands, [*by, "band"])
         .withColumn("rows_through", F.col("before") + F.col("within_band"))
+    )
+
+
+def _describe(
+    counts: DataFrame, by: Sequence[str], quantiles: Mapping[str, float], *extra: Column
+) -> DataFrame:
+    return (
+        with_rows_through(counts, by)
         .groupBy(*by)
         .agg(
             F.coalesce(F.sum("weight"), F.lit(0)).alias("count"),

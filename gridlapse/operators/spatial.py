@@ -1,7 +1,7 @@
 """Exact planar joins on `lat` and `lon`, each turned into an equi-join on grid cells.
 
 None of them forces a broadcast: Spark broadcasts the indexed side while it is small, and otherwise
-shuffles by cell and splits crowded cells.
+shuffles by cell and splits crowded cells. The geometry is written in SQL, where it reads best.
 """
 
 from __future__ import annotations
@@ -11,138 +11,118 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlapse.functions.numbers import is_finite
-
 _WORLD_DEGREES = 360.0
-_POLYGON_CELL_DEGREES = 0.5
+_POLYGON_CELL_DEGREES = 0.25
 _SEARCH_DEGREES = (0.75, 4.0)
 
 # Cells are a hair wider than the distance they answer for, so rounding cannot hide a neighbour.
 _CELL_MARGIN = 1.000001
 
+# A cell is numbered row * _ROW + column.
+_ROW = 1 << 32
 
-def _grid_line(degrees: Column, size: float) -> Column:
-    """The grid row or column of a coordinate. Impossible coordinates share the outermost ones."""
-    shifted = F.least(F.greatest(degrees + _WORLD_DEGREES / 2, F.lit(0.0)), F.lit(_WORLD_DEGREES))
-    return F.floor(shifted / size)
+_DISTANCE = "sqrt((lat - site.lat) * (lat - site.lat) + (lon - site.lon) * (lon - site.lon))"
+
+# Starting from an edge's southern end gives both sides of a shared border the same crossing.
+_EDGE_IS_EAST = """
+    south.lat <= lat AND north.lat > lat AND lon < south.lon
+        + try_divide((lat - south.lat) * (north.lon - south.lon), north.lat - south.lat)
+"""
 
 
-def _cell(row: Column, column: Column) -> Column:
-    return F.shiftleft(row, 32) + column
+def _grid_line(degrees: str, size: float) -> str:
+    """The grid row or column of a coordinate. Impossible coordinates share the outermost ones."""
+    return f"floor(least(greatest({degrees} + 180, 0), 360) / {size}D)"
 
 
-def _own_cell(size: float) -> Column:
-    return _cell(_grid_line(F.col("lat"), size), _grid_line(F.col("lon"), size))
+def _own_cell(size: float) -> str:
+    return f"{_grid_line('lat', size)} * {_ROW} + {_grid_line('lon', size)}"
 
 
 def _sites_by_cell(sites: DataFrame, labels: Sequence[str], size: float) -> DataFrame:
     """Each site as one struct, listed under its own cell and the eight around it."""
-    steps = [(rows << 32) + columns for rows in (-1, 0, 1) for columns in (-1, 0, 1)]
-    return sites.withColumn("step", F.explode(F.lit(steps))).select(
-        (_own_cell(size) + F.col("step")).alias("cell"),
-        F.struct("lat", "lon", *labels).alias("site"),
+    steps = ", ".join(str(rows * _ROW + columns) for rows in (-1, 0, 1) for columns in (-1, 0, 1))
+    return sites.selectExpr("*", f"explode(array({steps})) AS step").selectExpr(
+        f"{_own_cell(size)} + step AS cell", f"struct(lat, lon, {', '.join(labels)}) AS site"
     )
 
 
-def _distance_to_site() -> Column:
-    north, east = F.col("lat") - F.col("site.lat"), F.col("lon") - F.col("site.lon")
-    return F.sqrt(north * north + east * east)
-
-
-def nearest_site(
+def with_nearest_site(
     points: DataFrame,
     sites: DataFrame,
     labels: Sequence[str],
+    wanted: Column | bool = True,
     search_degrees: Sequence[float] = _SEARCH_DEGREES,
 ) -> DataFrame:
-    """Add to each distinct point the `labels` of its nearest site and `distance_deg` to it.
+    """Add to each distinct point a struct `nearest` of `distance_deg` and that site's `labels`.
 
     The search widens in steps. A point is settled once it has a site within the step's radius, as
     no nearer one can lie outside the cells searched. The last step spans the map, so there is no
-    cut-off. Ties go to the lowest labels.
+    cut-off. Ties go to the lowest labels. Points that are not `wanted` get null.
     """
-    candidate = F.when(
-        F.isnotnull("site"),
-        F.struct(_distance_to_site().alias("distance_deg"), *[f"site.{name}" for name in labels]),
-    )
-    found, best, unsettled = points, F.lit(None), F.lit(True)
+    fields = ", ".join(f"site.{name}" for name in labels)
+    candidate = F.expr(f"if(site IS NULL, NULL, struct({_DISTANCE} AS distance_deg, {fields}))")
+    found, nearest, unsettled = points, F.lit(None), F.lit(True)
     for radius in (*search_degrees, _WORLD_DEGREES):
         size = radius * _CELL_MARGIN
         found = (
-            found.withColumn("cell", F.when(unsettled, _own_cell(size)))
+            found.withColumn("cell", F.when(unsettled & wanted, F.expr(_own_cell(size))))
             .join(_sites_by_cell(sites, labels, size), "cell", "left")
             .groupBy(*points.columns)
-            .agg(F.min(F.least(best, candidate)).alias("best"))
+            .agg(F.min(F.least(nearest, candidate)).alias("nearest"))
         )
-        best = F.col("best")
-        unsettled = best.isNull() | (best["distance_deg"] > radius)
-    return found.where(best.isNotNull()).select(
-        *points.columns, *[f"best.{name}" for name in (*labels, "distance_deg")]
-    )
+        nearest = F.col("nearest")
+        unsettled = F.expr(f"nearest IS NULL OR nearest.distance_deg > {radius}D")
+    return found
 
 
 def neighbor_pairs(sites: DataFrame, key: str, radius: float) -> DataFrame:
     """Every `key` with each other key (`neighbor`) at most `radius` degrees away, both ways."""
     size = radius * _CELL_MARGIN
     return (
-        sites.withColumn("cell", _own_cell(size))
+        sites.withColumn("cell", F.expr(_own_cell(size)))
         .join(_sites_by_cell(sites, [key], size), "cell")
-        .where((_distance_to_site() <= radius) & (F.col(key) != F.col(f"site.{key}")))
-        .select(key, F.col(f"site.{key}").alias("neighbor"))
+        .where(f"{_DISTANCE} <= {radius}D AND {key} != site.{key}")
+        .selectExpr(key, f"site.{key} AS neighbor")
         .distinct()
     )
 
 
-def _edges(rings: Column) -> Column:
-    """The edges from point `a` to point `b` of all rings, without those that lack a coordinate."""
-
-    def of_ring(ring: Column) -> Column:
-        ends = F.slice(ring, 2, F.size(ring))
-        return F.transform(ends, lambda end, i: F.struct(ring[i].alias("a"), end.alias("b")))
-
-    edges = F.flatten(F.transform(F.array_compact(rings), of_ring))
-    return F.filter(edges, lambda e: is_finite(e.a.lat + e.a.lon + e.b.lat + e.b.lon))
+def _edges_by_cell(polygons: DataFrame, labels: Sequence[str], size: float) -> DataFrame:
+    """Each usable edge, listed under the cells from which a ray due east has to count it.
 
+    A ray that starts west of a closed outline crosses it evenly, so those cells are left out. An
+    outline with a gap, from a missing coordinate for instance, is listed all the way west.
+    """
+    finite = "abs({0}.lat + {0}.lon) < double('inf')".format
+    closed = f"""forall(array_compact(rings), ring ->
+        get(ring, 0) <=> get(ring, size(ring) - 1) AND forall(ring, p -> {finite("p")}))"""
 
-def _polygons_by_cell(polygons: DataFrame, labels: Sequence[str], size: float) -> DataFrame:
-    """Each polygon under the cells it may cover, with only the edges that reach that grid row."""
-
-    def extent(axis: str) -> tuple[Column, Column]:
-        ends = F.concat(f"edges.a.{axis}", f"edges.b.{axis}")
-        return _grid_line(F.array_min(ends), size), _grid_line(F.array_max(ends), size)
-
-    def reaches_row(edge: Column) -> Column:
-        rows = _grid_line(edge.a.lat, size), _grid_line(edge.b.lat, size)
-        return F.col("row").between(F.least(*rows), F.greatest(*rows))
-
-    # A ray from west of a closed outline crosses it evenly. One with a gap can be hit from afar.
-    closed = F.sort_array("edges.a") == F.sort_array("edges.b")
-    west, east = extent("lon")
-    return (
-        polygons.select(F.struct(*labels).alias("area"), _edges(F.col("rings")).alias("edges"))
-        .withColumn("closed", closed)
-        .withColumn("row", F.explode(F.sequence(*extent("lat"))))
-        .withColumn("edges", F.filter("edges", reaches_row))
-        .withColumn("column", F.explode(F.sequence(F.when(F.col("closed"), west).otherwise(0), east)))
-        .select(_cell(F.col("row"), F.col("column")).alias("cell"), "area", "edges")
-    )
-
-
-def _passes_east_of_point(edge: Column) -> Column:
-    lat, lon = F.col("lat"), F.col("lon")
-
-    # Starting from the southern end gives both sides of a shared border the same crossing.
-    def crossing(south: Column, north: Column) -> Column:
-        return south.lon + (lat - south.lat) * (north.lon - south.lon) / (north.lat - south.lat)
+    def lines(low: str, high: str) -> str:
+        return f"explode(sequence({_grid_line(low, size)}, {_grid_line(high, size)}))"
 
+    piece = ["area", "outline", "west"]
+    ends = "struct(a.lat, a.lon), struct(b.lat, b.lon)"
     return (
-        F.when((edge.a.lat <= lat) & (edge.b.lat > lat), crossing(edge.a, edge.b) > lon)
-        .when((edge.b.lat <= lat) & (edge.a.lat > lat), crossing(edge.b, edge.a) > lon)
-        .otherwise(False)
+        polygons.select(*labels, "rings")
+        .distinct()
+        .selectExpr(
+            f"struct({', '.join(labels)}) AS area",
+            "xxhash64(rings) AS outline",
+            f"if({closed}, array_min(flatten(array_compact(rings)).lon), double('-inf')) AS west",
+            "rings",
+        )
+        .selectExpr(*piece, "explode(rings) AS ring")
+        .selectExpr(*piece, "inline(arrays_zip(ring, slice(ring, 2, size(ring)))) AS (a, b)")
+        .where(f"{finite('a')} AND {finite('b')} AND a.lat != b.lat")
+        .selectExpr(*piece, f"least({ends}) AS south", f"greatest({ends}) AS north")
+        .selectExpr("*", lines("south.lat", "north.lat") + " AS cell_row")
+        .selectExpr("*", lines("west", "greatest(south.lon, north.lon)") + " AS cell_column")
+        .selectExpr(f"cell_row * {_ROW} + cell_column AS cell", "area", "outline", "south", "north")
     )
 
 
-def containing_polygon(
+def with_containing_polygon(
     points: DataFrame,
     polygons: DataFrame,
     labels: Sequence[str],
@@ -153,11 +133,13 @@ def containing_polygon(
     A point is inside if a ray due east crosses an odd number of edges, so holes are outside and a
     rectangle owns its west and south borders only. Overlaps go to the lowest labels.
     """
-    inside = F.size(F.filter("edges", _passes_east_of_point)) % 2 == 1
+    crossed = F.expr(f"{_own_cell(cell_degrees)} = cell AND {_EDGE_IS_EAST}")
     return (
-        points.withColumn("cell", _own_cell(cell_degrees))
-        .join(_polygons_by_cell(polygons, labels, cell_degrees), "cell", "left")
+        points.distinct()
+        .join(_edges_by_cell(polygons, labels, cell_degrees), crossed, "left")
+        .groupBy(*points.columns, "area", "outline")
+        .agg(F.expr("count(*) % 2 = 1 AS inside"))
         .groupBy(*points.columns)
-        .agg(F.min(F.when(inside, F.col("area"))).alias("area"))
+        .agg(F.expr("min(area) FILTER (WHERE inside) AS area"))
         .select(*points.columns, "area.*")
     )

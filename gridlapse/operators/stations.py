@@ -72,7 +72,7 @@ def county_points(centroids: DataFrame) -> DataFrame:
 def geocode(stations: DataFrame, polygons: DataFrame) -> DataFrame:
     """Add the county, of any state, whose boundary contains the station, and `resolved`."""
     counties = polygons.withColumn("fips_code", pad_code("fips_code"))
-    located = spatial.containing_polygon(stations, counties, COUNTY)
+    located = spatial.with_containing_polygon(stations, counties, COUNTY)
     return located.withColumn("resolved", F.isnotnull("fips_code"))
 
 
@@ -81,28 +81,37 @@ def boundary_mapping(geocoded: DataFrame) -> DataFrame:
     return geocoded.where("resolved").drop("resolved")
 
 
-def centroid_mapping(stations: DataFrame, centroids: DataFrame, state: State) -> DataFrame:
-    """Add the state's county with the nearest centroid, in plain degrees and at any distance."""
-    in_state = county_points(centroids).where(F.col("fips_code").startswith(state.fips))
-    return spatial.nearest_site(stations, in_state, COUNTY)
+def _state_points(centroids: DataFrame, state: State) -> DataFrame:
+    return county_points(centroids).where(F.col("fips_code").startswith(state.fips))
 
 
-def _tagged(mapping: DataFrame, source: str) -> DataFrame:
-    return mapping.select(*STATION, *COUNTY, F.lit(source).alias("source"))
+def centroid_mapping(stations: DataFrame, centroids: DataFrame, state: State) -> DataFrame:
+    """Add the state's county with the nearest centroid, in plain degrees and at any distance."""
+    found = spatial.with_nearest_site(stations, _state_points(centroids, state), COUNTY)
+    return found.where(F.isnotnull("nearest")).select(
+        *stations.columns, *[f"nearest.{name}" for name in (*COUNTY, "distance_deg")]
+    )
 
 
 def merge_mappings(primary: DataFrame, fallback: DataFrame) -> DataFrame:
     """All rows of a primary mapping, however it was made, and the fallback for other stations."""
+
+    def tagged(mapping: DataFrame, source: str) -> DataFrame:
+        return mapping.select(*STATION, *COUNTY, F.lit(source).alias("source"))
+
     remaining = fallback.join(primary, "station_id", "left_anti")
-    return _tagged(primary, BOUNDARY_SOURCE).unionByName(_tagged(remaining, CENTROID_SOURCE))
+    return tagged(primary, BOUNDARY_SOURCE).unionByName(tagged(remaining, CENTROID_SOURCE))
 
 
 def place_stations(
     stations: DataFrame, polygons: DataFrame, centroids: DataFrame, state: State
 ) -> DataFrame:
-    """The final station map. Only stations outside every boundary go to the centroid search."""
-    geocoded = geocode(stations, polygons)
-    outside = geocoded.where(~F.col("resolved")).select(*STATION)
-    return _tagged(boundary_mapping(geocoded), BOUNDARY_SOURCE).unionByName(
-        _tagged(centroid_mapping(outside, centroids, state), CENTROID_SOURCE)
-    )
+    """The final station map in one pass: only stations outside every boundary seek a centroid."""
+    resolved = F.col("resolved")
+    sites = _state_points(centroids, state)
+    found = spatial.with_nearest_site(geocode(stations, polygons), sites, COUNTY, wanted=~resolved)
+    return found.select(
+        *STATION,
+        *[F.coalesce(name, f"nearest.{name}").alias(name) for name in COUNTY],
+        F.when(resolved, BOUNDARY_SOURCE).otherwise(CENTROID_SOURCE).alias("source"),
+    ).where(F.isnotnull("fips_code"))

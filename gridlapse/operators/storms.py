@@ -11,9 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlapse.config import OTHER_CATEGORY, STORM_CATEGORIES, State
-from gridlapse.functions.codes import LOCAL_WIDTH, county_code, pad_code
-from gridlapse.functions.numbers import count_or_zero, dollars_or_zero, flag, nan_to_null
-from gridlapse.functions.times import in_years, parse_storm_time
+from gridlapse.functions.codes import LOCAL_WIDTH, county_code, lookup, pad_code
+from gridlapse.functions.numbers import (
+    count_or_zero,
+    finite_or_zero,
+    flag,
+    nan_to_null,
+    parse_dollars,
+)
+from gridlapse.functions.times import parse_storm_time
 from gridlapse.sources.file_names import storm_file_year
 
 Taxonomy = Mapping[str, Sequence[str]]
@@ -35,7 +41,7 @@ def is_in_state(state: State) -> Column:
 def filed_reports(events: DataFrame, years: range) -> DataFrame:
     """Reports from any revision of the files of `years`, with that `file_year`."""
     dated = events.withColumn("file_year", storm_file_year(F.col("source_file")))
-    return dated.where(in_years(F.col("file_year"), years))
+    return dated.where(F.col("file_year").isin(list(years)))
 
 
 def state_reports(events: DataFrame, state: State, years: range) -> DataFrame:
@@ -45,14 +51,15 @@ def state_reports(events: DataFrame, state: State, years: range) -> DataFrame:
 
 def typed_reports(events: DataFrame, state: State, years: range) -> DataFrame:
     """The state's reports with `begin_time` (null if unreadable), dollars and casualty counts."""
+    amounts = "damage_property", "damage_crops"
     return (
         state_reports(events, state, years)
+        .withColumns({name: parse_dollars(F.col(name)) for name in amounts})
+        .withColumns({name: finite_or_zero(F.col(name)) for name in amounts})
         .withColumns(
             {
                 "begin_time": parse_storm_time(F.col("begin_date_time")),
                 "magnitude": nan_to_null(F.col("magnitude")),
-                "damage_property": dollars_or_zero(F.col("damage_property")),
-                "damage_crops": dollars_or_zero(F.col("damage_crops")),
                 "injuries": count_or_zero(F.col("injuries_direct")),
                 "deaths": count_or_zero(F.col("deaths_direct")),
             }
@@ -77,8 +84,8 @@ def zone_of_report() -> Column:
 
 
 def _category(taxonomy: Taxonomy) -> Column:
-    named = [F.when(F.col("event_type").isin(*types), name) for name, types in taxonomy.items()]
-    return F.coalesce(*named, F.lit(OTHER_CATEGORY))
+    by_type = {kind: name for name, kinds in taxonomy.items() for kind in kinds}
+    return F.coalesce(lookup(F.col("event_type"), by_type), F.lit(OTHER_CATEGORY))
 
 
 def locate_reports(
@@ -90,15 +97,15 @@ def locate_reports(
     the same outer join, so the reports are scanned once.
     """
     is_county, is_zone = (F.col("cz_type") == kind for kind in (COUNTY_REPORT, ZONE_REPORT))
-    fips_code = F.when(is_county, county_code("state_fips", "cz_fips")).otherwise(zones.fips_code)
     return (
         typed.where((is_county | is_zone) & F.isnotnull("begin_time"))
+        .withColumn("own_county", F.when(is_county, county_code("state_fips", "cz_fips")))
         .join(zones, is_zone & (pad_code("cz_fips", LOCAL_WIDTH) == zones.zone), "left")
         .select(
             "event_id",
             "source_file",
             "cz_type",
-            fips_code.alias("fips_code"),
+            F.coalesce("own_county", "fips_code").alias("fips_code"),
             "begin_time",
             "event_type",
             _category(taxonomy).alias("category"),

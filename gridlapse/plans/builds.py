@@ -125,15 +125,9 @@ def check_station_days(data: Datasets) -> Outcome:
 def build_weather(
     data: Datasets, output: str, run: Delivery | None = None, station_map: DataFrame | None = None
 ) -> Outcome:
-    """Store daily county weather and, apart, the tally of observations with malformed dates.
-
-    Dates are checked after averaging, so that both tables come from one pass over the archive.
-    """
+    """Store daily county weather and, apart, the tally of observations with malformed dates."""
     elements = data.study.elements
-    days = data.observed_days(data.listed_station_map if station_map is None else station_map)
-    averaged = materialize(
-        weather.county_weather(days, elements, F.sum("observations").alias("observations"))
-    )
+    averaged = data.averaged_weather(data.listed_station_map if station_map is None else station_map)
     malformed = store(weather.malformed_dates(averaged), output, "weather_set_aside")
     table = store(weather.with_real_dates(averaged), output, COUNTY_WEATHER, run)
     return _outcome(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gridlapse.config import DEFAULT_STUDY, State, Study
 from gridlapse.operators import outages, panel, regions, stations, storms, weather
 from gridlapse.operators.features import align_county_days
-from gridlapse.runtime import materialize
+from gridlapse.runtime import map_concurrently, materialize
 from gridlapse.sources.inputs import Inputs, TableFolder
 
 
@@ -63,7 +63,8 @@ class Datasets:
         return panel.coverage_by_year(self.source("coverage_history"), [self.study.state])
 
     @cached_property
-    def _state_rollup(self) -> DataFrame:
+    def state_rollup(self) -> DataFrame:
+        """`outage_rollup`, materialized and labelled with the state, as the panels need it."""
         return materialize(self.outage_rollup).withColumn("state", F.lit(self.study.state.name))
 
     def _panel(self, rollup: DataFrame, coverage: DataFrame) -> DataFrame:
@@ -73,12 +74,12 @@ class Datasets:
     @cached_property
     def outage_panel(self) -> DataFrame:
         """The dense panel, with separate rows for each spelling of a county."""
-        return self._panel(self._state_rollup, self.coverage).drop("state")
+        return self._panel(self.state_rollup, self.coverage).drop("state")
 
     @cached_property
     def county_days(self) -> DataFrame:
         """The dense panel with each county code once, and no county name."""
-        return self._panel(self._state_rollup.drop("county"), self.coverage).drop("state")
+        return self._panel(self.state_rollup.drop("county"), self.coverage).drop("state")
 
     def multi_state_panel(self, states: Sequence[State]) -> DataFrame:
         """The dense panels of several states from one scan, told apart by `state`."""
@@ -89,7 +90,7 @@ class Datasets:
     @cached_property
     def panel_counties(self) -> DataFrame:
         """The distinct county codes of the panel."""
-        return self._state_rollup.select("fips_code").distinct()
+        return self.state_rollup.select("fips_code").distinct()
 
     @cached_property
     def neighbors(self) -> DataFrame:
@@ -148,11 +149,30 @@ class Datasets:
         wanted = weather.wanted_observations(self.source("weather_obs"), station_map, years, elements)
         return weather.station_days(wanted, station_map, elements)
 
+    def averaged_weather(self, station_map: DataFrame) -> DataFrame:
+        """County-days under the given map, with dates still as written.
+
+        Checking dates after this point parses each once per county instead of once per
+        observation, and yields the weather and the rows set aside from the same pass.
+        """
+        days, observations = self.observed_days(station_map), F.sum("observations")
+        return materialize(
+            weather.county_weather(days, self.study.elements, observations.alias("observations"))
+        )
+
+    @cached_property
+    def _listed_weather(self) -> DataFrame:
+        return self.averaged_weather(self.listed_station_map)
+
     @cached_property
     def weather(self) -> DataFrame:
         """Daily county weather."""
-        days = weather.with_real_dates(self.observed_days(self.listed_station_map))
-        return weather.county_weather(days, self.study.elements)
+        return weather.with_real_dates(self._listed_weather)
+
+    @cached_property
+    def weather_set_aside(self) -> DataFrame:
+        """The observations left out of `weather` for their date, tallied by county and text."""
+        return weather.malformed_dates(self._listed_weather)
 
     @cached_property
     def zones(self) -> DataFrame:
@@ -172,14 +192,18 @@ class Datasets:
     @cached_property
     def storm_days(self) -> DataFrame:
         """Daily county storm flags and totals."""
-        return storms.county_storms(self.located_storms)
+        return materialize(storms.county_storms(self.located_storms))
+
+    def together(self, *tables: str) -> list[DataFrame]:
+        """Several of the tables above by name, computed side by side as their sources differ."""
+        return map_concurrently(self.spark, lambda name: getattr(self, name), tables)
 
     @cached_property
     def features(self) -> DataFrame:
         """`outage_panel` with weather and storms."""
-        return align_county_days(self.outage_panel, self.weather, self.storm_days)
+        return align_county_days(*self.together("outage_panel", "weather", "storm_days"))
 
     @cached_property
     def county_day_features(self) -> DataFrame:
         """`county_days` with weather and storms; what the models learn from."""
-        return align_county_days(self.county_days, self.weather, self.storm_days)
+        return align_county_days(*self.together("county_days", "weather", "storm_days"))

@@ -6,20 +6,23 @@ same step that publishes its rows, so after any stop it is safe to offer it agai
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlapse.config import DEFAULT_STUDY, Study
 from gridlapse.functions.codes import lookup
-from gridlapse.functions.times import month_number
+from gridlapse.functions.times import block_of_days, in_years
 from gridlapse.operators import outages, stations, storms, weather
 from gridlapse.operators.features import COUNTY_DAY
 from gridlapse.plans.datasets import Datasets
 from gridlapse.runtime import materialize
 from gridlapse.sources.store import Delivery, StoredTable
 
+# Logs are filed in periods of this many days. Shorter ones suit frequent, very large deliveries.
+LOG_DAYS = 365
+
 
 def upsert(table: StoredTable, rows: DataFrame, key: Sequence[str], delivery: Delivery) -> None:
     """Insert `rows`, in place of stored rows with the same key. The key must fix the period."""
@@ -32,6 +35,16 @@ def upsert(table: StoredTable, rows: DataFrame, key: Sequence[str], delivery: De
         table.replace_periods(kept.unionByName(rows), periods, delivery)
 
 
+def merge_by_year(
+    merge: Callable[[DataFrame, Delivery], None], rows: DataFrame, years: range
+) -> None:
+    """Offer each yearly file present in `rows` as a delivery, so overlapping runs count it once."""
+    year = F.col("file_year")
+    present = rows.where(in_years(year, years)).select(year).distinct().collect()
+    for (file_year,) in sorted(present):
+        merge(rows.where(year == file_year), Delivery(str(file_year)))
+
+
 class DailyOutages:
     """The daily rollup, with the first and last yearly file that contributed to each row."""
 
@@ -67,10 +80,15 @@ class CountyWeather:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, station_map: DataFrame, study: Study = DEFAULT_STUDY
+        self,
+        spark: SparkSession,
+        path: str,
+        station_map: DataFrame,
+        study: Study = DEFAULT_STUDY,
+        log_days: int = LOG_DAYS,
     ):
         self.table = StoredTable(spark, path, F.year("date"))
-        self.station_days = StoredTable(spark, f"{path}/station_days", month_number("date"))
+        self.station_days = StoredTable(spark, f"{path}/station_days", block_of_days("date", log_days))
         self.set_aside = StoredTable(spark, f"{path}/set_aside")
         self.station_map = station_map
         self.study = study

@@ -1,6 +1,6 @@
-"""Ready-made queries of the default study, each a function of `(spark, data_dir)`.
+"""Ready-made queries, each a function of a session, a folder of Parquet inputs and a study.
 
-`data_dir` holds the Parquet inputs. Queries that store tables do so in a fresh folder under
-`spark.checkpoint.dir`; use `gridlapse.plans` or the command line to choose the study and the output.
-Beside each module, a `_sql` module states the same results in DuckDB SQL for the tests.
+Queries that store tables do so in a fresh folder under `spark.checkpoint.dir`; the jobs in
+`gridlapse.plans` take an output folder instead. Beside each module, a `_sql` module states the same
+results for the default study in DuckDB SQL, which the tests compare them with.
 """

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlapse.config import DEFAULT_STUDY
+from gridlapse.config import DEFAULT_STUDY, Study
 from gridlapse.plans.builds import OUTAGE_PANEL, store
 from gridlapse.plans.datasets import Datasets
 from gridlapse.plans.report_pack import write_report_pack
@@ -12,102 +12,138 @@ from gridlapse.reports import calendar, outage_days, rankings
 from gridlapse.runtime import scratch_folder
 
 
-def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Datasets.from_tables(spark, data_dir).outage_panel
+def _panel(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
+    return Datasets.from_tables(spark, data_dir, study).outage_panel
 
 
-def outage_report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
+def outage_report_pack(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Store the panel and every report on it, and return the headline figures."""
     output = scratch_folder(spark, "reports")
-    panel = store(_panel(spark, data_dir), output, OUTAGE_PANEL)
-    return write_report_pack(panel, DEFAULT_STUDY.years, output)
+    panel = store(_panel(spark, data_dir, study), output, OUTAGE_PANEL)
+    return write_report_pack(panel, study.years, output)
 
 
-def county_year_outage_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def county_year_outage_rates(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """The percentage of days with a significant outage, for every county and year."""
-    return rankings.county_year_rates(_panel(spark, data_dir))
+    return rankings.county_year_rates(_panel(spark, data_dir, study))
 
 
-def county_year_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+def county_year_heatmap(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """The county-by-year matrix of those percentages for the 30 most affected counties."""
-    return rankings.county_year_heatmap(_panel(spark, data_dir), DEFAULT_STUDY.years)
+    return rankings.county_year_heatmap(_panel(spark, data_dir, study), study.years)
 
 
-def top_counties_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_counties_by_frequency(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """The 20 counties most often over 5% without power, for all years and from 2018."""
-    return rankings.most_frequent(_panel(spark, data_dir), DEFAULT_STUDY.years)
+    return rankings.most_frequent(_panel(spark, data_dir, study), study.years)
 
 
-def top_sizable_counties(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_sizable_counties(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """The frequency ranking among counties with at least 1,000 customers."""
-    return rankings.most_frequent_sizable(_panel(spark, data_dir))
+    return rankings.most_frequent_sizable(_panel(spark, data_dir, study))
 
 
-def top_burden_counties(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_burden_counties(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """The five counties with the greatest cumulative outage burden."""
-    return rankings.greatest_burden(_panel(spark, data_dir))
+    return rankings.greatest_burden(_panel(spark, data_dir, study))
 
 
-def top_peak_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_peak_days(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The ten county-days with the most customers out at once."""
-    return rankings.highest_peaks(_panel(spark, data_dir))
+    return rankings.highest_peaks(_panel(spark, data_dir, study))
 
 
-def covered_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def covered_year_summary(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Outage frequency and severity in each year whose feed coverage is known."""
-    return calendar.covered_years(_panel(spark, data_dir))
+    return calendar.covered_years(_panel(spark, data_dir, study))
 
 
-def monthly_outage_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_outage_frequency(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """The share of county-days with an outage, and with a significant one, per month."""
-    return calendar.monthly_frequency(_panel(spark, data_dir))
+    return calendar.monthly_frequency(_panel(spark, data_dir, study))
 
 
-def monthly_outage_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_outage_severity(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """The median peak on significant days, per month."""
-    return calendar.monthly_severity(_panel(spark, data_dir))
+    return calendar.monthly_severity(_panel(spark, data_dir, study))
 
 
-def outage_days_per_county_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def outage_days_per_county_year(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """How many days with an outage a typical county has in a year."""
-    return outage_days.days_per_county_year(_panel(spark, data_dir))
+    return outage_days.days_per_county_year(_panel(spark, data_dir, study))
 
 
-def outage_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def outage_duration_stats(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Median, mean, upper percentiles and maximum of daily outage hours."""
-    return outage_days.duration_stats(_panel(spark, data_dir))
+    return outage_days.duration_stats(_panel(spark, data_dir, study))
 
 
-def outage_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def outage_duration_histogram(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Daily outage hours in 50 equal bins."""
-    return outage_days.duration_histogram(_panel(spark, data_dir))
+    return outage_days.duration_histogram(_panel(spark, data_dir, study))
 
 
-def outage_duration_box_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def outage_duration_box_by_year(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Box-plot figures of daily outage hours for each year."""
-    return outage_days.duration_boxes(_panel(spark, data_dir))
+    return outage_days.duration_boxes(_panel(spark, data_dir, study))
 
 
-def impact_ratio_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def impact_ratio_stats(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Outage shape as daily total over daily peak: low for spikes, high for sustained outages."""
-    return outage_days.impact_stats(_panel(spark, data_dir))
+    return outage_days.impact_stats(_panel(spark, data_dir, study))
 
 
-def impact_ratio_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def impact_ratio_histogram(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Daily total over daily peak, capped at 96, in 50 equal bins."""
-    return outage_days.impact_histogram(_panel(spark, data_dir))
+    return outage_days.impact_histogram(_panel(spark, data_dir, study))
 
 
-def outage_day_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def outage_day_sample(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """A repeatable random sample of 10,000 outage days."""
-    return outage_days.day_sample(_panel(spark, data_dir))
+    return outage_days.day_sample(_panel(spark, data_dir, study))
 
 
-def outage_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def outage_class_balance(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """How rare outage days and significant days are, overall and in covered years."""
-    return outage_days.class_balance(_panel(spark, data_dir))
+    return outage_days.class_balance(_panel(spark, data_dir, study))
 
 
-def outage_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def outage_day_summary(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """The typical outage day: median and mean of peak, hours and percentage affected."""
-    return outage_days.typical_day(_panel(spark, data_dir))
+    return outage_days.typical_day(_panel(spark, data_dir, study))

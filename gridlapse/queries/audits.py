@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridlapse.config import DEFAULT_STUDY, Study
 from gridlapse.plans import builds
 from gridlapse.plans.datasets import Datasets
 from gridlapse.reports import input_audits, output_audits
@@ -14,12 +15,9 @@ _FETCHED_YEARS = range(2014, 2023)
 
 
 def _processed_tables(data: Datasets) -> dict[str, DataFrame]:
-    return {
-        builds.OUTAGE_PANEL: data.outage_panel,
-        builds.STATION_MAP: data.station_map,
-        builds.COUNTY_WEATHER: data.weather,
-        builds.COUNTY_STORMS: data.storm_days,
-    }
+    names = builds.OUTAGE_PANEL, builds.STATION_MAP, builds.COUNTY_WEATHER, builds.COUNTY_STORMS
+    tables = data.together("outage_panel", "station_map", "weather", "storm_days")
+    return dict(zip(names, tables, strict=True))
 
 
 def source_file_sync(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,9 +26,9 @@ def source_file_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return input_audits.file_status(manifest, landed, expected_outage_files(_FETCHED_YEARS))
 
 
-def ingest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_funnel(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Rows read and kept per source and yearly file, so that a missing or thin year shows."""
-    data = Datasets.from_tables(spark, data_dir)
+    data = Datasets.from_tables(spark, data_dir, study)
     facts = [data.source(table) for table in ("outage_readings", "weather_obs", "storm_events")]
     return input_audits.ingest_funnel(*facts, data.listed_station_map, data.study)
 
@@ -40,30 +38,39 @@ def reading_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return input_audits.reading_faults(read_table(spark, data_dir, "outage_readings"))
 
 
-def coverage_year_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_year_audit(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Which study years have coverage figures, and what they are."""
-    data = Datasets.from_tables(spark, data_dir)
+    data = Datasets.from_tables(spark, data_dir, study)
     return input_audits.coverage_years(data.coverage, data.study.years)
 
 
-def customer_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_match_rate(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """How much of the outage panel found a customer count."""
-    return output_audits.customer_match(Datasets.from_tables(spark, data_dir).outage_panel)
+    return output_audits.customer_match(Datasets.from_tables(spark, data_dir, study).outage_panel)
 
 
-def county_source_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def county_source_gaps(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Which sources cover each county, to find gaps and conflicting names before joining."""
-    data = Datasets.from_tables(spark, data_dir)
-    return output_audits.source_gaps(
-        data.outage_rollup, data.station_map, data.weather, data.storm_days, data.customers
-    )
+    data = Datasets.from_tables(spark, data_dir, study)
+    tables = data.together("state_rollup", "station_map", "weather", "storm_days")
+    return output_audits.source_gaps(*tables, data.customers)
 
 
-def output_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def output_column_profile(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """The type and the number of values of every column in the four processed tables."""
-    return output_audits.column_profile(_processed_tables(Datasets.from_tables(spark, data_dir)))
+    return output_audits.column_profile(_processed_tables(Datasets.from_tables(spark, data_dir, study)))
 
 
-def processed_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def processed_table_summary(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Rows, columns, counties and date range of the four processed tables, without storing them."""
-    return output_audits.table_summary(_processed_tables(Datasets.from_tables(spark, data_dir)))
+    return output_audits.table_summary(_processed_tables(Datasets.from_tables(spark, data_dir, study)))

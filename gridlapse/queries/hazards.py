@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridlapse.config import DEFAULT_STUDY, Study
 from gridlapse.operators.storm_windows import outage_response
 from gridlapse.plans import builds
 from gridlapse.plans.datasets import Datasets
@@ -11,37 +12,49 @@ from gridlapse.reports import hazards
 from gridlapse.runtime import scratch_folder
 
 
-def county_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def county_day_features(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Build and store one county-day table with outages, weather and storms."""
-    data = Datasets.from_tables(spark, data_dir)
+    data = Datasets.from_tables(spark, data_dir, study)
     return builds.build_features(data, scratch_folder(spark, "features")).table
 
 
-def storm_category_outage_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+def storm_category_outage_lift(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """How much more often significant outages occur with each kind of storm than without any."""
-    data = Datasets.from_tables(spark, data_dir)
-    return hazards.storm_lift(data.county_days, data.storm_days)
+    data = Datasets.from_tables(spark, data_dir, study)
+    return hazards.storm_lift(*data.together("county_days", "storm_days"))
 
 
-def storm_outage_response(spark: SparkSession, data_dir: str) -> DataFrame:
+def storm_outage_response(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """For each storm and county, the peak in the six hours before and in the day after."""
-    data = Datasets.from_tables(spark, data_dir)
+    data = Datasets.from_tables(spark, data_dir, study)
     return outage_response(data.located_storms, data.readings)
 
 
-def weather_outage_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_outage_correlation(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """The correlation of each weather element with the share of customers out, by season."""
-    data = Datasets.from_tables(spark, data_dir)
-    return hazards.weather_correlation(data.county_days, data.weather)
+    data = Datasets.from_tables(spark, data_dir, study)
+    return hazards.weather_correlation(*data.together("county_days", "weather"))
 
 
-def outage_rate_by_weather_band(spark: SparkSession, data_dir: str) -> DataFrame:
+def outage_rate_by_weather_band(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Risk curves: how often outages occur in each band of heat, cold, rain and wind."""
-    data = Datasets.from_tables(spark, data_dir)
-    return hazards.weather_bands(data.county_days, data.weather)
+    data = Datasets.from_tables(spark, data_dir, study)
+    return hazards.weather_bands(*data.together("county_days", "weather"))
 
 
-def county_weather_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def county_weather_sensitivity(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """One linear fit per county of how rain and wind raise the share of customers out."""
-    data = Datasets.from_tables(spark, data_dir)
-    return hazards.weather_sensitivity(data.county_days, data.weather)
+    data = Datasets.from_tables(spark, data_dir, study)
+    return hazards.weather_sensitivity(*data.together("county_days", "weather"))

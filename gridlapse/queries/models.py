@@ -4,36 +4,53 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridlapse.config import DEFAULT_STUDY, Study
 from gridlapse.models import forecasts
+from gridlapse.models.evaluation import scorecard
 from gridlapse.models.outage_risk import OutageRisk
 from gridlapse.models.seasonal_clusters import seasonal_clusters
 from gridlapse.plans.datasets import Datasets
 
 
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Datasets.from_tables(spark, data_dir).county_day_features
+def _features(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
+    return Datasets.from_tables(spark, data_dir, study).county_day_features
 
 
-def significant_outage_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def significant_outage_classifier(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """The risk of a significant outage from a day's weather, storms and season."""
-    return OutageRisk(_features(spark, data_dir)).held_out_scores()
+    return OutageRisk(_features(spark, data_dir, study)).held_out_scores()
 
 
-def outage_signal_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def outage_signal_importance(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Which weather, storm and seasonal signals move that risk, overall and per county."""
-    return OutageRisk(_features(spark, data_dir)).signal_importance()
+    return OutageRisk(_features(spark, data_dir, study)).signal_importance()
 
 
-def outage_peak_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def outage_peak_regression(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """The size of an outage day's peak from county size, season, weather and storms."""
-    return forecasts.peak_size(_features(spark, data_dir))
+    return forecasts.peak_size(_features(spark, data_dir, study))
 
 
-def next_day_outage_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_day_outage_forecast(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """The probability, one day ahead, that each county will have an outage."""
-    return forecasts.next_day_outage(_features(spark, data_dir))
+    return forecasts.next_day_outage(_features(spark, data_dir, study))
 
 
-def county_seasonal_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_scorecard(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """The held-out accuracy of the three predictive models, to judge a refit by."""
+    return scorecard(_features(spark, data_dir, study))
+
+
+def county_seasonal_clusters(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Four groups of counties by their seasonal pattern of significant outages."""
-    return seasonal_clusters(Datasets.from_tables(spark, data_dir).county_days)
+    return seasonal_clusters(Datasets.from_tables(spark, data_dir, study).county_days)

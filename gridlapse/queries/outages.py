@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlapse.config import TEXAS_AND_NEIGHBORS, Study
+from gridlapse.config import DEFAULT_STUDY, TEXAS_AND_NEIGHBORS, Study
 from gridlapse.operators import episodes, history, regions
 from gridlapse.plans import builds
 from gridlapse.plans.datasets import Datasets
@@ -13,14 +13,18 @@ from gridlapse.runtime import scratch_folder
 from gridlapse.sources.inputs import read_table
 
 
-def outage_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def outage_daily_rollup(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Peak, sum and duration of the readings for each county and day that has any."""
-    return Datasets.from_tables(spark, data_dir).outage_rollup
+    return Datasets.from_tables(spark, data_dir, study).outage_rollup
 
 
-def outage_daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def outage_daily_panel(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Build and store the dense county-day panel with customers, coverage and calendar columns."""
-    data = Datasets.from_tables(spark, data_dir)
+    data = Datasets.from_tables(spark, data_dir, study)
     return builds.build_outage_panel(data, scratch_folder(spark, "panel")).table
 
 
@@ -30,15 +34,17 @@ def multi_state_outage_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return data.multi_state_panel(TEXAS_AND_NEIGHBORS)
 
 
-def outage_panel_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def outage_panel_csv_export(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Publish the panel as sorted CSV and read it back with its types."""
-    panel = Datasets.from_tables(spark, data_dir).outage_panel
+    panel = Datasets.from_tables(spark, data_dir, study).outage_panel
     return builds.export_csv(panel, scratch_folder(spark, "export"))
 
 
-def outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def outage_episodes(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Whole outages with their true durations, which the daily table cuts at midnight."""
-    readings = Datasets.from_tables(spark, data_dir).readings
+    readings = Datasets.from_tables(spark, data_dir, study).readings
     return episodes.find_episodes(episodes.slot_levels(readings))
 
 
@@ -47,28 +53,38 @@ def state_concurrent_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes.concurrent_peaks(read_table(spark, data_dir, "outage_readings"))
 
 
-def significant_outage_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def significant_outage_streaks(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Runs of consecutive days on which a county had a significant outage."""
-    return history.significant_streaks(Datasets.from_tables(spark, data_dir).county_days)
+    return history.significant_streaks(Datasets.from_tables(spark, data_dir, study).county_days)
 
 
-def outage_rolling_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def outage_rolling_trends(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Each county-day beside the county's outage history up to the day before."""
-    trends = history.with_trends(Datasets.from_tables(spark, data_dir).county_days)
+    trends = history.with_trends(Datasets.from_tables(spark, data_dir, study).county_days)
     return trends.select("fips_code", "date", "max_customers_out", *history.TREND_COLUMNS)
 
 
-def county_reliability_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+def county_reliability_indices(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Hours without power per customer, which makes large and small counties comparable."""
-    return history.reliability_indices(Datasets.from_tables(spark, data_dir).county_days)
+    return history.reliability_indices(Datasets.from_tables(spark, data_dir, study).county_days)
 
 
-def regional_outage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def regional_outage_clusters(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Significant days that touch in space and time, grouped into regional events."""
-    data = Datasets.from_tables(spark, data_dir)
+    data = Datasets.from_tables(spark, data_dir, study)
     return regions.outage_clusters(history.significant_streaks(data.county_days), data.neighbors)
 
 
-def approx_outage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_outage_quantiles(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Approximate yearly percentiles of outage size, per reading and per daily peak."""
-    return sketches.outage_quantiles(Datasets.from_tables(spark, data_dir).readings)
+    return sketches.outage_quantiles(Datasets.from_tables(spark, data_dir, study).readings)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridlapse.config import DEFAULT_STUDY, Study
 from gridlapse.operators.stations import parse_catalog
 from gridlapse.plans import builds
 from gridlapse.plans.datasets import Datasets
@@ -17,53 +18,67 @@ def station_catalog_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_catalog(read_table(spark, data_dir, "station_catalog"))
 
 
-def active_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_stations(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Find and store the state's stations that reported in the study years."""
-    data = Datasets.from_tables(spark, data_dir)
+    data = Datasets.from_tables(spark, data_dir, study)
     return builds.build_active_stations(data, scratch_folder(spark, "stations")).table
 
 
-def station_geocode(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_geocode(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each active station with the county that contains it; stores the resolved ones."""
-    data = Datasets.from_tables(spark, data_dir)
+    data = Datasets.from_tables(spark, data_dir, study)
     return builds.build_boundary_map(data, scratch_folder(spark, "stations")).table
 
 
-def station_nearest_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_nearest_centroid(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Each active station with the state's county whose centroid is nearest."""
-    return Datasets.from_tables(spark, data_dir).centroid_map
+    return Datasets.from_tables(spark, data_dir, study).centroid_map
 
 
-def station_county_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_county_map(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Build and store the final map: the containing county first, else the nearest centroid."""
-    data = Datasets.from_tables(spark, data_dir)
+    data = Datasets.from_tables(spark, data_dir, study)
     return builds.build_station_map(data, scratch_folder(spark, "stations")).table
 
 
-def station_activity_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_activity_by_year(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """The number of the state's stations that reported in each year, and in any."""
-    data = Datasets.from_tables(spark, data_dir)
+    data = Datasets.from_tables(spark, data_dir, study)
     observations = data.source("weather_obs")
     return input_audits.station_activity(observations, data.listed_stations, data.study.years)
 
 
-def centroid_distance_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def centroid_distance_stats(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """How far stations lie from their nearest county centroid."""
-    return output_audits.centroid_distances(Datasets.from_tables(spark, data_dir).centroid_map)
+    return output_audits.centroid_distances(Datasets.from_tables(spark, data_dir, study).centroid_map)
 
 
-def mapping_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def mapping_agreement(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """How often the containing county is also the one with the nearest centroid."""
-    data = Datasets.from_tables(spark, data_dir)
+    data = Datasets.from_tables(spark, data_dir, study)
     return output_audits.mapping_agreement(data.boundary_map, data.centroid_map)
 
 
-def mapping_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+def mapping_disagreements(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """The stations whose containing county is not the one with the nearest centroid."""
-    data = Datasets.from_tables(spark, data_dir)
+    data = Datasets.from_tables(spark, data_dir, study)
     return output_audits.mapping_disagreements(data.boundary_map, data.centroid_map)
 
 
-def mapping_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+def mapping_provenance(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """How many stations each method placed, and how many counties they cover."""
-    return output_audits.mapping_provenance(Datasets.from_tables(spark, data_dir).station_map)
+    return output_audits.mapping_provenance(Datasets.from_tables(spark, data_dir, study).station_map)

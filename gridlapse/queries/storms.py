@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridlapse.config import DEFAULT_STUDY, Study
 from gridlapse.plans import builds
 from gridlapse.plans.datasets import Datasets
 from gridlapse.reports import hazards, input_audits, output_audits
 from gridlapse.runtime import scratch_folder
 
 
-def storm_events_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+def storm_events_typed(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """The state's reports with start times, dollar amounts and casualty counts."""
-    return Datasets.from_tables(spark, data_dir).storm_reports.select(
+    return Datasets.from_tables(spark, data_dir, study).storm_reports.select(
         "event_id",
         "source_file",
         "begin_time",
@@ -26,33 +29,45 @@ def storm_events_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def storm_events_located(spark: SparkSession, data_dir: str) -> DataFrame:
+def storm_events_located(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Each report in its county, or in every county of its forecast zone, with a category."""
-    return Datasets.from_tables(spark, data_dir).located_storms
+    return Datasets.from_tables(spark, data_dir, study).located_storms
 
 
-def storm_county_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def storm_county_daily(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Build and store daily county flags per storm category, with damage and casualties."""
-    data = Datasets.from_tables(spark, data_dir)
+    data = Datasets.from_tables(spark, data_dir, study)
     return builds.build_storms(data, scratch_folder(spark, "storms")).table
 
 
-def storm_damage_apportioned(spark: SparkSession, data_dir: str) -> DataFrame:
+def storm_damage_apportioned(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Damage and casualties by county, year and category, with each event counted once."""
-    return hazards.apportioned_damage(Datasets.from_tables(spark, data_dir).located_storms)
+    return hazards.apportioned_damage(Datasets.from_tables(spark, data_dir, study).located_storms)
 
 
-def storm_category_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def storm_category_coverage(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """How many county-days each storm category touches."""
-    return output_audits.category_coverage(Datasets.from_tables(spark, data_dir).storm_days)
+    return output_audits.category_coverage(Datasets.from_tables(spark, data_dir, study).storm_days)
 
 
-def storm_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def storm_fanout_audit(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """How zone reports multiply, or get lost, when they are spread over counties."""
-    data = Datasets.from_tables(spark, data_dir)
+    data = Datasets.from_tables(spark, data_dir, study)
     return input_audits.storm_fanout(data.storm_reports, data.zones)
 
 
-def crosswalk_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+def crosswalk_cardinality(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """The size of the state's zone-to-county crosswalk."""
-    return input_audits.crosswalk_size(Datasets.from_tables(spark, data_dir).zones)
+    return input_audits.crosswalk_size(Datasets.from_tables(spark, data_dir, study).zones)

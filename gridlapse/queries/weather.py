@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridlapse.config import DEFAULT_STUDY, Study
 from gridlapse.operators.regions import fill_from_neighbors
 from gridlapse.plans import builds
 from gridlapse.plans.datasets import Datasets
@@ -12,27 +13,43 @@ from gridlapse.runtime import scratch_folder
 from gridlapse.sources.inputs import read_table
 
 
-def weather_station_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_station_daily(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """One row per station and day in ordinary units; logs the rows set aside for their date."""
-    return builds.check_station_days(Datasets.from_tables(spark, data_dir)).table
+    return builds.check_station_days(Datasets.from_tables(spark, data_dir, study)).table
 
 
-def weather_county_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_county_daily(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Build and store daily county temperature, rain, snow and wind."""
-    data = Datasets.from_tables(spark, data_dir)
+    data = Datasets.from_tables(spark, data_dir, study)
     return builds.build_weather(data, scratch_folder(spark, "weather")).table
 
 
-def weather_element_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_dates_set_aside(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """The observations lost to malformed dates, by county and date text, to send upstream."""
+    return Datasets.from_tables(spark, data_dir, study).weather_set_aside
+
+
+def weather_element_completeness(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """How complete each element is in the county weather."""
-    return output_audits.element_completeness(Datasets.from_tables(spark, data_dir).weather)
+    return output_audits.element_completeness(Datasets.from_tables(spark, data_dir, study).weather)
 
 
-def weather_neighbor_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_neighbor_fill(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Weather for panel days without a reporting station, spread from neighbouring counties."""
-    data = Datasets.from_tables(spark, data_dir)
-    observed = data.weather.join(data.panel_counties, "fips_code", "left_semi")
-    return fill_from_neighbors(observed, data.neighbors, data.study.years)
+    data = Datasets.from_tables(spark, data_dir, study)
+    weather, neighbors = data.together("weather", "neighbors")
+    observed = weather.join(data.panel_counties, "fips_code", "left_semi")
+    return fill_from_neighbors(observed, neighbors, data.study.years)
 
 
 def approx_station_activity(spark: SparkSession, data_dir: str) -> DataFrame:

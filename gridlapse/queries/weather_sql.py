@@ -47,3 +47,8 @@ FROM (SELECT unnest(['tmax', 'tmin', 'prcp', 'snow', 'snwd', 'awnd']) AS element
 LEFT JOIN ({WEATHER_BY_ELEMENT}) USING (element)
 GROUP BY element
 """
+
+WEATHER_DATES_SET_ASIDE = f"""
+SELECT fips_code, date AS date_text, count(*) AS observations
+FROM ({KEPT_OBSERVATIONS}) WHERE day IS NULL AND NOT isnan(value) GROUP BY ALL
+"""

@@ -25,13 +25,12 @@ def outage_quantiles(
         frame.select(F.lit(name).alias("measure"), F.year("date").alias("year"), "value")
         for name, frame in measures.items()
     )
-    estimates = F.percentile_approx(
-        F.col("value").cast("double"), [p / 100 for p in percentiles], accuracy
-    )
+    positive = F.when(F.col("value") > 0, F.col("value").cast("double"))
+    estimates = F.percentile_approx(positive, [p / 100 for p in percentiles], accuracy)
     return (
-        values.where(F.col("value") > 0)
-        .groupBy("measure", "year")
-        .agg(F.count("*").alias("n"), estimates.alias("estimate"))
+        values.groupBy("measure", "year")
+        .agg(F.count(positive).alias("n"), estimates.alias("estimate"))
+        .where(F.col("n") > 0)
         .withColumn("percentile", F.lit(list(percentiles)))
         .select("measure", "year", "n", F.inline(F.arrays_zip("percentile", "estimate")))
         .select("measure", "year", "percentile", "n", "estimate")

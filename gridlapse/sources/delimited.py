@@ -1,4 +1,13 @@
-"""Delimited text as the publishers write it: inner quotes doubled, and empty or `NA` for null."""
+"""Delimited text as the publishers write it: inner quotes doubled, and empty or `NA` for null.
+
+A path may be a file or a folder of pieces. Besides the declared columns, every row carries:
+
+- `published_name`: the last part of its path, in URI encoding.
+- `line_order`: a struct that sorts like the lines of that path. Unlike a line number, it needs no
+  extra pass over the files.
+
+`multiline` allows line breaks inside quotes, at the price of reading each piece in a single task.
+"""
 
 from __future__ import annotations
 
@@ -13,20 +22,45 @@ from pyspark.sql.types import StringType, StructField, StructType
 from gridlapse.functions.numbers import nan_to_null, parse_count
 from gridlapse.runtime import map_concurrently
 from gridlapse.schemas import Layout
+from gridlapse.sources.filesystem import is_folder
 
 _DIALECT = {"escape": '"', "nullValue": "NA", "emptyValue": "NA"}
+LINE_ORDER = """struct(
+    _metadata.file_name, _metadata.file_block_start, monotonically_increasing_id() AS position)"""
+
+
+def _scan_text(
+    spark: SparkSession, paths: Sequence[str], names: Sequence[str], **options: str | bool
+) -> DataFrame:
+    paths_by_depth = defaultdict(list)
+    for path in paths:
+        paths_by_depth[2 if is_folder(spark, path) else 1].append(path)
+    schema = StructType([StructField(name, StringType()) for name in names])
+    scans = [
+        spark.read.csv(alike, schema, **_DIALECT, **options).selectExpr(
+            "*",
+            f"substring_index(substring_index(_metadata.file_path, '/', -{depth}), '/', 1)"
+            " AS published_name",
+            f"{LINE_ORDER} AS line_order",
+        )
+        for depth, alike in (paths_by_depth or {1: []}).items()
+    ]
+    return reduce(DataFrame.unionByName, scans)
 
 
-def _as_text(names: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])
+def _typed(text: DataFrame, layout: Layout, found: Mapping[str, str | None]) -> DataFrame:
+    """Convert the fields. A bad value becomes null and leaves the rest of its line usable."""
 
+    def convert(name: str, kind: str) -> Column:
+        if found[name] is None:
+            return F.lit(None).cast(kind)
+        if kind == "bigint":
+            return parse_count(F.col(found[name]))
+        value = F.col(found[name]).try_cast(kind)
+        return nan_to_null(value) if kind == "double" else value
 
-def _typed(text: Column, kind: str) -> Column:
-    """Convert one field. A bad value becomes null and leaves the rest of its line usable."""
-    if kind == "bigint":
-        return parse_count(text)
-    value = text.try_cast(kind)
-    return nan_to_null(value) if kind == "double" else value
+    fields = [convert(name, kind).alias(name) for name, kind in layout.items()]
+    return text.select(*fields, "published_name", "line_order")
 
 
 def read_positional(
@@ -36,11 +70,9 @@ def read_positional(
     separator: str = ",",
     multiline: bool = False,
 ) -> DataFrame:
-    """Headerless files whose fields follow `layout`. The `_metadata` column stays reachable."""
-    text = spark.read.schema(_as_text(list(layout))).csv(
-        list(paths), sep=separator, multiLine=multiline, **_DIALECT
-    )
-    return text.select(*[_typed(F.col(name), kind).alias(name) for name, kind in layout.items()])
+    """Headerless files whose fields follow `layout`."""
+    text = _scan_text(spark, paths, list(layout), sep=separator, multiLine=multiline)
+    return _typed(text, layout, {name: name for name in layout})
 
 
 def read_headed(
@@ -50,40 +82,27 @@ def read_headed(
     aliases: Mapping[str, str] | None = None,
     multiline: bool = False,
 ) -> DataFrame:
-    """Files whose columns are found by header name in any case and order, plus `file_path`.
+    """Files whose columns are found by header name, in any case and order.
 
-    A path may be a folder of pieces that share one header. A column that a file lacks is taken
-    from its alias if the file has that, and is null otherwise. `multiline` allows line breaks
-    inside quotes, at the price of reading each piece in a single task.
+    A column that a file lacks is taken from its alias if the file has that, and is null otherwise.
+    The pieces of one folder must share their header.
     """
 
     def header_of(path: str) -> tuple[str, ...]:
         return tuple(spark.read.csv(path, header=True, **_DIALECT).columns)
 
+    def scan(header: Sequence[str], alike: Sequence[str]) -> DataFrame:
+        spelling = {name.lower(): name for name in header}
+        found = {name: spelling.get(name) or spelling.get((aliases or {}).get(name)) for name in layout}
+        if not any(found.values()):
+            raise ValueError(f"{alike[0]} has the header {header}, with none of {list(layout)}")
+        text = _scan_text(spark, alike, header, header=True, enforceSchema=False, multiLine=multiline)
+        return _typed(text, layout, found)
+
     # Spark applies a schema by position, so every distinct header needs a scan of its own.
     paths_by_header = defaultdict(list)
     for path, header in zip(paths, map_concurrently(spark, header_of, paths), strict=True):
         if header:
             paths_by_header[header].append(path)
-    if not paths_by_header:
-        paths_by_header[tuple(layout)] = []
-
-    scans = [
-        spark.read.schema(_as_text(header))
-        .csv(alike, header=True, enforceSchema=False, multiLine=multiline, **_DIALECT)
-        .select(*_align(header, layout, aliases or {}), "_metadata.file_path")
-        for header, alike in paths_by_header.items()
-    ]
-    return reduce(DataFrame.unionByName, scans)
-
-
-def _align(header: Sequence[str], layout: Layout, aliases: Mapping[str, str]) -> list[Column]:
-    spelling = {name.lower(): name for name in header}
-    found = {name: spelling.get(name) or spelling.get(aliases.get(name)) for name in layout}
-    if not any(found.values()):
-        raise ValueError(f"expected a header with {list(layout)}, found {list(header)}")
-    absent = F.lit(None).cast("string")
-    return [
-        _typed(F.col(found[name]) if found[name] else absent, kind).alias(name)
-        for name, kind in layout.items()
-    ]
+    layouts = paths_by_header or {tuple(layout): []}
+    return reduce(DataFrame.unionByName, [scan(*alike) for alike in layouts.items()])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,14 +17,15 @@ CATALOG_FILE = "ghcnd-stations.txt"
 CENTROIDS_FILE = "us_county_latlng.csv"
 CROSSWALK_FILE = "zone_county_mapping.dbx"
 
-# Storm detail files carry the data year (the group) and then the day of the revision.
-STORM_FILE_PATTERN = r"StormEvents_details-ftp_v1\.0_d([0-9]{4})_c.*?\.csv"
+# Storm detail files carry the data year and then the day of the revision.
+_STORM_FILE_PREFIX = "StormEvents_details-ftp_v1.0_d"
+STORM_FILE_PATTERN = re.escape(_STORM_FILE_PREFIX) + r"([0-9]{4})_c(?s:.*)\.csv"
 
 
 def storm_file_year(name: Column) -> Column:
     """The data year in a storm file's name; null if the name is not that of a storm file."""
-    pattern = rf"\A{STORM_FILE_PATTERN}\z"
-    return F.get(F.regexp_extract_all(name, F.lit(pattern)), 0).cast("int")
+    year = F.substring(name, len(_STORM_FILE_PREFIX) + 1, 4).try_cast("int")
+    return F.when(name.rlike(rf"\A{STORM_FILE_PATTERN}\z"), year)
 
 
 def expected_outage_files(years: range) -> list[str]:

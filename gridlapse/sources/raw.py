@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gridlapse import schemas
 from gridlapse.sources import file_names
-from gridlapse.sources.delimited import read_headed, read_positional
+from gridlapse.sources.delimited import LINE_ORDER, read_headed, read_positional
 from gridlapse.sources.filesystem import list_folder
 
 log = logging.getLogger(__name__)
@@ -43,16 +43,8 @@ def find_yearly_files(
     return found
 
 
-def _published_name(file_path: Column, pattern: str) -> Column:
-    """The name that was asked for: the file's own, or that of the folder holding its pieces."""
-    last = F.substring_index(file_path, "/", -1)
-    parent = F.substring_index(F.substring_index(file_path, "/", -2), "/", 1)
-    return F.when(parent.rlike(rf"\A{pattern}\z"), parent).otherwise(last)
-
-
-def _year_in_name(file_path: Column) -> Column:
-    name = _published_name(file_path, r".*[0-9]{4}\.csv")
-    return F.substring(name, -len("YYYY.csv"), 4).cast("int")
+def _year_in_name() -> Column:
+    return F.substring("published_name", -len("YYYY.csv"), 4).cast("int").alias("file_year")
 
 
 def read_outage_readings(
@@ -62,24 +54,18 @@ def read_outage_readings(
     paths = find_yearly_files(spark, folder, file_names.OUTAGE_FILES, years).paths
     layout = schemas.file_layout("outage_readings")
     readings = read_headed(spark, paths, layout, {"customers_out": "sum"}, multiline)
-    return readings.select(*layout, _year_in_name(F.col("file_path")).alias("file_year"))
+    return readings.select(*layout, _year_in_name())
 
 
 def read_weather_obs(
     spark: SparkSession, folder: str, years: range, multiline: bool = False
 ) -> DataFrame:
-    """Headerless yearly weather files.
-
-    `obs_seq` is a struct that sorts like the lines do: by year, piece, split and position in the
-    split. Unlike a line number, it needs no extra pass over the files.
-    """
+    """Headerless yearly weather files. `obs_seq` is a struct that sorts by year, then line."""
     paths = find_yearly_files(spark, folder, [file_names.WEATHER_FILE], years).paths
     layout = schemas.file_layout("weather_obs")
-    year = _year_in_name(F.col("_metadata.file_path")).alias("file_year")
-    position = F.monotonically_increasing_id().alias("position")
-    order = F.struct(year, "_metadata.file_name", "_metadata.file_block_start", position)
+    order = F.struct(_year_in_name(), "line_order.*").alias("obs_seq")
     lines = read_positional(spark, paths, layout, multiline=multiline)
-    return lines.select(order.alias("obs_seq"), *layout, year)
+    return lines.select(order, *layout, _year_in_name())
 
 
 def read_storm_events(spark: SparkSession, folder: str, years: range) -> DataFrame:
@@ -91,43 +77,43 @@ def read_storm_events(spark: SparkSession, folder: str, years: range) -> DataFra
         log.warning("%s has no storm file for %s; skipped", folder, skipped)
     layout = schemas.file_layout("storm_events")
     events = read_headed(spark, [f"{folder}/{name}" for name in year_of], layout, multiline=True)
-    # The path is a URI, in which a plus sign stands for itself.
-    encoded = F.replace(_published_name(F.col("file_path"), pattern), F.lit("+"), F.lit("%2B"))
+    # In a URI, unlike in a form, a plus sign stands for itself.
+    encoded = F.replace("published_name", F.lit("+"), F.lit("%2B"))
     return events.select(*layout, F.url_decode(encoded).alias("source_file"))
 
 
-def read_station_catalog(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the fixed-width station list, numbered from 1 without gathering them."""
-    split = ["file_name", "file_block_start"]
-    lines = spark.read.text(path).select(
-        F.col("value").alias("line"),
-        *[f"_metadata.{name}" for name in split],
-        F.monotonically_increasing_id().alias("position"),
-    )
-    # This window holds one row per file split, not per line.
-    up_to_split = Window.orderBy(*split)
-    lines_before = (
-        lines.groupBy(*split)
-        .count()
-        .select(*split, (F.sum("count").over(up_to_split) - F.col("count")).alias("before"))
-    )
-    within_split = F.row_number().over(Window.partitionBy(*split).orderBy("position"))
-    return (
-        lines.withColumn("within_split", within_split)
-        .join(lines_before, split)
-        .select((F.col("before") + F.col("within_split")).alias("line_no"), "line")
+def number_lines(lines: DataFrame, order: str) -> DataFrame:
+    """Replace the line-order struct in the column `order` by a line number from 1.
+
+    The lines are read twice but never sorted: within a file split their positions are consecutive,
+    so a line's number follows from the sizes of the splits before its own.
+    """
+    placed = lines.withColumns(
+        {"split": F.col(order).dropFields("position"), "position": F.col(order)["position"]}
     )
+    # This window holds one row per split, not per line.
+    lines_through = F.sum(F.count("*")).over(Window.orderBy("split"))
+    shifts = placed.groupBy("split").agg((lines_through - F.max("position")).alias("shift"))
+    numbered = placed.join(shifts, "split").withColumn(order, F.col("position") + F.col("shift"))
+    return numbered.select(*lines.columns)
+
+
+def read_station_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the fixed-width station list, numbered from 1."""
+    lines = spark.read.text(path).selectExpr(f"{LINE_ORDER} AS line_no", "value AS line")
+    return number_lines(lines, "line_no")
 
 
 def read_zone_crosswalk(spark: SparkSession, path: str) -> DataFrame:
     """The headerless, pipe-delimited list of forecast zones and their counties."""
     layout = schemas.file_layout("zone_crosswalk")
-    return read_positional(spark, [path], layout, separator="|", multiline=True)
+    return read_positional(spark, [path], layout, separator="|", multiline=True).select(*layout)
 
 
 def read_lookup(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A headed CSV of `county_customers`, `coverage_history` or `county_centroids`."""
-    return read_headed(spark, [path], schemas.file_layout(table), multiline=True).drop("file_path")
+    layout = schemas.file_layout(table)
+    return read_headed(spark, [path], layout, multiline=True).select(*layout)
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:

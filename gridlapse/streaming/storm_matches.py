@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlapse.config import DEFAULT_STUDY, Study
-from gridlapse.functions.times import month_number
+from gridlapse.functions.times import block_of_days
 from gridlapse.operators import outages, storms
 from gridlapse.operators.features import COUNTY_DAY
 from gridlapse.operators.frames import union_all
 from gridlapse.operators.storm_windows import MATCH_HOURS, STORM_KEY, outage_matches
-from gridlapse.plans.incremental import upsert
+from gridlapse.plans.incremental import LOG_DAYS, upsert
 from gridlapse.sources.store import Delivery, StoredTable
 from gridlapse.streaming.runner import LiveTable
 
@@ -24,10 +24,10 @@ from gridlapse.streaming.runner import LiveTable
 class StormMatches:
     """The stored matches, and the logs of storms and positive readings behind them."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, log_days: int = LOG_DAYS):
         self.table = StoredTable(spark, path, F.year("begin_time"))
-        self.storms = StoredTable(spark, f"{path}/storms", month_number("begin_time"))
-        self.readings = StoredTable(spark, f"{path}/readings", month_number("run_start_time"))
+        self.storms = StoredTable(spark, f"{path}/storms", block_of_days("begin_time", log_days))
+        self.readings = StoredTable(spark, f"{path}/readings", block_of_days("run_start_time", log_days))
 
     def merge(self, batch: DataFrame, delivery: Delivery) -> None:
         """Add a mix of located storms (with `begin_time`) and readings (with `customers_out`)."""
@@ -50,14 +50,14 @@ class StormMatches:
             .unionByName(new_readings.rows.select("fips_code", storm_days.alias("date")))
             .distinct()
         )
-        # A storm's window may reach into the next month, but no further.
-        months = {*new_storms.periods, *(m - back for m in new_readings.periods for back in (0, 1))}
+        # A storm's window may reach into the next period, but no further.
+        periods = {*new_storms.periods, *(p - back for p in new_readings.periods for back in (0, 1))}
         affected = (
-            self.storms.read(months)
+            self.storms.read(periods)
             .withColumn("date", F.to_date("begin_time"))
             .join(touched, COUNTY_DAY, "left_semi")
         )
-        readings = self.readings.read({month + ahead for month in months for ahead in (0, 1)})
+        readings = self.readings.read({period + ahead for period in periods for ahead in (0, 1)})
         upsert(self.table, outage_matches(affected, readings), STORM_KEY, delivery)
 
 
