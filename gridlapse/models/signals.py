@@ -53,7 +53,7 @@ def same_day_signals() -> list[Signal]:
         Signal("weather", "snow", [_log_size("snow"), _log_size("snwd")]),
         Signal("weather", "wind", [F.col("awnd"), _excess(F.col("awnd") - _WINDY), F.isnull("awnd")]),
         *[Signal("storm", f"{name}_report", [F.col(name)]) for name in category_columns()],
-        Signal("storm", "report_count", [F.col("any_storm"), _log_size("total_events")]),
+        Signal("storm", "further_reports", [_log_size(F.col("total_events") - 1)]),
         Signal("storm", "damage", [_log_size("total_damage")]),
     ]
 

@@ -19,6 +19,11 @@ def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_rows(data_dir: str | Path, sql: str) -> list[tuple]:
+    """`run_sql` as plain tuples."""
+    return list(zip(*[column.to_pylist() for column in run_sql(data_dir, sql).columns]))
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     exact = {f.name: table[f.name] for f in table.schema if f.type != pa.float64()}
     rough = {n: pc.cast(table[n], pa.float32(), safe=False) for n in table.column_names if n not in exact}

@@ -43,6 +43,11 @@ def empty_dir(tmp_path_factory) -> str:
     return sample_tables.write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["generated_dir", "odd_dir", "empty_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def generated(spark, generated_dir) -> Datasets:
     return Datasets.from_tables(spark, generated_dir)

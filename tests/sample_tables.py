@@ -34,7 +34,7 @@ def arrow_table(layout: schemas.Layout, rows: Iterable[Sequence]) -> pa.Table:
 
 
 def frame(spark: SparkSession, rows: Iterable[Sequence], **layout: str) -> DataFrame:
-    return spark.createDataFrame(arrow_table(layout, rows))
+    return spark.createDataFrame(arrow_table(layout, rows), schemas.ddl(layout))
 
 
 def input_frame(spark: SparkSession, table: str, rows: Iterable[Sequence]) -> DataFrame:
@@ -219,7 +219,7 @@ def _odd_observations(rng: random.Random) -> list[tuple]:
         )
         for _ in range(1500)
     ]
-    for offset in range(40):
+    for offset in range(120):
         day = f"{datetime(2021, 2, 20) + timedelta(offset):%Y%m%d}"
         for station, wind in (("INSIDE", rng.random() * 90), ("OVERLAP", 30.0)):
             fields += [(station, day, "PRCP", rng.random() * 300, None), (station, day, "AWND", wind, None)]
