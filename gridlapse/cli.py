@@ -80,11 +80,14 @@ def _study(args: Namespace) -> Study:
     return Study(args.state, args.years, tuple(args.elements), args.growth)
 
 
+def _raw_folder(spark: SparkSession, args: Namespace) -> RawFolder:
+    return RawFolder(spark, args.input, *args.subfolders, args.multiline)
+
+
 def _datasets(spark: SparkSession, args: Namespace) -> Datasets:
-    study = _study(args)
-    if args.raw:
-        return Datasets(RawFolder(spark, args.input, *args.subfolders, args.multiline), study)
-    return Datasets(TableFolder(spark, args.input), study)
+    inputs = _raw_folder(spark, args) if args.raw else TableFolder(spark, args.input)
+    primary = raw.read_station_mapping(spark, args.primary_map) if args.primary_map else None
+    return Datasets(inputs, _study(args), primary)
 
 
 def _show(frame: DataFrame) -> None:
@@ -115,7 +118,7 @@ def _rebuild(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """convert a raw folder to Parquet inputs"""
-    ingest(RawFolder(spark, args.input, *args.subfolders, args.multiline), args.years, args.output)
+    ingest(_raw_folder(spark, args), args.years, args.output)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -197,7 +200,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     years, study, files, either = (argparse.ArgumentParser(add_help=False) for _ in range(4))
-    years.add_argument("--years", type=_years, default=DEFAULT_STUDY.years, help="such as 2014-2023")
+    years.add_argument("--years", type=_years, default=DEFAULT_STUDY.years, metavar="FIRST-LAST")
 
     add = study.add_argument
     add("--input", required=True, help="the folder of inputs")
@@ -210,6 +213,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--subfolders", nargs=3, default=("outages", "weather", "storms"), metavar="NAME")
     add("--multiline", action="store_true", help="outage and weather fields may hold line breaks")
     either.add_argument("--raw", action="store_true", help="the input is raw files, not Parquet")
+    either.add_argument("--primary-map", help="a CSV of geocoded stations, in place of polygons")
     job = study, years, either, files
 
     parser = argparse.ArgumentParser("gridlapse", description=__doc__)

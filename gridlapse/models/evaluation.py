@@ -31,12 +31,13 @@ def classification_metrics(scored: DataFrame, label: str, score: str) -> DataFra
     value, weight, hits = F.col("value"), F.col("weight"), F.col("positives")
     rows, positives = F.sum(weight), F.sum(hits)
     rank_sum = F.sum(hits * (F.col("rows_through") - (weight - 1) / 2))
+    pairs_in_order = rank_sum - positives * (positives + 1) / 2
     return _metrics(
         with_rows_through(materialize(counts)),
         rows,
         base_rate=positives / rows,
         brier=F.sum(hits * (1 - value) ** 2 + (weight - hits) * value**2) / rows,
-        roc_auc=F.try_divide(rank_sum - positives * (positives + 1) / 2, positives * (rows - positives)),
+        roc_auc=F.try_divide(pairs_in_order, positives * (rows - positives)),
     )
 
 

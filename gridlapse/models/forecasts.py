@@ -33,5 +33,8 @@ def next_day_outage(
     examples = split_examples(with_trends(features), label, signals, first_held_out_year)
     scored = Classifier.fit(examples.training, balanced=False).score(examples.held_out)
     return scored.select(
-        "fips_code", "date", F.col("label").alias("outage_flag"), F.col("score").alias("probability")
+        "fips_code",
+        "date",
+        F.col("label").alias("outage_flag"),
+        F.col("score").alias("probability"),
     )

@@ -51,7 +51,8 @@ class OutageRisk:
             log_odds = sum(F.col("terms")[i] * slope for i, slope in slopes.items())
             names = F.lit(signal.group).alias("signal_group"), F.lit(signal.name).alias("signal")
             parts.append(F.struct(*names, log_odds.alias("log_odds")))
-        return self.examples.training.select("fips_code", "label", "days", F.inline(F.array(*parts)))
+        per_signal = F.inline(F.array(*parts))
+        return self.examples.training.select("fips_code", "label", "days", per_signal)
 
     def signal_importance(self) -> DataFrame:
         """How far each signal moves the risk over the training days, per county and for `all`.

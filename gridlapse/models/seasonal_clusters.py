@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from gridlapse.functions.numbers import percent
 from gridlapse.operators.frames import top_k
 from gridlapse.operators.panel import is_significant
-from gridlapse.runtime import materialize
+from gridlapse.runtime import map_concurrently, materialize
 
 _MONTHS = range(1, 13)
 _PROFILES_PER_TASK = 10_000
-_STARTS = 20
+
+# K-means finds a local optimum, so the best of several starts is kept.
+_STARTS = 4
+_ATTEMPTS = 10
 
 
 def seasonal_profiles(county_days: DataFrame) -> DataFrame:
@@ -35,13 +38,16 @@ def _assign(distinct: DataFrame, k: int, seed: int) -> DataFrame:
         .sortWithinPartitions("profile")
         .withColumn("features", array_to_vector("profile"))
     )
-    for start in range(seed, seed + _STARTS):
-        model = KMeans(
-            k=k, seed=start, weightCol="counties", predictionCol="cluster", maxIter=200, tol=0.0
-        ).fit(points)
-        if sum(members > 0 for members in model.summary.clusterSizes) == k:
-            return model.transform(points)
-    raise RuntimeError(f"no start out of {_STARTS} gave {k} non-empty clusters")
+
+    def fit(start: int) -> KMeansModel:
+        options = {"weightCol": "counties", "predictionCol": "cluster", "maxIter": 200, "tol": 1e-9}
+        return KMeans(k=k, seed=start, **options).fit(points)
+
+    for first in range(seed, seed + _ATTEMPTS * _STARTS, _STARTS):
+        models = map_concurrently(points.sparkSession, fit, range(first, first + _STARTS))
+        if full := [m for m in models if sum(map(bool, m.summary.clusterSizes)) == k]:
+            return min(full, key=lambda m: round(m.summary.trainingCost, 6)).transform(points)
+    raise RuntimeError(f"none of {_ATTEMPTS * _STARTS} starts gave {k} non-empty clusters")
 
 
 def seasonal_clusters(county_days: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:

@@ -46,12 +46,13 @@ def standing_signals() -> list[Signal]:
 
 def same_day_signals() -> list[Signal]:
     """The day's own weather and storms. A missing element gets an indicator, so its row stays."""
+    wind = F.col("awnd")
     return [
         Signal("weather", "heat", [_excess(F.col("tmax") - _HOT)]),
         Signal("weather", "frost", [_excess(-F.col("tmin"))]),
         Signal("weather", "rain", [_log_size("prcp"), F.isnull("prcp")]),
         Signal("weather", "snow", [_log_size("snow"), _log_size("snwd")]),
-        Signal("weather", "wind", [F.col("awnd"), _excess(F.col("awnd") - _WINDY), F.isnull("awnd")]),
+        Signal("weather", "wind", [wind, _excess(wind - _WINDY), F.isnull(wind)]),
         *[Signal("storm", f"{name}_report", [F.col(name)]) for name in category_columns()],
         Signal("storm", "further_reports", [_log_size(F.col("total_events") - 1)]),
         Signal("storm", "damage", [_log_size("total_damage")]),
@@ -62,15 +63,16 @@ def earlier_day_signals() -> list[Signal]:
     """The county's past, up to and including yesterday. Needs the columns of `with_trends`."""
     timeline = county_timeline()
     earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
-    with_outage, without = (F.count_if(test).over(earlier) for test in (has_outage(), ~has_outage()))
-    log_odds = F.log((with_outage + 1) / (without + 1))
+    out, calm = (F.count_if(test).over(earlier) for test in (has_outage(), ~has_outage()))
+    log_odds = F.log((out + 1) / (calm + 1))
 
     def days_ago(column: str, days: int = 1) -> Column:
         return F.lag(column, days).over(timeline)
 
     return [
         Signal("history", "last_two_days", [days_ago("outage_flag"), days_ago("outage_flag", 2)]),
-        Signal("history", "last_size", [_log_size("previous_peak"), _log_size(days_ago("outage_hours"))]),
+        Signal("history", "last_peak", [_log_size("previous_peak")]),
+        Signal("history", "last_duration", [_log_size(days_ago("outage_hours"))]),
         Signal("history", "last_month", [F.col("outage_days_30d")]),
         Signal("history", "long_run_odds", [F.rint(log_odds * 10) / 10]),
         Signal("history", "last_weather", [days_ago("any_storm"), _log_size(days_ago("prcp"))]),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridlapse.functions.codes import lookup
 from gridlapse.models.signals import Signal, term_columns
-from gridlapse.runtime import materialize, shuffle_partitions
+from gridlapse.runtime import cluster_width, materialize
 
 FIRST_HELD_OUT_YEAR = 2022
 
@@ -53,7 +53,7 @@ def split_examples(
     key = ["fips_code", "label", *terms]
     # The coalesce moves no rows. It keeps the terms out of the code generated for the joins below
     # them, which together would be a method too long for the JVM to compile.
-    staged = days.coalesce(shuffle_partitions(days.sparkSession))
+    staged = days.coalesce(cluster_width(days.sparkSession))
     labelled = staged.withColumns({"label": label, **terms})
     is_held_out = F.col("year") >= first_held_out_year
     training = labelled.where(~is_held_out).groupBy(*key).agg(F.count("*").alias("days"))

@@ -18,7 +18,7 @@ def _leaders(links: DataFrame, step: int) -> DataFrame:
     return links.groupBy(F.col("a").alias("node")).agg(first["node"].alias("component"))
 
 
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+def _remaining_links(links: DataFrame, leaders: DataFrame) -> DataFrame:
     """The links that remain once every node is merged into its leader."""
     return (
         links.join(leaders.toDF("a", "leader_a"), "a")
@@ -40,7 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while not merges or not links.isEmpty():
         merges.append(_leaders(links, len(merges)))
-        links = materialize(_contract(links, merges[-1]))
+        links = materialize(_remaining_links(links, merges[-1]))
 
     labels = merges.pop()
     for merge in reversed(merges):

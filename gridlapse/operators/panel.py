@@ -12,7 +12,7 @@ from gridlapse.functions.codes import lookup, pad_code
 from gridlapse.functions.numbers import flag, nan_to_null
 from gridlapse.functions.times import days_of_year, parse_year
 from gridlapse.operators.outages import DAILY_MEASURES, merge_rollups
-from gridlapse.runtime import shuffle_partitions
+from gridlapse.runtime import cluster_width
 from gridlapse.schemas import OUTAGE_PANEL
 
 
@@ -56,7 +56,8 @@ def coverage_by_year(history: DataFrame, states: Sequence[State]) -> DataFrame:
 
 def growth_factor(year: Column, series: Mapping[str, Mapping[int, float]]) -> Column:
     """The factor for the row's `state` in `year`; 1.0 where none is given."""
-    factors = [F.when(F.col("state") == name, lookup(year, table)) for name, table in series.items()]
+    state = F.col("state")
+    factors = [F.when(state == name, lookup(year, table)) for name, table in series.items()]
     return F.coalesce(*factors, F.lit(1.0))
 
 
@@ -88,7 +89,7 @@ def build_panel(
     # A few hundred counties become millions of rows, so they are spread out before they multiply.
     counties = (
         rollup.select(*entity)
-        .repartition(shuffle_partitions(rollup.sparkSession), "fips_code")
+        .repartition(cluster_width(rollup.sparkSession), "fips_code")
         .distinct()
     )
     county_years = (

@@ -14,7 +14,7 @@ from gridlapse.functions.times import in_years, month_number
 from gridlapse.operators.components import connected_components
 from gridlapse.operators.spatial import neighbor_pairs
 from gridlapse.operators.stations import county_points
-from gridlapse.runtime import materialize, shuffle_partitions
+from gridlapse.runtime import cluster_width, materialize
 
 NEIGHBOR_DEGREES = 1.0
 FILLED_ELEMENTS = ("tmax", "tmin", "prcp")
@@ -80,6 +80,7 @@ def fill_from_neighbors(
         values = np.full((len(codes), len(days), len(elements)), np.nan)
         values[codes.get_indexer(observed["fips_code"]), day_index] = observed[elements]
         waves = np.where(np.isnan(values), -1, 0)
+        observed_range = np.fmin.reduce(values), np.fmax.reduce(values)
 
         links = links.sort_values(["fips_code", "neighbor"])
         sources = codes.get_indexer(links["neighbor"])
@@ -99,13 +100,15 @@ def fill_from_neighbors(
             values[reached] = over_neighbors(np.where(known, values, 0))[reached] / donors[reached]
             waves[reached] = wave
 
+        # Rounding could carry a mean of equal values just past them.
+        values = values.clip(*observed_range)
         filled = {"fips_code": codes.repeat(len(days)), "day": np.tile(days, len(codes))}
         for position, name in enumerate(elements):
             filled[name] = values[:, :, position].ravel()
             filled[f"{name}_wave"] = waves[:, :, position].ravel()
         return pd.DataFrame(filled)
 
-    tasks = shuffle_partitions(weather.sparkSession)
+    tasks = cluster_width(weather.sparkSession)
     months = F.sequence(F.lit(years[0] * 12), F.lit(years[-1] * 12 + 11))
     observed = weather.where(in_years(F.year("date"), years)).select(
         month_number("date").alias("month"),

@@ -76,6 +76,17 @@ def geocode(stations: DataFrame, polygons: DataFrame) -> DataFrame:
     return located.withColumn("resolved", F.isnotnull("fips_code"))
 
 
+def adopt_mapping(stations: DataFrame, mapping: DataFrame) -> DataFrame:
+    """`geocode` with the answers of an outside geocoder. Of several, the lowest code wins."""
+    answers = (
+        mapping.where(F.isnotnull("fips_code"))
+        .groupBy("station_id")
+        .agg(F.min(F.struct(*COUNTY)).alias("answer"))
+    )
+    located = stations.join(answers.select("station_id", "answer.*"), "station_id", "left")
+    return located.withColumn("resolved", F.isnotnull("fips_code"))
+
+
 def boundary_mapping(geocoded: DataFrame) -> DataFrame:
     """The stations that `geocode` resolved."""
     return geocoded.where("resolved").drop("resolved")
@@ -103,13 +114,11 @@ def merge_mappings(primary: DataFrame, fallback: DataFrame) -> DataFrame:
     return tagged(primary, BOUNDARY_SOURCE).unionByName(tagged(remaining, CENTROID_SOURCE))
 
 
-def place_stations(
-    stations: DataFrame, polygons: DataFrame, centroids: DataFrame, state: State
-) -> DataFrame:
-    """The final station map in one pass: only stations outside every boundary seek a centroid."""
+def place_stations(geocoded: DataFrame, centroids: DataFrame, state: State) -> DataFrame:
+    """The final station map in one pass: only unresolved stations seek a centroid."""
     resolved = F.col("resolved")
     sites = _state_points(centroids, state)
-    found = spatial.with_nearest_site(geocode(stations, polygons), sites, COUNTY, wanted=~resolved)
+    found = spatial.with_nearest_site(geocoded, sites, COUNTY, wanted=~resolved)
     return found.select(
         *STATION,
         *[F.coalesce(name, f"nearest.{name}").alias(name) for name in COUNTY],

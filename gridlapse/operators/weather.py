@@ -24,14 +24,14 @@ def is_wanted(elements: Sequence[str]) -> Column:
 
 
 def wanted_observations(
-    observations: DataFrame, station_map: DataFrame, years: range, elements: Sequence[str]
+    observations: DataFrame, stations: DataFrame, years: range, elements: Sequence[str]
 ) -> DataFrame:
     """Unflagged observations of the elements from the files of `years`.
 
-    Unmapped stations are dropped here if the map is small, and otherwise by the later join.
+    If `stations` are few, all others are dropped here, ahead of the exact join with the map.
     """
     wanted = observations.where(in_years(F.col("file_year"), years) & is_wanted(elements))
-    return thin_by_keys(wanted, station_map.select("station_id"))
+    return thin_by_keys(wanted, stations.select("station_id"))
 
 
 def first_observations(observations: DataFrame, elements: Sequence[str]) -> DataFrame:

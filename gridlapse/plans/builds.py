@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from gridlapse.config import State
 from gridlapse.operators import stations, weather
-from gridlapse.reports import input_audits, outage_days, output_audits
 from gridlapse.plans.datasets import Datasets
+from gridlapse.reports import input_audits, outage_days, output_audits
 from gridlapse.runtime import map_concurrently, materialize
 from gridlapse.sources.export import CsvExport
 from gridlapse.sources.store import Delivery, StoredTable
@@ -25,6 +25,7 @@ COUNTY_WEATHER = "weather_county_daily"
 COUNTY_STORMS = "storm_county_daily"
 
 _PREVIEW_ROWS = 15
+_EXPORT_ORDER = ("fips_code", "date", "county", "station_id")
 
 
 class Outcome(NamedTuple):
@@ -47,14 +48,18 @@ def store_all(output: str, **tables: DataFrame) -> list[DataFrame]:
     return map_concurrently(spark, lambda name: store(tables[name], output, name), tables)
 
 
-def _outcome(table: DataFrame, **reports: DataFrame) -> Outcome:
-    """Log the reports, each of which has a small fixed number of rows."""
-    results = map_concurrently(table.sparkSession, DataFrame.collect, reports.values())
-    outcome = Outcome(table, dict(zip(reports, results, strict=True)))
-    for title, rows in outcome.reports.items():
+def _report(**reports: DataFrame) -> dict[str, list[Row]]:
+    """Compute and log the reports, each of which has a small fixed number of rows."""
+    spark = next(iter(reports.values())).sparkSession
+    results = map_concurrently(spark, lambda title: (title, reports[title].collect()), reports)
+    for title, rows in results:
         for row in rows:
             log.info("%s: %s", title, ", ".join(f"{k}={v}" for k, v in row.asDict().items()))
-    return outcome
+    return dict(results)
+
+
+def _outcome(table: DataFrame, **reports: DataFrame) -> Outcome:
+    return Outcome(table, _report(**reports))
 
 
 def _set_aside_total(malformed: DataFrame) -> DataFrame:
@@ -63,15 +68,14 @@ def _set_aside_total(malformed: DataFrame) -> DataFrame:
 
 def build_outage_panel(data: Datasets, output: str, run: Delivery | None = None) -> Outcome:
     """Store the dense outage panel. Ambiguous coverage stops the job before the long scan."""
-    coverage = _outcome(data.coverage, coverage=input_audits.coverage_years(data.coverage, data.study.years))
+    coverage = _report(coverage=input_audits.coverage_years(data.coverage, data.study.years))
     panel = store(data.outage_panel, output, OUTAGE_PANEL, run)
-    outcome = _outcome(
-        panel,
+    reports = _report(
         summary=outage_days.panel_totals(panel),
         customer_match=output_audits.customer_match(panel),
         first_rows=panel.orderBy("fips_code", "date", "county").limit(_PREVIEW_ROWS),
     )
-    return Outcome(panel, coverage.reports | outcome.reports)
+    return Outcome(panel, coverage | reports)
 
 
 def build_multi_state_panel(data: Datasets, states: Sequence[State], output: str) -> Outcome:
@@ -127,7 +131,8 @@ def build_weather(
 ) -> Outcome:
     """Store daily county weather and, apart, the tally of observations with malformed dates."""
     elements = data.study.elements
-    averaged = data.averaged_weather(data.listed_station_map if station_map is None else station_map)
+    station_map = data.listed_station_map if station_map is None else station_map
+    averaged = data.averaged_weather(station_map)
     malformed = store(weather.malformed_dates(averaged), output, "weather_set_aside")
     table = store(weather.with_real_dates(averaged), output, COUNTY_WEATHER, run)
     return _outcome(
@@ -151,12 +156,12 @@ def build_storms(data: Datasets, output: str, run: Delivery | None = None) -> Ou
 
 def build_features(data: Datasets, output: str) -> Outcome:
     """Store the panel with weather and storms beside it."""
-    return _outcome(store(data.features, output, "county_day_features"))
+    return Outcome(store(data.features, output, "county_day_features"), {})
 
 
 def export_csv(table: DataFrame, path: str) -> DataFrame:
     """Publish a table as CSV sorted by county and date, replacing the last export; read it back."""
-    order = [name for name in ("fips_code", "date", "county", "station_id") if name in table.columns]
+    order = [name for name in _EXPORT_ORDER if name in table.columns]
     export = CsvExport(table.sparkSession, path, order or table.columns[:1])
     export.replace(table)
     return export.read()

@@ -20,11 +20,16 @@ class Datasets:
 
     The few that are much smaller than their source and needed more than once are materialized, so
     that a large input is scanned once however many tables build on it.
+
+    `primary_map` gives stations that were geocoded elsewhere, and replaces the county polygons.
     """
 
-    def __init__(self, inputs: Inputs, study: Study = DEFAULT_STUDY):
+    def __init__(
+        self, inputs: Inputs, study: Study = DEFAULT_STUDY, primary_map: DataFrame | None = None
+    ):
         self.inputs = inputs
         self.study = study
+        self.primary_map = primary_map
         self.spark = inputs.spark
         self._sources: dict[str, DataFrame] = {}
 
@@ -68,8 +73,8 @@ class Datasets:
         return materialize(self.outage_rollup).withColumn("state", F.lit(self.study.state.name))
 
     def _panel(self, rollup: DataFrame, coverage: DataFrame) -> DataFrame:
-        study = self.study
-        return panel.build_panel(rollup, self.customers, coverage, study.years, study.growth_factors)
+        years, growth = self.study.years, self.study.growth_factors
+        return panel.build_panel(rollup, self.customers, coverage, years, growth)
 
     @cached_property
     def outage_panel(self) -> DataFrame:
@@ -105,13 +110,18 @@ class Datasets:
     @cached_property
     def active_stations(self) -> DataFrame:
         """The listed stations that reported in the study years."""
-        observations = self.source("weather_obs")
-        return materialize(stations.only_active(self.listed_stations, observations, self.study.years))
+        observations, years = self.source("weather_obs"), self.study.years
+        return materialize(stations.only_active(self.listed_stations, observations, years))
+
+    def _geocode(self, points: DataFrame) -> DataFrame:
+        if self.primary_map is not None:
+            return stations.adopt_mapping(points, self.primary_map)
+        return stations.geocode(points, self.source("county_polygons"))
 
     @cached_property
     def geocoded_stations(self) -> DataFrame:
         """Every active station, with the county that contains it if any does."""
-        return stations.geocode(self.active_stations, self.source("county_polygons"))
+        return self._geocode(self.active_stations)
 
     @cached_property
     def boundary_map(self) -> DataFrame:
@@ -126,8 +136,8 @@ class Datasets:
 
     def place(self, points: DataFrame) -> DataFrame:
         """The station map for the given stations."""
-        polygons, centroids = self.source("county_polygons"), self.source("county_centroids")
-        return stations.place_stations(points, polygons, centroids, self.study.state)
+        centroids = self.source("county_centroids")
+        return stations.place_stations(self._geocode(points), centroids, self.study.state)
 
     @cached_property
     def station_map(self) -> DataFrame:
@@ -146,7 +156,8 @@ class Datasets:
     def observed_days(self, station_map: DataFrame) -> DataFrame:
         """Station-days under the given map, with dates still as written."""
         years, elements = self.study.years, self.study.elements
-        wanted = weather.wanted_observations(self.source("weather_obs"), station_map, years, elements)
+        observations = self.source("weather_obs")
+        wanted = weather.wanted_observations(observations, station_map, years, elements)
         return weather.station_days(wanted, station_map, elements)
 
     def averaged_weather(self, station_map: DataFrame) -> DataFrame:

@@ -20,10 +20,17 @@ from gridlapse.plans.datasets import Datasets
 from gridlapse.runtime import materialize
 from gridlapse.sources.store import Delivery, StoredTable
 
-# Logs are filed in periods of this many days. Shorter ones suit frequent, very large deliveries.
 LOG_DAYS = 365
 
 
+def open_log(spark: SparkSession, path: str, time_column: str, days: int) -> StoredTable:
+    """A table of partial results, filed in periods of `days` days, fixed for the table's life.
+
+    A merge reads the periods it touches, so short ones suit frequent and very large deliveries.
+    """
+    return StoredTable(spark, path, block_of_days(time_column, days))
+
+
 def upsert(table: StoredTable, rows: DataFrame, key: Sequence[str], delivery: Delivery) -> None:
     """Insert `rows`, in place of stored rows with the same key. The key must fix the period."""
     if not table.exists():
@@ -88,7 +95,7 @@ class CountyWeather:
         log_days: int = LOG_DAYS,
     ):
         self.table = StoredTable(spark, path, F.year("date"))
-        self.station_days = StoredTable(spark, f"{path}/station_days", block_of_days("date", log_days))
+        self.station_days = open_log(spark, f"{path}/station_days", "date", log_days)
         self.set_aside = StoredTable(spark, f"{path}/set_aside")
         self.station_map = station_map
         self.study = study
@@ -136,9 +143,8 @@ class CurrentStormEvents:
         file = F.col("source_file")
         unseen = filed.where(file > F.coalesce(lookup(F.col("file_year"), stored), F.lit("")))
         self.sightings.log(unseen.select(*self._KEY, file).distinct())
-        first_seen = (
-            self.sightings.read(newer).groupBy(*self._KEY).agg(F.min(file).alias("first_source_file"))
-        )
+        first_file = F.min(file).alias("first_source_file")
+        first_seen = self.sightings.read(newer).groupBy(*self._KEY).agg(first_file)
         current = filed.where(file.isin(*newer.values())).dropDuplicates(self._KEY)
         self.table.replace_periods(current.join(first_seen, self._KEY), newer)
 
@@ -158,4 +164,5 @@ class StationMap:
         if self.table.exists():
             candidates = candidates.join(self.table.read(), "station_id", "left_anti")
         new = materialize(stations.only_active(candidates, observations, self.data.study.years))
-        self.table.append(self.data.place(new).withColumn("added_by", F.lit(delivery.name)), delivery)
+        placed = self.data.place(new).withColumn("added_by", F.lit(delivery.name))
+        self.table.append(placed, delivery)

@@ -66,11 +66,13 @@ def output_column_profile(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """The type and the number of values of every column in the four processed tables."""
-    return output_audits.column_profile(_processed_tables(Datasets.from_tables(spark, data_dir, study)))
+    data = Datasets.from_tables(spark, data_dir, study)
+    return output_audits.column_profile(_processed_tables(data))
 
 
 def processed_table_summary(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Rows, columns, counties and date range of the four processed tables, without storing them."""
-    return output_audits.table_summary(_processed_tables(Datasets.from_tables(spark, data_dir, study)))
+    data = Datasets.from_tables(spark, data_dir, study)
+    return output_audits.table_summary(_processed_tables(data))

@@ -45,7 +45,7 @@ def next_day_outage_forecast(
 
 
 def model_scorecard(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """The held-out accuracy of the three predictive models, to judge a refit by."""
+    """The held-out accuracy of the three predictive models, to watch from one refit to the next."""
     return scorecard(_features(spark, data_dir, study))
 
 

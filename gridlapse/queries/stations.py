@@ -58,7 +58,8 @@ def centroid_distance_stats(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """How far stations lie from their nearest county centroid."""
-    return output_audits.centroid_distances(Datasets.from_tables(spark, data_dir, study).centroid_map)
+    data = Datasets.from_tables(spark, data_dir, study)
+    return output_audits.centroid_distances(data.centroid_map)
 
 
 def mapping_agreement(
@@ -81,4 +82,5 @@ def mapping_provenance(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """How many stations each method placed, and how many counties they cover."""
-    return output_audits.mapping_provenance(Datasets.from_tables(spark, data_dir, study).station_map)
+    data = Datasets.from_tables(spark, data_dir, study)
+    return output_audits.mapping_provenance(data.station_map)

@@ -73,7 +73,8 @@ def source_gaps(
 ) -> DataFrame:
     """For every county known to any source, how much each source holds on it."""
     outages = rollup.groupBy("fips_code").agg(
-        F.count_distinct("county").alias("spellings"), F.count_distinct("date").alias("reading_days")
+        F.count_distinct("county").alias("spellings"),
+        F.count_distinct("date").alias("reading_days"),
     )
     others = {"stations": station_map, "weather_days": weather, "storm_days": storm_days}
     counts = [
@@ -91,7 +92,9 @@ def source_gaps(
 def geocode_counts(geocoded: DataFrame) -> DataFrame:
     """How many stations lie inside a county boundary, and how many do not."""
     resolved = F.col("resolved")
-    return geocoded.agg(F.count_if(resolved).alias("mapped"), F.count_if(~resolved).alias("unresolved"))
+    return geocoded.agg(
+        F.count_if(resolved).alias("mapped"), F.count_if(~resolved).alias("unresolved")
+    )
 
 
 def centroid_distances(by_centroid: DataFrame) -> DataFrame:

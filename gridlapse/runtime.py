@@ -61,9 +61,9 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle width, for steps whose small input hides a large amount of work."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def cluster_width(spark: SparkSession) -> int:
+    """One task per core, for steps whose small input hides a large amount of work."""
+    return spark.sparkContext.defaultParallelism
 
 
 def map_concurrently(

@@ -1,4 +1,4 @@
-"""Declared layouts of the inputs and of the published panel. Nothing is ever inferred."""
+"""Declared layouts of the inputs and of the tables exchanged as CSV. Nothing is ever inferred."""
 
 from __future__ import annotations
 
@@ -96,6 +96,14 @@ OUTAGE_PANEL: Layout = {
     "day_of_year": "int",
 }
 
+STATION_MAPPING: Layout = {
+    "station_id": "string",
+    "lat": "double",
+    "lon": "double",
+    "fips_code": "string",
+    "county_name": "string",
+}
+
 # Input columns that describe where a row came from; the raw files do not contain them.
 _PROVENANCE = ("obs_seq", "file_year", "source_file")
 

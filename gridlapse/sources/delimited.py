@@ -87,17 +87,18 @@ def read_headed(
     A column that a file lacks is taken from its alias if the file has that, and is null otherwise.
     The pieces of one folder must share their header.
     """
+    aliases = aliases or {}
+    options = {"header": True, "enforceSchema": False, "multiLine": multiline}
 
     def header_of(path: str) -> tuple[str, ...]:
         return tuple(spark.read.csv(path, header=True, **_DIALECT).columns)
 
     def scan(header: Sequence[str], alike: Sequence[str]) -> DataFrame:
         spelling = {name.lower(): name for name in header}
-        found = {name: spelling.get(name) or spelling.get((aliases or {}).get(name)) for name in layout}
+        found = {name: spelling.get(name) or spelling.get(aliases.get(name)) for name in layout}
         if not any(found.values()):
             raise ValueError(f"{alike[0]} has the header {header}, with none of {list(layout)}")
-        text = _scan_text(spark, alike, header, header=True, enforceSchema=False, multiLine=multiline)
-        return _typed(text, layout, found)
+        return _typed(_scan_text(spark, alike, header, **options), layout, found)
 
     # Spark applies a schema by position, so every distinct header needs a scan of its own.
     paths_by_header = defaultdict(list)

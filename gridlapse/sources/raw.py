@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlapse import schemas
+from gridlapse.functions.codes import pad_code
 from gridlapse.sources import file_names
 from gridlapse.sources.delimited import LINE_ORDER, read_headed, read_positional
 from gridlapse.sources.filesystem import list_folder
@@ -116,6 +117,13 @@ def read_lookup(spark: SparkSession, path: str, table: str) -> DataFrame:
     return read_headed(spark, [path], layout, multiline=True).select(*layout)
 
 
+def read_station_mapping(spark: SparkSession, path: str) -> DataFrame:
+    """A headed CSV of stations that were placed in counties elsewhere, by a geocoder say."""
+    layout = schemas.STATION_MAPPING
+    mapping = read_headed(spark, [path], layout).select(*layout)
+    return mapping.withColumn("fips_code", pad_code("fips_code"))
+
+
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     """The publisher's file list, a JSON array. A damaged file is an error, not an empty list."""
     schema = schemas.ddl(schemas.INPUTS["file_manifest"])

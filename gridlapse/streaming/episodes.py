@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlapse.config import DEFAULT_STUDY, Study
-from gridlapse.functions.times import block_of_days, slot_start
+from gridlapse.functions.times import slot_start
 from gridlapse.operators import outages
 from gridlapse.operators.episodes import find_episodes, slot_levels
 from gridlapse.operators.features import COUNTY_DAY
-from gridlapse.plans.incremental import LOG_DAYS
+from gridlapse.plans.incremental import LOG_DAYS, open_log
 from gridlapse.runtime import materialize
 from gridlapse.sources.store import Delivery, StoredTable
 from gridlapse.streaming.runner import LiveTable
@@ -42,7 +42,7 @@ class Episodes:
 
     def __init__(self, spark: SparkSession, path: str, log_days: int = LOG_DAYS):
         self.table = StoredTable(spark, path, F.year("start_time"))
-        self.levels = StoredTable(spark, f"{path}/levels", block_of_days("date", log_days))
+        self.levels = open_log(spark, f"{path}/levels", "date", log_days)
 
     def merge(self, counted: DataFrame, delivery: Delivery) -> None:
         """Add counted readings, which may start, extend, raise or join episodes."""

@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlapse.config import DEFAULT_STUDY, Study
-from gridlapse.functions.times import block_of_days
 from gridlapse.operators import outages, storms
 from gridlapse.operators.features import COUNTY_DAY
 from gridlapse.operators.frames import union_all
 from gridlapse.operators.storm_windows import MATCH_HOURS, STORM_KEY, outage_matches
-from gridlapse.plans.incremental import LOG_DAYS, upsert
+from gridlapse.plans.incremental import LOG_DAYS, open_log, upsert
 from gridlapse.sources.store import Delivery, StoredTable
 from gridlapse.streaming.runner import LiveTable
 
@@ -26,8 +25,8 @@ class StormMatches:
 
     def __init__(self, spark: SparkSession, path: str, log_days: int = LOG_DAYS):
         self.table = StoredTable(spark, path, F.year("begin_time"))
-        self.storms = StoredTable(spark, f"{path}/storms", block_of_days("begin_time", log_days))
-        self.readings = StoredTable(spark, f"{path}/readings", block_of_days("run_start_time", log_days))
+        self.storms = open_log(spark, f"{path}/storms", "begin_time", log_days)
+        self.readings = open_log(spark, f"{path}/readings", "run_start_time", log_days)
 
     def merge(self, batch: DataFrame, delivery: Delivery) -> None:
         """Add a mix of located storms (with `begin_time`) and readings (with `customers_out`)."""
@@ -51,7 +50,8 @@ class StormMatches:
             .distinct()
         )
         # A storm's window may reach into the next period, but no further.
-        periods = {*new_storms.periods, *(p - back for p in new_readings.periods for back in (0, 1))}
+        periods = {period - back for period in new_readings.periods for back in (0, 1)}
+        periods.update(new_storms.periods)
         affected = (
             self.storms.read(periods)
             .withColumn("date", F.to_date("begin_time"))

@@ -26,8 +26,8 @@ def sql_rows(data_dir: str | Path, sql: str) -> list[tuple]:
 
 def _in_order(table: pa.Table) -> pa.Table:
     exact = {f.name: table[f.name] for f in table.schema if f.type != pa.float64()}
-    rough = {n: pc.cast(table[n], pa.float32(), safe=False) for n in table.column_names if n not in exact}
-    keys = pa.table(exact | rough)
+    doubles = [name for name in table.column_names if name not in exact]
+    keys = pa.table(exact | {name: table[name].cast(pa.float32(), safe=False) for name in doubles})
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
 
 

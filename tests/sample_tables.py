@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlapse import schemas
+from gridlapse.config import ELEMENTS
 from gridlapse.sources import file_names
 
 _POINT = pa.struct([("lon", pa.float64()), ("lat", pa.float64())])
@@ -128,11 +129,11 @@ def square(west: float, south: float, side: float = 1.0) -> list[tuple[float, fl
     return [(west, south), (east, south), (east, north), (west, north), (west, south)]
 
 
-_ODD_NUMBERS = [
-    *(None, "", "NA", "NaN", "Infinity", "7d", "1f", "0x10", "1,204", "1_000", "٣", "\t5", "5\n"),
-    *(" 9 ", "-3", "+4", "3.7", "-3.7", ".5", "5.", ".", "1.1e1", "2E+1", "1e", "1e400", "1e19"),
-    *("9223372036854775808", "000000000000000000000007", 'no "reply",\nasked again'),
-]
+_ODD_NUMBERS = (
+    [None, "", "NA", "NaN", "Infinity", "7d", "1f", "0x10", "1,204", "1_000", "٣", "\t5", "5\n"]
+    + [" 9 ", "-3", "+4", "3.7", "-3.7", ".5", "5.", ".", "1.1e1", "2E+1", "1e", "1e400", "1e19"]
+    + ["9223372036854775808", "000000000000000000000007", 'no "reply",\nasked again']
+)
 
 # Starts of bursts: study borders, New Year, a leap day and both daylight-saving changes.
 _MOMENTS = [
@@ -169,7 +170,8 @@ def _odd_readings(rng: random.Random) -> list[tuple]:
             for _ in range(rng.randint(1, 24)):
                 jitter = rng.choice([0, 0, 0, 1, 420_000_000, 899_999_999])
                 time = start + timedelta(minutes=15 * rng.randrange(16), microseconds=jitter)
-                count = rng.choice(_ODD_NUMBERS) if rng.random() < 0.3 else str(rng.randrange(9) * 20)
+                is_odd = rng.random() < 0.3
+                count = rng.choice(_ODD_NUMBERS) if is_odd else str(rng.randrange(9) * 20)
                 file_year = max(start.year + rng.choice([0, 0, 0, 1]), 2014)
                 rows += [(*county, count, time, file_year)] * rng.choice([1, 1, 2])
     rows += [("48001", "Alpha", "Texas", "5", None, 2015)] * 2
@@ -208,7 +210,7 @@ def _odd_observations(rng: random.Random) -> list[tuple]:
     stations = [*listed, "INSIDE ", "inside", "UNLISTED", None]
     real_days = [f"{moment:%Y%m%d}" for moment in _MOMENTS]
     days = [*real_days * 3, "20190231", "201605", "2017-06-04", " 20140106", "00000101", "", None]
-    elements = [*["TMAX", "TMIN", "PRCP", "SNOW", "SNWD", "AWND"] * 3, "tmax", "PRCP ", "TAVG", None]
+    elements = [*ELEMENTS * 3, "tmax", "PRCP ", "TAVG", None]
     fields = [
         (
             rng.choice(stations),
@@ -222,7 +224,8 @@ def _odd_observations(rng: random.Random) -> list[tuple]:
     for offset in range(120):
         day = f"{datetime(2021, 2, 20) + timedelta(offset):%Y%m%d}"
         for station, wind in (("INSIDE", rng.random() * 90), ("OVERLAP", 30.0)):
-            fields += [(station, day, "PRCP", rng.random() * 300, None), (station, day, "AWND", wind, None)]
+            fields.append((station, day, "PRCP", rng.random() * 300, None))
+            fields.append((station, day, "AWND", wind, None))
     file_years = [2013, 2014, 2021, 2022, 2023, 2024]
     return [
         (seq, station, day, element, value, None, flag, "7", None, rng.choice(file_years))
@@ -241,6 +244,7 @@ def _odd_storms(rng: random.Random) -> list[tuple]:
         begin = rng.choice([*[f"{start:%d-%b-%y %H:%M:%S}".upper()] * 25, *bad_times, *rare_times])
         for revision in rng.sample([1, 2, 3], rng.randint(1, 3)):
             file = storm_file(start.year + rng.choice([0, 0, 0, 1]), revision)
+            misnamed = [f"{file}.bak", file.replace("_d2", "_draft2")]
             row = storm(
                 event_id,
                 begin,
@@ -255,7 +259,7 @@ def _odd_storms(rng: random.Random) -> list[tuple]:
                 injuries_direct=rng.choice(_ODD_NUMBERS),
                 deaths_direct=rng.choice(["0", "1", None]),
                 event_narrative=rng.choice([None, ' A "wall", see B\\7.\r\nÑ\\', "long " * 5000]),
-                source_file=rng.choice([file] * 12 + [f"{file}.bak", file.replace("_d2", "_draft2")]),
+                source_file=rng.choice([file] * 12 + misnamed),
             )
             rows += [row] * rng.choice([1, 1, 2])
     return rows
@@ -269,21 +273,38 @@ def odd_rows() -> dict[str, list[tuple]]:
     return {
         "outage_readings": _odd_readings(rng),
         "county_customers": [
-            *(("48001", 1250), ("48003", 50), ("48005", 0), ("48007", None), ("48009", 2000)),
-            *(("5001", 100), ("05001", 3000), ("801", 400), ("All counties", 9)),
+            ("48001", 1250),
+            ("48003", 50),
+            ("48005", 0),
+            ("48007", None),
+            ("48009", 2000),
+            ("5001", 100),
+            ("05001", 3000),
+            ("801", 400),
+            ("All counties", 9),
         ],
         "coverage_history": [
-            *(("1/1/16", "TX", None, 0.7), ("2018-06-30", "TX", 0.8, None), ("2019", "TX", 0.8, 0.9)),
-            *(("12/31/2021", "TX", 0.85, 0.9), ("2022", "TX", math.nan, 0.9), ("2018", "AR", 0.5, 0.6)),
-            *(("2/30/20", "TX", 0.1, 0.2), (" 2020", "TX", 0.1, 0.2), ("2020", "tx", 0.1, 0.2)),
+            ("1/1/16", "TX", None, 0.7),
+            ("2018-06-30", "TX", 0.8, None),
+            ("2019", "TX", 0.8, 0.9),
+            ("12/31/2021", "TX", 0.85, 0.9),
+            ("2022", "TX", math.nan, 0.9),
+            ("2018", "AR", 0.5, 0.6),
+            ("2/30/20", "TX", 0.1, 0.2),
+            (" 2020", "TX", 0.1, 0.2),
+            ("2020", "tx", 0.1, 0.2),
         ],
         "station_catalog": _odd_catalog(),
         "weather_obs": _odd_observations(rng),
         "county_centroids": [
-            *(("48001", "Alpha", 30.5, -100.0), ("48003", "Beta", 30.5, -99.0)),
-            *(("48005", "Gamma", 30.5, -98.0), ("48009", "Delta", 31.0, -98.5)),
-            *(("48007", "Lost", None, -99.5), ("48011", "Void", math.nan, math.inf)),
-            *(("40001", "Abroad", 30.5, -99.5), ("801", "Short", 30.5, -97.25)),
+            ("48001", "Alpha", 30.5, -100.0),
+            ("48003", "Beta", 30.5, -99.0),
+            ("48005", "Gamma", 30.5, -98.0),
+            ("48009", "Delta", 31.0, -98.5),
+            ("48007", "Lost", None, -99.5),
+            ("48011", "Void", math.nan, math.inf),
+            ("40001", "Abroad", 30.5, -99.5),
+            ("801", "Short", 30.5, -97.25),
         ],
         "county_polygons": [
             ("48001", "Alpha County", [square(-100, 30), None, square(-99.75, 30.25, 0.5)]),

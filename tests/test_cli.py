@@ -4,8 +4,9 @@ from gridlapse import StoredTable
 from gridlapse.cli import main
 from gridlapse.plans.report_pack import pack_reports
 from gridlapse.queries import analysis_sql, outages_sql
+from gridlapse.schemas import STATION_MAPPING
 from tests.comparing import assert_same_rows, run_sql
-from tests.sample_tables import odd_rows, write_table
+from tests.sample_tables import odd_rows, write_csv, write_table
 
 
 @pytest.fixture
@@ -36,6 +37,17 @@ def test_a_query_for_another_state_period_and_growth(spark, run, odd_dir, tmp_pa
     assert counties.collect() == [("05001", 6000.0, 365)]
 
 
+def test_a_supplied_geocoding_replaces_the_polygons(spark, run, odd_dir, tmp_path):
+    answers = [["INSIDE", 0, 0, code, "Given"] for code in ("5009", "48001")]
+    write_csv(tmp_path / "given.csv", [STATION_MAPPING, *answers, ["SECOND", 0, 0, "", ""]])
+    folders = f"--input {odd_dir} --output {tmp_path}"
+    run(f"build station-map --primary-map {tmp_path}/given.csv {folders}")
+    stored = StoredTable(spark, f"{tmp_path}/station_county_map").read()
+    placed = {row.station_id: (row.fips_code, row.source) for row in stored.collect()}
+    assert len(placed) == stored.count()
+    assert (placed["INSIDE"], placed["SECOND"]) == (("05009", "fcc"), ("48003", "centroid"))
+
+
 def test_streaming_from_an_inbox(spark, run, odd_dir, tmp_path):
     table = "outage_readings"
     write_table(tmp_path / table / "first.parquet", table, odd_rows()[table])

@@ -22,7 +22,8 @@ def test_quantiles_equal_numpy(spark):
         "single": [5.0],
     }
     shares = {"low": 0.0, "p10": 0.1, "median": 0.5, "p999": 0.999, "high": 1.0}
-    rows = describe(_values(spark, **groups, missing=[None]), F.col("x"), ["group"], shares).collect()
+    table = _values(spark, **groups, missing=[None])
+    rows = describe(table, F.col("x"), ["group"], shares).collect()
     assert {row.group for row in rows} == set(groups)
     for row in rows:
         values = groups[row.group]

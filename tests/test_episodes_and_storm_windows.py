@@ -13,10 +13,11 @@ from tests.sample_tables import frame
 START = datetime(2020, 12, 30)
 SLOT = timedelta(minutes=15)
 HOUR = timedelta(hours=1)
+TIME = "timestamp_ntz"
 
 
 def _readings(spark, rows):
-    return frame(spark, rows, fips_code="string", run_start_time="timestamp_ntz", customers_out="bigint")
+    return frame(spark, rows, fips_code="string", run_start_time=TIME, customers_out="bigint")
 
 
 @pytest.mark.parametrize("block_slots", [1, 5, 3072])
@@ -25,7 +26,8 @@ def test_episodes_do_not_depend_on_the_blocks(spark, block_slots):
     polls = [(rng.choice("ab"), rng.randrange(300), rng.randint(-1, 4)) for _ in range(1500)]
     expected = []
     for code in "ab":
-        levels = [max((n for c, s, n in polls if (c, s) == (code, slot)), default=0) for slot in range(300)]
+        own = [poll[1:] for poll in polls if poll[0] == code]
+        levels = [max((n for s, n in own if s == slot), default=0) for slot in range(300)]
         for is_out, run in groupby(range(300), lambda slot: levels[slot] > 0):
             if is_out:
                 slots = list(run)
@@ -35,7 +37,8 @@ def test_episodes_do_not_depend_on_the_blocks(spark, block_slots):
                 expected.append((code, *span, levels[top], START + top * SLOT, total))
 
     rows = [(code, START + (slot + rng.choice([0, 0.99])) * SLOT, n) for code, slot, n in polls]
-    assert sorted(find_episodes(slot_levels(_readings(spark, rows)), block_slots).collect()) == expected
+    episodes = find_episodes(slot_levels(_readings(spark, rows)), block_slots)
+    assert sorted(episodes.collect()) == expected
 
 
 @pytest.mark.parametrize("before, after", [(6, 24), (2, 3)])
@@ -55,13 +58,14 @@ def test_windows_around_storms(spark, before, after):
     responses, matches = [], []
     for key in storms:
         _, code, begin = key
-        earlier, later = within(code, begin - before * HOUR, begin), within(code, begin, begin + after * HOUR)
+        earlier = within(code, begin - before * HOUR, begin)
+        later = within(code, begin, begin + after * HOUR)
         peak_time, peak = max(later, key=lambda poll: poll[1], default=(None, 0))
         responses.append((*key, max((n for _, n in earlier), default=0), peak, peak_time))
         if later:
             matches.append((*key, later[0][0], peak))
 
-    located = frame(spark, storms * 2, event_id="bigint", fips_code="string", begin_time="timestamp_ntz")
+    located = frame(spark, storms * 2, event_id="bigint", fips_code="string", begin_time=TIME)
     readings = _readings(spark, polls * 2)
     assert sorted(outage_response(located, readings, before, after).collect()) == responses
     assert sorted(outage_matches(located, readings, after).collect()) == matches

@@ -27,7 +27,7 @@ def test_codes_are_padded_but_never_cut(check):
 
 
 def test_counts_are_truncated_exactly(check):
-    readable = {" 9 ": 9, "+4": 4, "-3.7": -3, ".5": 0, "5.": 5, "1.1e1": 11, "0.99999999999999999999": 0}
+    readable = {" 9 ": 9, "+4": 4, "-3.7": -3, ".5": 0, "5.": 5, "1.1e1": 11, "0." + "9" * 20: 0}
     largest = {str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63), f"{2**53 + 1}.9": 2**53 + 1}
     junk = [None, "", ".", "NaN", "7d", "1,204", "\t5", "5\n", "٣", "1e19", "1e400", str(2**63)]
     check(numbers.parse_count(F.col("x")), readable | largest | dict.fromkeys(junk))
@@ -52,14 +52,15 @@ def test_storm_times(check):
         "1-Jan-69 00:00:00": datetime(1969, 1, 1),
         "29-FEB-68 23:59:59": datetime(2068, 2, 29, 23, 59, 59),
     }
-    impossible = ["31-FEB-21 06:00:00", "04-JUN-21 24:00:00", "04-JUN-21 23:59:60", "0-JUN-21 1:1:1"]
+    impossible = ["31-FEB-21 6:00:00", "04-JUN-21 24:00:00", "04-JUN-21 23:59:60", "0-JUN-21 1:1:1"]
     junk = [None, "04-JAN-21", " 15-FEB-21 06:00:00", "15-XYZ-21 06:00:00", "15-FEB-2021 06:00:00"]
     check(times.parse_storm_time(F.col("x")), readable | dict.fromkeys(impossible + junk))
 
 
 def test_compact_dates(check):
     junk = [None, "20190231", "201605", "2017-06-04", "20140106 ", "00000101"]
-    check(times.parse_compact_date(F.col("x")), {"20200229": date(2020, 2, 29)} | dict.fromkeys(junk))
+    readable = {"20200229": date(2020, 2, 29)}
+    check(times.parse_compact_date(F.col("x")), readable | dict.fromkeys(junk))
 
 
 def test_coverage_years(check):
@@ -70,7 +71,7 @@ def test_coverage_years(check):
 
 def test_storm_file_years(check):
     name = "StormEvents_details-ftp_v1.0_d2021_c20220426.csv"
-    others = [f"old_{name}", f"{name}.gz", name.replace("v1.0", "v1_0"), name.replace("2021", "raft")]
+    others = [f"old_{name}", f"{name}.gz", name.replace(".0", "_0"), name.replace("2021", "raft")]
     check(storm_file_year(F.col("x")), {name: 2021} | dict.fromkeys(others))
 
 

@@ -22,7 +22,8 @@ def _deliver_badly(job, rows):
 
 
 def test_daily_outages(spark, odd, tmp_path):
-    merged = _deliver_badly(incremental.DailyOutages(spark, str(tmp_path)), odd.source("outage_readings"))
+    job = incremental.DailyOutages(spark, str(tmp_path))
+    merged = _deliver_badly(job, odd.source("outage_readings"))
     key = ["fips_code", "county", "date"]
     files = odd.readings.groupBy(key).agg(
         F.min("file_year").alias("first_file_year"), F.max("file_year").alias("last_file_year")
@@ -62,8 +63,8 @@ def test_storm_revisions_insert_update_withdraw_and_restore(spark, tmp_path):
     first, second, third = (storm_file(2014, revision) for revision in (1, 2, 3))
     other_year = (9, "1K", storm_file(2015), storm_file(2015))
 
-    def deliver(file, damage_by_event):
-        rows = [storm(i, None, damage_property=d, source_file=file) for i, d in damage_by_event.items()]
+    def deliver(file, damages):
+        rows = [storm(i, None, damage_property=d, source_file=file) for i, d in damages.items()]
         job.merge(input_frame(spark, "storm_events", rows * 2))
         shown = "event_id", "damage_property", "source_file", "first_source_file"
         return sorted(job.table.read().select(*shown).collect())

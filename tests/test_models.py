@@ -55,7 +55,8 @@ def test_risk_separates_held_out_days_without_seeing_their_outages(features, day
     assert scored.predicted[scored.label == 1].mean() > 0.5
 
     altered = _altered(features, F.col("year") >= 2022, outage_pct=1.0, max_customers_out=9999)
-    np.testing.assert_allclose(_by_day(OutageRisk(altered).held_out_scores()).risk, scored.risk, atol=1e-7)
+    rescored = _by_day(OutageRisk(altered).held_out_scores())
+    np.testing.assert_allclose(rescored.risk, scored.risk, atol=1e-7)
 
 
 def test_peak_size_beats_the_training_mean_without_seeing_held_out_peaks(features, days):
@@ -83,7 +84,7 @@ def test_the_forecast_beats_the_base_rate_from_earlier_days_only(features, days)
     assert _auc(scored.outage_flag, scored.probability) >= 0.6
 
     turn = date(2022, 7, 1)
-    storm = {"outage_flag": 1, "max_customers_out": 999, "outage_hours": 9, "prcp": 80, "any_storm": 1}
+    storm = dict(outage_flag=1, max_customers_out=999, outage_hours=9, prcp=80, any_storm=1)
     altered = _by_day(next_day_outage(_altered(features, F.col("date") >= turn, **storm)))
     until_turn = scored.index.get_level_values("date") <= turn
     shift = (altered.probability - scored.probability).abs()
@@ -113,7 +114,8 @@ def test_importance_finds_a_planted_cause(features):
 
 @pytest.mark.parametrize("label", [0, 1])
 def test_a_single_training_label_is_predicted_outright(odd, label):
-    uniform = _altered(odd.county_day_features, F.col("year") < 2022, outage_pct=label, outage_flag=label)
+    training = F.col("year") < 2022
+    uniform = _altered(odd.county_day_features, training, outage_pct=label, outage_flag=label)
     assert OutageRisk(uniform).held_out_scores().select("risk").distinct().collect() == [(label,)]
     assert next_day_outage(uniform).select("probability").distinct().collect() == [(label,)]
 
@@ -124,7 +126,8 @@ def test_peak_size_is_zero_without_training_rows(odd):
 
 
 def test_wild_weather_leaves_predictions_finite(odd):
-    wild = _altered(odd.county_day_features, F.col("month") > 6, prcp=np.inf, tmax=1e300, awnd=np.nan)
+    faults = {"prcp": np.inf, "tmax": 1e300, "awnd": np.nan}
+    wild = _altered(odd.county_day_features, F.col("month") > 6, **faults)
     assert np.isfinite(_by_day(peak_size(wild)).predicted_log_peak).all()
     assert _by_day(OutageRisk(wild).held_out_scores()).risk.between(0, 1).all()
 

@@ -57,16 +57,21 @@ def test_a_file_with_a_foreign_header_is_an_error(spark, tmp_path):
         raw.read_outage_readings(spark, str(tmp_path), YEARS)
 
 
-@pytest.mark.parametrize("read", [raw.read_outage_readings, raw.read_weather_obs, raw.read_storm_events])
+@pytest.mark.parametrize(
+    "read", [raw.read_outage_readings, raw.read_weather_obs, raw.read_storm_events]
+)
 def test_a_folder_without_files_gives_no_rows(spark, tmp_path, read):
     assert read(spark, str(tmp_path), YEARS).collect() == []
 
 
 def test_the_first_weather_line_wins_across_years_pieces_and_splits(spark, tmp_path, setting):
+    def line(station, value, flag=""):
+        return [f"S{station}", "20140106", "TMAX", value, "", flag, "7", ""]
+
     def lines(first_value):
-        return [[f"S{i % 50}", "20140106", "TMAX", first_value + i, "", "", "7", ""] for i in range(500)]
+        return [line(i % 50, first_value + i) for i in range(500)]
 
-    unusable = [["S0", "20140106", "TMAX", value, "", flag, "7", ""] for value, flag in (("NaN", ""), ("NA", ""), (1, " "))]
+    unusable = [line(0, "NaN"), line(0, "NA"), line(0, 1, flag=" ")]
     write_csv(tmp_path / "2014.csv" / "part-0", unusable + lines(1000))
     write_csv(tmp_path / "2014.csv" / "part-1", lines(100_000))
     write_csv(tmp_path / "2016.csv", lines(0))
@@ -93,9 +98,10 @@ def test_catalog_lines_keep_their_numbers_across_splits(spark, tmp_path, setting
 
 def test_storm_files_are_chosen_by_name_and_keep_their_narratives(spark, tmp_path):
     narrative = ' A "wall", see B\\7.\r\nThen – ñ\n\n\\'
+    header = ["EVENT_NARRATIVE", "EXTRA", "EVENT_ID", "MAGNITUDE"]
     wanted = [storm_file(2021, 1), storm_file(2021, 2).replace(".csv", " +5%.csv")]
     for name in (*wanted, storm_file(2013), "notes.csv"):
-        write_csv(tmp_path / name, [["EVENT_NARRATIVE", "EXTRA", "EVENT_ID", "MAGNITUDE"], [narrative, "x", 7, "NaN"]])
+        write_csv(tmp_path / name, [header, [narrative, "x", 7, "NaN"]])
     events = raw.read_storm_events(spark, str(tmp_path), YEARS)
     rows = events.select("source_file", "event_id", "magnitude", "cz_type", "event_narrative")
     assert sorted(rows.collect()) == [(name, 7, None, None, narrative) for name in wanted]

@@ -4,11 +4,12 @@ import math
 import random
 from collections import defaultdict
 from datetime import timedelta
+from itertools import permutations
 from statistics import fmean
 
 from gridlapse.operators.components import connected_components
 from gridlapse.queries.outages import regional_outage_clusters
-from gridlapse.queries.outages_sql import COUNTY_DAYS
+from gridlapse.queries.outages_sql import COUNTED_READINGS, COUNTY_DAYS
 from gridlapse.queries.weather import weather_neighbor_fill
 from gridlapse.queries.weather_sql import WEATHER_BY_ELEMENT
 from tests.comparing import assert_same_rows, sql_rows
@@ -16,11 +17,14 @@ from tests.sample_tables import arrow_table, frame
 
 
 def _neighbors(data_dir):
-    codes = {code for (code,) in sql_rows(data_dir, f"SELECT DISTINCT fips_code FROM ({COUNTY_DAYS})")}
+    codes = {row[0] for row in sql_rows(data_dir, f"SELECT fips_code FROM ({COUNTED_READINGS})")}
     centroids = sql_rows(data_dir, "SELECT * FROM county_centroids WHERE isfinite(lat + lng)")
-    points = {code.zfill(5): (lat, lng) for code, _, lat, lng in centroids if code.zfill(5) in codes}
-    near = {a: [b for b in points if a != b and math.dist(points[a], points[b]) <= 1] for a in points}
-    return defaultdict(list, near)
+    points = {row[0].zfill(5): row[2:] for row in centroids}
+    near = defaultdict(list)
+    for a, b in permutations(codes & set(points), 2):
+        if math.dist(points[a], points[b]) <= 1:
+            near[a].append(b)
+    return near
 
 
 def test_long_chains_and_large_stars_are_single_components(spark):
@@ -35,7 +39,8 @@ def test_long_chains_and_large_stars_are_single_components(spark):
 
 def test_clusters_equal_a_flood_fill(spark, data_dir):
     near = _neighbors(data_dir)
-    significant = f"SELECT date, fips_code, max_customers_out FROM ({COUNTY_DAYS}) WHERE outage_pct > 0.05"
+    significant = f"""
+        SELECT date, fips_code, max_customers_out FROM ({COUNTY_DAYS}) WHERE outage_pct > 0.05"""
     peaks = {(day, code): peak for day, code, peak in sql_rows(data_dir, significant)}
     unseen, expected = set(peaks), []
     while unseen:
@@ -44,8 +49,8 @@ def test_clusters_equal_a_flood_fill(spark, data_dir):
             linked = {(day + timedelta(d), c) for d in (-1, 0, 1) for c in (code, *near[code])}
             cluster += linked & unseen
             unseen -= linked
-        counties = len({code for _, code in cluster})
-        expected.append((*min(cluster), max(cluster)[0], counties, len(cluster), max(map(peaks.get, cluster))))
+        counties, peak = len({code for _, code in cluster}), max(map(peaks.get, cluster))
+        expected.append((*min(cluster), max(cluster)[0], counties, len(cluster), peak))
     assert sorted(regional_outage_clusters(spark, data_dir).collect()) == sorted(expected)
 
 

@@ -45,7 +45,8 @@ def test_quantiles_are_within_their_rank_error(spark, data_dir):
             groups[measure, year].append(value)
 
     rows = sorted(approx_outage_quantiles(spark, data_dir).collect())
-    assert [row[:3] for row in rows] == [(*key, p) for key in sorted(groups) for p in (50, 75, 90, 99)]
+    keys = [(*group, percentile) for group in sorted(groups) for percentile in (50, 75, 90, 99)]
+    assert [row[:3] for row in rows] == keys
     assert rows == sorted(rows, key=lambda row: (row.measure, row.year, row.estimate))
     for measure, year, percentile, n, estimate in rows:
         values, share = np.array(groups[measure, year]), percentile / 100

@@ -2,6 +2,7 @@
 
 import math
 import random
+from itertools import permutations
 
 import pytest
 
@@ -46,16 +47,16 @@ def test_nearest_site_at_any_distance(spark):
 def test_neighbor_pairs_include_the_radius_itself(spark):
     sites = _scatter(4, 120, 3)
     pairs = spatial.neighbor_pairs(_places(spark, sites), "id", 1.0).collect()
-    assert sorted(pairs) == [(a[0], b[0]) for a in sites for b in sites if a != b and _distance(a, b) <= 1]
+    expected = [(a[0], b[0]) for a, b in permutations(sites, 2) if _distance(a, b) <= 1]
+    assert sorted(pairs) == expected
 
 
 def test_containing_polygon_with_holes_overlaps_and_gaps(spark):
     rng = random.Random(5)
 
     def star(lon, lat):
-        radii = [rng.uniform(0.3, 2) for _ in range(30)]
-        turn = 2 * math.pi / len(radii)
-        ring = [(lon + r * math.cos(i * turn), lat + r * math.sin(i * turn)) for i, r in enumerate(radii)]
+        spokes = [(rng.uniform(0.3, 2), math.radians(angle)) for angle in range(0, 360, 12)]
+        ring = [(lon + r * math.cos(angle), lat + r * math.sin(angle)) for r, angle in spokes]
         return [*ring, ring[0]]
 
     shapes = [[star(x, y), square(x - 0.125, y - 0.125, 0.25)] for _, x, y in _scatter(6, 8, 3)]

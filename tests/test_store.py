@@ -69,7 +69,7 @@ def test_a_log_gathers_its_scattered_periods(spark, table, monkeypatch):
 def test_an_export_is_sorted_across_pieces_and_replaces_the_last(spark, tmp_path, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     names = [' Peña, "La" ', "", None, "NA", "two\nlines"]
-    rows = [(f"0{code}", names[day % 5], date(2014, 1, day)) for day in range(1, 29) for code in (9, 5, 7)]
+    rows = [(f"0{code}", names[d % 5], date(2014, 1, d)) for d in range(1, 29) for code in "957"]
     days = frame(spark, rows, fips_code="string", county="string", date="date")
     export_csv(days.limit(5), str(tmp_path))
     assert_same_rows(export_csv(days, str(tmp_path)), days)

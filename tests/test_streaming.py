@@ -106,7 +106,8 @@ def test_storm_days(inboxes, odd):
 
 def test_episodes(inboxes, odd):
     live = live_episodes(inboxes.stream("outage_readings"), inboxes.output)
-    assert_same_rows(inboxes.replay(live, "outage_readings"), find_episodes(slot_levels(odd.readings)))
+    stored = inboxes.replay(live, "outage_readings")
+    assert_same_rows(stored, find_episodes(slot_levels(odd.readings)))
 
 
 def test_one_late_reading_joins_two_long_episodes_across_new_year(inboxes):
