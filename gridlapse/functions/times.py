@@ -74,11 +74,6 @@ def month_number(time_column: str) -> Column:
     return F.year(time_column) * 12 + F.month(time_column) - 1
 
 
-def block_of_days(time_column: str, days: int) -> Column:
-    """The running number of the stretch of `days` days that holds a date or time."""
-    return F.floor(F.unix_date(F.to_date(time_column)) / days)
-
-
 def season(day: Column) -> Column:
     """The meteorological season; winter is December to February."""
     return F.get(F.lit(list(_SEASONS)), F.floor(F.month(day) % 12 / 3).cast("int"))

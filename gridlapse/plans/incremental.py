@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridlapse.config import DEFAULT_STUDY, Study
 from gridlapse.functions.codes import lookup
-from gridlapse.functions.times import block_of_days, in_years
+from gridlapse.functions.times import in_years, parse_compact_date
 from gridlapse.operators import outages, stations, storms, weather
 from gridlapse.operators.features import COUNTY_DAY
 from gridlapse.plans.datasets import Datasets
@@ -22,13 +22,16 @@ from gridlapse.sources.store import Delivery, StoredTable
 
 LOG_DAYS = 365
 
+_UNDATED_PERIOD = -1_000_000
 
-def open_log(spark: SparkSession, path: str, time_column: str, days: int) -> StoredTable:
+
+def open_log(spark: SparkSession, path: str, time: Column, days: int) -> StoredTable:
     """A table of partial results, filed in periods of `days` days, fixed for the table's life.
 
     A merge reads the periods it touches, so short ones suit frequent and very large deliveries.
     """
-    return StoredTable(spark, path, block_of_days(time_column, days))
+    period = F.floor(F.unix_date(F.to_date(time)) / days)
+    return StoredTable(spark, path, F.coalesce(period, F.lit(_UNDATED_PERIOD)))
 
 
 def upsert(table: StoredTable, rows: DataFrame, key: Sequence[str], delivery: Delivery) -> None:
@@ -95,7 +98,8 @@ class CountyWeather:
         log_days: int = LOG_DAYS,
     ):
         self.table = StoredTable(spark, path, F.year("date"))
-        self.station_days = open_log(spark, f"{path}/station_days", "date", log_days)
+        day = parse_compact_date(F.col("date"))
+        self.station_days = open_log(spark, f"{path}/station_days", day, log_days)
         self.set_aside = StoredTable(spark, f"{path}/set_aside")
         self.station_map = station_map
         self.study = study
@@ -106,13 +110,12 @@ class CountyWeather:
             return
         years, elements = self.study.years, self.study.elements
         wanted = weather.wanted_observations(observations, self.station_map, years, elements)
-        days = weather.station_days(wanted, self.station_map, elements)
-        self.set_aside.append(weather.malformed_dates(days), delivery)
-        arrived = self.station_days.log(weather.with_real_dates(days))
+        arrived = self.station_days.log(weather.station_days(wanted, self.station_map, elements))
+        self.set_aside.append(weather.malformed_dates(arrived.rows), delivery)
         touched = arrived.rows.select(*COUNTY_DAY).distinct()
         parts = self.station_days.read(arrived.periods).join(touched, COUNTY_DAY, "left_semi")
         revised = weather.county_weather(weather.merge_station_days(parts, elements), elements)
-        upsert(self.table, revised, COUNTY_DAY, delivery)
+        upsert(self.table, weather.with_real_dates(revised), COUNTY_DAY, delivery)
 
 
 class CurrentStormEvents:

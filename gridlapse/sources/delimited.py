@@ -1,8 +1,9 @@
 """Delimited text as the publishers write it: inner quotes doubled, and empty or `NA` for null.
 
-A path may be a file or a folder of pieces. Besides the declared columns, every row carries:
+A path may be a file or a folder of pieces. Each path gets a scan of its own, because Spark applies
+a schema by position and headers drift. Besides the declared columns, every row carries:
 
-- `published_name`: the last part of its path, in URI encoding.
+- `published_name`: the last part of its path. As a constant of the scan, it is free to filter on.
 - `line_order`: a struct that sorts like the lines of that path. Unlike a line number, it needs no
   extra pass over the files.
 
@@ -11,7 +12,7 @@ A path may be a file or a folder of pieces. Besides the declared columns, every
 
 from __future__ import annotations
 
-from collections import defaultdict
+import logging
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -22,44 +23,36 @@ from pyspark.sql.types import StringType, StructField, StructType
 from gridlapse.functions.numbers import nan_to_null, parse_count
 from gridlapse.runtime import map_concurrently
 from gridlapse.schemas import Layout
-from gridlapse.sources.filesystem import is_folder
 
-_DIALECT = {"escape": '"', "nullValue": "NA", "emptyValue": "NA"}
+log = logging.getLogger(__name__)
+
 LINE_ORDER = """struct(
     _metadata.file_name, _metadata.file_block_start, monotonically_increasing_id() AS position)"""
 
+_DIALECT = {"escape": '"', "nullValue": "NA", "emptyValue": "NA"}
+
 
 def _scan_text(
-    spark: SparkSession, paths: Sequence[str], names: Sequence[str], **options: str | bool
+    spark: SparkSession, path: str | None, fields: Sequence[str], **options: str | bool
 ) -> DataFrame:
-    paths_by_depth = defaultdict(list)
-    for path in paths:
-        paths_by_depth[2 if is_folder(spark, path) else 1].append(path)
-    schema = StructType([StructField(name, StringType()) for name in names])
-    scans = [
-        spark.read.csv(alike, schema, **_DIALECT, **options).selectExpr(
-            "*",
-            f"substring_index(substring_index(_metadata.file_path, '/', -{depth}), '/', 1)"
-            " AS published_name",
-            f"{LINE_ORDER} AS line_order",
-        )
-        for depth, alike in (paths_by_depth or {1: []}).items()
-    ]
-    return reduce(DataFrame.unionByName, scans)
-
-
-def _typed(text: DataFrame, layout: Layout, found: Mapping[str, str | None]) -> DataFrame:
-    """Convert the fields. A bad value becomes null and leaves the rest of its line usable."""
-
-    def convert(name: str, kind: str) -> Column:
-        if found[name] is None:
-            return F.lit(None).cast(kind)
+    """The fields of one path as text; no rows without a path."""
+    schema = StructType([StructField(name, StringType()) for name in fields])
+    name = (path or "").rstrip("/").rpartition("/")[2]
+    return spark.read.csv(path or [], schema, **_DIALECT, **options).select(
+        "*", F.lit(name).alias("published_name"), F.expr(LINE_ORDER).alias("line_order")
+    )
+
+
+def _typed(spark: SparkSession, scans: Sequence[DataFrame], layout: Layout) -> DataFrame:
+    """Unite the scans and convert their fields. A bad value becomes null; its line stays."""
+
+    def convert(text: Column, kind: str) -> Column:
         if kind == "bigint":
-            return parse_count(F.col(found[name]))
-        value = F.col(found[name]).try_cast(kind)
-        return nan_to_null(value) if kind == "double" else value
+            return parse_count(text)
+        return nan_to_null(text.try_cast(kind)) if kind == "double" else text.try_cast(kind)
 
-    fields = [convert(name, kind).alias(name) for name, kind in layout.items()]
+    text = reduce(DataFrame.unionByName, scans or [_scan_text(spark, None, list(layout))])
+    fields = [convert(F.col(name), kind).alias(name) for name, kind in layout.items()]
     return text.select(*fields, "published_name", "line_order")
 
 
@@ -71,8 +64,8 @@ def read_positional(
     multiline: bool = False,
 ) -> DataFrame:
     """Headerless files whose fields follow `layout`."""
-    text = _scan_text(spark, paths, list(layout), sep=separator, multiLine=multiline)
-    return _typed(text, layout, {name: name for name in layout})
+    options = {"sep": separator, "multiLine": multiline}
+    return _typed(spark, [_scan_text(spark, p, list(layout), **options) for p in paths], layout)
 
 
 def read_headed(
@@ -85,25 +78,24 @@ def read_headed(
     """Files whose columns are found by header name, in any case and order.
 
     A column that a file lacks is taken from its alias if the file has that, and is null otherwise.
-    The pieces of one folder must share their header.
+    The pieces of one folder must share their header. An empty file gives no rows.
     """
     aliases = aliases or {}
     options = {"header": True, "enforceSchema": False, "multiLine": multiline}
 
-    def header_of(path: str) -> tuple[str, ...]:
-        return tuple(spark.read.csv(path, header=True, **_DIALECT).columns)
-
-    def scan(header: Sequence[str], alike: Sequence[str]) -> DataFrame:
+    def scan(path: str) -> DataFrame | None:
+        header = spark.read.csv(path, header=True, **_DIALECT).columns
+        if not header:
+            return None
         spelling = {name.lower(): name for name in header}
         found = {name: spelling.get(name) or spelling.get(aliases.get(name)) for name in layout}
         if not any(found.values()):
-            raise ValueError(f"{alike[0]} has the header {header}, with none of {list(layout)}")
-        return _typed(_scan_text(spark, alike, header, **options), layout, found)
-
-    # Spark applies a schema by position, so every distinct header needs a scan of its own.
-    paths_by_header = defaultdict(list)
-    for path, header in zip(paths, map_concurrently(spark, header_of, paths), strict=True):
-        if header:
-            paths_by_header[header].append(path)
-    layouts = paths_by_header or {tuple(layout): []}
-    return reduce(DataFrame.unionByName, [scan(*alike) for alike in layouts.items()])
+            raise ValueError(f"{path} has the header {header}, with none of {list(layout)}")
+        if missing := [name for name in layout if not found[name]]:
+            log.warning("%s has no column %s; read as null", path, missing)
+        text = _scan_text(spark, path, header, **options)
+        fields = [f"{found[name] or 'string(NULL)'} AS {name}" for name in layout]
+        return text.selectExpr(*fields, "published_name", "line_order")
+
+    scans = map_concurrently(spark, scan, paths)
+    return _typed(spark, [rows for rows in scans if rows is not None], layout)

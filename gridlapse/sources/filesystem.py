@@ -21,12 +21,6 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether the path exists and is a folder."""
-    system, located = hadoop_path(spark, path)
-    return system.exists(located) and system.getFileStatus(located).isDirectory()
-
-
 def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     """The visible entries of a folder in name order; none if the folder does not exist."""
     system, path = hadoop_path(spark, folder)

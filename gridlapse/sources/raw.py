@@ -45,7 +45,7 @@ def find_yearly_files(
 
 
 def _year_in_name() -> Column:
-    return F.substring("published_name", -len("YYYY.csv"), 4).cast("int").alias("file_year")
+    return F.substring("published_name", -len("YYYY.csv"), 4).try_cast("int").alias("file_year")
 
 
 def read_outage_readings(
@@ -78,9 +78,7 @@ def read_storm_events(spark: SparkSession, folder: str, years: range) -> DataFra
         log.warning("%s has no storm file for %s; skipped", folder, skipped)
     layout = schemas.file_layout("storm_events")
     events = read_headed(spark, [f"{folder}/{name}" for name in year_of], layout, multiline=True)
-    # In a URI, unlike in a form, a plus sign stands for itself.
-    encoded = F.replace("published_name", F.lit("+"), F.lit("%2B"))
-    return events.select(*layout, F.url_decode(encoded).alias("source_file"))
+    return events.select(*layout, F.col("published_name").alias("source_file"))
 
 
 def number_lines(lines: DataFrame, order: str) -> DataFrame:

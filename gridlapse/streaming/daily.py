@@ -15,7 +15,7 @@ from gridlapse.config import DEFAULT_STUDY, SIGNIFICANT_SHARE, Study
 from gridlapse.functions.times import in_years
 from gridlapse.operators import outages, panel, storms
 from gridlapse.operators.features import COUNTY_DAY
-from gridlapse.plans.incremental import CountyWeather, upsert
+from gridlapse.plans.incremental import LOG_DAYS, CountyWeather, upsert
 from gridlapse.sources.store import Delivery, StoredTable
 from gridlapse.streaming.runner import LiveTable
 
@@ -80,11 +80,15 @@ def live_storm_days(
 
 
 def live_weather(
-    observations: DataFrame, station_map: DataFrame, path: str, study: Study = DEFAULT_STUDY
+    observations: DataFrame,
+    station_map: DataFrame,
+    path: str,
+    study: Study = DEFAULT_STUDY,
+    log_days: int = LOG_DAYS,
 ) -> LiveTable:
     """Daily county weather of a stream of raw observations, under a static station map.
 
     Station-days grow with the archive, so they are kept in a table rather than in stream state.
     """
-    weather = CountyWeather(observations.sparkSession, path, station_map, study)
+    weather = CountyWeather(observations.sparkSession, path, station_map, study, log_days)
     return LiveTable(weather.table, observations, weather.merge)

@@ -42,7 +42,7 @@ class Episodes:
 
     def __init__(self, spark: SparkSession, path: str, log_days: int = LOG_DAYS):
         self.table = StoredTable(spark, path, F.year("start_time"))
-        self.levels = open_log(spark, f"{path}/levels", "date", log_days)
+        self.levels = open_log(spark, f"{path}/levels", F.col("date"), log_days)
 
     def merge(self, counted: DataFrame, delivery: Delivery) -> None:
         """Add counted readings, which may start, extend, raise or join episodes."""
@@ -74,9 +74,11 @@ class Episodes:
         self.table.replace_periods(kept.unionByName(fresh), periods, delivery)
 
 
-def live_episodes(readings: DataFrame, path: str, study: Study = DEFAULT_STUDY) -> LiveTable:
+def live_episodes(
+    readings: DataFrame, path: str, study: Study = DEFAULT_STUDY, log_days: int = LOG_DAYS
+) -> LiveTable:
     """The outage episodes of a stream of raw readings, including those still running."""
-    episodes = Episodes(readings.sparkSession, path)
+    episodes = Episodes(readings.sparkSession, path, log_days)
     counted = outages.counted_readings(readings, [study.state], study.years)
     needed = counted.select("fips_code", "run_start_time", "customers_out")
     return LiveTable(episodes.table, needed, episodes.merge)

@@ -1,8 +1,8 @@
 """Storms matched with the outages that follow them, from two streams.
 
 Either side may come first, by any margin. A stream-stream join would have to hold both histories as
-state and emit every pair, so the sides are logged in tables instead, and each batch recomputes only
-the storms that its rows can affect.
+state and emit every pair, so the sides are logged in a table instead, and each batch recomputes
+only the storms that its rows can affect.
 """
 
 from __future__ import annotations
@@ -21,43 +21,38 @@ from gridlapse.streaming.runner import LiveTable
 
 
 class StormMatches:
-    """The stored matches, and the logs of storms and positive readings behind them."""
+    """The stored matches, and the log of storms and positive readings behind them."""
 
     def __init__(self, spark: SparkSession, path: str, log_days: int = LOG_DAYS):
         self.table = StoredTable(spark, path, F.year("begin_time"))
-        self.storms = open_log(spark, f"{path}/storms", "begin_time", log_days)
-        self.readings = open_log(spark, f"{path}/readings", "run_start_time", log_days)
+        self.arrivals = open_log(spark, f"{path}/arrivals", F.col("time"), log_days)
 
     def merge(self, batch: DataFrame, delivery: Delivery) -> None:
-        """Add a mix of located storms (with `begin_time`) and readings (with `customers_out`)."""
+        """Add rows of `fips_code` and `time` with either an `event_id` or `customers_out`."""
         if self.table.contains(delivery):
             return
-        new_storms = self.storms.log(
-            batch.where(F.isnotnull("begin_time")).select(*STORM_KEY).distinct()
-        )
-        new_readings = self.readings.log(
-            batch.where(F.col("customers_out") > 0)
-            .groupBy("fips_code", "run_start_time")
+        time, is_storm = F.col("time"), F.isnotnull("event_id")
+        arrived = self.arrivals.log(
+            batch.groupBy("fips_code", "time", "event_id")
             .agg(F.max("customers_out").alias("customers_out"))
+            .where(is_storm | (F.col("customers_out") > 0))
         )
 
-        time = F.col("run_start_time")
         earliest_storm = time - F.make_dt_interval(hours=F.lit(MATCH_HOURS))
-        storm_days = F.explode(F.array(F.to_date(earliest_storm), F.to_date(time)))
-        touched = (
-            new_storms.rows.select("fips_code", F.to_date("begin_time").alias("date"))
-            .unionByName(new_readings.rows.select("fips_code", storm_days.alias("date")))
-            .distinct()
-        )
+        storm_days = F.explode(F.sequence(F.to_date(earliest_storm), F.to_date(time)))
+        touched = arrived.rows.select("fips_code", storm_days.alias("date")).distinct()
+
         # A storm's window may reach into the next period, but no further.
-        periods = {period - back for period in new_readings.periods for back in (0, 1)}
-        periods.update(new_storms.periods)
+        def around(*shifts: int) -> DataFrame:
+            return self.arrivals.read({p + shift for p in arrived.periods for shift in shifts})
+
         affected = (
-            self.storms.read(periods)
-            .withColumn("date", F.to_date("begin_time"))
+            around(-1, 0)
+            .where(is_storm)
+            .withColumns({"begin_time": time, "date": F.to_date(time)})
             .join(touched, COUNTY_DAY, "left_semi")
         )
-        readings = self.readings.read({period + ahead for period in periods for ahead in (0, 1)})
+        readings = around(-1, 0, 1).where(~is_storm).withColumn("run_start_time", time)
         upsert(self.table, outage_matches(affected, readings), STORM_KEY, delivery)
 
 
@@ -67,13 +62,15 @@ def live_storm_matches(
     crosswalk: DataFrame,
     path: str,
     study: Study = DEFAULT_STUDY,
+    log_days: int = LOG_DAYS,
 ) -> LiveTable:
     """The storms followed by an outage, from streams of raw reports and raw readings."""
-    matches = StormMatches(events.sparkSession, path)
+    matches = StormMatches(events.sparkSession, path, log_days)
     typed = storms.typed_reports(events, study.state, study.years)
     located = storms.locate_reports(typed, storms.zone_counties(crosswalk, study.state))
     counted = outages.counted_readings(readings, [study.state], study.years)
-    both = union_all(
-        [located.select(*STORM_KEY), counted.select("fips_code", "run_start_time", "customers_out")]
-    )
-    return LiveTable(matches.table, both, matches.merge)
+    sides = [
+        located.select("fips_code", F.col("begin_time").alias("time"), "event_id"),
+        counted.select("fips_code", F.col("run_start_time").alias("time"), "customers_out"),
+    ]
+    return LiveTable(matches.table, union_all(sides), matches.merge)
