@@ -21,6 +21,15 @@ def slot_levels(counted: DataFrame) -> DataFrame:
     )
 
 
+def deduplicated_days(levels: DataFrame) -> DataFrame:
+    """County-day figures with each poll counted once and zeros not at all, so at most 24 hours."""
+    return levels.groupBy("fips_code", F.to_date(slot_start(F.col("slot"))).alias("date")).agg(
+        F.max("level").alias("peak_customers_out"),
+        (F.count("*") * POLL_HOURS).alias("hours"),
+        (F.sum("level") * POLL_HOURS).alias("customer_hours"),
+    )
+
+
 def _earliest_peak(*details: str) -> Column:
     return F.max(F.struct("level", (-F.col("slot")).alias("earliness"), *details)).alias("peak")
 

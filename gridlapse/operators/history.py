@@ -1,4 +1,4 @@
-"""A county's days in sequence: streaks, trailing figures and yearly reliability.
+"""County-days over time: streaks, trailing figures, yearly reliability and major events.
 
 The input is the panel with each code once. A window over a county therefore holds one row per
 calendar day, however many readings the county has.
@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gridlapse.config import POLL_HOURS, SIGNIFICANT_SHARE
-from gridlapse.operators.panel import is_significant
+from gridlapse.config import POLL_HOURS, POLL_MINUTES, SIGNIFICANT_SHARE
+from gridlapse.operators.panel import has_outage, is_significant
+from gridlapse.runtime import materialize
+
+TREND_COLUMNS = ("previous_peak", "mean_peak_7d", "outage_days_30d", "days_since_significant")
 
 
 def county_timeline() -> WindowSpec:
@@ -35,9 +38,6 @@ def significant_streaks(county_days: DataFrame, share: float = SIGNIFICANT_SHARE
     )
 
 
-TREND_COLUMNS = ("previous_peak", "mean_peak_7d", "outage_days_30d", "days_since_significant")
-
-
 def with_trends(county_days: DataFrame, share: float = SIGNIFICANT_SHARE) -> DataFrame:
     """Add `TREND_COLUMNS`, which use earlier days only and so are safe to forecast from."""
     timeline = county_timeline()
@@ -45,9 +45,7 @@ def with_trends(county_days: DataFrame, share: float = SIGNIFICANT_SHARE) -> Dat
     last_significant = F.max(F.when(is_significant(share), F.col("date"))).over(earlier)
     # The difference of two running sums costs one step per row; a sliding frame would cost 30.
     outage_days = [
-        F.count_if(F.col("outage_flag") == 1).over(
-            timeline.rowsBetween(Window.unboundedPreceding, last_day)
-        )
+        F.count_if(has_outage()).over(timeline.rowsBetween(Window.unboundedPreceding, last_day))
         for last_day in (-1, -31)
     ]
     return county_days.withColumns(
@@ -83,3 +81,24 @@ def reliability_indices(county_days: DataFrame) -> DataFrame:
             "customer_hours_change",
         )
     )
+
+
+def major_event_days(county_days: DataFrame, share: float = SIGNIFICANT_SHARE) -> DataFrame:
+    """Days whose statewide minutes without power per customer stand far out from the rest.
+
+    This is the 2.5 beta method of IEEE 1366, with one threshold for the whole period: 2.5 standard
+    deviations above the mean of the daily logarithms. Counties of unknown size are left out.
+    """
+    minutes = F.col("minutes_per_customer")
+    customer_minutes = F.sum("sum_customers_out") * POLL_MINUTES
+    daily = materialize(
+        county_days.where(F.col("total_customers_adj") > 0)
+        .groupBy("date")
+        .agg(
+            F.count_if(is_significant(share)).alias("significant_counties"),
+            (customer_minutes / F.sum("total_customers_adj")).alias("minutes_per_customer"),
+        )
+        .where(minutes > 0)
+    )
+    threshold = daily.agg(F.exp(F.avg(F.log(minutes)) + 2.5 * F.stddev(F.log(minutes))))
+    return daily.withColumn("threshold", threshold.scalar()).where(minutes > F.col("threshold"))

@@ -38,6 +38,12 @@ def reading_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return input_audits.reading_faults(read_table(spark, data_dir, "outage_readings"))
 
 
+def feed_silences(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Stretches of days without any reading in the state, which the panel fills with zeros."""
+    readings = Datasets.from_tables(spark, data_dir, study).readings
+    return input_audits.feed_silences(readings, study.years)
+
+
 def coverage_year_audit(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from gridlapse.queries.fields_sql import count
 from gridlapse.queries.outages_sql import (
+    COUNTED_READINGS,
     COVERAGE_BY_YEAR,
     CUSTOMER_COUNTS,
     OUTAGE_DAILY_PANEL,
@@ -77,6 +78,15 @@ FROM (
 GROUP BY file_year
 """
 
+FEED_SILENCES = f"""
+SELECT min(date) AS start_date, max(date) AS end_date, count(*)::INT AS days
+FROM (
+    SELECT date, date - (row_number() OVER (ORDER BY date))::INT AS run
+    FROM (SELECT range::DATE AS date FROM range(DATE '2014-01-01', '2024-01-01', INTERVAL 1 DAY))
+    ANTI JOIN ({COUNTED_READINGS}) USING (date))
+GROUP BY run
+"""
+
 COVERAGE_YEAR_AUDIT = f"""
 SELECT year, postal IS NOT NULL AS listed, coverage_min, coverage_max,
        (coverage_min IS NOT NULL)::INT AS coverage_available

@@ -42,6 +42,14 @@ def outage_panel_csv_export(
     return builds.export_csv(panel, scratch_folder(spark, "export"))
 
 
+def outage_daily_deduplicated(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Daily hours and customer-hours that repeated feeds and corrections do not inflate."""
+    readings = Datasets.from_tables(spark, data_dir, study).readings
+    return episodes.deduplicated_days(episodes.slot_levels(readings))
+
+
 def outage_episodes(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Whole outages with their true durations, which the daily table cuts at midnight."""
     readings = Datasets.from_tables(spark, data_dir, study).readings
@@ -75,6 +83,11 @@ def county_reliability_indices(
     return history.reliability_indices(Datasets.from_tables(spark, data_dir, study).county_days)
 
 
+def major_event_days(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """The exceptional days that utilities report apart from everyday reliability."""
+    return history.major_event_days(Datasets.from_tables(spark, data_dir, study).county_days)
+
+
 def regional_outage_clusters(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:

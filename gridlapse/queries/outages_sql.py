@@ -94,11 +94,19 @@ MULTI_STATE_OUTAGE_PANEL = _panel(f"{_TEXAS}, {_NEIGHBORS}", 2024)
 
 COUNTY_DAYS = f"SELECT DISTINCT * EXCLUDE (county) FROM ({OUTAGE_DAILY_PANEL})"
 
+_LEVELS = f"""
+SELECT fips_code, slot, max(customers_out) AS level FROM ({COUNTED_READINGS})
+GROUP BY ALL HAVING level > 0
+"""
+
+OUTAGE_DAILY_DEDUPLICATED = f"""
+SELECT fips_code, slot::DATE AS date, max(level) AS peak_customers_out, count(*) / 4 AS hours,
+       sum(level) / 4 AS customer_hours
+FROM ({_LEVELS}) GROUP BY ALL
+"""
+
 OUTAGE_EPISODES = f"""
-WITH levels AS (
-    SELECT fips_code, slot, max(customers_out) AS level FROM ({COUNTED_READINGS})
-    GROUP BY ALL HAVING level > 0
-),
+WITH levels AS ({_LEVELS}),
 runs AS (
     SELECT *, slot - row_number() OVER (PARTITION BY fips_code ORDER BY slot) * INTERVAL 15 MINUTE
         AS run
@@ -164,3 +172,14 @@ SELECT *,
            AS customer_hours_change
 FROM yearly own
 """
+
+MAJOR_EVENT_DAYS = f"""
+SELECT *, exp(avg(ln(minutes_per_customer)) OVER ()
+              + 2.5 * stddev(ln(minutes_per_customer)) OVER ()) AS threshold
+FROM (
+    SELECT date, count(*) FILTER (outage_pct > 0.05) AS significant_counties,
+           15 * sum(sum_customers_out) / sum(total_customers_adj) AS minutes_per_customer
+    FROM ({COUNTY_DAYS}) WHERE total_customers_adj > 0
+    GROUP BY date HAVING minutes_per_customer > 0)
+QUALIFY minutes_per_customer > threshold
+"""

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlapse.config import POLL_MINUTES, Study
@@ -126,6 +127,27 @@ def reading_faults(readings: DataFrame) -> DataFrame:
     )
 
 
+def feed_silences(counted: DataFrame, years: range) -> DataFrame:
+    """Runs of study days without a single reading, which the panel takes for days without outages.
+
+    A long run more likely means a missing file or a dead feed.
+    """
+    first, last = date(years[0], 1, 1), date(years[-1], 12, 31)
+    heard = counted.where(F.col("date").between(first, last)).select("date").distinct()
+    bounds = counted.sparkSession.tvf.explode(F.lit([first - timedelta(1), last + timedelta(1)]))
+    # This window holds one row per calendar day.
+    next_heard = F.lead("date").over(Window.orderBy("date"))
+    return (
+        heard.union(bounds)
+        .select(
+            F.date_add("date", 1).alias("start_date"),
+            F.date_sub(next_heard, 1).alias("end_date"),
+            (F.datediff(next_heard, "date") - 1).alias("days"),
+        )
+        .where(F.col("days") > 0)
+    )
+
+
 def coverage_years(coverage: DataFrame, years: range) -> DataFrame:
     """For each year, whether one state's `coverage_by_year` lists it, and the bounds."""
     return for_each_key(coverage, "year", years).select(

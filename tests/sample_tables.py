@@ -175,6 +175,7 @@ def _odd_readings(rng: random.Random) -> list[tuple]:
                 file_year = max(start.year + rng.choice([0, 0, 0, 1]), 2014)
                 rows += [(*county, count, time, file_year)] * rng.choice([1, 1, 2])
     rows += [("48001", "Alpha", "Texas", "5", None, 2015)] * 2
+    rows.append(reading("2020-02-15 06:00", 10**12))
     return rows + [reading("2021-03-14 02:30", 7)] * (len(rows) // 2)
 
 
