@@ -19,11 +19,9 @@ from gridlapse.plans.ingest import ingest
 from gridlapse.plans.rebuild import rebuild
 from gridlapse.plans.report_pack import write_report_pack
 from gridlapse.queries import analysis, audits, hazards, models, outages, stations, storms, weather
-from gridlapse.reports.input_audits import file_status
 from gridlapse.runtime import session_builder
 from gridlapse.sources import raw
 from gridlapse.sources.export import read_export
-from gridlapse.sources.file_names import expected_outage_files
 from gridlapse.sources.inputs import RawFolder, TableFolder
 from gridlapse.sources.store import StoredTable
 from gridlapse.streaming import daily
@@ -98,7 +96,7 @@ def _sync(spark: SparkSession, args: Namespace) -> None:
     """list the source files that are current, pending or missing upstream"""
     manifest = raw.read_manifest(spark, args.manifest)
     landed = raw.list_landed_files(spark, args.landing)
-    _show(file_status(manifest, landed, expected_outage_files(args.years)).orderBy("name"))
+    _show(builds.check_source_files(manifest, landed, args.years).table.orderBy("name"))
 
 
 def _build(spark: SparkSession, args: Namespace) -> None:

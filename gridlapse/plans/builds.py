@@ -1,4 +1,4 @@
-"""Batch jobs that store a processed table, replacing the last run, and report on it."""
+"""Batch jobs. A build stores a table, replacing the last run; builds and checks log reports."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from gridlapse.plans.datasets import Datasets
 from gridlapse.reports import input_audits, outage_days, output_audits
 from gridlapse.runtime import map_concurrently, materialize
 from gridlapse.sources.export import CsvExport
+from gridlapse.sources.file_names import expected_outage_files
 from gridlapse.sources.store import Delivery, StoredTable
 
 log = logging.getLogger(__name__)
@@ -66,6 +67,17 @@ def _set_aside_total(malformed: DataFrame) -> DataFrame:
     return malformed.agg(F.coalesce(F.sum("observations"), F.lit(0)).alias("observations"))
 
 
+def check_source_files(manifest: DataFrame, landed: DataFrame, years: range) -> Outcome:
+    """The status of each expected outage file, and reports of what is missing or still to fetch."""
+    files = input_audits.file_status(manifest, landed, expected_outage_files(years))
+    status = F.col("status")
+    return _outcome(
+        files,
+        missing_upstream=files.where(status == "missing_upstream").select("name"),
+        to_fetch=files.where(status == "pending").select("name").distinct(),
+    )
+
+
 def build_outage_panel(data: Datasets, output: str, run: Delivery | None = None) -> Outcome:
     """Store the dense outage panel. Ambiguous coverage stops the job before the long scan."""
     coverage = _report(coverage=input_audits.coverage_years(data.coverage, data.study.years))

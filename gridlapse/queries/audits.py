@@ -8,7 +8,6 @@ from gridlapse.config import DEFAULT_STUDY, Study
 from gridlapse.plans import builds
 from gridlapse.plans.datasets import Datasets
 from gridlapse.reports import input_audits, output_audits
-from gridlapse.sources.file_names import expected_outage_files
 from gridlapse.sources.inputs import read_table
 
 _FETCHED_YEARS = range(2014, 2023)
@@ -23,7 +22,7 @@ def _processed_tables(data: Datasets) -> dict[str, DataFrame]:
 def source_file_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which expected source files are current, still to fetch, or missing at the publisher."""
     manifest, landed = (read_table(spark, data_dir, t) for t in ("file_manifest", "landed_files"))
-    return input_audits.file_status(manifest, landed, expected_outage_files(_FETCHED_YEARS))
+    return builds.check_source_files(manifest, landed, _FETCHED_YEARS).table
 
 
 def ingest_funnel(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:

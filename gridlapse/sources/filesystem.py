@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import lru_cache
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -15,12 +16,19 @@ class Entry(NamedTuple):
     size: int
 
 
+@lru_cache(maxsize=256)
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves `path`, and the path in its terms."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    system, located = hadoop_path(spark, path)
+    return system.exists(located)
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     """The visible entries of a folder in name order; none if the folder does not exist."""
     system, path = hadoop_path(spark, folder)

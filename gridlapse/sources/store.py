@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from gridlapse.sources import filesystem
 
+Periods = Collection[int | str]
+
 _PERIOD = "period"
 _WHOLE_TABLE = "all"
 _FOLDERS_PER_PERIOD = 32
@@ -78,7 +80,7 @@ class StoredTable:
         """The periods that `rows` fall in."""
         return sorted(row[0] for row in rows.select(self.period).distinct().collect())
 
-    def read(self, periods: Collection[int] | None = None) -> DataFrame:
+    def read(self, periods: Periods | None = None) -> DataFrame:
         """The current rows, optionally of some periods only. Later writes do not affect them."""
         version = self._current()
         if version.schema is None:
@@ -91,22 +93,17 @@ class StoredTable:
 
     def append(self, rows: DataFrame, delivery: Delivery) -> None:
         """Add `rows`, unless the delivery is already applied."""
-        self.replace_periods(rows, (), delivery)
+        if not self.contains(delivery):
+            self._publish(self._gathered(), rows, delivery)
 
     def log(self, rows: DataFrame) -> Appended:
-        """Add `rows` to a table whose readers tolerate repeats, and return them as stored.
-
-        Periods that many small additions have scattered are first gathered into one folder.
-        """
-        folders = self._current().folders
-        if scattered := [int(p) for p in folders if len(folders[p]) >= _FOLDERS_PER_PERIOD]:
-            self.replace_periods(self.read(scattered), scattered)
-        added = self._publish(self._current(), rows, None)
+        """Add `rows` to a table whose readers tolerate repeats, and return them as stored."""
+        added = self._publish(self._gathered(), rows, None)
         stored = self._scan(rows.schema, [f"{self.path}/data/{name}" for name in added.values()])
         return Appended(stored, [int(period) for period in added])
 
     def replace_periods(
-        self, rows: DataFrame, periods: Collection[int], delivery: Delivery | None = None
+        self, rows: DataFrame, periods: Periods, delivery: Delivery | None = None
     ) -> None:
         """Put `rows` in place of the given periods, unless the delivery is already applied."""
         if delivery is not None and self.contains(delivery):
@@ -132,7 +129,7 @@ class StoredTable:
             added = {e.name.removeprefix(f"{_PERIOD}="): f"{name}/{e.name}" for e in written}
         for period, folder in added.items():
             version.folders.setdefault(period, []).append(folder)
-        marker = f"{self.path}/versions/{version.number:010d}.json"
+        marker = self._marker(version.number)
         filesystem.publish_marker(self.spark, marker, json.dumps(asdict(version)))
         return added
 
@@ -147,13 +144,28 @@ class StoredTable:
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*folders)
 
+    def _marker(self, number: int) -> str:
+        return f"{self.path}/versions/{number:010d}.json"
+
     def _current(self) -> _Version:
-        markers = filesystem.list_folder(self.spark, f"{self.path}/versions")
-        if not markers:
+        """The newest version. Numbers have no gaps, so probing finds it without a long listing."""
+        number, stride = 0, 1
+        while stride:
+            if filesystem.exists(self.spark, self._marker(number + stride)):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        if number == 0:
             return _Version()
-        newest = filesystem.read_marker(self.spark, f"{self.path}/versions/{markers[-1].name}")
-        return _Version(**json.loads(newest))
+        return _Version(**json.loads(filesystem.read_marker(self.spark, self._marker(number))))
+
+    def _gathered(self) -> _Version:
+        """The current version, once periods scattered by many additions are in one folder again."""
+        folders = self._current().folders
+        if scattered := [p for p, names in folders.items() if len(names) >= _FOLDERS_PER_PERIOD]:
+            self.replace_periods(self.read(scattered), scattered)
+        return self._current()
 
-    def _locate(self, version: _Version, periods: Collection[int] | None) -> list[str]:
+    def _locate(self, version: _Version, periods: Periods | None) -> list[str]:
         wanted = version.folders if periods is None else sorted({str(p) for p in periods})
         return [f"{self.path}/data/{name}" for p in wanted for name in version.folders.get(p, ())]
