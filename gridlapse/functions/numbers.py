@@ -59,7 +59,7 @@ def parse_dollars(text: Column) -> Column:
     """An amount such as `750` or `2.50K` in dollars; null if unreadable, infinite on overflow."""
     suffixes = "".join(_DOLLAR_SCALES)
     scales = [F.when(text.contains(suffix), scale) for suffix, scale in _DOLLAR_SCALES.items()]
-    number = F.rtrim(text, F.lit(f"{suffixes} ")).try_cast("double")
+    number = F.btrim(text, F.lit(f"{suffixes} ")).try_cast("double")
     dollars = number * F.coalesce(*scales, F.lit(1.0))
     return F.when(_reads_as(text, f"{_SCIENTIFIC}[{suffixes}]?"), dollars)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridlapse.config import ELEMENTS, SIGNIFICANT_SHARE
 from gridlapse.functions.codes import lookup
-from gridlapse.functions.numbers import is_finite, percent, snap_to_zero
+from gridlapse.functions.numbers import percent, snap_to_zero
 from gridlapse.functions.times import season
 from gridlapse.operators.features import COUNTY_DAY
 from gridlapse.operators.panel import has_outage, is_significant
@@ -22,6 +22,9 @@ BAND_WIDTHS = {"tmax": 5, "tmin": 5, "prcp": 10, "awnd": 2}
 _NO_STORM = "none"
 _COLLINEAR = 0.999
 
+# The band of a larger or infinite value would not fit a bigint.
+_LARGEST_BAND = 2.0**62
+
 
 def storm_lift(
     county_days: DataFrame, storm_days: DataFrame, share: float = SIGNIFICANT_SHARE
@@ -114,7 +117,7 @@ def weather_bands(
     width = lookup(F.col("element"), widths)
     return (
         _by_element(county_days, weather, list(widths))
-        .where(is_finite(F.col("value")))
+        .where(F.abs("value") < _LARGEST_BAND)
         .groupBy("element", (F.floor(F.round("value", 6) / width) * width).alias("band_start"))
         .agg(
             F.count("*").alias("county_days"),

@@ -84,10 +84,11 @@ def read_storm_events(spark: SparkSession, folder: str, years: range) -> DataFra
 def number_lines(lines: DataFrame, order: str) -> DataFrame:
     """Replace the line-order struct in the column `order` by a line number from 1.
 
-    The lines are read twice but never sorted: within a file split their positions are consecutive,
-    so a line's number follows from the sizes of the splits before its own.
+    Nothing is sorted: within a file split the positions are consecutive, so a line's number follows
+    from the sizes of the splits before its own. The lines are materialized because they are needed
+    twice, and a second scan could split the files differently once executors have come or gone.
     """
-    placed = lines.withColumns(
+    placed = materialize(lines).withColumns(
         {"split": F.col(order).dropFields("position"), "position": F.col(order)["position"]}
     )
     # This window holds one row per split, not per line.

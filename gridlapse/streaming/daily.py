@@ -19,6 +19,9 @@ from gridlapse.plans.incremental import LOG_DAYS, CountyWeather, upsert
 from gridlapse.sources.store import Delivery, StoredTable
 from gridlapse.streaming.runner import LiveTable
 
+# A decade of Texas is under a million county-days, and each state store costs time in every batch.
+_STATE_PARTITIONS = 8
+
 
 def _upserting(aggregated: DataFrame, key: Sequence[str], path: str) -> LiveTable:
     """Store the rows that each batch changes in a streaming aggregation."""
@@ -31,7 +34,7 @@ def _upserting(aggregated: DataFrame, key: Sequence[str], path: str) -> LiveTabl
         else:
             upsert(table, changed, key, delivery)
 
-    return LiveTable(table, aggregated, merge)
+    return LiveTable(table, aggregated, merge, _STATE_PARTITIONS)
 
 
 def live_outage_days(readings: DataFrame, path: str, study: Study = DEFAULT_STUDY) -> LiveTable:

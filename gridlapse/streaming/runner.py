@@ -11,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from gridlapse import schemas
 from gridlapse.sources.store import Delivery, StoredTable
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def read_inbox(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -34,6 +36,7 @@ class LiveTable:
     table: StoredTable
     stream: DataFrame
     merge: Callable[[DataFrame, Delivery], None]
+    state_partitions: int | None = None
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume, with a trigger such as `processingTime="15 minutes"`."""
@@ -42,7 +45,14 @@ class LiveTable:
             .option("checkpointLocation", f"{self.table.path}/checkpoint")
             .foreachBatch(lambda batch, number: self.merge(batch, Delivery("stream", number)))
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        # A stream takes its number of state stores from this setting when it first starts.
+        settings = self.stream.sparkSession.conf
+        usual = settings.get(_SHUFFLE_PARTITIONS)
+        settings.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual)
+        try:
+            return (writer.trigger(**trigger) if trigger else writer).start()
+        finally:
+            settings.set(_SHUFFLE_PARTITIONS, usual)
 
     def catch_up(self) -> None:
         """Process everything that has arrived so far, then stop."""

@@ -1,3 +1,5 @@
+import json
+
 import pytest
 
 from gridlapse import StoredTable
@@ -56,6 +58,31 @@ def test_streaming_from_an_inbox(spark, run, odd_dir, tmp_path):
     assert_same_rows(stored, run_sql(odd_dir, outages_sql.OUTAGE_DAILY_ROLLUP))
 
 
+def test_merging_overlapping_years(spark, run, odd_dir, tmp_path):
+    for years in ("2014-2021", "2021-2023"):
+        run(f"merge outages --years {years} --input {odd_dir} --output {tmp_path}")
+    stored = StoredTable(spark, str(tmp_path)).read().drop("first_file_year", "last_file_year")
+    assert_same_rows(stored, run_sql(odd_dir, outages_sql.OUTAGE_DAILY_ROLLUP))
+
+
+def test_several_states(spark, run, odd_dir, tmp_path):
+    run(f"multi-state TX OK NM AR LA --years 2014-2024 --input {odd_dir} --output {tmp_path}")
+    stored = StoredTable(spark, f"{tmp_path}/multi_state_outage_panel").read()
+    assert_same_rows(stored, run_sql(odd_dir, outages_sql.MULTI_STATE_OUTAGE_PANEL))
+
+
+def test_sync_reports_what_is_missing_and_what_to_fetch(run, tmp_path, caplog):
+    listed = [{"name": n, "size": 1, "download_url": n} for n in ("MCC.csv", "DQI.csv")]
+    (tmp_path / "manifest.json").write_text(json.dumps(listed))
+    (tmp_path / "MCC.csv").write_text("1")
+    run(f"sync --years 2014 --manifest {tmp_path}/manifest.json --landing {tmp_path}")
+    assert sorted(caplog.messages) == [
+        "missing_upstream: name=coverage_history.csv",
+        "missing_upstream: name=eaglei_outages_2014.csv",
+        "to_fetch: name=DQI.csv",
+    ]
+
+
 @pytest.mark.parametrize("option", ["--state Atlantis", "--years 2020-2019"])
 def test_a_bad_study_is_refused(run, option):
     with pytest.raises(SystemExit):

@@ -1,4 +1,6 @@
 from datetime import date, datetime
+from decimal import Decimal, InvalidOperation
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,6 +35,17 @@ def test_counts_are_truncated_exactly(check):
     check(numbers.parse_count(F.col("x")), readable | largest | dict.fromkeys(junk))
 
 
+def test_counts_agree_with_python_on_every_short_text(check):
+    def expected(text):
+        try:
+            return int(Decimal(text))
+        except InvalidOperation:
+            return None
+
+    texts = ["".join(letters) for size in range(5) for letters in product("01.e+- ", repeat=size)]
+    check(numbers.parse_count(F.col("x")), {text: expected(text) for text in texts})
+
+
 def test_dollar_amounts(check):
     readable = {"2.50K": 2500.0, " 1.5M ": 1.5e6, "1B": 1e9, "750": 750.0, "-1e1K": -1e4}
     junk = [None, "", "K", "5k", "$20K", "1,500", "1KK", "2 K", "1e305B", "Infinity"]

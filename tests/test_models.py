@@ -132,6 +132,18 @@ def test_wild_weather_leaves_predictions_finite(odd):
     assert _by_day(OutageRisk(wild).held_out_scores()).risk.between(0, 1).all()
 
 
+def test_the_queries_score_every_held_out_day_of_odd_rows(spark, odd_dir):
+    days = _by_day(run_sql(odd_dir, COUNTY_DAYS).to_pandas()).query("year >= 2022")
+    populations = {
+        models.significant_outage_classifier: days.query("total_customers >= 1000"),
+        models.outage_peak_regression: days.query("outage_flag == 1 and total_customers > 0"),
+        models.next_day_outage_forecast: days,
+    }
+    for query, expected in populations.items():
+        scored = _by_day(query(spark, odd_dir))
+        assert len(scored) and scored.index.equals(expected.index) and scored.notna().all(axis=None)
+
+
 def test_the_scorecard_lists_every_model_even_without_rows(spark, empty_dir):
     card = models.model_scorecard(spark, empty_dir).collect()
     assert len(card) == 9 and {row[2:] for row in card} == {(None, 0)}

@@ -7,6 +7,7 @@ import pytest
 from gridlapse.operators.episodes import find_episodes, slot_levels
 from gridlapse.operators.storms import county_storms
 from gridlapse.reports.input_audits import reading_faults
+from gridlapse.reports.sketches import station_activity
 
 
 @pytest.fixture
@@ -54,6 +55,13 @@ def test_placing_stations_needs_no_broadcast(generated, plan, setting):
     assert "Broadcast" not in text and _scans(text, "station_catalog") == 1
 
 
+def test_the_overall_station_estimate_reuses_the_yearly_sketches(generated, capsys):
+    estimates = station_activity(generated.source("weather_obs"))
+    estimates.collect()
+    estimates.explain()
+    assert "ReusedExchange" in capsys.readouterr().out
+
+
 def test_episodes_and_the_fault_audit_scan_the_readings_once(generated, plan):
     assert _scans(plan(find_episodes(slot_levels(generated.readings))), "outage_readings") == 1
     assert _scans(plan(reading_faults(generated.source("outage_readings"))), "outage_readings") == 1

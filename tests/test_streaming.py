@@ -57,6 +57,16 @@ def test_outage_days(inboxes, odd):
     assert_same_rows(inboxes.replay(live, "outage_readings"), odd.outage_rollup)
 
 
+def test_state_stays_narrow_and_leaves_the_session_alone(spark, inboxes, setting):
+    setting("spark.sql.shuffle.partitions", "300")
+    live = daily.live_outage_days(inboxes.stream("outage_readings"), inboxes.output)
+    inboxes.put("outage_readings", [reading("2020-05-01 00:00", 3)])
+    query = live.start(availableNow=True)
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 8
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "300"
+
+
 def test_a_batch_stored_just_before_a_stop_is_not_counted_twice(inboxes):
     live = daily.live_outage_days(inboxes.stream("outage_readings"), inboxes.output)
 
