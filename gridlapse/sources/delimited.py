@@ -65,6 +65,9 @@ def read_positional(
 ) -> DataFrame:
     """Headerless files whose fields follow `layout`."""
     options = {"sep": separator, "multiLine": multiline}
+    if multiline:
+        # Spark would guess the line ending from the first one it meets, even inside quotes.
+        options["lineSep"] = "\n"
     return _typed(spark, [_scan_text(spark, p, list(layout), **options) for p in paths], layout)
 
 

@@ -108,12 +108,19 @@ def test_storm_files_are_chosen_by_name_and_keep_their_narratives(spark, tmp_pat
 
 
 def test_crosswalk_round_trip(spark, tmp_path):
-    rows = [zone("007", "05001"), zone("007", "05001"), zone(None, None, None)]
+    rows = [zone("a\rb", "c\r\nd"), *[zone("007", "05001")] * 2, zone(None, None, None)]
     write_csv(tmp_path / "zones.dbx", rows, "|")
     loaded = raw.read_zone_crosswalk(spark, str(tmp_path / "zones.dbx"))
     assert_same_rows(loaded, input_frame(spark, "zone_crosswalk", rows))
 
 
+def test_crosswalk_with_windows_line_endings(spark, tmp_path):
+    (tmp_path / "zones.dbx").write_bytes(b"TX|7|||||48001|||30|-99.5\r\nTX|8|||||48003|||30|\r\n")
+    loaded = raw.read_zone_crosswalk(spark, str(tmp_path / "zones.dbx"))
+    rows = loaded.select("state", "zone", "lon").collect()
+    assert rows == [("TX", "7", -99.5), ("TX", "8", None)]
+
+
 def test_manifest_against_a_landing_folder(spark, tmp_path):
     listed = [{"name": name, "size": 3, "download_url": name, "id": 1} for name in "abcz"]
     (tmp_path / "manifest.json").write_text(json.dumps(listed, indent=1))
