@@ -10,6 +10,7 @@ from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 from gridlapse.config import WELL_COVERED_SINCE
+from gridlapse.functions.numbers import nan_to_null
 from gridlapse.operators.history import county_timeline
 from gridlapse.operators.panel import has_outage
 from gridlapse.operators.storms import category_columns
@@ -18,6 +19,9 @@ from gridlapse.operators.storms import category_columns
 _HOT = 35
 _WINDY = 7
 
+# No real term comes near this size, so clipping to it only disarms wild sensor values.
+_TERM_LIMIT = 100.0
+
 
 class Signal(NamedTuple):
     group: str
@@ -79,10 +83,12 @@ def earlier_day_signals() -> list[Signal]:
     ]
 
 
-def term_columns(signals: Sequence[Signal]) -> dict[str, Column]:
-    """All terms in order, by name, as doubles that may still be missing or wild."""
-    return {
-        f"{signal.name}_{number}": term.cast("double")
-        for signal in signals
-        for number, term in enumerate(signal.terms)
-    }
+def term_array(signals: Sequence[Signal]) -> Column:
+    """All terms in order, as an array of finite doubles in which a missing term is 0."""
+
+    def tame(term: Column) -> Column:
+        known = F.coalesce(nan_to_null(term), F.lit(0.0))
+        return F.least(F.greatest(known, F.lit(-_TERM_LIMIT)), F.lit(_TERM_LIMIT))
+
+    terms = [term.cast("double") for signal in signals for term in signal.terms]
+    return F.transform(F.array(*terms), tame)

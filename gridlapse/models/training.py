@@ -12,17 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlapse.functions.codes import lookup
-from gridlapse.models.signals import Signal, term_columns
-from gridlapse.runtime import cluster_width, materialize
+from gridlapse.models.signals import Signal, term_array
+from gridlapse.runtime import materialize
 
 FIRST_HELD_OUT_YEAR = 2022
 
 _PENALTY = 0.003
 _TOLERANCE = 1e-5
 
-# No honest term comes near this size, so clipping to it only disarms wild sensor values.
-_TERM_LIMIT = 100
-
 
 @dataclass(frozen=True)
 class Examples:
@@ -39,26 +36,15 @@ class Examples:
 def split_examples(
     days: DataFrame, label: Column, signals: Sequence[Signal], first_held_out_year: int
 ) -> Examples:
-    """Turn county-days into examples. Missing terms become 0."""
-    terms = term_columns(signals)
-    tamed = ", ".join(
-        f"least(greatest(nanvl(coalesce({name}, 0), 0), -{_TERM_LIMIT}), {_TERM_LIMIT})"
-        for name in terms
-    )
-
-    def with_features(rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("terms", F.expr(f"array({tamed})")).drop(*terms)
-        return rows.withColumn("features", array_to_vector("terms"))
-
-    key = ["fips_code", "label", *terms]
-    # The coalesce moves no rows. It keeps the terms out of the code generated for the joins below
-    # them, which together would be a method too long for the JVM to compile.
-    staged = days.coalesce(cluster_width(days.sparkSession))
-    labelled = staged.withColumns({"label": label, **terms})
+    """Turn county-days into examples."""
+    key, features = ["fips_code", "label", "terms"], array_to_vector("terms").alias("features")
+    labelled = days.withColumns({"label": label, "terms": term_array(signals)})
     is_held_out = F.col("year") >= first_held_out_year
     training = labelled.where(~is_held_out).groupBy(*key).agg(F.count("*").alias("days"))
-    held_out = labelled.where(is_held_out).select(*key, "date")
-    return Examples(materialize(with_features(training)), with_features(held_out))
+    return Examples(
+        materialize(training.select(*key, "days", features)),
+        labelled.where(is_held_out).select(*key, "date", features),
+    )
 
 
 @dataclass(frozen=True)
