@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import json
 import logging
-from argparse import Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlapse import schemas
-from gridlapse.config import DEFAULT_STUDY, GROWTH_FACTORS, TEXAS_AND_NEIGHBORS, State, Study
+from gridlapse.config import DEFAULT_STUDY, TEXAS_AND_NEIGHBORS, State, Study
 from gridlapse.plans import builds, incremental
 from gridlapse.plans.datasets import Datasets
 from gridlapse.plans.ingest import ingest
@@ -29,7 +28,12 @@ from gridlapse.streaming.episodes import live_episodes
 from gridlapse.streaming.runner import read_inbox
 from gridlapse.streaming.storm_matches import live_storm_matches
 
-_SHOWN_ROWS = 60
+QUERIES = {
+    name: function
+    for module in (outages, stations, weather, storms, analysis, hazards, audits, models)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
 
 _BUILDS = {
     "panel": builds.build_outage_panel,
@@ -40,14 +44,9 @@ _BUILDS = {
     "storms": builds.build_storms,
     "features": builds.build_features,
 }
-_QUERIES = {
-    name: function
-    for module in (outages, stations, weather, storms, analysis, hazards, audits, models)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
 _MERGES = ("outages", "weather", "storm-events", "station-map")
 _STREAMS = ("outages", "alerts", "episodes", "weather", "storms", "storm-matches")
+_SHOWN_ROWS = 60
 
 
 def _state(text: str) -> State:
@@ -55,7 +54,7 @@ def _state(text: str) -> State:
     if text in known:
         return known[text]
     if text.count(":") != 2:
-        raise argparse.ArgumentTypeError(f"expected one of {list(known)} or NAME:POSTAL:FIPS")
+        raise ArgumentTypeError(f"expected one of {list(known)} or NAME:POSTAL:FIPS")
     return State(*text.split(":"))
 
 
@@ -63,7 +62,7 @@ def _years(text: str) -> range:
     first, _, last = text.partition("-")
     years = range(int(first), int(last or first) + 1)
     if not years:
-        raise argparse.ArgumentTypeError("the first year lies after the last")
+        raise ArgumentTypeError("the first year lies after the last")
     return years
 
 
@@ -75,7 +74,7 @@ def _growth(text: str) -> dict[str, dict[int, float]]:
 
 
 def _study(args: Namespace) -> Study:
-    return Study(args.state, args.years, tuple(args.elements), args.growth)
+    return Study(args.state, args.years, tuple(args.elements), args.growth, args.significant_share)
 
 
 def _raw_folder(spark: SparkSession, args: Namespace) -> RawFolder:
@@ -93,64 +92,52 @@ def _show(frame: DataFrame) -> None:
 
 
 def _sync(spark: SparkSession, args: Namespace) -> None:
-    """list the source files that are current, pending or missing upstream"""
+    """List the source files that are current, pending or missing upstream."""
     manifest = raw.read_manifest(spark, args.manifest)
     landed = raw.list_landed_files(spark, args.landing)
     _show(builds.check_source_files(manifest, landed, args.years).table.orderBy("name"))
 
 
+def _ingest(spark: SparkSession, args: Namespace) -> None:
+    """Convert a raw folder to Parquet inputs."""
+    ingest(_raw_folder(spark, args), args.years, args.output)
+
+
 def _build(spark: SparkSession, args: Namespace) -> None:
-    """build and store one processed table"""
+    """Build and store one processed table."""
     _BUILDS[args.table](_datasets(spark, args), args.output)
 
 
 def _multi_state(spark: SparkSession, args: Namespace) -> None:
-    """build and store the outage panel of several states"""
+    """Build and store the outage panel of several states."""
     builds.build_multi_state_panel(_datasets(spark, args), args.states, args.output)
 
 
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
-    """build all four processed tables, resuming a stopped run"""
+    """Build all four processed tables, resuming a stopped run."""
     _show(rebuild(_datasets(spark, args), args.output, args.run_name, args.stop_after))
 
 
-def _ingest(spark: SparkSession, args: Namespace) -> None:
-    """convert a raw folder to Parquet inputs"""
-    ingest(_raw_folder(spark, args), args.years, args.output)
-
-
-def _query(spark: SparkSession, args: Namespace) -> None:
-    """store ready-made reports, audits or model results, computed from Parquet inputs"""
-    for name in args.names:
-        query = _QUERIES[name]
-        scope = {"study": _study(args)} if "study" in inspect.signature(query).parameters else {}
-        _show(builds.store(query(spark, args.input, **scope), args.output, name))
-
-
 def _report_pack(spark: SparkSession, args: Namespace) -> None:
-    """store the standard reports on a panel and show the headline figures"""
+    """Store the standard reports on a panel and show the headline figures."""
     if args.csv:
         exported = read_export(spark, args.panel, schemas.ddl(schemas.OUTAGE_PANEL))
         panel = builds.store(exported, args.output, builds.OUTAGE_PANEL)
     else:
         panel = StoredTable(spark, args.panel).read()
-    _show(write_report_pack(panel, args.years, args.output))
-
-
-def _export(spark: SparkSession, args: Namespace) -> None:
-    """publish a stored table as sorted CSV, and print where the pieces are"""
-    builds.export_csv(StoredTable(spark, args.table).read(), args.output)
-    print(*StoredTable(spark, args.output).folders())
+    _show(write_report_pack(panel, args.output, _study(args)))
 
 
-def _folders(spark: SparkSession, args: Namespace) -> None:
-    """print the folders that a stored table uses, or no longer uses"""
-    table = StoredTable(spark, args.table)
-    print(*(table.superseded_folders() if args.superseded else table.folders()), sep="\n")
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Store ready-made reports, audits or model results, computed from Parquet inputs."""
+    for name in args.names:
+        query = QUERIES[name]
+        scope = {"study": _study(args)} if "study" in inspect.signature(query).parameters else {}
+        _show(builds.store(query(spark, args.input, **scope), args.output, name))
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
-    """merge the yearly files of --years into a stored table; files already merged are skipped"""
+    """Merge the yearly files of --years into a stored table, skipping those merged before."""
     data, path = _datasets(spark, args), args.output
     study = data.study
     match args.table:
@@ -168,7 +155,7 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    """keep a stored table current from the Parquet files arriving in INBOX/<input table>"""
+    """Keep a stored table current from the Parquet files arriving in INBOX/<input table>."""
     data = _datasets(spark, args)
     target = args.output, data.study
     readings, observations, events = "outage_readings", "weather_obs", "storm_events"
@@ -196,67 +183,101 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         live.catch_up()
 
 
-def _parser() -> argparse.ArgumentParser:
-    years, study, files, either = (argparse.ArgumentParser(add_help=False) for _ in range(4))
-    years.add_argument("--years", type=_years, default=DEFAULT_STUDY.years, metavar="FIRST-LAST")
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Publish a stored table as sorted CSV, and print where the pieces are."""
+    builds.export_csv(StoredTable(spark, args.table).read(), args.output)
+    print(*StoredTable(spark, args.output).folders())
+
+
+def _folders(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders that a stored table uses, or no longer uses."""
+    table = StoredTable(spark, args.table)
+    print(*(table.superseded_folders() if args.superseded else table.folders()), sep="\n")
+
+
+def _folder_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--input", required=True, help="the folder of inputs")
+    parser.add_argument("--output", required=True, help="where the result is stored")
+
+
+def _year_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--years", type=_years, default=DEFAULT_STUDY.years, metavar="FIRST-LAST")
 
-    add = study.add_argument
-    add("--input", required=True, help="the folder of inputs")
-    add("--output", required=True, help="where the result is stored")
-    add("--state", type=_state, default=DEFAULT_STUDY.state, help="such as TX, or Kansas:KS:20")
-    add("--elements", nargs="+", default=DEFAULT_STUDY.elements, help="weather elements to keep")
-    add("--growth", type=_growth, default=GROWTH_FACTORS, help='such as {"Texas": {"2014": 0.89}}')
 
-    add = files.add_argument
+def _study_options(parser: ArgumentParser) -> None:
+    _year_options(parser)
+    add, usual = parser.add_argument, DEFAULT_STUDY
+    add("--state", type=_state, default=usual.state, help="such as TX, or Kansas:KS:20")
+    add("--elements", nargs="+", default=usual.elements, help="weather elements to keep")
+    add("--growth", type=_growth, default=usual.growth_factors, help='{"Texas": {"2014": 0.89}}')
+    add("--significant-share", type=float, default=usual.significant_share, metavar="FRACTION")
+
+
+def _raw_options(parser: ArgumentParser) -> None:
+    add = parser.add_argument
     add("--subfolders", nargs=3, default=("outages", "weather", "storms"), metavar="NAME")
     add("--multiline", action="store_true", help="outage and weather fields may hold line breaks")
-    either.add_argument("--raw", action="store_true", help="the input is raw files, not Parquet")
-    either.add_argument("--primary-map", help="a CSV of geocoded stations, in place of polygons")
-    job = study, years, either, files
 
-    parser = argparse.ArgumentParser("gridlapse", description=__doc__)
+
+def _job_options(parser: ArgumentParser) -> None:
+    _folder_options(parser)
+    _study_options(parser)
+    _raw_options(parser)
+    parser.add_argument("--raw", action="store_true", help="the input is raw files, not Parquet")
+    parser.add_argument("--primary-map", help="a CSV of geocoded stations, in place of polygons")
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser("gridlapse", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, run: Callable, *parents: argparse.ArgumentParser) -> Callable:
-        options = commands.add_parser(name, help=run.__doc__, parents=parents)
+    def command(name: str, run: Callable, *option_sets: Callable) -> ArgumentParser:
+        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
-        return options.add_argument
-
-    add = command("sync", _sync, years)
-    add("--manifest", required=True, help="the publisher's file list, a JSON array")
-    add("--landing", required=True, help="the folder that files are fetched into")
-
-    add = command("ingest", _ingest, years, files)
-    add("--input", required=True)
-    add("--output", required=True)
-
-    command("build", _build, *job)("table", choices=_BUILDS)
-    command("multi-state", _multi_state, *job)("states", nargs="+", type=_state)
-    command("query", _query, study, years)("names", nargs="+", choices=_QUERIES)
-    command("merge", _merge, *job)("table", choices=_MERGES)
-
-    add = command("rebuild", _rebuild, *job)
-    add("--run-name", help="a new name rebuilds everything; a known one resumes")
-    add("--stop-after", metavar="TABLE")
-
-    add = command("stream", _stream, *job)
-    add("table", choices=_STREAMS)
-    add("--inbox", required=True)
-    add("--every", help='keep running, such as "15 minutes"; by default catch up and stop')
-    add("--files-per-batch", type=int)
-
-    add = command("report-pack", _report_pack, years)
-    add("--panel", required=True, help="a stored panel")
-    add("--csv", action="store_true", help="the panel is a CSV file or a folder of CSV pieces")
-    add("--output", required=True)
-
-    add = command("export", _export)
-    add("--table", required=True)
-    add("--output", required=True)
-
-    add = command("folders", _folders)
-    add("--table", required=True)
-    add("--superseded", action="store_true")
+        for add_options in option_sets:
+            add_options(options)
+        return options
+
+    sync = command("sync", _sync, _year_options)
+    sync.add_argument("--manifest", required=True, help="the publisher's file list, a JSON array")
+    sync.add_argument("--landing", required=True, help="the folder that files are fetched into")
+
+    command("ingest", _ingest, _folder_options, _year_options, _raw_options)
+
+    build = command("build", _build, _job_options)
+    build.add_argument("table", choices=_BUILDS)
+
+    multi_state = command("multi-state", _multi_state, _job_options)
+    multi_state.add_argument("states", nargs="+", type=_state)
+
+    everything = command("rebuild", _rebuild, _job_options)
+    everything.add_argument("--run-name", help="a new name starts afresh; a known one resumes")
+    everything.add_argument("--stop-after", metavar="TABLE")
+
+    pack = command("report-pack", _report_pack, _study_options)
+    pack.add_argument("--panel", required=True, help="a stored panel")
+    pack.add_argument("--csv", action="store_true", help="the panel is a CSV file or folder")
+    pack.add_argument("--output", required=True)
+
+    query = command("query", _query, _folder_options, _study_options)
+    query.add_argument("names", nargs="+", choices=QUERIES, metavar="NAME", help="%(choices)s")
+
+    merge = command("merge", _merge, _job_options)
+    merge.add_argument("table", choices=_MERGES)
+
+    stream = command("stream", _stream, _job_options)
+    stream.add_argument("table", choices=_STREAMS)
+    stream.add_argument("--inbox", required=True)
+    stream.add_argument("--every", help='keep running, such as "15 minutes"; else just catch up')
+    stream.add_argument("--files-per-batch", type=int)
+
+    export = command("export", _export)
+    export.add_argument("--table", required=True)
+    export.add_argument("--output", required=True)
+
+    folders = command("folders", _folders)
+    folders.add_argument("--table", required=True)
+    folders.add_argument("--superseded", action="store_true")
     return parser
 
 

@@ -97,12 +97,20 @@ class Study:
     growth_factors: Mapping[str, Mapping[int, float]] = field(
         default_factory=lambda: GROWTH_FACTORS
     )
+    significant_share: float = SIGNIFICANT_SHARE
 
     def __post_init__(self) -> None:
         if not self.years or self.years.step != 1:
             raise ValueError(f"years must be one or more consecutive years, got {self.years}")
         if not self.elements:
             raise ValueError("at least one weather element is needed")
+        if self.significant_share < 0:
+            raise ValueError(f"significant_share cannot be negative, got {self.significant_share}")
+
+    @property
+    def first_held_out_year(self) -> int:
+        """The models are scored on the last two years, and learn from those before."""
+        return self.years[-1] - 1
 
 
 DEFAULT_STUDY = Study()

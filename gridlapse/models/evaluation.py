@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridlapse.config import DEFAULT_STUDY, Study
 from gridlapse.models.forecasts import next_day_outage, peak_size
 from gridlapse.models.outage_risk import OutageRisk
 from gridlapse.operators.distributions import with_rows_through
@@ -54,17 +55,17 @@ def regression_metrics(scored: DataFrame, actual: str, predicted: str) -> DataFr
     )
 
 
-def scorecard(features: DataFrame) -> DataFrame:
+def scorecard(features: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Fit the three predictive models and list each `metric` and `value` by `model`."""
     evaluations = {
         "significant_outage": lambda: classification_metrics(
-            OutageRisk(features).held_out_scores(), "label", "risk"
+            OutageRisk(features, study).held_out_scores(), "label", "risk"
         ),
         "next_day_outage": lambda: classification_metrics(
-            next_day_outage(features), "outage_flag", "probability"
+            next_day_outage(features, study), "outage_flag", "probability"
         ),
         "peak_size": lambda: regression_metrics(
-            peak_size(features), "log_peak", "predicted_log_peak"
+            peak_size(features, study), "log_peak", "predicted_log_peak"
         ),
     }
 

@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridlapse.config import DEFAULT_STUDY, Study
 from gridlapse.models.signals import earlier_day_signals, same_day_signals, standing_signals
-from gridlapse.models.training import FIRST_HELD_OUT_YEAR, Classifier, regress, split_examples
+from gridlapse.models.training import Classifier, regress, split_examples
 from gridlapse.operators.history import with_trends
 from gridlapse.operators.panel import has_outage
 
 
-def peak_size(features: DataFrame, first_held_out_year: int = FIRST_HELD_OUT_YEAR) -> DataFrame:
+def peak_size(features: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """For held-out outage days, the log of the peak and its prediction from size and weather."""
     outage_days = features.where(has_outage() & (F.col("total_customers") > 0))
     signals = [*standing_signals(), *same_day_signals()]
-    examples = split_examples(outage_days, F.log("max_customers_out"), signals, first_held_out_year)
+    examples = split_examples(outage_days, F.log("max_customers_out"), signals, study)
     return regress(examples).select(
         "fips_code",
         "date",
@@ -24,13 +25,11 @@ def peak_size(features: DataFrame, first_held_out_year: int = FIRST_HELD_OUT_YEA
     )
 
 
-def next_day_outage(
-    features: DataFrame, first_held_out_year: int = FIRST_HELD_OUT_YEAR
-) -> DataFrame:
+def next_day_outage(features: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """For each held-out county-day, the `probability` of an outage as of the evening before."""
     signals = [*standing_signals(), *earlier_day_signals()]
     label = F.col("outage_flag")
-    examples = split_examples(with_trends(features), label, signals, first_held_out_year)
+    examples = split_examples(with_trends(features), label, signals, study)
     scored = Classifier.fit(examples.training, balanced=False).score(examples.held_out)
     return scored.select(
         "fips_code",

@@ -7,11 +7,11 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlapse.config import SIZABLE_CUSTOMERS
+from gridlapse.config import DEFAULT_STUDY, SIZABLE_CUSTOMERS, Study
 from gridlapse.functions.codes import lookup
 from gridlapse.functions.numbers import flag, percent
 from gridlapse.models.signals import same_day_signals, standing_signals
-from gridlapse.models.training import FIRST_HELD_OUT_YEAR, Classifier, split_examples
+from gridlapse.models.training import Classifier, split_examples
 from gridlapse.operators.panel import is_significant
 
 ALL_COUNTIES = "all"
@@ -27,11 +27,11 @@ class OutageRisk:
     Tiny counties are left out, because there a single fault already makes a day significant.
     """
 
-    def __init__(self, features: DataFrame, first_held_out_year: int = FIRST_HELD_OUT_YEAR):
+    def __init__(self, features: DataFrame, study: Study = DEFAULT_STUDY):
         self.signals = [*standing_signals(), *same_day_signals()]
         sizable = features.where(F.col("total_customers") >= SIZABLE_CUSTOMERS)
-        label = flag(is_significant())
-        self.examples = split_examples(sizable, label, self.signals, first_held_out_year)
+        label = flag(is_significant(study.significant_share))
+        self.examples = split_examples(sizable, label, self.signals, study)
         self.classifier = Classifier.fit(self.examples.training, balanced=True)
 
     def held_out_scores(self) -> DataFrame:

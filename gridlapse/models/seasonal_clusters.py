@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridlapse.config import SIGNIFICANT_SHARE
 from gridlapse.functions.numbers import percent
 from gridlapse.operators.frames import top_k
 from gridlapse.operators.panel import is_significant
@@ -20,10 +21,11 @@ _STARTS = 4
 _ATTEMPTS = 10
 
 
-def seasonal_profiles(county_days: DataFrame) -> DataFrame:
+def seasonal_profiles(county_days: DataFrame, share: float = SIGNIFICANT_SHARE) -> DataFrame:
     """Per county, the `profile` of twelve monthly percentages of significant days."""
     in_month = [F.col("month") == month for month in _MONTHS]
-    rates = [percent(F.count_if(days & is_significant()), F.count_if(days)) for days in in_month]
+    significant = is_significant(share)
+    rates = [percent(F.count_if(days & significant), F.count_if(days)) for days in in_month]
     return county_days.groupBy("fips_code").agg(F.array(*rates).alias("profile"))
 
 
@@ -50,9 +52,11 @@ def _assign(distinct: DataFrame, k: int, seed: int) -> DataFrame:
     raise RuntimeError(f"none of {_ATTEMPTS * _STARTS} starts gave {k} non-empty clusters")
 
 
-def seasonal_clusters(county_days: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
+def seasonal_clusters(
+    county_days: DataFrame, k: int = 4, seed: int = 42, share: float = SIGNIFICANT_SHARE
+) -> DataFrame:
     """Each county's `peak_month`, its k-means `cluster` and its `distance` to the cluster mean."""
-    profiles = materialize(seasonal_profiles(county_days))
+    profiles = materialize(seasonal_profiles(county_days, share))
     assigned = _assign(profiles.groupBy("profile").agg(F.count("*").alias("counties")), k, seed)
     members = profiles.join(assigned.select("profile", "cluster"), "profile")
     means = members.groupBy("cluster").agg(

@@ -11,12 +11,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridlapse.config import Study
 from gridlapse.functions.codes import lookup
 from gridlapse.models.signals import Signal, term_array
 from gridlapse.runtime import materialize
 
-FIRST_HELD_OUT_YEAR = 2022
-
 _PENALTY = 0.003
 _TOLERANCE = 1e-5
 
@@ -34,12 +33,12 @@ class Examples:
 
 
 def split_examples(
-    days: DataFrame, label: Column, signals: Sequence[Signal], first_held_out_year: int
+    days: DataFrame, label: Column, signals: Sequence[Signal], study: Study
 ) -> Examples:
     """Turn county-days into examples."""
     key, features = ["fips_code", "label", "terms"], array_to_vector("terms").alias("features")
     labelled = days.withColumns({"label": label, "terms": term_array(signals)})
-    is_held_out = F.col("year") >= first_held_out_year
+    is_held_out = F.col("year") >= study.first_held_out_year
     training = labelled.where(~is_held_out).groupBy(*key).agg(F.count("*").alias("days"))
     return Examples(
         materialize(training.select(*key, "days", features)),

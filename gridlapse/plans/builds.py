@@ -83,7 +83,7 @@ def build_outage_panel(data: Datasets, output: str, run: Delivery | None = None)
     coverage = _report(coverage=input_audits.coverage_years(data.coverage, data.study.years))
     panel = store(data.outage_panel, output, OUTAGE_PANEL, run)
     reports = _report(
-        summary=outage_days.panel_totals(panel),
+        summary=outage_days.panel_totals(panel, data.study.significant_share),
         customer_match=output_audits.customer_match(panel),
         first_rows=panel.orderBy("fips_code", "date", "county").limit(_PREVIEW_ROWS),
     )
@@ -93,7 +93,7 @@ def build_outage_panel(data: Datasets, output: str, run: Delivery | None = None)
 def build_multi_state_panel(data: Datasets, states: Sequence[State], output: str) -> Outcome:
     """Store the dense outage panels of several states as one table."""
     panel = store(data.multi_state_panel(states), output, "multi_state_outage_panel")
-    return _outcome(panel, summary=outage_days.panel_totals(panel))
+    return _outcome(panel, summary=outage_days.panel_totals(panel, data.study.significant_share))
 
 
 def build_active_stations(data: Datasets, output: str) -> Outcome:

@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from gridlapse.config import DEFAULT_STUDY, Study
 from gridlapse.plans.builds import store
 from gridlapse.reports import calendar, outage_days, rankings
 from gridlapse.runtime import map_concurrently
@@ -14,12 +15,13 @@ from gridlapse.runtime import map_concurrently
 HEADLINE = "headline_figures"
 
 
-def pack_reports(years: range) -> dict[str, Callable[[DataFrame], DataFrame]]:
+def pack_reports(study: Study = DEFAULT_STUDY) -> dict[str, Callable[[DataFrame], DataFrame]]:
     """The pack's tables by name, each as a function of the panel."""
+    years, share = study.years, study.significant_share
     return {
-        HEADLINE: outage_days.headline_figures,
-        "county_year_heatmap": partial(rankings.county_year_heatmap, years=years),
-        "top_counties_by_frequency": partial(rankings.most_frequent, years=years),
+        HEADLINE: partial(outage_days.headline_figures, share=share),
+        "county_year_heatmap": partial(rankings.county_year_heatmap, years=years, share=share),
+        "top_counties_by_frequency": partial(rankings.most_frequent, years=years, share=share),
         "outage_days_per_county_year": outage_days.days_per_county_year,
         "outage_duration_stats": outage_days.duration_stats,
         "outage_duration_histogram": outage_days.duration_histogram,
@@ -28,19 +30,19 @@ def pack_reports(years: range) -> dict[str, Callable[[DataFrame], DataFrame]]:
         "impact_ratio_stats": outage_days.impact_stats,
         "impact_ratio_histogram": outage_days.impact_histogram,
         "outage_day_sample": outage_days.day_sample,
-        "monthly_outage_frequency": calendar.monthly_frequency,
-        "monthly_outage_severity": calendar.monthly_severity,
-        "outage_class_balance": outage_days.class_balance,
+        "monthly_outage_frequency": partial(calendar.monthly_frequency, share=share),
+        "monthly_outage_severity": partial(calendar.monthly_severity, share=share),
+        "outage_class_balance": partial(outage_days.class_balance, share=share),
         "outage_day_summary": outage_days.typical_day,
     }
 
 
-def write_report_pack(panel: DataFrame, years: range, output: str) -> DataFrame:
+def write_report_pack(panel: DataFrame, output: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Store every report table and return the headline figures.
 
     Each report reads the panel anew, so pass a stored one.
     """
-    reports = pack_reports(years)
+    reports = pack_reports(study)
     stored = map_concurrently(
         panel.sparkSession, lambda name: store(reports[name](panel), output, name), reports
     )

@@ -22,35 +22,39 @@ def outage_report_pack(
     """Store the panel and every report on it, and return the headline figures."""
     output = scratch_folder(spark, "reports")
     panel = store(_panel(spark, data_dir, study), output, OUTAGE_PANEL)
-    return write_report_pack(panel, study.years, output)
+    return write_report_pack(panel, output, study)
 
 
 def county_year_outage_rates(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """The percentage of days with a significant outage, for every county and year."""
-    return rankings.county_year_rates(_panel(spark, data_dir, study))
+    panel = _panel(spark, data_dir, study)
+    return rankings.county_year_rates(panel, share=study.significant_share)
 
 
 def county_year_heatmap(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """The county-by-year matrix of those percentages for the 30 most affected counties."""
-    return rankings.county_year_heatmap(_panel(spark, data_dir, study), study.years)
+    panel = _panel(spark, data_dir, study)
+    return rankings.county_year_heatmap(panel, study.years, share=study.significant_share)
 
 
 def top_counties_by_frequency(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """The 20 counties most often over 5% without power, for all years and from 2018."""
-    return rankings.most_frequent(_panel(spark, data_dir, study), study.years)
+    panel = _panel(spark, data_dir, study)
+    return rankings.most_frequent(panel, study.years, share=study.significant_share)
 
 
 def top_sizable_counties(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """The frequency ranking among counties with at least 1,000 customers."""
-    return rankings.most_frequent_sizable(_panel(spark, data_dir, study))
+    panel = _panel(spark, data_dir, study)
+    return rankings.most_frequent_sizable(panel, share=study.significant_share)
 
 
 def top_burden_counties(
@@ -76,14 +80,16 @@ def monthly_outage_frequency(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """The share of county-days with an outage, and with a significant one, per month."""
-    return calendar.monthly_frequency(_panel(spark, data_dir, study))
+    panel = _panel(spark, data_dir, study)
+    return calendar.monthly_frequency(panel, share=study.significant_share)
 
 
 def monthly_outage_severity(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """The median peak on significant days, per month."""
-    return calendar.monthly_severity(_panel(spark, data_dir, study))
+    panel = _panel(spark, data_dir, study)
+    return calendar.monthly_severity(panel, share=study.significant_share)
 
 
 def outage_days_per_county_year(
@@ -139,7 +145,8 @@ def outage_class_balance(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """How rare outage days and significant days are, overall and in covered years."""
-    return outage_days.class_balance(_panel(spark, data_dir, study))
+    panel = _panel(spark, data_dir, study)
+    return outage_days.class_balance(panel, share=study.significant_share)
 
 
 def outage_day_summary(

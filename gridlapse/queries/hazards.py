@@ -25,7 +25,7 @@ def storm_category_outage_lift(
 ) -> DataFrame:
     """How much more often significant outages occur with each kind of storm than without any."""
     data = Datasets.from_tables(spark, data_dir, study)
-    return hazards.storm_lift(*data.together("county_days", "storm_days"))
+    return hazards.storm_lift(*data.together("county_days", "storm_days"), study.significant_share)
 
 
 def storm_outage_response(

@@ -1,4 +1,4 @@
-"""Models fitted on 2014 to 2021 and scored on 2022 and 2023, and seasonal county groups."""
+"""Models scored on the last two study years and fitted on the rest, and seasonal county groups."""
 
 from __future__ import annotations
 
@@ -20,37 +20,38 @@ def significant_outage_classifier(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """The risk of a significant outage from a day's weather, storms and season."""
-    return OutageRisk(_features(spark, data_dir, study)).held_out_scores()
+    return OutageRisk(_features(spark, data_dir, study), study).held_out_scores()
 
 
 def outage_signal_importance(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Which weather, storm and seasonal signals move that risk, overall and per county."""
-    return OutageRisk(_features(spark, data_dir, study)).signal_importance()
+    return OutageRisk(_features(spark, data_dir, study), study).signal_importance()
 
 
 def outage_peak_regression(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """The size of an outage day's peak from county size, season, weather and storms."""
-    return forecasts.peak_size(_features(spark, data_dir, study))
+    return forecasts.peak_size(_features(spark, data_dir, study), study)
 
 
 def next_day_outage_forecast(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """The probability, one day ahead, that each county will have an outage."""
-    return forecasts.next_day_outage(_features(spark, data_dir, study))
+    return forecasts.next_day_outage(_features(spark, data_dir, study), study)
 
 
 def model_scorecard(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The held-out accuracy of the three predictive models, to watch from one refit to the next."""
-    return scorecard(_features(spark, data_dir, study))
+    return scorecard(_features(spark, data_dir, study), study)
 
 
 def county_seasonal_clusters(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Four groups of counties by their seasonal pattern of significant outages."""
-    return seasonal_clusters(Datasets.from_tables(spark, data_dir, study).county_days)
+    days = Datasets.from_tables(spark, data_dir, study).county_days
+    return seasonal_clusters(days, share=study.significant_share)

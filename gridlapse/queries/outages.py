@@ -65,14 +65,16 @@ def significant_outage_streaks(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Runs of consecutive days on which a county had a significant outage."""
-    return history.significant_streaks(Datasets.from_tables(spark, data_dir, study).county_days)
+    days = Datasets.from_tables(spark, data_dir, study).county_days
+    return history.significant_streaks(days, study.significant_share)
 
 
 def outage_rolling_trends(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Each county-day beside the county's outage history up to the day before."""
-    trends = history.with_trends(Datasets.from_tables(spark, data_dir, study).county_days)
+    days = Datasets.from_tables(spark, data_dir, study).county_days
+    trends = history.with_trends(days, study.significant_share)
     return trends.select("fips_code", "date", "max_customers_out", *history.TREND_COLUMNS)
 
 
@@ -85,7 +87,8 @@ def county_reliability_indices(
 
 def major_event_days(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The exceptional days that utilities report apart from everyday reliability."""
-    return history.major_event_days(Datasets.from_tables(spark, data_dir, study).county_days)
+    days = Datasets.from_tables(spark, data_dir, study).county_days
+    return history.major_event_days(days, study.significant_share)
 
 
 def regional_outage_clusters(
@@ -93,7 +96,8 @@ def regional_outage_clusters(
 ) -> DataFrame:
     """Significant days that touch in space and time, grouped into regional events."""
     data = Datasets.from_tables(spark, data_dir, study)
-    return regions.outage_clusters(history.significant_streaks(data.county_days), data.neighbors)
+    streaks = history.significant_streaks(data.county_days, study.significant_share)
+    return regions.outage_clusters(streaks, data.neighbors)
 
 
 def approx_outage_quantiles(

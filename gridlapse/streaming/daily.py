@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlapse.config import DEFAULT_STUDY, SIGNIFICANT_SHARE, Study
+from gridlapse.config import DEFAULT_STUDY, Study
 from gridlapse.functions.times import in_years
 from gridlapse.operators import outages, panel, storms
 from gridlapse.operators.features import COUNTY_DAY
@@ -44,13 +44,9 @@ def live_outage_days(readings: DataFrame, path: str, study: Study = DEFAULT_STUD
 
 
 def live_alerts(
-    readings: DataFrame,
-    customers: DataFrame,
-    path: str,
-    study: Study = DEFAULT_STUDY,
-    share: float = SIGNIFICANT_SHARE,
+    readings: DataFrame, customers: DataFrame, path: str, study: Study = DEFAULT_STUDY
 ) -> LiveTable:
-    """One alert per county and day, raised by the first reading above `share` of its customers.
+    """One alert per county and day, raised by the first reading that makes the day significant.
 
     Later and late readings revise the alert's times and peak. `customers` is the raw static table.
     """
@@ -61,7 +57,7 @@ def live_alerts(
         .where(in_years(year, study.years))
         .join(panel.customer_counts(customers), "fips_code")
         .withColumn("outage_pct", panel.share_out(F.col("customers_out"), adjusted))
-        .where(panel.is_significant(share))
+        .where(panel.is_significant(study.significant_share))
         .groupBy(*COUNTY_DAY)
         .agg(
             F.min("run_start_time").alias("first_time"),

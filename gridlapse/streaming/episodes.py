@@ -56,7 +56,11 @@ class Episodes:
         # A new slot changes only the episodes that hold it or one of the two slots beside it.
         beside = F.explode(F.array(_day_of_slot(-1), _day_of_slot(1)))
         touched = materialize(arrived.select("fips_code", beside.alias("date")).distinct())
-        stale = materialize(_touching(self.table.read(), touched))
+        since, until = touched.agg(F.min("date"), F.date_add(F.max("date"), 1)).first()
+        nearby = self.table.read().where(
+            (F.col("end_time") >= since) & (F.col("start_time") < until)
+        )
+        stale = materialize(_touching(nearby, touched))
 
         # Those episodes are rebuilt in full. Others that reach into the same days would come out
         # cut short, and are told apart by not lying on a touched day.

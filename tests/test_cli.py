@@ -26,7 +26,7 @@ def test_from_inputs_through_a_csv_export_to_the_report_pack(spark, run, odd_dir
     assert pieces == run(f"folders --table {tmp_path}/csv")
     assert "top_burden_fips" in run(f"report-pack --csv --panel {pieces} --output {tmp_path}/pack")
 
-    for name in pack_reports(range(2014, 2024)).keys() - {"outage_day_sample"}:
+    for name in pack_reports().keys() - {"outage_day_sample"}:
         expected = run_sql(odd_dir, getattr(analysis_sql, name.upper()))
         assert_same_rows(StoredTable(spark, f"{tmp_path}/pack/{name}").read(), expected)
 
@@ -39,6 +39,13 @@ def test_a_query_for_another_state_period_and_growth(spark, run, odd_dir, tmp_pa
     assert counties.collect() == [("05001", 6000.0, 365)]
 
 
+def test_the_significant_share_is_a_parameter(spark, run, odd_dir, tmp_path):
+    name = "monthly_outage_frequency"
+    run(f"query {name} --significant-share 0.5 --input {odd_dir} --output {tmp_path}")
+    statement = analysis_sql.MONTHLY_OUTAGE_FREQUENCY.replace("> 0.05", "> 0.5")
+    assert_same_rows(StoredTable(spark, f"{tmp_path}/{name}").read(), run_sql(odd_dir, statement))
+
+
 def test_a_supplied_geocoding_replaces_the_polygons(spark, run, odd_dir, tmp_path):
     answers = [["INSIDE", 0, 0, code, "Given"] for code in ("5009", "48001")]
     write_csv(tmp_path / "given.csv", [STATION_MAPPING, *answers, ["SECOND", 0, 0, "", ""]])
