@@ -41,7 +41,7 @@ def weather_outage_correlation(
 ) -> DataFrame:
     """The correlation of each weather element with the share of customers out, by season."""
     data = Datasets.from_tables(spark, data_dir, study)
-    return hazards.weather_correlation(*data.together("county_days", "weather"))
+    return hazards.weather_correlation(*data.together("county_days", "weather"), study.elements)
 
 
 def outage_rate_by_weather_band(
@@ -49,7 +49,8 @@ def outage_rate_by_weather_band(
 ) -> DataFrame:
     """Risk curves: how often outages occur in each band of heat, cold, rain and wind."""
     data = Datasets.from_tables(spark, data_dir, study)
-    return hazards.weather_bands(*data.together("county_days", "weather"))
+    days, weather = data.together("county_days", "weather")
+    return hazards.weather_bands(days, weather, share=study.significant_share)
 
 
 def county_weather_sensitivity(

@@ -39,7 +39,8 @@ def weather_element_completeness(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """How complete each element is in the county weather."""
-    return output_audits.element_completeness(Datasets.from_tables(spark, data_dir, study).weather)
+    weather = Datasets.from_tables(spark, data_dir, study).weather
+    return output_audits.element_completeness(weather, study.elements)
 
 
 def weather_neighbor_fill(

@@ -117,6 +117,10 @@ class StoredTable:
         self, version: _Version, rows: DataFrame, delivery: Delivery | None
     ) -> dict[str, str]:
         """Write `rows`, add them to `version` and make it current. Returns their folders."""
+        if version.folders:
+            stored, offered = StructType.fromJson(version.schema), rows.schema
+            if stored.simpleString() != offered.simpleString():
+                raise ValueError(f"{self.path} holds {stored}, and cannot also take {offered}")
         version.number += 1
         version.schema = rows.schema.toNullable().jsonValue()
         if delivery is not None:

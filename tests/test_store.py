@@ -58,6 +58,12 @@ def test_a_delivery_is_applied_once(spark, table):
     assert _ids(table.read()) == [0, 1]
 
 
+def test_rows_of_another_shape_are_refused(spark, table):
+    table.replace(spark.range(3))
+    with pytest.raises(ValueError, match="cannot also take"):
+        table.append(spark.range(3).selectExpr("int(id) AS id"), Delivery("narrower"))
+
+
 def test_a_log_gathers_its_scattered_periods(spark, table, monkeypatch):
     monkeypatch.setattr(store, "_FOLDERS_PER_PERIOD", 2)
     for number in range(4):
