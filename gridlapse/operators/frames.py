@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BROADCAST_KEY_LIMIT = 500_000
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -28,15 +28,9 @@ def aggregate_to_rows(frame: DataFrame, rows: Iterable[Mapping[str, Column]]) ->
     return frame.agg(F.array(*structs).alias("rows")).select(F.inline("rows"))
 
 
-def thin_by_keys(facts: DataFrame, keys: DataFrame, limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
-    """Drop facts that match none of `keys`, if that can be done without shuffling the facts.
-
-    The keys are counted and broadcast only up to `limit`. Beyond it the facts pass unchanged, so
-    the caller must still apply the exact join, after it has aggregated them.
-    """
-    if keys.count() > limit:
-        return facts
-    return facts.join(F.broadcast(keys), keys.columns, "left_semi")
+def fits_broadcast(narrow: DataFrame) -> bool:
+    """Whether a table of a few short columns has few enough rows to send to every executor."""
+    return narrow.count() <= BROADCAST_ROW_LIMIT
 
 
 def top_k(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlapse.functions.times import MICROS_PER_HOUR, from_micros, to_micros
-from gridlapse.operators.frames import thin_by_keys
+from gridlapse.operators.frames import fits_broadcast
 from gridlapse.runtime import materialize
 
 STORM_KEY = ["event_id", "fips_code", "begin_time"]
@@ -47,9 +47,12 @@ def _around_storms(
         .withColumn("block", block + step)
     )
     timed = readings.withColumn("time", to_micros("run_start_time")).withColumn("block", block)
+    stormy_blocks = probes.select("fips_code", "block").distinct()
+    if fits_broadcast(stormy_blocks):
+        # Only a shortcut: readings in other blocks meet no probe either way.
+        timed = timed.join(F.broadcast(stormy_blocks), stormy_blocks.columns, "left_semi")
     outages = (
-        thin_by_keys(timed, probes.select("fips_code", "block").distinct())
-        .groupBy("fips_code", "block", "time")
+        timed.groupBy("fips_code", "block", "time")
         .agg(F.max("customers_out").alias("level"))
         .where(level > 0)
         .withColumn("earliness", -time)

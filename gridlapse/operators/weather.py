@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridlapse.config import ELEMENTS, ELEMENTS_IN_TENTHS
 from gridlapse.functions.numbers import snap_to_zero
 from gridlapse.functions.times import in_years, parse_compact_date
-from gridlapse.operators.frames import thin_by_keys
+from gridlapse.operators.frames import fits_broadcast
 
 
 def element_columns(elements: Sequence[str] = ELEMENTS) -> list[str]:
@@ -23,17 +23,6 @@ def is_wanted(elements: Sequence[str]) -> Column:
     return F.col("element").isin(list(elements)) & (F.isnull("q_flag") | (F.col("q_flag") == ""))
 
 
-def wanted_observations(
-    observations: DataFrame, stations: DataFrame, years: range, elements: Sequence[str]
-) -> DataFrame:
-    """Unflagged observations of the elements from the files of `years`.
-
-    If `stations` are few, all others are dropped here, ahead of the exact join with the map.
-    """
-    wanted = observations.where(in_years(F.col("file_year"), years) & is_wanted(elements))
-    return thin_by_keys(wanted, stations.select("station_id"))
-
-
 def first_observations(observations: DataFrame, elements: Sequence[str]) -> DataFrame:
     """Long-form observations without repeats: the first valid one per station, date and element.
 
@@ -56,22 +45,27 @@ def _first(name: str, value: Column | str, order: Column | str) -> list[Column]:
     return [F.min_by(value, order).alias(name), F.min(order).alias(f"{name}_seq")]
 
 
-def station_days(wanted: DataFrame, station_map: DataFrame, elements: Sequence[str]) -> DataFrame:
-    """Per mapped station and `date` text, each element's first value and its `obs_seq`.
+def station_days(
+    observations: DataFrame, station_map: DataFrame, years: range, elements: Sequence[str]
+) -> DataFrame:
+    """Per mapped station and `date` text, each element's first unflagged value and its `obs_seq`.
 
     Values are in ordinary units, and `observations` counts the rows that had one. Picking and
-    pivoting are one aggregation, so a busy station shrinks before it is shuffled or joined.
+    pivoting are one aggregation, so a busy station shrinks before it is shuffled. A small map is
+    joined first, to drop foreign stations early; a large one only after that aggregation.
     """
-    picks = []
+    picks = [F.count("*").alias("observations")]
     for element, name in zip(elements, element_columns(elements), strict=True):
         value = F.col("value") / 10 if element in ELEMENTS_IN_TENTHS else F.col("value")
         picks += _first(name, value, F.when(F.col("element") == element, F.col("obs_seq")))
-    return (
-        wanted.where(F.isnotnull("value") & ~F.isnan("value"))
-        .groupBy("station_id", "date")
-        .agg(*picks, F.count("*").alias("observations"))
-        .join(station_map.select("station_id", "fips_code"), "station_id")
-    )
+    has_value = F.isnotnull("value") & ~F.isnan("value")
+    kept = observations.where(in_years(F.col("file_year"), years) & is_wanted(elements) & has_value)
+    counties = station_map.select("station_id", "fips_code")
+    key = ["station_id", "date", "fips_code"]
+    if fits_broadcast(counties):
+        return kept.join(F.broadcast(counties), "station_id").groupBy(*key).agg(*picks)
+    days = kept.groupBy("station_id", "date").agg(*picks)
+    return days.join(counties.hint("merge"), "station_id").select(*key, *days.columns[2:])
 
 
 def with_real_dates(days: DataFrame) -> DataFrame:

@@ -156,9 +156,7 @@ class Datasets:
     def observed_days(self, station_map: DataFrame) -> DataFrame:
         """Station-days under the given map, with dates still as written."""
         years, elements = self.study.years, self.study.elements
-        observations = self.source("weather_obs")
-        wanted = weather.wanted_observations(observations, station_map, years, elements)
-        return weather.station_days(wanted, station_map, elements)
+        return weather.station_days(self.source("weather_obs"), station_map, years, elements)
 
     def averaged_weather(self, station_map: DataFrame) -> DataFrame:
         """County-days under the given map, with dates still as written.

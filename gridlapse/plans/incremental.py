@@ -109,8 +109,8 @@ class CountyWeather:
         if self.table.contains(delivery):
             return
         years, elements = self.study.years, self.study.elements
-        wanted = weather.wanted_observations(observations, self.station_map, years, elements)
-        arrived = self.station_days.log(weather.station_days(wanted, self.station_map, elements))
+        days = weather.station_days(observations, self.station_map, years, elements)
+        arrived = self.station_days.log(days)
         self.set_aside.append(weather.malformed_dates(arrived.rows), delivery)
         touched = arrived.rows.select(*COUNTY_DAY).distinct()
         parts = self.station_days.read(arrived.periods).join(touched, COUNTY_DAY, "left_semi")
@@ -149,7 +149,8 @@ class CurrentStormEvents:
         first_file = F.min(file).alias("first_source_file")
         first_seen = self.sightings.read(newer).groupBy(*self._KEY).agg(first_file)
         current = filed.where(file.isin(*newer.values())).dropDuplicates(self._KEY)
-        self.table.replace_periods(current.join(first_seen, self._KEY), newer)
+        # Both sides grow with the events and are already partitioned by the key.
+        self.table.replace_periods(current.join(first_seen.hint("merge"), self._KEY), newer)
 
 
 class StationMap:

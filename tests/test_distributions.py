@@ -3,7 +3,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridlapse.operators.distributions import box_plot, describe, histogram
-from gridlapse.operators.frames import thin_by_keys
 from tests.sample_tables import frame
 
 
@@ -42,9 +41,3 @@ def test_histogram_equals_numpy(spark, values):
     counts, edges = np.histogram(values, 3)
     bins = sorted(histogram(_values(spark, a=values), F.col("x"), 3).collect())
     np.testing.assert_allclose(bins, list(zip(range(3), edges, edges[1:], counts)))
-
-
-def test_keys_are_broadcast_only_up_to_the_limit(spark):
-    facts, keys = spark.range(10), spark.range(3)
-    assert thin_by_keys(facts, keys, limit=3).count() == 3
-    assert thin_by_keys(facts, keys, limit=2) is facts

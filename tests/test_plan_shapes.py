@@ -4,10 +4,13 @@ import re
 
 import pytest
 
+from gridlapse.operators import frames
 from gridlapse.operators.episodes import find_episodes, slot_levels
+from gridlapse.operators.storm_windows import outage_response
 from gridlapse.operators.storms import county_storms
 from gridlapse.reports.input_audits import reading_faults
 from gridlapse.reports.sketches import station_activity
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture
@@ -49,6 +52,25 @@ def test_observations_are_scanned_once_and_picked_without_a_sort(generated, plan
     assert "partial_min_by" in text and "SortAggregate" not in text and "Window" not in text
 
 
+@pytest.mark.parametrize(
+    "build",
+    [
+        lambda data: data.observed_days(data.listed_station_map),
+        lambda data: outage_response(data.located_storms, data.readings),
+    ],
+    ids=["station days", "storm windows"],
+)
+def test_beyond_the_row_limit_the_same_result_needs_no_broadcast(
+    odd, plan, setting, monkeypatch, build
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    within_limit = build(odd)
+    monkeypatch.setattr(frames, "BROADCAST_ROW_LIMIT", 1)
+    beyond_limit = build(odd)
+    assert "Broadcast" in plan(within_limit) and "Broadcast" not in plan(beyond_limit)
+    assert_same_rows(beyond_limit, within_limit)
+
+
 def test_placing_stations_needs_no_broadcast(generated, plan, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     text = plan(generated.place(generated.listed_stations))

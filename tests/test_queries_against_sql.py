@@ -2,7 +2,6 @@
 
 import pytest
 
-from gridlapse import Datasets, Study
 from gridlapse.queries import (
     analysis,
     analysis_sql,
@@ -58,18 +57,6 @@ _ON_EMPTY_TABLES = [
 ]
 
 
-@pytest.fixture(autouse=True)
-def shared_datasets(monkeypatch, generated, odd):
-    """Let the queries on one folder share their intermediate tables, to keep the suite short."""
-    known, fresh = {data.inputs.path: data for data in (generated, odd)}, Datasets.from_tables
-
-    def from_tables(spark, folder, study):
-        is_shared = folder in known and study == Study()
-        return known[folder] if is_shared else fresh(spark, folder, study)
-
-    monkeypatch.setattr(Datasets, "from_tables", from_tables)
-
-
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_generated_tables(spark, generated_dir, query):
     assert_same_rows(query(spark, generated_dir), run_sql(generated_dir, STATEMENTS[query]))
