@@ -213,6 +213,6 @@ class Datasets:
         return align_county_days(*self.together("outage_panel", "weather", "storm_days"))
 
     @cached_property
-    def county_day_features(self) -> DataFrame:
+    def model_features(self) -> DataFrame:
         """`county_days` with weather and storms; what the models learn from."""
         return align_county_days(*self.together("county_days", "weather", "storm_days"))

@@ -13,7 +13,7 @@ from gridlapse.plans.datasets import Datasets
 
 
 def _features(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
-    return Datasets.from_tables(spark, data_dir, study).county_day_features
+    return Datasets.from_tables(spark, data_dir, study).model_features
 
 
 def significant_outage_classifier(

@@ -37,6 +37,14 @@ def _touching(episodes: DataFrame, county_days: DataFrame) -> DataFrame:
     return on_those_days.select(*episodes.columns).distinct()
 
 
+def _within_span(county_days: DataFrame) -> Column:
+    """A filter of constants that lets the scan skip episodes before and after all these days."""
+    day = F.unix_date("date")
+    span = county_days.agg(F.min(day), F.max(day) + 1).first()
+    since, until = (F.date_from_unix_date(F.lit(number)) for number in span)
+    return (F.col("end_time") >= since) & (F.col("start_time") < until)
+
+
 class Episodes:
     """The stored episodes, and the log of slot levels they are rebuilt from."""
 
@@ -56,11 +64,7 @@ class Episodes:
         # A new slot changes only the episodes that hold it or one of the two slots beside it.
         beside = F.explode(F.array(_day_of_slot(-1), _day_of_slot(1)))
         touched = materialize(arrived.select("fips_code", beside.alias("date")).distinct())
-        since, until = touched.agg(F.min("date"), F.date_add(F.max("date"), 1)).first()
-        nearby = self.table.read().where(
-            (F.col("end_time") >= since) & (F.col("start_time") < until)
-        )
-        stale = materialize(_touching(nearby, touched))
+        stale = materialize(_touching(self.table.read().where(_within_span(touched)), touched))
 
         # Those episodes are rebuilt in full. Others that reach into the same days would come out
         # cut short, and are told apart by not lying on a touched day.

@@ -18,7 +18,7 @@ from tests.comparing import run_sql
 
 @pytest.fixture(scope="module")
 def features(generated):
-    return generated.county_day_features
+    return generated.model_features
 
 
 @pytest.fixture(scope="module")
@@ -115,19 +115,19 @@ def test_importance_finds_a_planted_cause(features):
 @pytest.mark.parametrize("label", [0, 1])
 def test_a_single_training_label_is_predicted_outright(odd, label):
     training = F.col("year") < 2022
-    uniform = _altered(odd.county_day_features, training, outage_pct=label, outage_flag=label)
+    uniform = _altered(odd.model_features, training, outage_pct=label, outage_flag=label)
     assert OutageRisk(uniform).held_out_scores().select("risk").distinct().collect() == [(label,)]
     assert next_day_outage(uniform).select("probability").distinct().collect() == [(label,)]
 
 
 def test_peak_size_is_zero_without_training_rows(odd):
-    scored = peak_size(odd.county_day_features.where("year >= 2022"))
+    scored = peak_size(odd.model_features.where("year >= 2022"))
     assert scored.select("predicted_log_peak").distinct().collect() == [(0.0,)]
 
 
 def test_wild_weather_leaves_predictions_finite(odd):
     faults = {"prcp": np.inf, "tmax": 1e300, "awnd": np.nan}
-    wild = _altered(odd.county_day_features, F.col("month") > 6, **faults)
+    wild = _altered(odd.model_features, F.col("month") > 6, **faults)
     assert np.isfinite(_by_day(peak_size(wild)).predicted_log_peak).all()
     assert _by_day(OutageRisk(wild).held_out_scores()).risk.between(0, 1).all()
 

@@ -134,6 +134,14 @@ def test_one_late_reading_joins_two_long_episodes_across_new_year(inboxes):
     assert deliver([0]) == [100, 175.25]
 
 
+def test_episodes_survive_a_placeholder_date_and_a_batch_without_outages(inboxes):
+    live = live_episodes(inboxes.stream("outage_readings"), inboxes.output)
+    for time, count in (("2020-05-01 00:00", 1), ("9999-12-31 00:00", 2), ("2020-05-01 00:15", 0)):
+        inboxes.put("outage_readings", [(*reading(time, count)[:-1], 2020)])
+        live.catch_up()
+    assert sorted(row.start_time.year for row in live.table.read().collect()) == [2020, 9999]
+
+
 def _matches(inboxes, odd):
     streams = inboxes.stream("storm_events"), inboxes.stream("outage_readings")
     return live_storm_matches(*streams, odd.source("zone_crosswalk"), inboxes.output)
