@@ -55,4 +55,4 @@ def weather_neighbor_fill(
 
 def approx_station_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of stations and station-days per year, over the whole archive."""
-    return sketches.station_activity(read_table(spark, data_dir, "weather_obs"))
+    return sketches.station_estimates(read_table(spark, data_dir, "weather_obs"))

@@ -37,7 +37,7 @@ def outage_quantiles(
     )
 
 
-def station_activity(observations: DataFrame, log2_registers: int = 15) -> DataFrame:
+def station_estimates(observations: DataFrame, log2_registers: int = 15) -> DataFrame:
     """Rows, and estimated stations and station-days, per yearly file and for `all` of them.
 
     The yearly HyperLogLog sketches are merged for the total, so the archive is read once. The

@@ -9,7 +9,7 @@ from gridlapse.operators.episodes import find_episodes, slot_levels
 from gridlapse.operators.storm_windows import outage_response
 from gridlapse.operators.storms import county_storms
 from gridlapse.reports.input_audits import reading_faults
-from gridlapse.reports.sketches import station_activity
+from gridlapse.reports.sketches import station_estimates
 from tests.comparing import assert_same_rows
 
 
@@ -78,7 +78,7 @@ def test_placing_stations_needs_no_broadcast(generated, plan, setting):
 
 
 def test_the_overall_station_estimate_reuses_the_yearly_sketches(generated, capsys):
-    estimates = station_activity(generated.source("weather_obs"))
+    estimates = station_estimates(generated.source("weather_obs"))
     estimates.collect()
     estimates.explain()
     assert "ReusedExchange" in capsys.readouterr().out
