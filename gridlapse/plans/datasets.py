@@ -139,11 +139,6 @@ class Datasets:
         centroids = self.source("county_centroids")
         return stations.place_stations(self._geocode(points), centroids, self.study.state)
 
-    @cached_property
-    def station_map(self) -> DataFrame:
-        """The county of every active station."""
-        return self.place(self.active_stations)
-
     @cached_property
     def listed_station_map(self) -> DataFrame:
         """The county of every listed station.
@@ -151,7 +146,13 @@ class Datasets:
         Any station with an observation is active, so observations join this map just as they would
         `station_map`, without the extra pass over the archive that finds the active stations.
         """
-        return materialize(self.place(self.listed_stations).select("station_id", "fips_code"))
+        return materialize(self.place(self.listed_stations))
+
+    @cached_property
+    def station_map(self) -> DataFrame:
+        """The county of every active station."""
+        observations = self.source("weather_obs")
+        return stations.only_active(self.listed_station_map, observations, self.study.years)
 
     def observed_days(self, station_map: DataFrame) -> DataFrame:
         """Station-days under the given map, with dates still as written."""
@@ -204,7 +205,7 @@ class Datasets:
         return materialize(storms.county_storms(self.located_storms))
 
     def together(self, *tables: str) -> list[DataFrame]:
-        """Several of the tables above by name, computed side by side as their sources differ."""
+        """Several of the tables above by name, computed side by side. They should share no work."""
         return map_concurrently(self.spark, lambda name: getattr(self, name), tables)
 
     @cached_property

@@ -14,9 +14,13 @@ _FETCHED_YEARS = range(2014, 2023)
 
 
 def _processed_tables(data: Datasets) -> dict[str, DataFrame]:
-    names = builds.OUTAGE_PANEL, builds.STATION_MAP, builds.COUNTY_WEATHER, builds.COUNTY_STORMS
-    tables = data.together("outage_panel", "station_map", "weather", "storm_days")
-    return dict(zip(names, tables, strict=True))
+    panel, weather, storm_days = data.together("outage_panel", "weather", "storm_days")
+    return {
+        builds.OUTAGE_PANEL: panel,
+        builds.STATION_MAP: data.station_map,
+        builds.COUNTY_WEATHER: weather,
+        builds.COUNTY_STORMS: storm_days,
+    }
 
 
 def source_file_sync(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +67,8 @@ def county_source_gaps(
 ) -> DataFrame:
     """Which sources cover each county, to find gaps and conflicting names before joining."""
     data = Datasets.from_tables(spark, data_dir, study)
-    tables = data.together("state_rollup", "station_map", "weather", "storm_days")
-    return output_audits.source_gaps(*tables, data.customers)
+    rollup, weather, storm_days = data.together("state_rollup", "weather", "storm_days")
+    return output_audits.source_gaps(rollup, data.station_map, weather, storm_days, data.customers)
 
 
 def output_column_profile(
