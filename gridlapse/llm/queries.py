@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridlapse.llm import settings
 from gridlapse.llm.decontamination import find_contamination
+from gridlapse.llm.language import identify_language, train_language_model
 from gridlapse.llm.license_templates import FAMILY_NAMES, NOTICES
 from gridlapse.llm.licenses import scan_licenses
 from gridlapse.llm.pii import pseudonymize
-from gridlapse.llm.settings import pseudonym_key
-from gridlapse.llm.tables import read_table
+from gridlapse.llm.quality import score_quality, train_quality_model
+from gridlapse.llm.simhash import near_duplicate_groups
+from gridlapse.llm.substrings import remove_repeated_passages
+from gridlapse.llm.tables import in_fold, read_table
+from gridlapse.llm.tokenization import Tokenizer
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,5 +54,45 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pii_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text with pseudonyms in place of its personal data, and how many were put in."""
-    rewritten = pseudonymize(_texts(spark, data_dir), pseudonym_key(spark))
+    rewritten = pseudonymize(_texts(spark, data_dir), settings.pseudonym_key(spark))
     return rewritten.select("doc_id", "text", F.size("pii").alias("n_pii"), "pii")
+
+
+def sentencepiece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The token ids of each document, and whether decoding them gives back its text."""
+    tokenizer = Tokenizer(spark, settings.tokenizer_file(settings.PIECE_MODEL))
+    return tokenizer.encode(_texts(spark, data_dir)).drop("text")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be good prose. A third of the ids is held out of training."""
+    documents, held_out = _texts(spark, data_dir), in_fold(3, 1)
+    model = train_quality_model(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = score_quality(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint in hex, and the smallest id within a chain of 3-bit steps."""
+    groups = near_duplicate_groups(_texts(spark, data_dir))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likeliest language of each document. A third of the ids is held out of training."""
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(3, 1)
+    vocabulary = settings.tokenizer_file(settings.MULTILINGUAL_VOCABULARY)
+    model = train_language_model(documents.where(~held_out), vocabulary)
+    identified = identify_language(documents, model)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of each document that lie in a 13-word window of an earlier document.
+
+    `kept_sha256` is the digest of the other words, joined by single spaces.
+    """
+    kept_words = F.trim(F.regexp_replace("text", r"[ \t-\r]{2,}|[\t-\r]", " "))
+    return remove_repeated_passages(_texts(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"), "removed"
+    )

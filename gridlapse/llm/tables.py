@@ -53,6 +53,7 @@ def labelled_examples(
 
     The sample depends on the ids alone. Rows with a null id, text or label teach nothing, and
     neither do ids labelled both ways. Of several texts under one id, the first in sort order counts.
+    Copies with the same label count once, under their smallest id.
     """
     sample = (
         labels.select("doc_id", F.col(label).cast("int").alias("label"))
@@ -68,5 +69,7 @@ def labelled_examples(
         .where(F.col("text").isNotNull())
         .join(broadcast_if_small(sample), "doc_id")
         .groupBy("doc_id", "label")
-        .agg(F.min("text").alias("text"))
+        .agg(F.make_valid_utf8(F.min("text")).alias("text"))
+        .groupBy("text", "label")
+        .agg(F.min("doc_id").alias("doc_id"))
     )
