@@ -12,10 +12,12 @@ from gridlapse.llm.license_templates import FAMILY_NAMES, NOTICES
 from gridlapse.llm.licenses import scan_licenses
 from gridlapse.llm.pii import pseudonymize
 from gridlapse.llm.quality import score_quality, train_quality_model
+from gridlapse.llm.search import build_index, search
 from gridlapse.llm.simhash import near_duplicate_groups
 from gridlapse.llm.substrings import remove_repeated_passages
 from gridlapse.llm.tables import in_fold, read_table
 from gridlapse.llm.tokenization import Tokenizer
+from gridlapse.llm.toxicity import score_toxicity, train_toxicity_model
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,3 +98,22 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_passages(_texts(spark, data_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"), "removed"
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and why. A fifth of the ids is held out."""
+    documents, held_out = _texts(spark, data_dir), in_fold(5, 0)
+    model = train_toxicity_model(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted", "terms", "neighbours"
+    )
+
+
+def bm25_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best BM25 matches among all documents for each one whose id is divisible by 20.
+
+    The query is the document's whole text, so it usually finds itself first.
+    """
+    documents = _texts(spark, data_dir)
+    queries = documents.where(F.col("doc_id") % 20 == 0).withColumnRenamed("doc_id", "query_id")
+    return search(build_index(documents), queries, k=10)
