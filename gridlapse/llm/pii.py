@@ -194,26 +194,27 @@ def _number(pattern: str) -> str:
 
 
 _MAILBOX = r"[\p{L}\d._%+-]"
+_EMAIL = rf"(?<!{_MAILBOX}){_MAILBOX}{{1,64}}+@(?:[\p{{L}}\d-]{{1,63}}\.){{1,8}}\p{{L}}{{2,63}}"
+_CARD = _number(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}")
+_SSN = _number(r"\d{3}-\d\d-\d{4}")
+_IPV4 = _number(r"\d{1,3}(?:\.\d{1,3}){3}")
+_DATE = _number(r"\d{4}[/-]\d\d[/-]\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4}")
+_NORTH_AMERICAN_PHONE = _number(
+    r"(?:\+1[ .-]?|1[.-])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1(?:[ -]?\d){10}"
+)
+# These have 8 to 15 digits in any grouping, so one ends where a value of another format begins.
+_NEXT_VALUE = rf" (?:{_CARD}(?! \d{{4}}\b)|{_SSN}|{_DATE}|{_NORTH_AMERICAN_PHONE})"
+_INTERNATIONAL_PHONE = _number(
+    rf"\+[2-9](?:[ ()-]{{0,2}}\d){{7}}(?:(?!{_NEXT_VALUE})[ ()-]{{0,2}}\d){{0,7}}"
+)
 _FORMATS = (
-    _Format(
-        "email",
-        rf"(?<!{_MAILBOX}){_MAILBOX}{{1,64}}+@(?:[\p{{L}}\d-]{{1,63}}\.){{1,8}}\p{{L}}{{2,63}}",
-        _email,
-    ),
-    _Format(
-        "card",
-        _number(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"),
-        _card,
-    ),
-    _Format(
-        "phone",
-        _number(r"(?:\+1[ .-]?|1[.-])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1(?:[ -]?\d){10}"),
-        _north_american_phone,
-    ),
-    _Format("phone", _number(r"\+[2-9](?:[ ()-]{0,2}\d){7,14}"), _international_phone),
-    _Format("ssn", _number(r"\d{3}-\d\d-\d{4}"), _social_security_number),
-    _Format("ipv4", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ipv4),
-    _Format("date", _number(r"\d{4}[/-]\d\d[/-]\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4}"), _date),
+    _Format("email", _EMAIL, _email),
+    _Format("card", _CARD, _card),
+    _Format("phone", _NORTH_AMERICAN_PHONE, _north_american_phone),
+    _Format("phone", _INTERNATIONAL_PHONE, _international_phone),
+    _Format("ssn", _SSN, _social_security_number),
+    _Format("ipv4", _IPV4, _ipv4),
+    _Format("date", _DATE, _date),
 )
 # All but the first format start with one of a few characters, which spares most places six tries.
 _CANDIDATE = rf"{_FORMATS[0].pattern}|(?=[\d(+])(?:{'|'.join(f.pattern for f in _FORMATS[1:])})"
