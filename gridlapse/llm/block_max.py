@@ -39,10 +39,16 @@ class SparseRows(NamedTuple):
         offsets = offsets_of(np.bincount(self.columns, minlength=n_columns))
         return SparseRows(offsets, owners(self.offsets)[order], self.weights[order])
 
-    def rows(self, part: slice) -> SparseRows:
-        offsets = self.offsets[part.start : part.stop + 1]
-        entries = slice(offsets[0], offsets[-1])
-        return SparseRows(offsets - offsets[0], self.columns[entries], self.weights[entries])
+    def rows(self, which: slice | np.ndarray) -> SparseRows:
+        starts = self.offsets[:-1][which]
+        lengths = self.offsets[1:][which] - starts
+        entries = ranges(starts, lengths)
+        return SparseRows(offsets_of(lengths), self.columns[entries], self.weights[entries])
+
+    def only_columns(self, kept: np.ndarray) -> SparseRows:
+        entries = kept[self.columns]
+        columns = offsets_of(kept)[self.columns[entries]]
+        return SparseRows(offsets_of(entries)[self.offsets], columns, self.weights[entries])
 
 
 class Hits(NamedTuple):

@@ -3,13 +3,14 @@
 A few words make a text toxic, and over all words its neighbours would merely share its topic. The
 vectors therefore span only the terms that the labels show to matter (Yang and Pedersen, 1997). Terms
 are words and word stems, so an unseen inflection of a slur is still found. The examples form a
-block-max inverted index, the nearest ones vote by similarity, and a logistic curve fitted to the
-examples' leave-one-out votes turns a vote into a probability (Platt, 1999).
+block-max inverted index, and the nearest ones vote by similarity.
+
+A logistic curve turns a vote into a probability (Platt, 1999). It is fitted by cross-validation: each
+fold of the examples is voted on with the terms and the examples of the other folds only.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,9 +26,11 @@ from gridlapse.llm.columns import with_fields
 from gridlapse.llm.tables import labelled_examples, stored
 from gridlapse.llm.tasks import map_slices, per_text
 from gridlapse.llm.words import enclosed, lower_case_words
+from gridlapse.operators.frames import top_k
 
 STEM_LENGTHS = (3, 4, 5, 6)
 
+_FOLDS = 5
 _SLICE_BYTES = 2 << 20
 # The likelihood-ratio statistic that chance exceeds once in a thousand times.
 _LEAST_EVIDENCE = 10.83
@@ -47,7 +50,7 @@ class Neighbourhood:
 
     k: int = 15
     max_examples: int = 30_000
-    max_terms: int = 1_000
+    max_terms: int = 10_000
     min_lift: float = 4.0
 
 
@@ -76,26 +79,27 @@ def train_toxicity_model(
     IDF is counted over all `documents`. Where no term stands out, as with too few examples or only
     one class, every text scores about the share of toxic examples; without any example, 0.5.
     """
-    examples = stored(labelled_examples(documents, labels, label, settings.max_examples), "examples")
-    vocabulary = _select_terms(examples, settings)
-    idf = _inverse_frequencies(documents, vocabulary)
-
-    def vectorize(texts: pa.Array) -> pa.Array:
-        offsets, terms, weights = _vectors(texts, vocabulary, idf)
-        return arrays.lists_of(arrays.struct_of(term=terms, weight=weights), offsets)
-
-    vector = per_text(documents.sparkSession, vectorize, "array<struct<term:bigint, weight:double>>")
-    rows = examples.select("doc_id", "label", vector.alias("vector")).toArrow().sort_by("doc_id")
-    listed, marks = rows["vector"].combine_chunks(), rows["label"].to_numpy()
-    terms, weights = (field.to_numpy() for field in listed.flatten().flatten())
-    vectors = SparseRows(arrays.list_offsets(listed), terms, weights)
-    indexed, filled = _non_empty(vectors)
-    index = BlockMaxIndex(filled.transposed(len(vocabulary)), indexed)
-
-    hits = _nearest(index, vectors, settings.k + 1)
-    others = hits.where(hits.ids != hits.queries).first(settings.k)
-    curve = _fit_logistic(_votes(others, marks, len(marks)), marks)
-    return ToxicityModel(settings.k, vocabulary, idf, index, rows["doc_id"].to_numpy(), marks, *curve)
+    examples = labelled_examples(documents, labels, label, settings.max_examples)
+    folded = examples.withColumn("fold", F.pmod(F.xxhash64("text"), _FOLDS))
+    examples = stored(folded.sortWithinPartitions("fold"), "examples")
+    selections = _select_terms(examples, settings)
+    terms = pa.array(sorted(set().union(*selections)), pa.string())
+    idf = _inverse_frequencies(documents, terms)
+    ids, marks, folds, counts = _collect_examples(examples, terms)
+
+    def indexed_without(fold: int) -> tuple[np.ndarray, SparseRows, BlockMaxIndex]:
+        chosen = np.isin(terms.to_pylist(), selections[fold])
+        vectors = _unit_vectors(counts.only_columns(chosen), idf[chosen])
+        numbers, others = _non_empty(vectors, folds != fold)
+        return chosen, vectors, BlockMaxIndex(others.transposed(chosen.sum()), numbers)
+
+    votes = np.zeros(len(marks))
+    for fold in range(_FOLDS):
+        _, vectors, index = indexed_without(fold)
+        votes += _votes(_nearest(index, vectors, settings.k, folds == fold), marks, len(marks))
+    chosen, _, index = indexed_without(_FOLDS)
+    curve = _fit_logistic(votes, marks)
+    return ToxicityModel(settings.k, terms.filter(chosen), idf[chosen], index, ids, marks, *curve)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -114,7 +118,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _judge(model: ToxicityModel, texts: pa.Array) -> pa.Array:
-    vectors = _vectors(texts, model.vocabulary, model.idf)
+    vectors = _unit_vectors(_term_counts(texts, model.vocabulary)[0], model.idf)
     hits = _nearest(model.index, vectors, model.k)
     scores = _logistic(model.intercept + model.slope * _votes(hits, model.labels, len(texts)))
     neighbours = arrays.struct_of(
@@ -147,45 +151,68 @@ def _term_counts(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[S
     return SparseRows(offsets, pairs & 0xFFFFFFFF, counts), vocabulary
 
 
-def _vectors(texts: pa.Array, vocabulary: pa.Array, idf: np.ndarray) -> SparseRows:
-    """Unit vectors of (1 + ln tf) * idf."""
-    offsets, terms, counts = _term_counts(texts, vocabulary)[0]
-    weights = (1 + np.log(counts)) * idf[terms]
-    norms = np.sqrt(arrays.segment_sums(weights**2, offsets))
-    return SparseRows(offsets, terms, weights / norms[arrays.owners(offsets)])
+def _unit_vectors(counts: SparseRows, idf: np.ndarray) -> SparseRows:
+    """The vectors of (1 + ln tf) * idf, scaled to length 1."""
+    weights = (1 + np.log(counts.weights)) * idf[counts.columns]
+    norms = np.sqrt(arrays.segment_sums(weights**2, counts.offsets))
+    return counts._replace(weights=weights / norms[arrays.owners(counts.offsets)])
 
 
-def _select_terms(examples: DataFrame, settings: Neighbourhood) -> pa.Array:
-    """The terms that go with label 1 beyond chance, by the likelihood-ratio test."""
+def _select_terms(examples: DataFrame, settings: Neighbourhood) -> list[list[str]]:
+    """The terms that go with label 1 beyond chance: without each fold in turn, then with all."""
 
     def count(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices:
             counts, terms = _term_counts(rows["text"])
-            toxic = rows["label"].to_numpy()[arrays.owners(counts.offsets)] == 1
-            holders = [np.bincount(counts.columns[of], minlength=len(terms)) for of in (toxic, ~toxic)]
-            yield pa.record_batch([terms, *holders], names=["term", "toxic", "clean"])
-
-    def log_likelihood(hits: Column, trials: int) -> Column:
+            cell = (rows["fold"].to_numpy() * 2 + rows["label"].to_numpy()) << 32
+            keys, n = np.unique(cell[arrays.owners(counts.offsets)] | counts.columns, return_counts=True)
+            columns = [terms.take(keys & 0xFFFFFFFF), keys >> 33, keys >> 32 & 1, n]
+            yield pa.record_batch(columns, names=["term", "fold", "label", "n"])
+
+    def table_without(fold: int) -> Column:
+        cells = [F.lit(fold).alias("without")]
+        for label, name in enumerate(["clean", "toxic"]):
+            counted = (F.col("fold") != fold) & (F.col("label") == label)
+            size = sum(row["count"] for row in sizes if row.fold != fold and row.label == label)
+            cells += [F.sum(F.when(counted, F.col("n")).otherwise(0)).alias(name)]
+            cells += [F.lit(size).cast("bigint").alias(f"all_{name}")]
+        return F.struct(*cells)
+
+    def log_likelihood(hits: Column, trials: Column) -> Column:
         outcomes = hits, trials - hits
-        return sum(F.when(n > 0, n * F.log(n / trials)).otherwise(0.0) for n in outcomes)
-
-    sizes = dict(examples.groupBy("label").count().collect())
-    if len(sizes) < 2:
-        return pa.array([], pa.string())
-    toxic, clean, n = F.col("toxic"), F.col("clean"), sizes[0] + sizes[1]
-    apart = log_likelihood(toxic, sizes[1]) + log_likelihood(clean, sizes[0])
-    evidence = 2 * (apart - log_likelihood(toxic + clean, n))
-    chosen = (
-        map_slices(examples, count, "term string, toxic bigint, clean bigint", _SLICE_BYTES)
+        return sum(F.when(n > 0, n * F.log(F.try_divide(n, trials))).otherwise(0) for n in outcomes)
+
+    sizes = examples.groupBy("fold", "label").count().collect()
+    toxic, clean, all_toxic, all_clean = map(F.col, ["toxic", "clean", "all_toxic", "all_clean"])
+    apart = log_likelihood(toxic, all_toxic) + log_likelihood(clean, all_clean)
+    evidence = 2 * (apart - log_likelihood(toxic + clean, all_toxic + all_clean))
+    significant = (
+        map_slices(examples, count, "term string, fold bigint, label bigint, n bigint", _SLICE_BYTES)
         .groupBy("term")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .where(toxic / sizes[1] >= settings.min_lift * clean / sizes[0])
+        .agg(F.array(*map(table_without, range(_FOLDS + 1))).alias("tables"))
+        .select("term", F.inline("tables"))
+        .where((toxic > 0) & (toxic * all_clean >= settings.min_lift * clean * all_toxic))
         # More examples bring more terms that could pass by chance, so the bar rises with them.
-        .where(evidence >= max(_LEAST_EVIDENCE, 2 * math.log(n)))
-        .orderBy(evidence.desc(), "term")
-        .limit(settings.max_terms)
+        .where(evidence >= F.greatest(F.lit(_LEAST_EVIDENCE), 2 * F.log(all_toxic + all_clean)))
     )
-    return pa.array([row.term for row in chosen.collect()], pa.string())
+    chosen = top_k(significant, settings.max_terms, [evidence.desc(), "term"], ["without"]).collect()
+    return [[row.term for row in chosen if row.without == fold] for fold in range(_FOLDS + 1)]
+
+
+def _collect_examples(
+    examples: DataFrame, terms: pa.Array
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, SparseRows]:
+    """The ids, labels and folds of the examples in id order, and their counts of `terms`."""
+
+    def count(texts: pa.Array) -> pa.Array:
+        offsets, columns, counts = _term_counts(texts, terms)[0]
+        return arrays.lists_of(arrays.struct_of(term=columns, n=counts), offsets)
+
+    counts = per_text(examples.sparkSession, count, "array<struct<term:bigint, n:bigint>>")
+    rows = examples.select("doc_id", "label", "fold", counts).toArrow().sort_by("doc_id")
+    *plain, listed = (column.combine_chunks() for column in rows.columns)
+    entries = (field.to_numpy() for field in listed.flatten().flatten())
+    return *(column.to_numpy() for column in plain), SparseRows(arrays.list_offsets(listed), *entries)
 
 
 def _inverse_frequencies(documents: DataFrame, vocabulary: pa.Array) -> np.ndarray:
@@ -205,14 +232,17 @@ def _inverse_frequencies(documents: DataFrame, vocabulary: pa.Array) -> np.ndarr
     return 1 + np.log((1 + holders[-1]) / (1 + holders[:-1]))
 
 
-def _non_empty(vectors: SparseRows) -> tuple[np.ndarray, SparseRows]:
-    return np.flatnonzero(np.diff(vectors.offsets)), vectors._replace(offsets=np.unique(vectors.offsets))
+def _non_empty(vectors: SparseRows, wanted: np.ndarray | bool) -> tuple[np.ndarray, SparseRows]:
+    numbers = np.flatnonzero((np.diff(vectors.offsets) > 0) & wanted)
+    return numbers, vectors.rows(numbers)
 
 
-def _nearest(index: BlockMaxIndex, vectors: SparseRows, k: int) -> Hits:
-    rows, filled = _non_empty(vectors)
-    hits = index.search(filled, k)
-    return hits._replace(queries=rows[hits.queries])
+def _nearest(
+    index: BlockMaxIndex, vectors: SparseRows, k: int, wanted: np.ndarray | bool = True
+) -> Hits:
+    numbers, queries = _non_empty(vectors, wanted)
+    hits = index.search(queries, k)
+    return hits._replace(queries=numbers[hits.queries])
 
 
 def _votes(hits: Hits, labels: np.ndarray, n_texts: int) -> np.ndarray:
