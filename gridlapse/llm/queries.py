@@ -94,9 +94,10 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `kept_sha256` is the digest of the other words, joined by single spaces.
     """
-    kept_words = F.trim(F.regexp_replace("text", r"[ \t-\r]{2,}|[\t-\r]", " "))
+    text = F.coalesce("text", F.lit(""))
+    kept_words = F.trim(F.regexp_replace(text, r"[ \t-\r]{2,}|[\t-\r]", " "))
     return remove_repeated_passages(_texts(spark, data_dir)).select(
-        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"), "removed"
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
     )
 
 
