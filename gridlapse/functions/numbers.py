@@ -64,11 +64,21 @@ def parse_dollars(text: Column) -> Column:
     return F.when(_reads_as(text, f"{_SCIENTIFIC}[{suffixes}]?"), dollars)
 
 
+def finite_or_null(value: Column) -> Column:
+    """Null in place of NaN and the infinities."""
+    return F.when(is_finite(value), value)
+
+
 def finite_or_zero(value: Column) -> Column:
     """0 in place of null, NaN and the infinities."""
     return F.when(is_finite(value), value).otherwise(0.0)
 
 
+def wide_sum(counts: str) -> Column:
+    """The exact sum of a bigint column, which may itself exceed a bigint."""
+    return F.sum(F.col(counts).cast("decimal(28,0)"))
+
+
 def flag(condition: Column) -> Column:
     """1 where the condition holds, 0 where it is false or unknown."""
     return F.when(condition, 1).otherwise(0)

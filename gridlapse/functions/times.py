@@ -16,6 +16,9 @@ _SEASONS = ("winter", "spring", "summer", "autumn")
 _STORM_TIME = r"\A[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2} [0-9]{1,2}:[0-9]{1,2}:[0-5]?[0-9]\z"
 _FIRST_YEAR_OF_1900S = "69"
 
+# Some outage files write times month first, like 1/6/2014 0:15:00 or 1/6/14 0:15.
+_MONTH_FIRST_TIME = r"\A *(\d\d?)/(\d\d?)/(\d{%d})((?: \d\d?:\d\d(?::\d\d)?)?) *\z"
+
 # Counting from the first day of the calendar keeps offsets positive, so division rounds down.
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 _SLOT = f"INTERVAL {POLL_MINUTES} MINUTES"
@@ -33,6 +36,13 @@ def parse_compact_date(text: Column) -> Column:
     return F.when(text.rlike(r"\A[0-9]{8}\z"), day)
 
 
+def parse_reading_time(text: Column) -> Column:
+    """An ISO or month-first time, in which a two-digit year means 20yy; null for anything else."""
+    with_century = F.regexp_replace(text, _MONTH_FIRST_TIME % 2, "$1/$2/20$3$4")
+    iso = F.regexp_replace(with_century, _MONTH_FIRST_TIME % 4, "$3-$1-$2$4")
+    return F.when(text.contains("/"), iso).otherwise(text).try_cast("timestamp_ntz")
+
+
 def parse_storm_time(text: Column) -> Column:
     """A time like `15-FEB-21 06:00:00`; null for other text and for impossible times."""
     day, year_and_clock = F.substring_index(text, "-", 1), F.substring_index(text, "-", -1)

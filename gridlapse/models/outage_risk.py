@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from gridlapse.config import DEFAULT_STUDY, SIZABLE_CUSTOMERS, Study
 from gridlapse.functions.codes import lookup
 from gridlapse.functions.numbers import flag, percent
-from gridlapse.models.signals import same_day_signals, standing_signals
+from gridlapse.models.signals import CONTROLS, Signal, same_day_signals, standing_signals
 from gridlapse.models.training import Classifier, split_examples
 from gridlapse.operators.panel import is_significant
 
@@ -41,18 +42,14 @@ class OutageRisk:
             "fips_code", "date", "label", risk.alias("risk"), flag(risk >= 0.5).alias("predicted")
         )
 
-    def _log_odds_by_signal(self) -> DataFrame:
-        """One row per training example and signal, with the signal's part of the log-odds."""
+    def _log_odds_by_signal(self) -> Iterator[tuple[Signal, Column]]:
+        """Each signal other than the controls, with its part of an example's log-odds."""
         model, position = self.classifier.model, count()
-        parts = []
         for signal in self.signals:
             indexes = [next(position) for _ in signal.terms]
             slopes = {i: float(model.coefficients[i]) if model else 0.0 for i in indexes}
-            log_odds = sum(F.col("terms")[i] * slope for i, slope in slopes.items())
-            names = F.lit(signal.group).alias("signal_group"), F.lit(signal.name).alias("signal")
-            parts.append(F.struct(*names, log_odds.alias("log_odds")))
-        per_signal = F.inline(F.array(*parts))
-        return self.examples.training.select("fips_code", "label", "days", per_signal)
+            if signal.group != CONTROLS:
+                yield signal, sum(F.col("terms")[i] * slope for i, slope in slopes.items())
 
     def signal_importance(self) -> DataFrame:
         """How far each signal moves the risk over the training days, per county and for `all`.
@@ -61,15 +58,23 @@ class OutageRisk:
         for a linear model is its exact Shapley value. `importance` is the mean absolute effect,
         with days weighted as in training, and `share_pct` and `rank` compare it within the county.
         `effect_when_significant` is the mean signed effect on significant days, if there are any.
+        County size and feed coverage are controls in the model, and are not ranked.
         """
-        parts = self._log_odds_by_signal()
-        days, weight = F.col("days"), F.col("weight")
+        training, parts = self.examples.training, list(self._log_odds_by_signal())
+        days, weight, effect = F.col("days"), F.col("weight"), F.col("effect")
+        averages = training.agg(*[_mean(log_odds, days) for _, log_odds in parts]).first()
+        effects = [
+            F.struct(
+                F.lit(signal.group).alias("signal_group"),
+                F.lit(signal.name).alias("signal"),
+                (log_odds - average).alias("effect"),
+            )
+            for (signal, log_odds), average in zip(parts, averages, strict=True)
+        ]
         label_weight = lookup(F.col("label"), self.classifier.label_weights).cast("double")
-        average = parts.groupBy("signal").agg(_mean(F.col("log_odds"), days).alias("average"))
-        effect = F.col("log_odds") - F.col("average")
         county = Window.partitionBy("fips_code")
         return (
-            parts.join(average, "signal")
+            training.select("fips_code", "label", "days", F.inline(F.array(*effects)))
             .withColumn("weight", days * label_weight)
             .withColumn("fips_code", F.explode(F.array("fips_code", F.lit(ALL_COUNTIES))))
             .groupBy("fips_code", "signal_group", "signal")

@@ -19,6 +19,7 @@ _PROFILES_PER_TASK = 10_000
 # K-means finds a local optimum, so the best of several starts is kept.
 _STARTS = 4
 _ATTEMPTS = 10
+_MAX_STEPS = 200
 
 
 def seasonal_profiles(county_days: DataFrame, share: float = SIGNIFICANT_SHARE) -> DataFrame:
@@ -42,14 +43,18 @@ def _assign(distinct: DataFrame, k: int, seed: int) -> DataFrame:
     )
 
     def fit(start: int) -> KMeansModel:
-        options = {"weightCol": "counties", "predictionCol": "cluster", "maxIter": 200, "tol": 1e-9}
-        return KMeans(k=k, seed=start, **options).fit(points)
+        columns = {"weightCol": "counties", "predictionCol": "cluster"}
+        return KMeans(k=k, seed=start, maxIter=_MAX_STEPS, tol=1e-9, **columns).fit(points)
+
+    def settled(model: KMeansModel) -> bool:
+        filled = sum(map(bool, model.summary.clusterSizes))
+        return filled == k and model.summary.numIter < _MAX_STEPS
 
     for first in range(seed, seed + _ATTEMPTS * _STARTS, _STARTS):
         models = map_concurrently(points.sparkSession, fit, range(first, first + _STARTS))
-        if full := [m for m in models if sum(map(bool, m.summary.clusterSizes)) == k]:
+        if full := list(filter(settled, models)):
             return min(full, key=lambda m: round(m.summary.trainingCost, 6)).transform(points)
-    raise RuntimeError(f"none of {_ATTEMPTS * _STARTS} starts gave {k} non-empty clusters")
+    raise RuntimeError(f"none of {_ATTEMPTS * _STARTS} starts converged on {k} non-empty clusters")
 
 
 def seasonal_clusters(

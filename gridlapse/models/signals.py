@@ -10,18 +10,18 @@ from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 from gridlapse.config import WELL_COVERED_SINCE
-from gridlapse.functions.numbers import nan_to_null
+from gridlapse.functions.numbers import finite_or_null, finite_or_zero
 from gridlapse.operators.history import county_timeline
 from gridlapse.operators.panel import has_outage
 from gridlapse.operators.storms import category_columns
 
+# Signals of this group make counties and years comparable; they are not causes of outages.
+CONTROLS = "county"
+
 # Where heat (°C) and wind (m/s) begin to strain the grid.
 _HOT = 35
 _WINDY = 7
 
-# No real term comes near this size, so clipping to it only disarms wild sensor values.
-_TERM_LIMIT = 100.0
-
 
 class Signal(NamedTuple):
     group: str
@@ -30,33 +30,30 @@ class Signal(NamedTuple):
 
 
 def _log_size(value: Column | str) -> Column:
+    """0 for a missing or negative value. The logarithm keeps wild values in order but in check."""
     return F.log1p(F.greatest(value, F.lit(0)))
 
 
-def _excess(value: Column) -> Column:
-    return F.greatest(value, F.lit(0))
-
-
 def standing_signals() -> list[Signal]:
     """What is known about a day in advance: the season, the county's size and the feed's era."""
     angle = F.col("month") * (2 * math.pi / 12)
     waves = [wave(angle * harmonic) for harmonic in (1, 2) for wave in (F.sin, F.cos)]
     return [
         Signal("season", "time_of_year", waves),
-        Signal("county", "customers", [_log_size("total_customers")]),
-        Signal("county", "feed_coverage", [F.col("year") >= WELL_COVERED_SINCE]),
+        Signal(CONTROLS, "customers", [_log_size("total_customers")]),
+        Signal(CONTROLS, "feed_coverage", [F.col("year") >= WELL_COVERED_SINCE]),
     ]
 
 
 def same_day_signals() -> list[Signal]:
-    """The day's own weather and storms. A missing element gets an indicator, so its row stays."""
-    wind = F.col("awnd")
+    """The day's own weather and storms. A row with missing or non-finite weather stays."""
+    high, low, rain, wind = (finite_or_null(F.col(name)) for name in ("tmax", "tmin", "prcp", "awnd"))
     return [
-        Signal("weather", "heat", [_excess(F.col("tmax") - _HOT)]),
-        Signal("weather", "frost", [_excess(-F.col("tmin"))]),
-        Signal("weather", "rain", [_log_size("prcp"), F.isnull("prcp")]),
+        Signal("weather", "heat", [_log_size(high - _HOT)]),
+        Signal("weather", "frost", [_log_size(-low)]),
+        Signal("weather", "rain", [_log_size(rain), F.isnull(rain)]),
         Signal("weather", "snow", [_log_size("snow"), _log_size("snwd")]),
-        Signal("weather", "wind", [wind, _excess(wind - _WINDY), F.isnull(wind)]),
+        Signal("weather", "wind", [_log_size(wind), _log_size(wind - _WINDY), F.isnull(wind)]),
         *[Signal("storm", f"{name}_report", [F.col(name)]) for name in category_columns()],
         Signal("storm", "further_reports", [_log_size(F.col("total_events") - 1)]),
         Signal("storm", "damage", [_log_size("total_damage")]),
@@ -78,17 +75,12 @@ def earlier_day_signals() -> list[Signal]:
         Signal("history", "last_peak", [_log_size("previous_peak")]),
         Signal("history", "last_duration", [_log_size(days_ago("outage_hours"))]),
         Signal("history", "last_month", [F.col("outage_days_30d")]),
-        Signal("history", "long_run_odds", [F.rint(log_odds * 10) / 10]),
+        Signal("history", "long_run_odds", [log_odds]),
         Signal("history", "last_weather", [days_ago("any_storm"), _log_size(days_ago("prcp"))]),
     ]
 
 
 def term_array(signals: Sequence[Signal]) -> Column:
     """All terms in order, as an array of finite doubles in which a missing term is 0."""
-
-    def tame(term: Column) -> Column:
-        known = F.coalesce(nan_to_null(term), F.lit(0.0))
-        return F.least(F.greatest(known, F.lit(-_TERM_LIMIT)), F.lit(_TERM_LIMIT))
-
     terms = [term.cast("double") for signal in signals for term in signal.terms]
-    return F.transform(F.array(*terms), tame)
+    return F.transform(F.array(*terms), finite_or_zero)

@@ -7,10 +7,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from gridlapse.models import seasonal_clusters as clustering
 from gridlapse.models.evaluation import classification_metrics, regression_metrics
 from gridlapse.models.forecasts import next_day_outage, peak_size
 from gridlapse.models.outage_risk import OutageRisk
 from gridlapse.models.seasonal_clusters import seasonal_clusters
+from gridlapse.models.signals import CONTROLS, same_day_signals, term_array
 from gridlapse.queries import models
 from gridlapse.queries.outages_sql import COUNTY_DAYS
 from tests.comparing import run_sql
@@ -112,6 +114,46 @@ def test_importance_finds_a_planted_cause(features):
     np.testing.assert_allclose(ranked.groupby("fips_code").share_pct.sum(), 100)
 
 
+def test_importance_equals_a_direct_computation_and_ranks_no_controls(spark, generated_dir, risk):
+    rows = risk.examples.training.drop("features").toArrow().to_pandas()
+    owner = [signal.name for signal in risk.signals for _ in signal.terms]
+    parts = pd.DataFrame(np.stack(rows.terms) * risk.classifier.model.coefficients.toArray())
+    parts = parts.T.groupby(owner).sum().T[[s.name for s in risk.signals if s.group != CONTROLS]]
+    effects = (parts - np.average(parts, axis=0, weights=rows.days)).abs()
+    weights = rows.days / rows.groupby("label").days.transform("sum")
+
+    ranked = models.outage_signal_importance(spark, generated_dir).toPandas()
+    assert set(ranked.fips_code) == {"all", *rows.fips_code}
+    assert not {"customers", "feed_coverage"} & set(ranked.signal)
+    for code, found in ranked.sort_values("rank").groupby("fips_code"):
+        own = (rows.fips_code == code) | (code == "all")
+        expected = np.average(effects[own][found.signal], axis=0, weights=weights[own])
+        np.testing.assert_allclose(found.importance, expected, atol=1e-6)
+        assert found.importance.is_monotonic_decreasing and len(found) == effects.shape[1]
+
+
+def test_the_scorecard_gives_each_model_its_own_figures(spark, generated_dir, features, risk):
+    card = models.model_scorecard(spark, generated_dir).collect()
+    card = {(row.model, row.metric): (row.value, row.held_out_rows) for row in card}
+    risks, forecasts, peaks = map(
+        _by_day, (risk.held_out_scores(), next_day_outage(features), peak_size(features))
+    )
+    rmse = np.sqrt(np.mean((peaks.log_peak - peaks.predicted_log_peak) ** 2))
+    expected = [
+        ("significant_outage", "roc_auc", _auc(risks.label, risks.risk), risks),
+        ("next_day_outage", "roc_auc", _auc(forecasts.outage_flag, forecasts.probability), forecasts),
+        ("peak_size", "rmse", rmse, peaks),
+    ]
+    for model, metric, value, rows in expected:
+        assert card[model, metric] == (pytest.approx(value, abs=1e-5), len(rows))
+
+
+def test_extreme_weather_keeps_its_order_and_infinite_weather_is_missing(odd):
+    day = odd.model_features.limit(1).withColumn("tmax", F.explode(F.lit([40, 500, 1e99, np.inf])))
+    heat = [terms[0] for (terms,) in day.select(term_array(same_day_signals())).collect()]
+    assert heat == pytest.approx([np.log(6), np.log(466), np.log(1e99), 0])
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_a_single_training_label_is_predicted_outright(odd, label):
     training = F.col("year") < 2022
@@ -163,6 +205,13 @@ def test_seasonal_clusters_are_stable_and_repeatable(spark, generated, generated
     assert list(again.cluster) == list(found.cluster)
 
 
+def test_a_clustering_that_has_not_converged_is_refused(generated, monkeypatch):
+    for name in ("_MAX_STEPS", "_ATTEMPTS", "_STARTS"):
+        monkeypatch.setattr(clustering, name, 1)
+    with pytest.raises(RuntimeError, match="converged"):
+        seasonal_clusters(generated.county_days)
+
+
 def test_few_distinct_profiles_give_few_clusters(odd):
     one_differs = F.expr("double(fips_code = '48001' AND month = 5)")
     found = seasonal_clusters(odd.county_days.withColumn("outage_pct", one_differs))
