@@ -1,7 +1,7 @@
-"""Exact planar joins on `lat` and `lon`, each turned into an equi-join on grid cells.
+"""Exact planar joins on `lat` and `lon`. The geometry is written in SQL, where it reads best.
 
-None of them forces a broadcast: Spark broadcasts the indexed side while it is small, and otherwise
-shuffles by cell and splits crowded cells. The geometry is written in SQL, where it reads best.
+Polygons and neighbours meet in equi-joins on grid cells, which Spark broadcasts or shuffles by size.
+The nearest site has no cut-off, so each point looks through an array of all sites.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_WORLD_DEGREES = 360.0
+from gridlapse.runtime import cluster_width
+
 _POLYGON_CELL_DEGREES = 0.25
-_SEARCH_DEGREES = (0.75, 4.0)
+_SITES_PER_ARRAY = 10_000
 
 # Cells are a hair wider than the distance they answer for, so rounding cannot hide a neighbour.
 _CELL_MARGIN = 1.000001
@@ -52,28 +53,38 @@ def with_nearest_site(
     sites: DataFrame,
     labels: Sequence[str],
     wanted: Column | bool = True,
-    search_degrees: Sequence[float] = _SEARCH_DEGREES,
+    sites_per_array: int = _SITES_PER_ARRAY,
 ) -> DataFrame:
     """Add to each distinct point a struct `nearest` of `distance_deg` and that site's `labels`.
 
-    The search widens in steps. A point is settled once it has a site within the step's radius, as
-    no nearer one can lie outside the cells searched. The last step spans the map, so there is no
-    cut-off. Ties go to the lowest labels. Points that are not `wanted` get null.
+    Ties go to the lowest labels, and points that are not `wanted` get null. The sites are counted.
+    If they fit one array, every task gets it and the points stay where they are. Otherwise they are
+    cut into arrays of that size, which meet the points in a salted join.
     """
     fields = ", ".join(f"site.{name}" for name in labels)
-    candidate = F.expr(f"if(site IS NULL, NULL, struct({_DISTANCE} AS distance_deg, {fields}))")
-    found, nearest, unsettled = points, F.lit(None), F.lit(True)
-    for radius in (*search_degrees, _WORLD_DEGREES):
-        size = radius * _CELL_MARGIN
-        found = (
-            found.withColumn("cell", F.when(unsettled & wanted, F.expr(_own_cell(size))))
-            .join(_sites_by_cell(sites, labels, size), "cell", "left")
-            .groupBy(*points.columns)
-            .agg(F.min(F.least(nearest, candidate)).alias("nearest"))
-        )
-        nearest = F.col("nearest")
-        unsettled = F.expr(f"nearest IS NULL OR nearest.distance_deg > {radius}D")
-    return found
+    closest = f"array_min(transform(sites, site -> struct({_DISTANCE} AS distance_deg, {fields})))"
+    nearest = F.when(F.lit(wanted), F.expr(closest))
+    listed = F.collect_list(F.struct("lat", "lon", *labels)).alias("sites")
+    n_arrays = sites.count() // sites_per_array + 1
+    if n_arrays == 1:
+        beside = points.withColumn("sites", sites.agg(listed).scalar())
+        return beside.select(*points.columns, nearest.alias("nearest"))
+
+    def each_of(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    def one_of(count: int) -> Column:
+        return F.pmod(F.hash("*"), count)
+
+    n_salts = cluster_width(points.sparkSession)
+    arrays = sites.withColumn("part", one_of(n_arrays)).groupBy("part").agg(listed)
+    return (
+        points.withColumn("salt", one_of(n_salts))
+        .withColumn("part", each_of(n_arrays))
+        .join(arrays.withColumn("salt", each_of(n_salts)), ["part", "salt"])
+        .groupBy(*points.columns)
+        .agg(F.min(nearest).alias("nearest"))
+    )
 
 
 def neighbor_pairs(sites: DataFrame, key: str, radius: float) -> DataFrame:
@@ -108,7 +119,7 @@ def _edges_by_cell(polygons: DataFrame, labels: Sequence[str], size: float) -> D
         .distinct()
         .selectExpr(
             f"struct({', '.join(labels)}) AS area",
-            "xxhash64(rings) AS outline",
+            "unhex(sha2(to_json(rings), 256)) AS outline",
             f"if({closed}, array_min(flatten(array_compact(rings)).lon), double('-inf')) AS west",
             "rings",
         )

@@ -1,8 +1,8 @@
-"""The grid joins against brute force, broadcast and shuffled alike."""
+"""The spatial joins against brute force, broadcast and shuffled alike."""
 
 import math
 import random
-from itertools import permutations
+from itertools import pairwise, permutations
 
 import pytest
 
@@ -30,16 +30,19 @@ def _distance(a, b):
 
 
 def _contains(rings, lat, lon):
-    edges = [pair for ring in rings for pair in zip(ring, ring[1:]) if None not in pair]
+    edges = [pair for ring in rings for pair in pairwise(ring or []) if None not in pair]
     straddling = [(a, b) for a, b in edges if (a[1] > lat) != (b[1] > lat)]
     return sum(lon < x + (lat - y) * (u - x) / (v - y) for (x, y), (u, v) in straddling) % 2
 
 
-def test_nearest_site_at_any_distance(spark):
+@pytest.mark.parametrize("sites_per_array", [7, 100])
+def test_nearest_site_at_any_distance(spark, sites_per_array):
     sites = _scatter(1, 40, 3)
     far = [(1000 + i, lat * 7, lon * 40) for i, lat, lon in _scatter(3, 50, 8)]
     points = _scatter(2, 500, 8) + far
-    found = spatial.with_nearest_site(_places(spark, points), _places(spark, sites, "tag"), ["tag"])
+    found = spatial.with_nearest_site(
+        _places(spark, points), _places(spark, sites, "tag"), ["tag"], True, sites_per_array
+    )
     expected = {p[0]: min((_distance(p, site), site[0]) for site in sites) for p in points}
     assert dict(found.select("id", "nearest").collect()) == expected
 
@@ -65,6 +68,10 @@ def test_containing_polygon_with_holes_overlaps_and_gaps(spark):
     shapes += [[square(0, 0)], [square(1, 0)], [broken], [star(-1, -3)[:-4]]]
     polygons = [(f"{i:05d}", "name", rings) for i, rings in enumerate(shapes)]
     polygons += [polygons[0], ("00008", "name", [square(0.5, 0.5)])]
+    # Rows of one county that differ only by a null ring, an empty ring or a null point.
+    lone = [square(x, 3.5) for x in (-5, -3.5, 3.5)]
+    twins = [[lone[0], None], [lone[1], []], [[*lone[2], None]]]
+    polygons += [("", "name", rings) for rings in [*twins, *([ring] for ring in lone)]]
     points = _scatter(7, 1500, 5)
 
     located = spatial.with_containing_polygon(
