@@ -15,8 +15,10 @@ from gridlapse.config import DEFAULT_STUDY, TEXAS_AND_NEIGHBORS, State, Study
 from gridlapse.plans import builds, incremental
 from gridlapse.plans.datasets import Datasets
 from gridlapse.plans.ingest import ingest
+from gridlapse.plans.publish import publish
 from gridlapse.plans.rebuild import rebuild
 from gridlapse.plans.report_pack import write_report_pack
+from gridlapse.plans.restate import RestatedWeather
 from gridlapse.queries import analysis, audits, hazards, models, outages, stations, storms, weather
 from gridlapse.runtime import session_builder
 from gridlapse.sources import raw
@@ -77,14 +79,24 @@ def _study(args: Namespace) -> Study:
     return Study(args.state, args.years, tuple(args.elements), args.growth, args.significant_share)
 
 
-def _raw_folder(spark: SparkSession, args: Namespace) -> RawFolder:
-    return RawFolder(spark, args.input, *args.subfolders, args.multiline)
+def _station_map(spark: SparkSession, path: str | None) -> DataFrame | None:
+    """The stored table or headed CSV at `path`, if one is given."""
+    if path is None:
+        return None
+    table = StoredTable(spark, path)
+    return table.read() if table.exists() else raw.read_station_mapping(spark, path)
 
 
 def _datasets(spark: SparkSession, args: Namespace) -> Datasets:
-    inputs = _raw_folder(spark, args) if args.raw else TableFolder(spark, args.input)
-    primary = raw.read_station_mapping(spark, args.primary_map) if args.primary_map else None
-    return Datasets(inputs, _study(args), primary)
+    inputs = TableFolder(spark, args.input)
+    if args.raw:
+        inputs = RawFolder(spark, args.input, *args.subfolders, args.multiline)
+    maps = (_station_map(spark, vars(args).get(name)) for name in ("primary_map", "station_map"))
+    return Datasets(inputs, _study(args), *maps)
+
+
+def _filing(args: Namespace) -> incremental.Filing:
+    return incremental.Filing(args.table_days, args.log_days)
 
 
 def _show(frame: DataFrame) -> None:
@@ -99,8 +111,8 @@ def _sync(spark: SparkSession, args: Namespace) -> None:
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
-    """Convert a raw folder to Parquet inputs."""
-    ingest(_raw_folder(spark, args), args.years, args.output)
+    """Convert a raw folder to Parquet inputs, and account for the records of each yearly file."""
+    ingest(_datasets(spark, args), args.output)
 
 
 def _build(spark: SparkSession, args: Namespace) -> None:
@@ -115,7 +127,18 @@ def _multi_state(spark: SparkSession, args: Namespace) -> None:
 
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
     """Build all four processed tables, resuming a stopped run."""
-    _show(rebuild(_datasets(spark, args), args.output, args.run_name, args.stop_after))
+    _show(rebuild(_datasets(spark, args), args.output, args.stop_after))
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Release the four processed tables as plain Parquet at OUTPUT/<table>."""
+    _show(publish(_datasets(spark, args), args.output).orderBy("table_name", "period"))
+
+
+def _restate(spark: SparkSession, args: Namespace) -> None:
+    """Store county weather under a station map, or restate it under a corrected one."""
+    data = _datasets(spark, args)
+    RestatedWeather(data, args.output).apply(data.weather_map)
 
 
 def _report_pack(spark: SparkSession, args: Namespace) -> None:
@@ -145,7 +168,7 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
             job = incremental.DailyOutages(spark, path, study)
             incremental.merge_by_year(job.merge, data.source("outage_readings"), study.years)
         case "weather":
-            job = incremental.CountyWeather(spark, path, data.listed_station_map, study)
+            job = incremental.CountyWeather(spark, path, data.weather_map, study, _filing(args))
             incremental.merge_by_year(job.merge, data.source("weather_obs"), study.years)
         case "station-map":
             job = incremental.StationMap(data, path)
@@ -157,7 +180,7 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a stored table current from the Parquet files arriving in INBOX/<input table>."""
     data = _datasets(spark, args)
-    target = args.output, data.study
+    target = args.output, data.study, _filing(args)
     readings, observations, events = "outage_readings", "weather_obs", "storm_events"
 
     def inbox(table: str) -> DataFrame:
@@ -171,22 +194,21 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         case "episodes":
             live = live_episodes(inbox(readings), *target)
         case "weather":
-            live = daily.live_weather(inbox(observations), data.listed_station_map, *target)
+            live = daily.live_weather(inbox(observations), data.weather_map, *target)
         case "storms":
             live = daily.live_storm_days(inbox(events), data.source("zone_crosswalk"), *target)
         case "storm-matches":
             crosswalk = data.source("zone_crosswalk")
             live = live_storm_matches(inbox(events), inbox(readings), crosswalk, *target)
     if args.every:
-        live.start(processingTime=args.every).awaitTermination()
+        live.start(args.state_partitions, processingTime=args.every).awaitTermination()
     else:
-        live.catch_up()
+        live.catch_up(args.state_partitions)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
-    """Publish a stored table as sorted CSV, and print where the pieces are."""
+    """Release a stored table as sorted CSV pieces in OUTPUT."""
     builds.export_csv(StoredTable(spark, args.table).read(), args.output)
-    print(*StoredTable(spark, args.output).folders())
 
 
 def _folders(spark: SparkSession, args: Namespace) -> None:
@@ -227,6 +249,16 @@ def _job_options(parser: ArgumentParser) -> None:
     parser.add_argument("--primary-map", help="a CSV of geocoded stations, in place of polygons")
 
 
+def _stored_map_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--station-map", help="a stored or CSV station map to place the weather by")
+
+
+def _filing_options(parser: ArgumentParser, usual: incremental.Filing) -> None:
+    add = parser.add_argument
+    add("--table-days", type=int, default=usual.table_days, help="days per period of the table")
+    add("--log-days", type=int, default=usual.log_days, help="days per period of its log")
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("gridlapse", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -242,18 +274,20 @@ def _parser() -> ArgumentParser:
     sync.add_argument("--manifest", required=True, help="the publisher's file list, a JSON array")
     sync.add_argument("--landing", required=True, help="the folder that files are fetched into")
 
-    command("ingest", _ingest, _folder_options, _year_options, _raw_options)
+    command("ingest", _ingest, _job_options).set_defaults(raw=True)
 
-    build = command("build", _build, _job_options)
+    build = command("build", _build, _job_options, _stored_map_option)
     build.add_argument("table", choices=_BUILDS)
 
     multi_state = command("multi-state", _multi_state, _job_options)
     multi_state.add_argument("states", nargs="+", type=_state)
 
     everything = command("rebuild", _rebuild, _job_options)
-    everything.add_argument("--run-name", help="a new name starts afresh; a known one resumes")
     everything.add_argument("--stop-after", metavar="TABLE")
 
+    command("publish", _publish, _job_options)
+    command("restate-weather", _restate, _job_options, _stored_map_option)
+
     pack = command("report-pack", _report_pack, _study_options)
     pack.add_argument("--panel", required=True, help="a stored panel")
     pack.add_argument("--csv", action="store_true", help="the panel is a CSV file or folder")
@@ -262,14 +296,17 @@ def _parser() -> ArgumentParser:
     query = command("query", _query, _folder_options, _study_options)
     query.add_argument("names", nargs="+", choices=QUERIES, metavar="NAME", help="%(choices)s")
 
-    merge = command("merge", _merge, _job_options)
+    merge = command("merge", _merge, _job_options, _stored_map_option)
     merge.add_argument("table", choices=_MERGES)
+    _filing_options(merge, incremental.YEARLY)
 
-    stream = command("stream", _stream, _job_options)
+    stream = command("stream", _stream, _job_options, _stored_map_option)
     stream.add_argument("table", choices=_STREAMS)
     stream.add_argument("--inbox", required=True)
     stream.add_argument("--every", help='keep running, such as "15 minutes"; else just catch up')
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--state-partitions", type=int, help="default: the shuffle partitions")
+    _filing_options(stream, incremental.WEEKLY)
 
     export = command("export", _export)
     export.add_argument("--table", required=True)

@@ -61,9 +61,10 @@ def with_rows_through(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _describe(
+def describe_counts(
     counts: DataFrame, by: Sequence[str], quantiles: Mapping[str, float], *extra: Column
 ) -> DataFrame:
+    """`describe` for values already counted: each `value` once per group, with its `weight`."""
     return (
         with_rows_through(counts, by)
         .groupBy(*by)
@@ -92,7 +93,7 @@ def describe(
     """
     beyond = F.sum(F.when(F.col("value") > count_above, F.col("weight")))
     above = F.coalesce(beyond, F.lit(0)).alias("above")
-    return _describe(_value_counts(frame, value, by), by, quantiles, above)
+    return describe_counts(_value_counts(frame, value, by), by, quantiles, above)
 
 
 def box_plot(frame: DataFrame, value: Column, by: Sequence[str]) -> DataFrame:
@@ -105,7 +106,7 @@ def box_plot(frame: DataFrame, value: Column, by: Sequence[str]) -> DataFrame:
     reach = (q3 - q1) * _WHISKER_REACH
     inside = observed.between(q1 - reach, q3 + reach)
     return (
-        counts.join(_describe(counts, by, _QUARTILES), list(by))
+        counts.join(describe_counts(counts, by, _QUARTILES), list(by))
         .groupBy(*by, "count", *_QUARTILES)
         .agg(
             F.least(F.min(F.when(inside, observed)), q1).alias("whisker_low"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlapse.config import POLL_HOURS, POLLS_PER_DAY
+from gridlapse.functions.numbers import wide_sum
 from gridlapse.functions.times import slot_number, slot_start
 from gridlapse.operators.outages import clean_readings
 
@@ -26,7 +27,7 @@ def deduplicated_days(levels: DataFrame) -> DataFrame:
     return levels.groupBy("fips_code", F.to_date(slot_start(F.col("slot"))).alias("date")).agg(
         F.max("level").alias("peak_customers_out"),
         (F.count("*") * POLL_HOURS).alias("hours"),
-        (F.sum("level") * POLL_HOURS).alias("customer_hours"),
+        (wide_sum("level") * POLL_HOURS).alias("customer_hours"),
     )
 
 
@@ -56,7 +57,7 @@ def find_episodes(levels: DataFrame, block_slots: int = _BLOCK_SLOTS) -> DataFra
         .agg(
             F.min(slot).alias("first"),
             F.max(slot).alias("last"),
-            F.sum("level").alias("level_sum"),
+            wide_sum("level").alias("level_sum"),
             _earliest_peak(),
         )
     )
@@ -83,6 +84,32 @@ def find_episodes(levels: DataFrame, block_slots: int = _BLOCK_SLOTS) -> DataFra
     )
 
 
+def restoration_times(levels: DataFrame) -> DataFrame:
+    """Per episode, the hours from its peak until half, and nine tenths, of the customers are back.
+
+    All are back when the episode ends. Episodes meet their slots day by day, and a day has room for
+    48 episodes, so no slot is compared with more. `levels` is read twice.
+    """
+    episodes = find_episodes(levels).drop("hours", "customer_hours")
+    peak, end, slot = slot_number("peak_time"), slot_number("end_time"), F.col("slot")
+    days = F.sequence(F.floor(peak / POLLS_PER_DAY), F.floor((end - 1) / POLLS_PER_DAY))
+
+    def hours_until_one_in(parts: int) -> Column:
+        low_enough = F.expr(f"level <= peak_customers_out DIV {parts}")
+        return F.min(F.when(low_enough, slot).otherwise(end) - peak) * POLL_HOURS
+
+    return (
+        episodes.withColumn("day", F.explode(days))
+        .join(levels.withColumn("day", F.floor(slot / POLLS_PER_DAY)), ["fips_code", "day"])
+        .where((slot >= peak) & (slot < end))
+        .groupBy(*episodes.columns)
+        .agg(
+            hours_until_one_in(2).alias("hours_to_50_pct"),
+            hours_until_one_in(10).alias("hours_to_90_pct"),
+        )
+    )
+
+
 def concurrent_peaks(readings: DataFrame) -> DataFrame:
     """Per state and day, the most customers out in one slot, when, and in how many counties.
 

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from gridlapse.config import SIGNIFICANT_SHARE, State
 from gridlapse.functions.codes import lookup, pad_code
 from gridlapse.functions.numbers import flag, nan_to_null
-from gridlapse.functions.times import days_of_year, parse_year
+from gridlapse.functions.times import days_of_year, in_years, parse_year
 from gridlapse.operators.outages import DAILY_MEASURES, merge_rollups
 from gridlapse.runtime import cluster_width
 from gridlapse.schemas import OUTAGE_PANEL
 
+_DAY_KEY = ["state", "fips_code", "date"]
+
 
 def has_outage() -> Column:
     """True for panel rows on which any customer was out."""
@@ -84,35 +86,62 @@ def build_panel(
     a county gets its own rows, all carrying the code's combined measures; drop `county` from the
     rollup to get each code once. The rollup is read twice, so pass a materialized one.
     """
-    entity = [name for name in ("state", "fips_code", "county") if name in rollup.columns]
-    day_key = ["state", "fips_code", "date"]
-    # A few hundred counties become millions of rows, so they are spread out before they multiply.
-    counties = (
-        rollup.select(*entity)
-        .repartition(cluster_width(rollup.sparkSession), "fips_code")
-        .distinct()
-    )
     county_years = (
-        counties.join(customers, "fips_code", "left")
+        _counties(rollup)
+        .join(customers, "fips_code", "left")
         .withColumn("year", F.explode(F.sequence(F.lit(years[0]), F.lit(years[-1]))))
-        .join(coverage, ["state", "year"], "left")
+    )
+    return _with_daily_figures(
+        _with_yearly_figures(county_years, coverage, growth_factors)
+        .withColumn("date", F.explode(days_of_year(F.col("year"))))
+        .join(merge_rollups(rollup, _DAY_KEY), _DAY_KEY, "left")
+        .fillna(0, subset=list(DAILY_MEASURES))
+    )
+
+
+def build_sparse_panel(
+    rollup: DataFrame,
+    customers: DataFrame,
+    coverage: DataFrame,
+    years: range,
+    growth_factors: Mapping[str, Mapping[int, float]],
+) -> DataFrame:
+    """The rows of `build_panel` that have readings, without laying out the calendar."""
+    days = (
+        merge_rollups(rollup.where(in_years(F.year("date"), years)), _DAY_KEY)
+        .join(_counties(rollup).join(customers, "fips_code", "left"), ["state", "fips_code"])
+        .withColumn("year", F.year("date"))
+    )
+    return _with_daily_figures(_with_yearly_figures(days, coverage, growth_factors))
+
+
+def _counties(rollup: DataFrame) -> DataFrame:
+    """A few hundred counties become millions of rows, so they are spread out before they multiply."""
+    entity = [name for name in ("state", "fips_code", "county") if name in rollup.columns]
+    spread = rollup.select(*entity).repartition(cluster_width(rollup.sparkSession), "fips_code")
+    return spread.distinct()
+
+
+def _with_yearly_figures(
+    rows: DataFrame, coverage: DataFrame, growth_factors: Mapping[str, Mapping[int, float]]
+) -> DataFrame:
+    return (
+        rows.join(coverage, ["state", "year"], "left")
         .withColumn("growth_factor", growth_factor(F.col("year"), growth_factors))
         .withColumn("total_customers_adj", adjusted_customers(F.col("growth_factor")))
     )
+
+
+def _with_daily_figures(days: DataFrame) -> DataFrame:
     peak = F.col("max_customers_out")
-    panel = (
-        county_years.withColumn("date", F.explode(days_of_year(F.col("year"))))
-        .join(merge_rollups(rollup, day_key), day_key, "left")
-        .fillna(0, subset=list(DAILY_MEASURES))
-        .withColumns(
-            {
-                "outage_flag": flag(peak > 0),
-                "outage_pct": share_out(peak, F.col("total_customers_adj")),
-                "coverage_available": flag(F.isnotnull("coverage_min")),
-                "month": F.month("date"),
-                "day_of_week": F.weekday("date"),
-                "day_of_year": F.dayofyear("date"),
-            }
-        )
+    panel = days.withColumns(
+        {
+            "outage_flag": flag(peak > 0),
+            "outage_pct": share_out(peak, F.col("total_customers_adj")),
+            "coverage_available": flag(F.isnotnull("coverage_min")),
+            "month": F.month("date"),
+            "day_of_week": F.weekday("date"),
+            "day_of_year": F.dayofyear("date"),
+        }
     )
     return panel.select("state", *[name for name in OUTAGE_PANEL if name in panel.columns])

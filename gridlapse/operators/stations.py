@@ -87,6 +87,12 @@ def adopt_mapping(stations: DataFrame, mapping: DataFrame) -> DataFrame:
     return located.withColumn("resolved", F.isnotnull("fips_code"))
 
 
+def one_county_each(mapping: DataFrame) -> DataFrame:
+    """A map from outside with each station once, under its lowest code. Gaps are left out."""
+    placed = mapping.dropna(subset=["station_id", "fips_code"])
+    return placed.groupBy("station_id").agg(F.min(pad_code("fips_code")).alias("fips_code"))
+
+
 def boundary_mapping(geocoded: DataFrame) -> DataFrame:
     """The stations that `geocode` resolved."""
     return geocoded.where("resolved").drop("resolved")

@@ -15,13 +15,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlapse.functions.times import MICROS_PER_HOUR, from_micros, to_micros
-from gridlapse.operators.frames import fits_broadcast
+from gridlapse.operators.storms import latest_revisions
 from gridlapse.runtime import materialize
 
 STORM_KEY = ["event_id", "fips_code", "begin_time"]
 MATCH_HOURS = 6
+NO_STORM = "none"
 
 _START = ["fips_code", "begin_time"]
+_BLOCK = ["fips_code", "block"]
 
 
 def _around_storms(
@@ -47,21 +49,18 @@ def _around_storms(
         .withColumn("block", block + step)
     )
     timed = readings.withColumn("time", to_micros("run_start_time")).withColumn("block", block)
-    stormy_blocks = probes.select("fips_code", "block").distinct()
-    if fits_broadcast(stormy_blocks):
-        # Only a shortcut: readings in other blocks meet no probe either way.
-        timed = timed.join(F.broadcast(stormy_blocks), stormy_blocks.columns, "left_semi")
     outages = (
-        timed.groupBy("fips_code", "block", "time")
+        timed.groupBy(*_BLOCK, "time")
         .agg(F.max("customers_out").alias("level"))
         .where(level > 0)
+        .join(probes.select(*_BLOCK).distinct(), _BLOCK, "left_semi")
         .withColumn("earliness", -time)
         .withColumn("peak", F.struct("level", "earliness"))
     )
 
     # A probe stands at the storm's offset into the block, just before a reading at that offset.
     place = [time % block_length, level.isNotNull()]
-    in_block = Window.partitionBy("fips_code", "block").rowsBetween(Window.unboundedPreceding, 0)
+    in_block = Window.partitionBy(*_BLOCK).rowsBetween(Window.unboundedPreceding, 0)
     halves = {"head": in_block.orderBy(*place), "tail": in_block.orderBy(*map(F.desc, place))}
     probed = (
         probes.unionByName(outages, allowMissingColumns=True)
@@ -116,3 +115,39 @@ def outage_matches(storms: DataFrame, readings: DataFrame, hours: int = MATCH_HO
             F.col("after_peak").alias("peak_customers_out"),
         )
     )
+
+
+def attribute_episodes(episodes: DataFrame, located: DataFrame, hours_before: int = 24) -> DataFrame:
+    """Give each episode the storm that began nearest to its start, so that burden splits by cause.
+
+    A candidate began in the county from `hours_before` the start until the peak. Ties go to the
+    earlier storm, then the lower id. Storms are first merged per county and time. Episodes do not
+    overlap, so each such time then meets only the few that reach into its day.
+    """
+    begin, start, peak = (to_micros(name) for name in ("begin_time", "start_time", "peak_time"))
+    since = start - hours_before * MICROS_PER_HOUR
+    moments = (
+        latest_revisions(located, "begin_time", "category")
+        .groupBy(F.col("fips_code").alias("storm_county"), "begin_time")
+        .agg(F.count("*").alias("storms"), F.min(F.struct("event_id", "category")).alias("storm"))
+    )
+    days = F.explode(F.sequence(F.to_date(from_micros(since)), F.to_date("peak_time")))
+    same_day = (F.col("fips_code") == F.col("storm_county")) & (F.col("day") == F.to_date("begin_time"))
+    ranked = F.struct(F.abs(start - begin), begin.alias("begin"), "storm")
+    return (
+        episodes.withColumn("day", days)
+        .join(moments, same_day & begin.between(since, peak), "left")
+        .groupBy("fips_code", "start_time", "customer_hours")
+        .agg(
+            F.coalesce(F.sum("storms"), F.lit(0)).alias("candidate_storms"),
+            F.min(F.when(begin.isNotNull(), ranked)).alias("nearest"),
+        )
+        .withColumns(
+            {
+                "event_id": F.col("nearest.storm.event_id"),
+                "category": F.coalesce("nearest.storm.category", F.lit(NO_STORM)),
+                "lag_hours": (start - F.col("nearest.begin")) / MICROS_PER_HOUR,
+            }
+        )
+        .drop("nearest")
+    )

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlapse.config import OTHER_CATEGORY, STORM_CATEGORIES, State
@@ -118,6 +118,19 @@ def locate_reports(
     )
 
 
+def latest_revisions(located: DataFrame, *columns: str) -> DataFrame:
+    """The given columns of each event's greatest source file, once per county."""
+    # Once copies are gone, an event has at most one row per revision and county.
+    latest = F.max("source_file").over(Window.partitionBy("event_id"))
+    return (
+        located.select("event_id", "source_file", "fips_code", *columns)
+        .distinct()
+        .withColumn("is_latest", F.col("source_file") == latest)
+        .where("is_latest")
+        .drop("source_file", "is_latest")
+    )
+
+
 def county_storms(located: DataFrame, taxonomy: Taxonomy = STORM_CATEGORIES) -> DataFrame:
     """Category flags and totals per county and start day. Repeats and revisions count again."""
     category = F.col("category")

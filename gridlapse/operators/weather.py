@@ -34,10 +34,9 @@ def first_observations(observations: DataFrame, elements: Sequence[str]) -> Data
         .dropna(subset=[*key, "value"])
         .groupBy(*key)
         .agg(
-            F.min_by(F.struct("value", "file_year"), "obs_seq").alias("first"),
+            *[F.min_by(name, "obs_seq").alias(name) for name in ("value", "file_year")],
             F.count("*").alias("kept_lines"),
         )
-        .select(*key, "first.*", "kept_lines")
     )
 
 

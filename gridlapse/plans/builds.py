@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from gridlapse.config import State
-from gridlapse.operators import stations, weather
+from gridlapse.operators import intake, stations, weather
 from gridlapse.plans.datasets import Datasets
 from gridlapse.reports import input_audits, outage_days, output_audits
-from gridlapse.runtime import map_concurrently, materialize
-from gridlapse.sources.export import CsvExport
+from gridlapse.runtime import map_concurrently, materialize, stored
+from gridlapse.sources.export import publish_csv, read_export
 from gridlapse.sources.file_names import expected_outage_files
+from gridlapse.sources.inputs import RawFolder
 from gridlapse.sources.store import Delivery, StoredTable
 
 log = logging.getLogger(__name__)
@@ -37,8 +38,12 @@ class Outcome(NamedTuple):
 
 
 def store(rows: DataFrame, output: str, name: str, run: Delivery | None = None) -> DataFrame:
-    """Make `rows` the table `name` in the output folder, and read it back."""
-    table = StoredTable(rows.sparkSession, f"{output}/{name}")
+    """Make `rows` the table `name` in the output folder, and read it back.
+
+    A table of county-days is filed by year, so that a reader can leave other years unopened.
+    """
+    period = F.year("date") if {"fips_code", "date"} <= set(rows.columns) else None
+    table = StoredTable(rows.sparkSession, f"{output}/{name}", period)
     table.replace(rows, run)
     return table.read()
 
@@ -49,7 +54,7 @@ def store_all(output: str, **tables: DataFrame) -> list[DataFrame]:
     return map_concurrently(spark, lambda name: store(tables[name], output, name), tables)
 
 
-def _report(**reports: DataFrame) -> dict[str, list[Row]]:
+def report(**reports: DataFrame) -> dict[str, list[Row]]:
     """Compute and log the reports, each of which has a small fixed number of rows."""
     spark = next(iter(reports.values())).sparkSession
     results = map_concurrently(spark, lambda title: (title, reports[title].collect()), reports)
@@ -60,7 +65,25 @@ def _report(**reports: DataFrame) -> dict[str, list[Row]]:
 
 
 def _outcome(table: DataFrame, **reports: DataFrame) -> Outcome:
-    return Outcome(table, _report(**reports))
+    return Outcome(table, report(**reports))
+
+
+def _file_report(data: Datasets, table: str) -> dict[str, DataFrame]:
+    """For a build from raw files, the records read, kept and unreadable in each yearly file."""
+    if not isinstance(data.inputs, RawFolder):
+        return {}
+    return {"files": intake.tally(data.fates(table), intake.SOURCES[table], data.study.years)}
+
+
+def processed_tables(data: Datasets) -> dict[str, DataFrame]:
+    """The four processed tables by name, not yet stored."""
+    panel, county_weather, storm_days = data.together("outage_panel", "weather", "storm_days")
+    return {
+        OUTAGE_PANEL: panel,
+        STATION_MAP: data.station_map,
+        COUNTY_WEATHER: county_weather,
+        COUNTY_STORMS: storm_days,
+    }
 
 
 def _set_aside_total(malformed: DataFrame) -> DataFrame:
@@ -80,12 +103,13 @@ def check_source_files(manifest: DataFrame, landed: DataFrame, years: range) ->
 
 def build_outage_panel(data: Datasets, output: str, run: Delivery | None = None) -> Outcome:
     """Store the dense outage panel. Ambiguous coverage stops the job before the long scan."""
-    coverage = _report(coverage=input_audits.coverage_years(data.coverage, data.study.years))
+    coverage = report(coverage=input_audits.coverage_years(data.coverage, data.study.years))
     panel = store(data.outage_panel, output, OUTAGE_PANEL, run)
-    reports = _report(
+    reports = report(
         summary=outage_days.panel_totals(panel, data.study.significant_share),
         customer_match=output_audits.customer_match(panel),
         first_rows=panel.orderBy("fips_code", "date", "county").limit(_PREVIEW_ROWS),
+        **_file_report(data, "outage_readings"),
     )
     return Outcome(panel, coverage | reports)
 
@@ -133,18 +157,16 @@ def build_station_map(data: Datasets, output: str, run: Delivery | None = None)
 def check_station_days(data: Datasets) -> Outcome:
     """One row per station and real day, and a report of the observations set aside."""
     columns = ["station_id", "date", "fips_code", *weather.element_columns(data.study.elements)]
-    days = materialize(data.observed_days(data.listed_station_map).select(*columns, "observations"))
+    days = data.observed_days(data.weather_map).select(*columns, "observations")
+    days = stored(days, "station-days")
     set_aside = _set_aside_total(weather.malformed_dates(days))
     return _outcome(weather.with_real_dates(days), set_aside=set_aside)
 
 
-def build_weather(
-    data: Datasets, output: str, run: Delivery | None = None, station_map: DataFrame | None = None
-) -> Outcome:
+def build_weather(data: Datasets, output: str, run: Delivery | None = None) -> Outcome:
     """Store daily county weather and, apart, the tally of observations with malformed dates."""
     elements = data.study.elements
-    station_map = data.listed_station_map if station_map is None else station_map
-    averaged = data.averaged_weather(station_map)
+    averaged = data.averaged_weather(data.weather_map)
     malformed = store(weather.malformed_dates(averaged), output, "weather_set_aside")
     table = store(weather.with_real_dates(averaged), output, COUNTY_WEATHER, run)
     return _outcome(
@@ -152,6 +174,8 @@ def build_weather(
         summary=output_audits.table_summary({COUNTY_WEATHER: table}),
         completeness=output_audits.element_completeness(table, elements),
         set_aside=_set_aside_total(malformed),
+        station_map=output_audits.map_size(data.weather_map),
+        **_file_report(data, "weather_obs"),
     )
 
 
@@ -163,6 +187,7 @@ def build_storms(data: Datasets, output: str, run: Delivery | None = None) -> Ou
         fanout=input_audits.storm_fanout(data.storm_reports, data.zones),
         summary=output_audits.table_summary({COUNTY_STORMS: table}),
         categories=output_audits.category_coverage(table),
+        **_file_report(data, "storm_events"),
     )
 
 
@@ -174,6 +199,5 @@ def build_features(data: Datasets, output: str) -> Outcome:
 def export_csv(table: DataFrame, path: str) -> DataFrame:
     """Publish a table as CSV sorted by county and date, replacing the last export; read it back."""
     order = [name for name in _EXPORT_ORDER if name in table.columns]
-    export = CsvExport(table.sparkSession, path, order or table.columns[:1])
-    export.replace(table)
-    return export.read()
+    publish_csv(table, path, order or table.columns[:1])
+    return read_export(table.sparkSession, path, table.schema)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlapse.config import DEFAULT_STUDY, State, Study
-from gridlapse.operators import outages, panel, regions, stations, storms, weather
+from gridlapse.operators import intake, outages, panel, regions, stations, storms, weather
 from gridlapse.operators.features import align_county_days
 from gridlapse.runtime import map_concurrently, materialize
 from gridlapse.sources.inputs import Inputs, TableFolder
@@ -22,14 +22,20 @@ class Datasets:
     that a large input is scanned once however many tables build on it.
 
     `primary_map` gives stations that were geocoded elsewhere, and replaces the county polygons.
+    `stored_map` is a finished station map; the weather then needs no catalog, polygons or centroids.
     """
 
     def __init__(
-        self, inputs: Inputs, study: Study = DEFAULT_STUDY, primary_map: DataFrame | None = None
+        self,
+        inputs: Inputs,
+        study: Study = DEFAULT_STUDY,
+        primary_map: DataFrame | None = None,
+        stored_map: DataFrame | None = None,
     ):
         self.inputs = inputs
         self.study = study
         self.primary_map = primary_map
+        self.stored_map = stored_map
         self.spark = inputs.spark
         self._sources: dict[str, DataFrame] = {}
 
@@ -46,6 +52,17 @@ class Datasets:
             self._sources[table] = self.inputs.read(table, self.study.years)
         return self._sources[table]
 
+    def fates(self, table: str) -> DataFrame:
+        """The records of a table of yearly raw files, with what becomes of each in this study."""
+        records = self.inputs.records(table, self.study.years)
+        match table:
+            case "outage_readings":
+                return intake.outage_fates(records, self.study)
+            case "weather_obs":
+                return intake.weather_fates(records, self.study, self.weather_map)
+            case _:
+                return intake.storm_fates(records, self.study)
+
     @cached_property
     def readings(self) -> DataFrame:
         """The state's cleaned outage readings."""
@@ -67,6 +84,13 @@ class Datasets:
         """The state's feed coverage per year."""
         return panel.coverage_by_year(self.source("coverage_history"), [self.study.state])
 
+    def checked_coverage(self, states: Sequence[State]) -> DataFrame:
+        """The states' coverage, computed now, so that two rows for one year stop the job at once.
+
+        Left in a larger plan, the check would be dropped along with any join that is not needed.
+        """
+        return materialize(panel.coverage_by_year(self.source("coverage_history"), states))
+
     @cached_property
     def state_rollup(self) -> DataFrame:
         """`outage_rollup`, materialized and labelled with the state, as the panels need it."""
@@ -81,6 +105,13 @@ class Datasets:
         """The dense panel, with separate rows for each spelling of a county."""
         return self._panel(self.state_rollup, self.coverage).drop("state")
 
+    @cached_property
+    def sparse_panel(self) -> DataFrame:
+        """The rows of `outage_panel` that have readings, which is all that outage days need."""
+        scope = self.study.years, self.study.growth_factors
+        days = panel.build_sparse_panel(self.state_rollup, self.customers, self.coverage, *scope)
+        return days.drop("state")
+
     @cached_property
     def county_days(self) -> DataFrame:
         """The dense panel with each county code once, and no county name."""
@@ -88,9 +119,10 @@ class Datasets:
 
     def multi_state_panel(self, states: Sequence[State]) -> DataFrame:
         """The dense panels of several states from one scan, told apart by `state`."""
+        coverage = self.checked_coverage(states)
         counted = outages.counted_readings(self.source("outage_readings"), states, self.study.years)
         rollup = materialize(outages.daily_rollup(counted, ["state", *outages.DAILY_KEY]))
-        return self._panel(rollup, panel.coverage_by_year(self.source("coverage_history"), states))
+        return self._panel(rollup, coverage)
 
     @cached_property
     def panel_counties(self) -> DataFrame:
@@ -154,10 +186,22 @@ class Datasets:
         observations = self.source("weather_obs")
         return stations.only_active(self.listed_station_map, observations, self.study.years)
 
+    @cached_property
+    def weather_map(self) -> DataFrame:
+        """The map that observations join: the stored one if given, else `listed_station_map`."""
+        if self.stored_map is None:
+            return self.listed_station_map
+        return materialize(stations.one_county_each(self.stored_map))
+
+    def with_stored_map(self, station_map: DataFrame) -> Datasets:
+        """The same study and inputs, with the weather placed by `station_map`."""
+        return Datasets(self.inputs, self.study, self.primary_map, station_map)
+
     def observed_days(self, station_map: DataFrame) -> DataFrame:
         """Station-days under the given map, with dates still as written."""
         years, elements = self.study.years, self.study.elements
-        return weather.station_days(self.source("weather_obs"), station_map, years, elements)
+        wanted = self.inputs.read("weather_obs", years, weather.is_wanted(elements))
+        return weather.station_days(wanted, station_map, years, elements)
 
     def averaged_weather(self, station_map: DataFrame) -> DataFrame:
         """County-days under the given map, with dates still as written.
@@ -171,18 +215,18 @@ class Datasets:
         )
 
     @cached_property
-    def _listed_weather(self) -> DataFrame:
-        return self.averaged_weather(self.listed_station_map)
+    def _mapped_weather(self) -> DataFrame:
+        return self.averaged_weather(self.weather_map)
 
     @cached_property
     def weather(self) -> DataFrame:
         """Daily county weather."""
-        return weather.with_real_dates(self._listed_weather)
+        return weather.with_real_dates(self._mapped_weather)
 
     @cached_property
     def weather_set_aside(self) -> DataFrame:
         """The observations left out of `weather` for their date, tallied by county and text."""
-        return weather.malformed_dates(self._listed_weather)
+        return weather.malformed_dates(self._mapped_weather)
 
     @cached_property
     def zones(self) -> DataFrame:

@@ -7,6 +7,7 @@ same step that publishes its rows, so after any stop it is safe to offer it agai
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,18 +21,38 @@ from gridlapse.plans.datasets import Datasets
 from gridlapse.runtime import materialize
 from gridlapse.sources.store import Delivery, StoredTable
 
-LOG_DAYS = 365
+# The period of rows that have no day, or that fit no ordinary period.
+SPARE_PERIOD = -1_000_000
 
-_UNDATED_PERIOD = -1_000_000
 
+@dataclass(frozen=True)
+class Filing:
+    """The days per period of a table and of its log of partial results, fixed for the table's life.
 
-def open_log(spark: SparkSession, path: str, time: Column, days: int) -> StoredTable:
-    """A table of partial results, filed in periods of `days` days, fixed for the table's life.
-
-    A merge reads the periods it touches, so short ones suit frequent and very large deliveries.
+    A delivery costs as much as the periods it touches, and each period is a folder. So they should
+    be about as long as the stretch of time that a delivery covers.
     """
-    period = F.floor(F.unix_date(F.to_date(time)) / days)
-    return StoredTable(spark, path, F.coalesce(period, F.lit(_UNDATED_PERIOD)))
+
+    table_days: int
+    log_days: int
+
+    def __post_init__(self) -> None:
+        if min(self.table_days, self.log_days) < 1:
+            raise ValueError("a period must be at least one day long")
+
+
+YEARLY = Filing(table_days=365, log_days=365)
+WEEKLY = Filing(table_days=28, log_days=7)
+
+
+def period_of(time: Column, days: int) -> Column:
+    """The running number of the period of `days` days that holds `time`."""
+    return F.coalesce(F.floor(F.unix_date(F.to_date(time)) / days), F.lit(SPARE_PERIOD))
+
+
+def open_by_days(spark: SparkSession, path: str, time: Column, days: int) -> StoredTable:
+    """A table filed by `time` in periods of `days` days."""
+    return StoredTable(spark, path, period_of(time, days), days)
 
 
 def upsert(table: StoredTable, rows: DataFrame, key: Sequence[str], delivery: Delivery) -> None:
@@ -95,11 +116,11 @@ class CountyWeather:
         path: str,
         station_map: DataFrame,
         study: Study = DEFAULT_STUDY,
-        log_days: int = LOG_DAYS,
+        filing: Filing = YEARLY,
     ):
-        self.table = StoredTable(spark, path, F.year("date"))
+        self.table = open_by_days(spark, path, F.col("date"), filing.table_days)
         day = parse_compact_date(F.col("date"))
-        self.station_days = open_log(spark, f"{path}/station_days", day, log_days)
+        self.station_days = open_by_days(spark, f"{path}/station_days", day, filing.log_days)
         self.set_aside = StoredTable(spark, f"{path}/set_aside")
         self.station_map = station_map
         self.study = study

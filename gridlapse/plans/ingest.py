@@ -2,22 +2,43 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from gridlapse import schemas
-from gridlapse.runtime import map_concurrently
-from gridlapse.sources.inputs import RawFolder, TableFolder
-from gridlapse.sources.raw import number_lines
+from gridlapse.operators import intake
+from gridlapse.operators.frames import union_all
+from gridlapse.plans.builds import Outcome, report
+from gridlapse.plans.datasets import Datasets
+from gridlapse.runtime import map_concurrently, materialize
+from gridlapse.sources.inputs import TableFolder
 
 _FILE_LISTINGS = ("file_manifest", "landed_files")
 
 
-def ingest(raw: RawFolder, years: range, output: str) -> TableFolder:
-    """Write every input of `years` to `output`, which must not hold these tables yet."""
+def ingest(raw: Datasets, output: str) -> TableFolder:
+    """Write every input of a study over raw files to `output`, which must not hold them yet."""
 
     def convert(table: str) -> None:
-        rows = raw.read(table, years)
-        if table == "weather_obs":
-            rows = number_lines(rows, "obs_seq")
-        rows.write.parquet(f"{output}/{table}.parquet")
+        raw.source(table).write.parquet(f"{output}/{table}.parquet")
 
-    map_concurrently(raw.spark, convert, [t for t in schemas.INPUTS if t not in _FILE_LISTINGS])
+    map_concurrently(raw.spark, convert, schemas.INPUTS.keys() - {*intake.SOURCES, *_FILE_LISTINGS})
+    ingest_yearly_files(raw, output)
     return TableFolder(raw.spark, output)
+
+
+def ingest_yearly_files(raw: Datasets, output: str) -> Outcome:
+    """Write the outage, weather and storm records in one scan each, and account for all of them.
+
+    Each table is partitioned by `fate` and `file_year`. `fate=stored` holds the study's records with
+    a typed `time`, and `fate=quarantined` those whose time is unreadable, with their `file_name` and
+    `time_text`. All others lie under `fate=outside`, so the tables serve other studies too.
+    """
+
+    def convert(table: str) -> DataFrame:
+        records, folder = raw.fates(table), f"{output}/{table}.parquet"
+        records.write.partitionBy("fate", "file_year").parquet(folder)
+        written = raw.spark.read.schema(records.schema).parquet(folder)
+        return intake.tally(written, intake.SOURCES[table], raw.study.years)
+
+    files = materialize(union_all(map_concurrently(raw.spark, convert, intake.SOURCES)))
+    return Outcome(files, report(files=files))

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import re
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridlapse.plans import builds
 from gridlapse.plans.builds import COUNTY_STORMS, COUNTY_WEATHER, OUTAGE_PANEL, STATION_MAP
 from gridlapse.plans.datasets import Datasets
 from gridlapse.reports.output_audits import table_summary
 from gridlapse.runtime import map_concurrently
-from gridlapse.sources.filesystem import folder_size
+from gridlapse.sources.filesystem import list_files, qualified
 from gridlapse.sources.store import Delivery, StoredTable
 
 log = logging.getLogger(__name__)
@@ -21,30 +23,45 @@ log = logging.getLogger(__name__)
 _STAGES = ((OUTAGE_PANEL, STATION_MAP), (COUNTY_WEATHER, COUNTY_STORMS))
 
 
-def _default_run_name(data: Datasets) -> str:
-    inputs = data.inputs.path, folder_size(data.spark, data.inputs.path)
-    return hashlib.sha256(repr((data.study, inputs)).encode()).hexdigest()[:16]
+def _checksum(rows: DataFrame) -> tuple:
+    """Changes with any row, whatever their order."""
+    digest = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28,0)")
+    return tuple(rows.agg(F.count("*"), F.sum(digest)).first())
 
 
-def rebuild(
-    data: Datasets, output: str, run_name: str | None = None, stop_after: str | None = None
-) -> DataFrame:
-    """Build the tables that this run has not finished yet, and summarise them as stored.
+def _fingerprint(data: Datasets, output: str) -> str:
+    """A name for all that the result depends on: options, supplied map, and the state of each file."""
+    stored_here = re.escape(qualified(data.spark, output)) + "/[^/]+/(data|versions)/"
+    files = list_files(data.spark, [data.inputs.path]).where(~F.col("path").rlike(stored_here))
+    options = {name: value for name, value in vars(data.inputs).items() if name != "spark"}
+    contents = [_checksum(rows) for rows in (files, data.primary_map) if rows is not None]
+    return hashlib.sha256(repr((data.study, options, contents)).encode()).hexdigest()[:16]
 
-    By default a run is named after the study and the size of the input folder. Repeating a command
-    thus resumes it, while other settings or new files start afresh, as does a new `run_name`.
+
+def rebuild(data: Datasets, output: str, stop_after: str | None = None) -> DataFrame:
+    """Build all four tables, and summarise them as stored.
+
+    A stopped run is resumed if the options are the same and no input file has changed in name,
+    length or time. In every other case, after a finished run too, everything is built afresh.
     `stop_after` ends the run once the stage with that table is done.
     """
-    run = Delivery(run_name or _default_run_name(data))
     tables = {
         name: StoredTable(data.spark, f"{output}/{name}") for stage in _STAGES for name in stage
     }
     if stop_after not in (None, *tables):
         raise ValueError(f"stop_after must be one of {list(tables)}, got {stop_after!r}")
+    fingerprint = _fingerprint(data, output)
+    reached = {table.last_number(fingerprint) for table in tables.values()}
+    unfinished = len(reached) > 1
+    run = Delivery(fingerprint, max(reached) if unfinished else max(reached) + 1)
+
+    def build_weather() -> builds.Outcome:
+        return builds.build_weather(data.with_stored_map(tables[STATION_MAP].read()), output, run)
+
     jobs = {
         OUTAGE_PANEL: lambda: builds.build_outage_panel(data, output, run),
         STATION_MAP: lambda: builds.build_station_map(data, output, run),
-        COUNTY_WEATHER: lambda: builds.build_weather(data, output, run, tables[STATION_MAP].read()),
+        COUNTY_WEATHER: build_weather,
         COUNTY_STORMS: lambda: builds.build_storms(data, output, run),
     }
 

@@ -16,6 +16,10 @@ def _panel(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
     return Datasets.from_tables(spark, data_dir, study).outage_panel
 
 
+def _reading_days(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
+    return Datasets.from_tables(spark, data_dir, study).sparse_panel
+
+
 def outage_report_pack(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
@@ -88,57 +92,57 @@ def monthly_outage_severity(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """The median peak on significant days, per month."""
-    panel = _panel(spark, data_dir, study)
-    return calendar.monthly_severity(panel, share=study.significant_share)
+    days = _reading_days(spark, data_dir, study)
+    return calendar.monthly_severity(days, share=study.significant_share)
 
 
 def outage_days_per_county_year(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """How many days with an outage a typical county has in a year."""
-    return outage_days.days_per_county_year(_panel(spark, data_dir, study))
+    return outage_days.days_per_county_year(_reading_days(spark, data_dir, study))
 
 
 def outage_duration_stats(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Median, mean, upper percentiles and maximum of daily outage hours."""
-    return outage_days.duration_stats(_panel(spark, data_dir, study))
+    return outage_days.duration_stats(_reading_days(spark, data_dir, study))
 
 
 def outage_duration_histogram(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Daily outage hours in 50 equal bins."""
-    return outage_days.duration_histogram(_panel(spark, data_dir, study))
+    return outage_days.duration_histogram(_reading_days(spark, data_dir, study))
 
 
 def outage_duration_box_by_year(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Box-plot figures of daily outage hours for each year."""
-    return outage_days.duration_boxes(_panel(spark, data_dir, study))
+    return outage_days.duration_boxes(_reading_days(spark, data_dir, study))
 
 
 def impact_ratio_stats(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Outage shape as daily total over daily peak: low for spikes, high for sustained outages."""
-    return outage_days.impact_stats(_panel(spark, data_dir, study))
+    return outage_days.impact_stats(_reading_days(spark, data_dir, study))
 
 
 def impact_ratio_histogram(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Daily total over daily peak, capped at 96, in 50 equal bins."""
-    return outage_days.impact_histogram(_panel(spark, data_dir, study))
+    return outage_days.impact_histogram(_reading_days(spark, data_dir, study))
 
 
 def outage_day_sample(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """A repeatable random sample of 10,000 outage days."""
-    return outage_days.day_sample(_panel(spark, data_dir, study))
+    return outage_days.day_sample(_reading_days(spark, data_dir, study))
 
 
 def outage_class_balance(
@@ -153,4 +157,4 @@ def outage_day_summary(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """The typical outage day: median and mean of peak, hours and percentage affected."""
-    return outage_days.typical_day(_panel(spark, data_dir, study))
+    return outage_days.typical_day(_reading_days(spark, data_dir, study))

@@ -13,16 +13,6 @@ from gridlapse.sources.inputs import read_table
 _FETCHED_YEARS = range(2014, 2023)
 
 
-def _processed_tables(data: Datasets) -> dict[str, DataFrame]:
-    panel, weather, storm_days = data.together("outage_panel", "weather", "storm_days")
-    return {
-        builds.OUTAGE_PANEL: panel,
-        builds.STATION_MAP: data.station_map,
-        builds.COUNTY_WEATHER: weather,
-        builds.COUNTY_STORMS: storm_days,
-    }
-
-
 def source_file_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which expected source files are current, still to fetch, or missing at the publisher."""
     manifest, landed = (read_table(spark, data_dir, t) for t in ("file_manifest", "landed_files"))
@@ -76,7 +66,7 @@ def output_column_profile(
 ) -> DataFrame:
     """The type and the number of values of every column in the four processed tables."""
     data = Datasets.from_tables(spark, data_dir, study)
-    return output_audits.column_profile(_processed_tables(data))
+    return output_audits.column_profile(builds.processed_tables(data))
 
 
 def processed_table_summary(
@@ -84,4 +74,4 @@ def processed_table_summary(
 ) -> DataFrame:
     """Rows, columns, counties and date range of the four processed tables, without storing them."""
     data = Datasets.from_tables(spark, data_dir, study)
-    return output_audits.table_summary(_processed_tables(data))
+    return output_audits.table_summary(builds.processed_tables(data))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlapse.config import DEFAULT_STUDY, Study
-from gridlapse.operators.storm_windows import outage_response
+from gridlapse.operators.episodes import find_episodes, slot_levels
+from gridlapse.operators.storm_windows import attribute_episodes, outage_response
 from gridlapse.plans import builds
 from gridlapse.plans.datasets import Datasets
 from gridlapse.reports import hazards
@@ -59,3 +60,20 @@ def county_weather_sensitivity(
     """One linear fit per county of how rain and wind raise the share of customers out."""
     data = Datasets.from_tables(spark, data_dir, study)
     return hazards.weather_sensitivity(*data.together("county_days", "weather"))
+
+
+def outage_storm_attribution(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Every whole outage with at most one storm as its cause, so that nothing counts twice."""
+    data = Datasets.from_tables(spark, data_dir, study)
+    return attribute_episodes(find_episodes(slot_levels(data.readings)), data.located_storms)
+
+
+def temperature_spell_outages(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Heat waves and cold spells by each county's own climate, with the outages during them."""
+    data = Datasets.from_tables(spark, data_dir, study)
+    days, weather = data.together("county_days", "weather")
+    return hazards.temperature_spells(days, weather, study.significant_share)

@@ -1,6 +1,11 @@
 """Outages against weather and storms in DuckDB SQL."""
 
-from gridlapse.queries.outages_sql import COUNTED_READINGS, COUNTY_DAYS, OUTAGE_DAILY_PANEL
+from gridlapse.queries.outages_sql import (
+    COUNTED_READINGS,
+    COUNTY_DAYS,
+    OUTAGE_DAILY_PANEL,
+    OUTAGE_EPISODES,
+)
 from gridlapse.queries.storms_sql import (
     CATEGORIES,
     CATEGORY_DAYS,
@@ -67,11 +72,11 @@ GROUP BY element, ROLLUP (quarter)
 """
 
 OUTAGE_RATE_BY_WEATHER_BAND = f"""
-SELECT element, (floor(round(value, 6) / width) * width)::BIGINT AS band_start,
+SELECT element, try_cast(whole - (whole % width + width) % width AS BIGINT) AS band_start,
        count(*) AS county_days, sum(outage_flag)::BIGINT AS outage_days,
        count(*) FILTER (outage_pct > 0.05) AS significant_days,
        100 * significant_days / county_days AS significant_pct
-FROM ({_WEATHER_DAYS})
+FROM (SELECT *, try_cast(floor(round(value, 6)) AS HUGEINT) AS whole FROM ({_WEATHER_DAYS}))
 JOIN (VALUES ('tmax', 5), ('tmin', 5), ('prcp', 10), ('awnd', 2)) w(element, width) USING (element)
 GROUP BY 1, 2
 """
@@ -99,3 +104,35 @@ SELECT fips_code, days, share - prcp_slope * rain - awnd_slope * wind AS interce
            (r_rain * r_rain + r_wind * r_wind - 2 * r * r_rain * r_wind) / (1 - r * r) END AS r2
 FROM slopes
 """
+
+OUTAGE_STORM_ATTRIBUTION = f"""
+SELECT e.fips_code, start_time, customer_hours, count(event_id) OVER episode AS candidate_storms,
+       event_id, coalesce(s.category, 'none') AS category,
+       epoch(start_time - begin_time) / 3600 AS lag_hours
+FROM ({OUTAGE_EPISODES}) e LEFT JOIN (
+    SELECT DISTINCT event_id, fips_code, begin_time, category FROM ({STORM_EVENTS_LOCATED})
+    QUALIFY source_file = max(source_file) OVER (PARTITION BY event_id)
+) s ON s.fips_code = e.fips_code AND begin_time BETWEEN start_time - INTERVAL 24 HOUR AND peak_time
+WINDOW episode AS (PARTITION BY e.fips_code, start_time)
+QUALIFY row_number() OVER (episode ORDER BY abs(lag_hours), begin_time, event_id) = 1
+"""
+
+TEMPERATURE_SPELL_OUTAGES = f"""
+WITH days AS (
+    SELECT *, if(element = 'tmax', 'heat', 'cold') AS kind, round(value, 6) AS degrees,
+           if(element = 'tmax', -degrees, degrees) AS mildness
+    FROM ({_WEATHER_DAYS}) WHERE element IN ('tmax', 'tmin') AND isfinite(value)
+),
+extreme AS (
+    SELECT * FROM days WINDOW county AS (PARTITION BY fips_code, kind)
+    QUALIFY 10 * (rank() OVER (county ORDER BY mildness) - 1) < count(*) OVER county
+)
+SELECT fips_code, kind, min(date) AS start_date, max(date) AS end_date, count(*)::INT AS days,
+       arg_min(degrees, mildness) AS extreme_temp,
+       (count(*) FILTER (outage_pct > 0.05))::INT AS significant_days,
+       max(max_customers_out) AS peak_customers_out, sum(sum_customers_out) / 4 AS customer_hours
+FROM (
+    SELECT *, date - (row_number() OVER (PARTITION BY fips_code, kind ORDER BY date))::INT AS run
+    FROM extreme)
+GROUP BY fips_code, kind, run HAVING count(*) >= 3
+"""

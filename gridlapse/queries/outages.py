@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlapse.config import DEFAULT_STUDY, TEXAS_AND_NEIGHBORS, Study
-from gridlapse.operators import episodes, history, regions
+from gridlapse.operators import coupling, episodes, history, regions
 from gridlapse.plans import builds
 from gridlapse.plans.datasets import Datasets
-from gridlapse.reports import sketches
-from gridlapse.runtime import scratch_folder
+from gridlapse.reports import calendar, sketches
+from gridlapse.runtime import scratch_folder, stored
 from gridlapse.sources.inputs import read_table
 
 
@@ -56,6 +56,31 @@ def outage_episodes(spark: SparkSession, data_dir: str, study: Study = DEFAULT_S
     return episodes.find_episodes(episodes.slot_levels(readings))
 
 
+def outage_restoration_times(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """For every whole outage, the hours from its peak until 50% and 90% of customers are back."""
+    readings = Datasets.from_tables(spark, data_dir, study).readings
+    return episodes.restoration_times(stored(episodes.slot_levels(readings), "levels"))
+
+
+def county_outage_coupling(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Which counties lose power at the same moments, and so cannot lend each other crews."""
+    readings = Datasets.from_tables(spark, data_dir, study).readings
+    return coupling.county_coupling(episodes.slot_levels(readings), study.years)
+
+
+def coverage_scaled_outages(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Yearly customer-hours scaled by feed coverage, so that years can be compared."""
+    data = Datasets.from_tables(spark, data_dir, study)
+    coverage = data.checked_coverage([study.state])
+    return calendar.coverage_scaled_hours(data.readings, coverage, study.years)
+
+
 def state_concurrent_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every state and day, the most customers without power at the same moment."""
     return episodes.concurrent_peaks(read_table(spark, data_dir, "outage_readings"))
@@ -103,5 +128,5 @@ def regional_outage_clusters(
 def approx_outage_quantiles(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Approximate yearly percentiles of outage size, per reading and per daily peak."""
+    """Yearly percentiles of outage size, per reading and per daily peak, from a single scan."""
     return sketches.outage_quantiles(Datasets.from_tables(spark, data_dir, study).readings)

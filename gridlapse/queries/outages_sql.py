@@ -118,6 +118,45 @@ SELECT fips_code, min(slot) AS start_time, max(slot) + INTERVAL 15 MINUTE AS end
 FROM runs GROUP BY fips_code, run
 """
 
+OUTAGE_RESTORATION_TIMES = f"""
+SELECT e.fips_code, start_time, end_time, peak_customers_out, peak_time,
+       epoch(coalesce(min(slot) FILTER (level <= peak_customers_out // 2), end_time) - peak_time)
+           / 3600 AS hours_to_50_pct,
+       epoch(coalesce(min(slot) FILTER (level <= peak_customers_out // 10), end_time) - peak_time)
+           / 3600 AS hours_to_90_pct
+FROM ({OUTAGE_EPISODES}) e
+LEFT JOIN ({_LEVELS}) l ON l.fips_code = e.fips_code AND slot > peak_time AND slot < end_time
+GROUP BY 1, 2, 3, 4, 5
+"""
+
+COUNTY_OUTAGE_COUPLING = f"""
+WITH levels AS (
+    SELECT fips_code, slot, level::DOUBLE AS level, count(*) OVER county AS slots,
+           sum(level) OVER county / 350592 AS mean,
+           sqrt(sum(pow(level, 2)) OVER county / 350592 - mean * mean) AS deviation
+    FROM ({_LEVELS}) WHERE year(slot) BETWEEN 2014 AND 2023
+    WINDOW county AS (PARTITION BY fips_code)
+)
+SELECT a.fips_code AS fips_a, b.fips_code AS fips_b, count(*) / 4 AS shared_hours,
+       count(*) / (max(a.slots + b.slots) - count(*)) AS overlap,
+       (sum(a.level * b.level) / 350592 - max(a.mean * b.mean)) / max(a.deviation * b.deviation)
+           AS correlation
+FROM levels a JOIN levels b ON a.slot = b.slot AND a.fips_code < b.fips_code GROUP BY 1, 2
+"""
+
+COVERAGE_SCALED_OUTAGES = f"""
+SELECT year, coalesce(hours, 0) AS customer_hours, coverage_min, coverage_max,
+       CASE WHEN coverage_max > 0 AND isfinite(coverage_max) THEN customer_hours / coverage_max END
+           AS scaled_hours_low,
+       CASE WHEN coverage_min > 0 AND isfinite(coverage_min) THEN customer_hours / coverage_min END
+           AS scaled_hours_high
+FROM (SELECT range::INT AS year FROM range(2014, 2024))
+LEFT JOIN (
+    SELECT year(date)::INT AS year, sum(customers_out) / 4 AS hours
+    FROM ({COUNTED_READINGS}) GROUP BY 1) USING (year)
+LEFT JOIN (SELECT * FROM ({COVERAGE_BY_YEAR}) WHERE postal = 'TX') USING (year)
+"""
+
 STATE_CONCURRENT_PEAKS = f"""
 WITH levels AS (
     SELECT upper(trim(r.state, ' ')) AS state, fips_code, slot,

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlapse.config import DEFAULT_STUDY, Study
 from gridlapse.operators.regions import fill_from_neighbors
+from gridlapse.operators.weather import with_real_dates
 from gridlapse.plans import builds
 from gridlapse.plans.datasets import Datasets
-from gridlapse.reports import output_audits, sketches
+from gridlapse.reports import input_audits, output_audits, sketches
 from gridlapse.runtime import scratch_folder
 from gridlapse.sources.inputs import read_table
 
@@ -43,6 +44,15 @@ def weather_element_completeness(
     return output_audits.element_completeness(weather, study.elements)
 
 
+def station_bias_audit(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Each station against the others of its county, to find those that distort the means."""
+    data = Datasets.from_tables(spark, data_dir, study)
+    days = with_real_dates(data.observed_days(data.weather_map))
+    return input_audits.station_bias(days, study.elements)
+
+
 def weather_neighbor_fill(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:

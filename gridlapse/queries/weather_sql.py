@@ -52,3 +52,25 @@ WEATHER_DATES_SET_ASIDE = f"""
 SELECT fips_code, date AS date_text, count(*) AS observations
 FROM ({KEPT_OBSERVATIONS}) WHERE day IS NULL AND NOT isnan(value) GROUP BY ALL
 """
+
+STATION_BIAS_AUDIT = f"""
+WITH measured AS (
+    SELECT * FROM (
+        SELECT station_id, fips_code, date,
+               unnest(['tmax', 'tmin', 'prcp', 'snow', 'snwd', 'awnd']) AS element,
+               unnest([tmax, tmin, prcp, snow, snwd, awnd]) AS value
+        FROM ({WEATHER_STATION_DAILY}))
+    WHERE isfinite(value)
+),
+deviations AS (
+    SELECT own.station_id, own.element, own.fips_code, own.value - median(peer.value) AS deviation
+    FROM measured own LEFT JOIN measured peer
+      ON peer.fips_code = own.fips_code AND peer.date = own.date AND peer.element = own.element
+     AND peer.station_id <> own.station_id
+    GROUP BY 1, 2, 3, own.date, own.value
+)
+SELECT station_id, element, fips_code, count(*) AS days, count(deviation) AS compared_days,
+       avg(deviation) AS bias, avg(abs(deviation)) AS mean_abs_deviation,
+       max(abs(deviation)) AS max_abs_deviation
+FROM deviations GROUP BY ALL
+"""

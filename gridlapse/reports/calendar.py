@@ -1,25 +1,33 @@
-"""Outages by year and by month. The input is the outage panel."""
+"""Outages by year and by month. The input is the outage panel unless named otherwise."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlapse.config import SIGNIFICANT_SHARE
-from gridlapse.functions.numbers import percent
-from gridlapse.operators.distributions import describe
+from gridlapse.config import POLL_HOURS, SIGNIFICANT_SHARE
+from gridlapse.functions.numbers import is_finite, percent, wide_sum
+from gridlapse.operators.distributions import MEDIAN, describe, describe_counts
+from gridlapse.operators.frames import for_each_key
 from gridlapse.operators.panel import has_outage, is_significant
+from gridlapse.runtime import materialize
 
 
 def covered_years(panel: DataFrame) -> DataFrame:
     """Frequency and severity in percent, for the years with known coverage. Nothing is rescaled."""
-    covered = panel.where(F.col("coverage_available") == 1)
     share_out = F.col("outage_pct")
-    severity = describe(covered.where(share_out > 0), share_out, ["year"])
-    yearly = covered.groupBy("year").agg(
-        F.count("*").alias("county_days"),
-        F.avg("outage_flag").alias("outage_share"),
-        *[F.max(name).alias(name) for name in ("outage_pct", "coverage_min", "coverage_max")],
+    bounds = [F.max(name).alias(name) for name in ("coverage_min", "coverage_max")]
+    counts = materialize(
+        panel.where(F.col("coverage_available") == 1)
+        .groupBy("year", share_out.alias("value"))
+        .agg(F.count("*").alias("weight"), F.sum("outage_flag").alias("outage_days"), *bounds)
+    )
+    severity = describe_counts(counts.where(F.col("value") > 0), ["year"], MEDIAN)
+    yearly = counts.groupBy("year").agg(
+        F.sum("weight").alias("county_days"),
+        (F.sum("outage_days") / F.sum("weight")).alias("outage_share"),
+        F.max("value").alias("outage_pct"),
+        *bounds,
     )
     fractions = {
         "pct_days_with_outage": F.col("outage_share"),
@@ -34,6 +42,26 @@ def covered_years(panel: DataFrame) -> DataFrame:
     )
 
 
+def coverage_scaled_hours(counted: DataFrame, coverage: DataFrame, years: range) -> DataFrame:
+    """Each year's customer-hours in the readings, and what they would be at full feed coverage.
+
+    A year has a low and a high estimate only where its own coverage bound is positive and finite.
+    """
+    hours = F.col("customer_hours")
+
+    def scaled(bound: str) -> Column:
+        return F.when((F.col(bound) > 0) & is_finite(F.col(bound)), hours / F.col(bound))
+
+    total = (wide_sum("customers_out") * POLL_HOURS).alias("customer_hours")
+    return (
+        for_each_key(counted.groupBy(F.year("date").alias("year")).agg(total), "year", years)
+        .fillna(0.0)
+        .join(coverage.drop("state"), "year", "left")
+        .withColumn("scaled_hours_low", scaled("coverage_max"))
+        .withColumn("scaled_hours_high", scaled("coverage_min"))
+    )
+
+
 def monthly_frequency(panel: DataFrame, share: float = SIGNIFICANT_SHARE) -> DataFrame:
     """Per calendar month, pooled over years: days with any outage and with a significant one."""
     return (

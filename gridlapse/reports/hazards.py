@@ -7,24 +7,21 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlapse.config import ELEMENTS, SIGNIFICANT_SHARE
+from gridlapse.config import ELEMENTS, POLL_HOURS, SIGNIFICANT_SHARE
 from gridlapse.functions.codes import lookup
-from gridlapse.functions.numbers import percent, snap_to_zero
+from gridlapse.functions.numbers import is_finite, percent, snap_to_zero, wide_sum
 from gridlapse.functions.times import season
 from gridlapse.operators.features import COUNTY_DAY
 from gridlapse.operators.panel import has_outage, is_significant
-from gridlapse.operators.storms import category_columns
+from gridlapse.operators.storm_windows import NO_STORM
+from gridlapse.operators.storms import category_columns, latest_revisions
 from gridlapse.operators.weather import element_columns
 
 # Band widths in °C, °C, mm and m/s.
 BAND_WIDTHS = {"tmax": 5, "tmin": 5, "prcp": 10, "awnd": 2}
 
-_NO_STORM = "none"
 _COLLINEAR = 0.999
 
-# The band of a larger or infinite value would not fit a bigint.
-_LARGEST_BAND = 2.0**62
-
 
 def storm_lift(
     county_days: DataFrame, storm_days: DataFrame, share: float = SIGNIFICANT_SHARE
@@ -34,10 +31,10 @@ def storm_lift(
     flagged = storm_days.select(*COUNTY_DAY, F.array_compact(F.array(*names)).alias("categories"))
     rate = F.col("significant_pct")
     # This window holds one row per category.
-    baseline = F.max(F.when(F.col("category") == _NO_STORM, rate)).over(Window.partitionBy())
+    baseline = F.max(F.when(F.col("category") == NO_STORM, rate)).over(Window.partitionBy())
     return (
         county_days.join(flagged, COUNTY_DAY, "left")
-        .withColumn("category", F.explode(F.coalesce("categories", F.lit([_NO_STORM]))))
+        .withColumn("category", F.explode(F.coalesce("categories", F.lit([NO_STORM]))))
         .groupBy("category")
         .agg(
             F.count("*").alias("county_days"),
@@ -56,15 +53,10 @@ def apportioned_damage(located: DataFrame) -> DataFrame:
     """
     amounts = {"damage": "total_damage", "injuries": "injuries", "deaths": "deaths"}
     group = ["fips_code", "year", "category"]
-    # Once copies are gone, an event has at most one row per revision and county.
-    event = Window.partitionBy("event_id")
+    dated = located.withColumn("year", F.year("begin_time"))
     return (
-        located.withColumn("year", F.year("begin_time"))
-        .select("event_id", "source_file", *group, *amounts.values())
-        .distinct()
-        .withColumn("latest_file", F.max("source_file").over(event))
-        .where(F.col("source_file") == F.col("latest_file"))
-        .withColumn("counties", F.count("*").over(event))
+        latest_revisions(dated, "year", "category", *amounts.values())
+        .withColumn("counties", F.count("*").over(Window.partitionBy("event_id")))
         .groupBy(*group)
         .agg(
             F.count("*").alias("events"),
@@ -107,18 +99,27 @@ def weather_correlation(
     )
 
 
+def _band_start(value: Column, width: Column) -> Column:
+    """The greatest multiple of `width` not above `value`; null if that is not a bigint."""
+    limit = 2.0**63
+    fits = value.between(-limit, limit) & ((value < limit) | (value % width != 0))
+    return F.when(fits, F.try_subtract(F.floor(value), F.pmod(F.floor(value), width)))
+
+
 def weather_bands(
     county_days: DataFrame,
     weather: DataFrame,
     widths: Mapping[str, int] = BAND_WIDTHS,
     share: float = SIGNIFICANT_SHARE,
 ) -> DataFrame:
-    """Outage rates per band of each element. Rounding first keeps a mean on a border in place."""
-    width = lookup(F.col("element"), widths)
+    """Outage rates per band of each element. Rounding first keeps a mean on a border in place.
+
+    Values that have no band, such as infinite ones, are counted under a null `band_start`.
+    """
+    band = _band_start(F.round("value", 6), lookup(F.col("element"), widths))
     return (
         _by_element(county_days, weather, list(widths))
-        .where(F.abs("value") < _LARGEST_BAND)
-        .groupBy("element", (F.floor(F.round("value", 6) / width) * width).alias("band_start"))
+        .groupBy("element", band.alias("band_start"))
         .agg(
             F.count("*").alias("county_days"),
             F.count_if(has_outage()).alias("outage_days"),
@@ -158,3 +159,37 @@ def weather_sensitivity(
         .where(F.col("days") >= min_days)
         .withColumns({name: snap_to_zero(F.col(name)) for name in fit})
     )
+
+
+def temperature_spells(
+    county_days: DataFrame, weather: DataFrame, share: float = SIGNIFICANT_SHARE, min_days: int = 3
+) -> DataFrame:
+    """Runs of `min_days` or more of a county's hottest or coldest tenth of days, and their outages.
+
+    A day counts if fewer than a tenth of the county's values are more extreme. A day without a
+    finite value ends a run. The windows hold one row per calendar day of a county.
+    """
+    sign = F.when(F.col("kind") == "heat", 1).otherwise(-1)
+    severity, county = sign * F.round("value", 6), Window.partitionBy("fips_code", "kind")
+    more_extreme = F.rank().over(county.orderBy(severity.desc())) - 1
+    temperatures = [F.col("tmax").alias("heat"), F.col("tmin").alias("cold")]
+    return (
+        county_days.join(weather, COUNTY_DAY)
+        .unpivot(county_days.columns, temperatures, "kind", "value")
+        .where(is_finite(F.col("value")))
+        .withColumn("extreme", more_extreme * 10 < F.count("*").over(county))
+        .where("extreme")
+        .withColumn("mild_days", F.unix_date("date") - F.row_number().over(county.orderBy("date")))
+        .groupBy("fips_code", "kind", "mild_days")
+        .agg(
+            F.min("date").alias("start_date"),
+            F.max("date").alias("end_date"),
+            F.count("*").cast("int").alias("days"),
+            F.max_by(F.round("value", 6), severity).alias("extreme_temp"),
+            F.count_if(is_significant(share)).cast("int").alias("significant_days"),
+            F.max("max_customers_out").alias("peak_customers_out"),
+            (wide_sum("sum_customers_out") * POLL_HOURS).alias("customer_hours"),
+        )
+        .where(F.col("days") >= min_days)
+        .drop("mild_days")
+    )

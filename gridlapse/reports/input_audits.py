@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlapse.config import POLL_MINUTES, Study
-from gridlapse.functions.numbers import flag, parse_count
+from gridlapse.functions.numbers import flag, is_finite, parse_count, snap_to_zero
 from gridlapse.functions.times import MICROS_PER_HOUR, in_years, to_micros
 from gridlapse.operators import storms, weather
 from gridlapse.operators.frames import for_each_key, union_all
@@ -166,6 +166,41 @@ def station_activity(observations: DataFrame, stations: DataFrame, years: range)
     return _per_period(active, years, active_stations=F.count_distinct("station_id"))
 
 
+def station_bias(station_days: DataFrame, elements: Sequence[str]) -> DataFrame:
+    """Per station and element, how its values deviate from the median of its county's other stations.
+
+    One sort of a county-day gives every leave-one-out median: without a value, each one above it
+    moves down a rank. No two stations are paired.
+    """
+    peers = Window.partitionBy("fips_code", "date", "element")
+    value, rank, deviation = F.col("value"), F.col("rank"), F.col("deviation")
+
+    def among_others(place: Column) -> Column:
+        at_place, after = (F.max(F.when(rank == at, value)).over(peers) for at in (place, place + 1))
+        return F.when(place < rank, at_place).otherwise(after)
+
+    lower, upper = (among_others(F.floor((F.col("stations") + odd) / 2)) for odd in (0, 1))
+    figures = {
+        "bias": F.avg(deviation),
+        "mean_abs_deviation": F.avg(F.abs(deviation)),
+        "max_abs_deviation": F.max(F.abs(deviation)),
+    }
+    key = ["station_id", "fips_code", "date"]
+    return (
+        station_days.unpivot(key, weather.element_columns(elements), "element", "value")
+        .where(is_finite(value))
+        .withColumn("rank", F.row_number().over(peers.orderBy(value)))
+        .withColumn("stations", F.count("*").over(peers))
+        .withColumn("deviation", value - (lower / 2 + upper / 2))
+        .groupBy("station_id", "element", "fips_code")
+        .agg(
+            F.count("*").alias("days"),
+            F.count(deviation).alias("compared_days"),
+            *[snap_to_zero(figure).alias(name) for name, figure in figures.items()],
+        )
+    )
+
+
 def crosswalk_size(zones: DataFrame) -> DataFrame:
     """Rows, distinct zones and distinct counties of a state's `zone_counties`."""
     return zones.agg(

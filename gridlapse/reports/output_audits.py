@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlapse.config import BOUNDARY_SOURCE, CENTROID_SOURCE, ELEMENTS, STORM_CATEGORIES
-from gridlapse.functions.numbers import percent
+from gridlapse.functions.numbers import percent, wide_sum
 from gridlapse.operators.distributions import describe
 from gridlapse.operators.frames import aggregate_to_rows, union_all
 from gridlapse.operators.weather import element_columns
 
 KM_PER_DEGREE = 111
 
+_MAIN_COUNTS = ("sum_customers_out", "station_count", "total_events")
+
 
 def table_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per named table: rows, columns, counties and, if it has dates, their range."""
@@ -33,6 +35,24 @@ def table_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(summary(name, table) for name, table in tables.items())
 
 
+def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per named table and year: rows, counties and a total by which a copy can be checked.
+
+    That is the sum of the table's main count. A table without dates counts its stations instead.
+    """
+
+    def totals(name: str, table: DataFrame) -> DataFrame:
+        period = F.year("date").cast("string") if "date" in table.columns else F.lit("all")
+        sums = (wide_sum(count) for count in _MAIN_COUNTS if count in table.columns)
+        return table.groupBy(F.lit(name).alias("table_name"), period.alias("period")).agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("fips_code").alias("counties"),
+            next(sums, F.count_distinct("station_id")).cast("double").alias("control_total"),
+        )
+
+    return union_all(totals(name, table) for name, table in tables.items())
+
+
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column of each named table: its position, its type and how many values it holds."""
 
@@ -135,6 +155,13 @@ def mapping_disagreements(by_boundary: DataFrame, by_centroid: DataFrame) -> Dat
     return _compare_mappings(by_boundary, by_centroid).where(~_methods_agree())
 
 
+def map_size(station_map: DataFrame) -> DataFrame:
+    """The stations of a map, and the counties they cover."""
+    return station_map.agg(
+        F.count("*").alias("stations"), F.count_distinct("fips_code").alias("counties")
+    )
+
+
 def mapping_provenance(station_map: DataFrame) -> DataFrame:
     """Stations in all and per mapping method, and the counties they cover."""
     return station_map.agg(

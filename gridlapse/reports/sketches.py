@@ -1,4 +1,4 @@
-"""Approximate figures over whole archives, from sketches of fixed size that merge across tasks."""
+"""Figures over whole archives, from one scan into summaries that merge across tasks."""
 
 from __future__ import annotations
 
@@ -7,33 +7,40 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlapse.operators.frames import union_all
-from gridlapse.operators.outages import daily_rollup
+from gridlapse.operators.distributions import with_rows_through
+from gridlapse.operators.outages import DAILY_KEY
+from gridlapse.runtime import materialize
 
 PERCENTILES = (50, 75, 90, 99)
 
 
-def outage_quantiles(
-    counted: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 4000
-) -> DataFrame:
-    """Yearly percentiles of positive readings and daily peaks, within 1/`accuracy` in rank."""
-    measures = {
-        "reading": counted.withColumnRenamed("customers_out", "value"),
-        "daily_peak": daily_rollup(counted).withColumnRenamed("max_customers_out", "value"),
-    }
-    values = union_all(
-        frame.select(F.lit(name).alias("measure"), F.year("date").alias("year"), "value")
-        for name, frame in measures.items()
+def outage_quantiles(counted: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
+    """Yearly nearest-rank percentiles of the positive readings and of the positive daily peaks."""
+    reached = F.col("rows_through") * 100 >= F.col("total") * F.col("percentile")
+    return (
+        with_rows_through(materialize(outage_sizes(counted)), ["measure", "year"])
+        .withColumn("percentile", F.explode(F.lit(list(percentiles))))
+        .where(reached)
+        .groupBy("measure", "year", "percentile", F.col("total").alias("n"))
+        .agg(F.min("value").alias("estimate"))
     )
-    positive = F.when(F.col("value") > 0, F.col("value").cast("double"))
-    estimates = F.percentile_approx(positive, [p / 100 for p in percentiles], accuracy)
+
+
+def outage_sizes(counted: DataFrame) -> DataFrame:
+    """How often (`weight`) each positive `value` occurs per year, as a reading and as a daily peak.
+
+    One aggregation takes each reading twice, into its county-day and into its value's tally. Both
+    shrink within each task, since customer counts repeat and are bounded by county size.
+    """
+    size, year = F.col("size"), F.col("year")
+    day = [F.col(name) for name in DAILY_KEY]
     return (
-        values.groupBy("measure", "year")
-        .agg(F.count(positive).alias("n"), estimates.alias("estimate"))
-        .where(F.col("n") > 0)
-        .withColumn("percentile", F.lit(list(percentiles)))
-        .select("measure", "year", "n", F.inline(F.arrays_zip("percentile", "estimate")))
-        .select("measure", "year", "percentile", "n", "estimate")
+        counted.where(F.col("customers_out") > 0)
+        .withColumns({"year": F.year("date"), "size": F.col("customers_out")})
+        .groupingSets([[year, *day], [year, size]], year, size, *day)
+        .agg(F.max("customers_out").cast("double").alias("value"), F.count("*").alias("readings"))
+        .groupBy(F.when(size.isNull(), "daily_peak").otherwise("reading").alias("measure"), year, "value")
+        .agg(F.sum(F.when(size.isNull(), 1).otherwise(F.col("readings"))).alias("weight"))
     )
 
 

@@ -4,8 +4,7 @@ A path may be a file or a folder of pieces. Each path gets a scan of its own, be
 a schema by position and headers drift. Besides the declared columns, every row carries:
 
 - `published_name`: the last part of its path. As a constant of the scan, it is free to filter on.
-- `line_order`: a struct that sorts like the lines of that path. Unlike a line number, it needs no
-  extra pass over the files.
+- `split`: the `file_path` and `file_block_start` of the part of a file that it was read from.
 
 `multiline` allows line breaks inside quotes, at the price of reading each piece in a single task.
 """
@@ -26,8 +25,7 @@ from gridlapse.schemas import Layout
 
 log = logging.getLogger(__name__)
 
-LINE_ORDER = """struct(
-    _metadata.file_name, _metadata.file_block_start, monotonically_increasing_id() AS position)"""
+SPLIT = "struct(_metadata.file_path, _metadata.file_block_start) AS split"
 
 _DIALECT = {"escape": '"', "nullValue": "NA", "emptyValue": "NA"}
 
@@ -39,7 +37,7 @@ def _scan_text(
     schema = StructType([StructField(name, StringType()) for name in fields])
     name = (path or "").rstrip("/").rpartition("/")[2]
     return spark.read.csv(path or [], schema, **_DIALECT, **options).select(
-        "*", F.lit(name).alias("published_name"), F.expr(LINE_ORDER).alias("line_order")
+        "*", F.lit(name).alias("published_name"), F.expr(SPLIT)
     )
 
 
@@ -53,7 +51,7 @@ def _typed(spark: SparkSession, scans: Sequence[DataFrame], layout: Layout) -> D
 
     text = reduce(DataFrame.unionByName, scans or [_scan_text(spark, None, list(layout))])
     fields = [convert(F.col(name), kind).alias(name) for name, kind in layout.items()]
-    return text.select(*fields, "published_name", "line_order")
+    return text.select(*fields, "published_name", "split")
 
 
 def read_positional(
@@ -98,7 +96,7 @@ def read_headed(
             log.warning("%s has no column %s; read as null", path, missing)
         text = _scan_text(spark, path, header, **options)
         fields = [f"{found[name] or 'string(NULL)'} AS {name}" for name in layout]
-        return text.selectExpr(*fields, "published_name", "line_order")
+        return text.selectExpr(*fields, "published_name", "split")
 
     scans = map_concurrently(spark, scan, paths)
     return _typed(spark, [rows for rows in scans if rows is not None], layout)

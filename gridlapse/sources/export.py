@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gridlapse.sources.store import StoredTable
+from gridlapse.sources.releases import publish_folder
 
 _DIALECT = {
     "header": True,
@@ -35,15 +35,7 @@ def read_export(
     )
 
 
-class CsvExport(StoredTable):
-    """Headed CSV pieces whose rows follow `order` across the pieces, taken in name order."""
-
-    def __init__(self, spark: SparkSession, path: str, order: Sequence[str]):
-        super().__init__(spark, path)
-        self.order = order
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.orderBy(*self.order).write.csv(folder, **_DIALECT)
-
-    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        return read_export(self.spark, folders, schema)
+def publish_csv(table: DataFrame, path: str, order: Sequence[str]) -> None:
+    """Release headed CSV pieces whose rows follow `order` across the pieces, in name order."""
+    writer = table.orderBy(*order).write
+    publish_folder(table.sparkSession, path, lambda folder: writer.csv(folder, **_DIALECT))

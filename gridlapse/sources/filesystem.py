@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Entry(NamedTuple):
@@ -41,11 +42,24 @@ def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     return sorted(entry for entry in entries if not entry.name.startswith(("_", ".")))
 
 
-def folder_size(spark: SparkSession, folder: str) -> tuple[int, int]:
-    """The number of files under a folder and their total bytes."""
-    system, path = hadoop_path(spark, folder)
-    summary = system.getContentSummary(path)
-    return summary.getFileCount(), summary.getLength()
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of `path`, with its scheme."""
+    system, located = hadoop_path(spark, path)
+    return system.makeQualified(located).toString()
+
+
+def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """`path`, `length` and `modificationTime` of the non-empty files under `paths`, unopened."""
+    return spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True).drop("content")
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new name, which nothing else may have."""
+    system, source_path = hadoop_path(spark, source)
+    _, target_path = hadoop_path(spark, target)
+    system.mkdirs(target_path.getParent())
+    if system.exists(target_path) or not system.rename(source_path, target_path):
+        raise OSError(f"cannot rename {source} to {target}")
 
 
 def read_marker(spark: SparkSession, file: str) -> str:

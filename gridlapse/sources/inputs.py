@@ -5,7 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlapse import schemas
 from gridlapse.sources import file_names, raw
@@ -17,14 +18,15 @@ class Inputs(Protocol):
     spark: SparkSession
     path: str
 
-    def read(self, table: str, years: range) -> DataFrame:
-        """The named table. It holds at least the yearly files of `years`."""
+    def read(self, table: str, years: range, where: Column | bool = True) -> DataFrame:
+        """The named table's rows that pass `where`, from at least the yearly files of `years`."""
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The input `<folder>/<table>.parquet`, a file or a folder, with its declared schema."""
-    schema = schemas.ddl(schemas.INPUTS[table])
-    return spark.read.schema(schema).parquet(f"{folder}/{table}.parquet")
+    layout = schemas.INPUTS[table]
+    rows = spark.read.schema(schemas.ddl(layout)).parquet(f"{folder}/{table}.parquet")
+    return rows if rows.columns == list(layout) else rows.select(*layout)
 
 
 @dataclass(frozen=True)
@@ -34,8 +36,8 @@ class TableFolder:
     spark: SparkSession
     path: str
 
-    def read(self, table: str, years: range) -> DataFrame:
-        return read_table(self.spark, self.path, table)
+    def read(self, table: str, years: range, where: Column | bool = True) -> DataFrame:
+        return read_table(self.spark, self.path, table).where(F.lit(where))
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,22 @@ class RawFolder:
     storms: str = "storms"
     multiline: bool = False
 
-    def read(self, table: str, years: range) -> DataFrame:
+    def read(self, table: str, years: range, where: Column | bool = True) -> DataFrame:
+        if table != "weather_obs":
+            return self._read_whole(table, years).where(F.lit(where))
+        folder = f"{self.path}/{self.weather}"
+        return raw.read_weather_obs(self.spark, folder, years, self.multiline, where)
+
+    def records(self, table: str, years: range) -> DataFrame:
+        """A table of yearly files with each record's `file_name`; outages also keep `time_text`."""
+        if table == "outage_readings":
+            folder = f"{self.path}/{self.outages}"
+            return raw.read_outage_records(self.spark, folder, years, self.multiline)
+        weather_file = F.format_string(file_names.WEATHER_FILE.format(year="%d"), "file_year")
+        name = weather_file if table == "weather_obs" else F.col("source_file")
+        return self.read(table, years).withColumn("file_name", name)
+
+    def _read_whole(self, table: str, years: range) -> DataFrame:
         spark = self.spark
         outages, weather, storms = (
             f"{self.path}/{name}" for name in (self.outages, self.weather, self.storms)
@@ -65,8 +82,6 @@ class RawFolder:
                 return raw.read_lookup(spark, f"{outages}/{file_names.CUSTOMERS_FILE}", table)
             case "coverage_history":
                 return raw.read_lookup(spark, f"{outages}/{file_names.COVERAGE_FILE}", table)
-            case "weather_obs":
-                return raw.read_weather_obs(spark, weather, years, self.multiline)
             case "station_catalog":
                 return raw.read_station_catalog(spark, f"{weather}/{file_names.CATALOG_FILE}")
             case "storm_events":

@@ -7,21 +7,29 @@ from __future__ import annotations
 
 import logging
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlapse import schemas
 from gridlapse.functions.codes import pad_code
+from gridlapse.functions.times import parse_reading_time
 from gridlapse.runtime import materialize
 from gridlapse.sources import file_names
-from gridlapse.sources.delimited import LINE_ORDER, read_headed, read_positional
-from gridlapse.sources.filesystem import list_folder
+from gridlapse.sources.delimited import SPLIT, read_headed, read_positional
+from gridlapse.sources.filesystem import list_files, list_folder, qualified
 
 log = logging.getLogger(__name__)
 
+# An `obs_seq` holds the year, the number of the split in that year's files, and the row in its task.
+_FIRST_YEAR = 1700
+_SPLIT_BITS = 21
+_ROW_BITS = 33
+
 
 class YearlyFiles(NamedTuple):
     paths: list[str]
@@ -49,25 +57,70 @@ def _year_in_name() -> Column:
     return F.substring("published_name", -len("YYYY.csv"), 4).try_cast("int").alias("file_year")
 
 
-def read_outage_readings(
+def read_outage_records(
     spark: SparkSession, folder: str, years: range, multiline: bool = False
 ) -> DataFrame:
-    """Yearly outage files. Their column order drifts, and some call the count `sum`."""
+    """`read_outage_readings`, with each reading's `file_name` and its `time_text` as written."""
     paths = find_yearly_files(spark, folder, file_names.OUTAGE_FILES, years).paths
-    layout = schemas.file_layout("outage_readings")
-    readings = read_headed(spark, paths, layout, {"customers_out": "sum"}, multiline)
-    return readings.select(*layout, _year_in_name())
+    layout = {**schemas.file_layout("outage_readings"), "run_start_time": "string"}
+    time, name = F.col("run_start_time"), F.col("published_name")
+    return (
+        read_headed(spark, paths, layout, {"customers_out": "sum"}, multiline)
+        .select(*layout, _year_in_name(), name.alias("file_name"), time.alias("time_text"))
+        .withColumn("run_start_time", parse_reading_time(time))
+    )
 
 
-def read_weather_obs(
+def read_outage_readings(
     spark: SparkSession, folder: str, years: range, multiline: bool = False
 ) -> DataFrame:
-    """Headerless yearly weather files. `obs_seq` is a struct that sorts by year, then line."""
+    """Yearly outage files. Their column order and time form drift, and some call the count `sum`."""
+    return read_outage_records(spark, folder, years, multiline).drop("file_name", "time_text")
+
+
+def read_weather_obs(
+    spark: SparkSession,
+    folder: str,
+    years: range,
+    multiline: bool = False,
+    where: Column | bool = True,
+) -> DataFrame:
+    """Headerless yearly weather files. `obs_seq` rises by year, then line, but has gaps.
+
+    Spark cannot move a filter below the numbering, so pass it as `where` to have it reach the scan.
+    """
     paths = find_yearly_files(spark, folder, [file_names.WEATHER_FILE], years).paths
     layout = schemas.file_layout("weather_obs")
-    order = F.struct(_year_in_name(), "line_order.*").alias("obs_seq")
-    lines = read_positional(spark, paths, layout, multiline=multiline)
-    return lines.select(order, *layout, _year_in_name())
+    split = F.col("first_split") + F.expr("split.file_block_start DIV split_bytes")
+    year = (F.col("file_year") - _FIRST_YEAR).cast("bigint")
+    order = (year * 2**_SPLIT_BITS + split) * 2**_ROW_BITS + F.col("row")
+    return (
+        read_positional(spark, paths, layout, multiline=multiline)
+        .withColumn("file_year", _year_in_name())
+        .where(F.lit(where))
+        .withColumn("row", F.monotonically_increasing_id() % 2**_ROW_BITS)
+        .join(_split_numbers(spark, folder, paths), F.col("split.file_path") == F.col("piece"), "left")
+        .select(order.alias("obs_seq"), *layout, "file_year")
+    )
+
+
+def _split_numbers(spark: SparkSession, folder: str, paths: Sequence[str]) -> DataFrame:
+    """For each `piece` of the yearly files, the number of its first split and the bytes per number.
+
+    A year's bytes are spread over all the numbers, so its splits differ in number unless there are
+    more than two million. This table is as long as the file listing that Spark holds anyway.
+    """
+    files = list_files(spark, paths).select("_metadata.file_path", "path", "length").collect()
+    root, by_year, rows = qualified(spark, folder), defaultdict(dict), []
+    for piece, path, length in sorted(files):
+        by_year[path.removeprefix(root).split("/")[1]][piece] = length
+    for lengths in by_year.values():
+        split_bytes, first = sum(lengths.values()) // (2**_SPLIT_BITS - len(lengths)) + 1, 0
+        for piece, length in lengths.items():
+            rows.append({"piece": piece, "first_split": first, "split_bytes": split_bytes})
+            first += length // split_bytes + 1
+    layout = pa.schema({"piece": pa.string(), "first_split": pa.int64(), "split_bytes": pa.int64()})
+    return spark.createDataFrame(pa.Table.from_pylist(rows, layout))
 
 
 def read_storm_events(spark: SparkSession, folder: str, years: range) -> DataFrame:
@@ -82,27 +135,19 @@ def read_storm_events(spark: SparkSession, folder: str, years: range) -> DataFra
     return events.select(*layout, F.col("published_name").alias("source_file"))
 
 
-def number_lines(lines: DataFrame, order: str) -> DataFrame:
-    """Replace the line-order struct in the column `order` by a line number from 1.
+def read_station_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the fixed-width station list, numbered from 1.
 
     Nothing is sorted: within a file split the positions are consecutive, so a line's number follows
     from the sizes of the splits before its own. The lines are materialized because they are needed
     twice, and a second scan could split the files differently once executors have come or gone.
     """
-    placed = materialize(lines).withColumns(
-        {"split": F.col(order).dropFields("position"), "position": F.col(order)["position"]}
-    )
+    position = "monotonically_increasing_id() AS position"
+    lines = materialize(spark.read.text(path).selectExpr(SPLIT, position, "value AS line"))
     # This window holds one row per split, not per line.
     lines_through = F.sum(F.count("*")).over(Window.orderBy("split"))
-    shifts = placed.groupBy("split").agg((lines_through - F.max("position")).alias("shift"))
-    numbered = placed.join(shifts, "split").withColumn(order, F.col("position") + F.col("shift"))
-    return numbered.select(*lines.columns)
-
-
-def read_station_catalog(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the fixed-width station list, numbered from 1."""
-    lines = spark.read.text(path).selectExpr(f"{LINE_ORDER} AS line_no", "value AS line")
-    return number_lines(lines, "line_no")
+    shifts = lines.groupBy("split").agg((lines_through - F.max("position")).alias("shift"))
+    return lines.join(shifts, "split").selectExpr("position + shift AS line_no", "line")
 
 
 def read_zone_crosswalk(spark: SparkSession, path: str) -> DataFrame:
@@ -118,9 +163,9 @@ def read_lookup(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def read_station_mapping(spark: SparkSession, path: str) -> DataFrame:
-    """A headed CSV of stations that were placed in counties elsewhere, by a geocoder say."""
+    """A headed CSV of stations and their counties, from a geocoder or an earlier export."""
     layout = schemas.STATION_MAPPING
-    mapping = read_headed(spark, [path], layout).select(*layout)
+    mapping = read_headed(spark, [path], layout, multiline=True).select(*layout)
     return mapping.withColumn("fips_code", pad_code("fips_code"))
 
 

@@ -44,19 +44,30 @@ class _Version:
     schema: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     deliveries: dict[str, int] = field(default_factory=dict)
+    period_days: int | None = None
 
 
 class StoredTable:
     """A Parquet table with one writer at a time.
 
     With `period`, an integer expression such as `F.year("date")`, rows are filed by its value, and
-    a change reads and rewrites only the periods that it touches.
+    a change reads and rewrites only the periods that it touches. Where the periods' length is a
+    setting, pass it as `period_days`: the table then refuses to be opened with another.
     """
 
-    def __init__(self, spark: SparkSession, path: str, period: Column | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        period: Column | None = None,
+        period_days: int | None = None,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.period = period
+        self.period_days = period_days
+        if period_days is not None and self.exists() and self._current().period_days != period_days:
+            raise ValueError(f"{self.path} is not filed in periods of {period_days} days")
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -64,7 +75,11 @@ class StoredTable:
 
     def contains(self, delivery: Delivery) -> bool:
         """Whether the delivery is already part of the table."""
-        return self._current().deliveries.get(delivery.name, -1) >= delivery.number
+        return self.last_number(delivery.name) >= delivery.number
+
+    def last_number(self, name: str) -> int:
+        """The number of the table's latest delivery of this name; -1 if it has none."""
+        return self._current().deliveries.get(name, -1)
 
     def folders(self) -> list[str]:
         """Where the current files are, for readers outside this library."""
@@ -122,6 +137,7 @@ class StoredTable:
             if stored.simpleString() != offered.simpleString():
                 raise ValueError(f"{self.path} holds {stored}, and cannot also take {offered}")
         version.number += 1
+        version.period_days = self.period_days
         version.schema = rows.schema.toNullable().jsonValue()
         if delivery is not None:
             version.deliveries[delivery.name] = delivery.number

@@ -15,17 +15,14 @@ from gridlapse.config import DEFAULT_STUDY, Study
 from gridlapse.functions.times import in_years
 from gridlapse.operators import outages, panel, storms
 from gridlapse.operators.features import COUNTY_DAY
-from gridlapse.plans.incremental import LOG_DAYS, CountyWeather, upsert
-from gridlapse.sources.store import Delivery, StoredTable
+from gridlapse.plans.incremental import WEEKLY, CountyWeather, Filing, open_by_days, upsert
+from gridlapse.sources.store import Delivery
 from gridlapse.streaming.runner import LiveTable
 
-# A decade of Texas is under a million county-days, and each state store costs time in every batch.
-_STATE_PARTITIONS = 8
 
-
-def _upserting(aggregated: DataFrame, key: Sequence[str], path: str) -> LiveTable:
+def _upserting(aggregated: DataFrame, key: Sequence[str], path: str, filing: Filing) -> LiveTable:
     """Store the rows that each batch changes in a streaming aggregation."""
-    table = StoredTable(aggregated.sparkSession, path, F.year("date"))
+    table = open_by_days(aggregated.sparkSession, path, F.col("date"), filing.table_days)
 
     def merge(changed: DataFrame, delivery: Delivery) -> None:
         if table.contains(delivery):
@@ -34,17 +31,23 @@ def _upserting(aggregated: DataFrame, key: Sequence[str], path: str) -> LiveTabl
         else:
             upsert(table, changed, key, delivery)
 
-    return LiveTable(table, aggregated, merge, _STATE_PARTITIONS)
+    return LiveTable(table, aggregated, merge)
 
 
-def live_outage_days(readings: DataFrame, path: str, study: Study = DEFAULT_STUDY) -> LiveTable:
+def live_outage_days(
+    readings: DataFrame, path: str, study: Study = DEFAULT_STUDY, filing: Filing = WEEKLY
+) -> LiveTable:
     """The daily outage rollup of a stream of raw readings."""
     counted = outages.counted_readings(readings, [study.state], study.years)
-    return _upserting(outages.daily_rollup(counted), outages.DAILY_KEY, path)
+    return _upserting(outages.daily_rollup(counted), outages.DAILY_KEY, path, filing)
 
 
 def live_alerts(
-    readings: DataFrame, customers: DataFrame, path: str, study: Study = DEFAULT_STUDY
+    readings: DataFrame,
+    customers: DataFrame,
+    path: str,
+    study: Study = DEFAULT_STUDY,
+    filing: Filing = WEEKLY,
 ) -> LiveTable:
     """One alert per county and day, raised by the first reading that makes the day significant.
 
@@ -66,16 +69,20 @@ def live_alerts(
             F.max("outage_pct").alias("outage_pct"),
         )
     )
-    return _upserting(alerts, COUNTY_DAY, path)
+    return _upserting(alerts, COUNTY_DAY, path, filing)
 
 
 def live_storm_days(
-    events: DataFrame, crosswalk: DataFrame, path: str, study: Study = DEFAULT_STUDY
+    events: DataFrame,
+    crosswalk: DataFrame,
+    path: str,
+    study: Study = DEFAULT_STUDY,
+    filing: Filing = WEEKLY,
 ) -> LiveTable:
     """Daily county storm flags and totals of a stream of raw reports. The crosswalk is static."""
     typed = storms.typed_reports(events, study.state, study.years)
     located = storms.locate_reports(typed, storms.zone_counties(crosswalk, study.state))
-    return _upserting(storms.county_storms(located), COUNTY_DAY, path)
+    return _upserting(storms.county_storms(located), COUNTY_DAY, path, filing)
 
 
 def live_weather(
@@ -83,11 +90,11 @@ def live_weather(
     station_map: DataFrame,
     path: str,
     study: Study = DEFAULT_STUDY,
-    log_days: int = LOG_DAYS,
+    filing: Filing = WEEKLY,
 ) -> LiveTable:
     """Daily county weather of a stream of raw observations, under a static station map.
 
     Station-days grow with the archive, so they are kept in a table rather than in stream state.
     """
-    weather = CountyWeather(observations.sparkSession, path, station_map, study, log_days)
+    weather = CountyWeather(observations.sparkSession, path, station_map, study, filing)
     return LiveTable(weather.table, observations, weather.merge)

@@ -15,7 +15,7 @@ from gridlapse.functions.times import slot_start
 from gridlapse.operators import outages
 from gridlapse.operators.episodes import find_episodes, slot_levels
 from gridlapse.operators.features import COUNTY_DAY
-from gridlapse.plans.incremental import LOG_DAYS, open_log
+from gridlapse.plans.incremental import SPARE_PERIOD, WEEKLY, Filing, open_by_days, period_of
 from gridlapse.runtime import materialize
 from gridlapse.sources.store import Delivery, StoredTable
 from gridlapse.streaming.runner import LiveTable
@@ -37,20 +37,23 @@ def _touching(episodes: DataFrame, county_days: DataFrame) -> DataFrame:
     return on_those_days.select(*episodes.columns).distinct()
 
 
-def _within_span(county_days: DataFrame) -> Column:
-    """A filter of constants that lets the scan skip episodes before and after all these days."""
-    day = F.unix_date("date")
-    span = county_days.agg(F.min(day), F.max(day) + 1).first()
-    since, until = (F.date_from_unix_date(F.lit(number)) for number in span)
-    return (F.col("end_time") >= since) & (F.col("start_time") < until)
+class Episodes:
+    """The stored episodes, and the log of slot levels they are rebuilt from.
 
+    An episode is filed under the period it starts in. The few that outlast the next period too go
+    to a spare one, so all episodes of a day lie in three periods.
+    """
 
-class Episodes:
-    """The stored episodes, and the log of slot levels they are rebuilt from."""
+    def __init__(self, spark: SparkSession, path: str, filing: Filing = WEEKLY):
+        first, last = (period_of(F.col(end), filing.table_days) for end in ("start_time", "end_time"))
+        period = F.when(last <= first + 1, first).otherwise(SPARE_PERIOD)
+        self.table = StoredTable(spark, path, period, filing.table_days)
+        self.levels = open_by_days(spark, f"{path}/levels", F.col("date"), filing.log_days)
 
-    def __init__(self, spark: SparkSession, path: str, log_days: int = LOG_DAYS):
-        self.table = StoredTable(spark, path, F.year("start_time"))
-        self.levels = open_log(spark, f"{path}/levels", F.col("date"), log_days)
+    def _stored_on(self, county_days: DataFrame) -> DataFrame:
+        own = county_days.select(period_of(F.col("date"), self.table.period_days)).distinct()
+        periods = {period - back for (period,) in own.collect() for back in (0, 1)}
+        return _touching(self.table.read({*periods, SPARE_PERIOD}), county_days)
 
     def merge(self, counted: DataFrame, delivery: Delivery) -> None:
         """Add counted readings, which may start, extend, raise or join episodes."""
@@ -64,7 +67,7 @@ class Episodes:
         # A new slot changes only the episodes that hold it or one of the two slots beside it.
         beside = F.explode(F.array(_day_of_slot(-1), _day_of_slot(1)))
         touched = materialize(arrived.select("fips_code", beside.alias("date")).distinct())
-        stale = materialize(_touching(self.table.read().where(_within_span(touched)), touched))
+        stale = materialize(self._stored_on(touched))
 
         # Those episodes are rebuilt in full. Others that reach into the same days would come out
         # cut short, and are told apart by not lying on a touched day.
@@ -83,10 +86,10 @@ class Episodes:
 
 
 def live_episodes(
-    readings: DataFrame, path: str, study: Study = DEFAULT_STUDY, log_days: int = LOG_DAYS
+    readings: DataFrame, path: str, study: Study = DEFAULT_STUDY, filing: Filing = WEEKLY
 ) -> LiveTable:
     """The outage episodes of a stream of raw readings, including those still running."""
-    episodes = Episodes(readings.sparkSession, path, log_days)
+    episodes = Episodes(readings.sparkSession, path, filing)
     counted = outages.counted_readings(readings, [study.state], study.years)
     needed = counted.select("fips_code", "run_start_time", "customers_out")
     return LiveTable(episodes.table, needed, episodes.merge)

@@ -36,27 +36,29 @@ class LiveTable:
     table: StoredTable
     stream: DataFrame
     merge: Callable[[DataFrame, Delivery], None]
-    state_partitions: int | None = None
 
-    def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Start or resume, with a trigger such as `processingTime="15 minutes"`."""
+    def start(self, state_partitions: int | None = None, **trigger: str | bool) -> StreamingQuery:
+        """Start or resume, with a trigger such as `processingTime="15 minutes"`.
+
+        The first start fixes the number of state stores: `state_partitions`, or else the session's
+        shuffle partitions. Each store costs a little time in every batch.
+        """
         writer = (
             self.stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.table.path}/checkpoint")
             .foreachBatch(lambda batch, number: self.merge(batch, Delivery("stream", number)))
         )
-        # A stream takes its number of state stores from this setting when it first starts.
         settings = self.stream.sparkSession.conf
         usual = settings.get(_SHUFFLE_PARTITIONS)
-        settings.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual)
+        settings.set(_SHUFFLE_PARTITIONS, state_partitions or usual)
         try:
             return (writer.trigger(**trigger) if trigger else writer).start()
         finally:
             settings.set(_SHUFFLE_PARTITIONS, usual)
 
-    def catch_up(self) -> None:
+    def catch_up(self, state_partitions: int | None = None) -> None:
         """Process everything that has arrived so far, then stop."""
-        query = self.start(availableNow=True)
+        query = self.start(state_partitions, availableNow=True)
         try:
             query.awaitTermination()
         finally:

@@ -7,7 +7,7 @@ only the storms that its rows can affect.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlapse.config import DEFAULT_STUDY, Study
@@ -15,17 +15,29 @@ from gridlapse.operators import outages, storms
 from gridlapse.operators.features import COUNTY_DAY
 from gridlapse.operators.frames import union_all
 from gridlapse.operators.storm_windows import MATCH_HOURS, STORM_KEY, outage_matches
-from gridlapse.plans.incremental import LOG_DAYS, open_log, upsert
-from gridlapse.sources.store import Delivery, StoredTable
+from gridlapse.plans.incremental import WEEKLY, Filing, open_by_days, upsert
+from gridlapse.runtime import materialize
+from gridlapse.sources.store import Delivery
 from gridlapse.streaming.runner import LiveTable
 
 
+def _days_between(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+    """The distinct county-days that any row's stretch of time from `first` to `last` reaches."""
+    days = F.explode(F.sequence(F.to_date(first), F.to_date(last)))
+    return rows.select("fips_code", days.alias("date")).distinct()
+
+
 class StormMatches:
     """The stored matches, and the log of storms and positive readings behind them."""
 
-    def __init__(self, spark: SparkSession, path: str, log_days: int = LOG_DAYS):
-        self.table = StoredTable(spark, path, F.year("begin_time"))
-        self.arrivals = open_log(spark, f"{path}/arrivals", F.col("time"), log_days)
+    def __init__(self, spark: SparkSession, path: str, filing: Filing = WEEKLY):
+        self.table = open_by_days(spark, path, F.col("begin_time"), filing.table_days)
+        self.arrivals = open_by_days(spark, f"{path}/arrivals", F.col("time"), filing.log_days)
+
+    def _logged_on(self, county_days: DataFrame) -> DataFrame:
+        periods = self.arrivals.periods_of(county_days.withColumnRenamed("date", "time"))
+        logged = self.arrivals.read(periods).withColumn("date", F.to_date("time"))
+        return logged.join(county_days, COUNTY_DAY, "left_semi")
 
     def merge(self, batch: DataFrame, delivery: Delivery) -> None:
         """Add rows of `fips_code` and `time` with either an `event_id` or `customers_out`."""
@@ -38,21 +50,14 @@ class StormMatches:
             .where(is_storm | (F.col("customers_out") > 0))
         )
 
-        earliest_storm = time - F.make_dt_interval(hours=F.lit(MATCH_HOURS))
-        storm_days = F.explode(F.sequence(F.to_date(earliest_storm), F.to_date(time)))
-        touched = arrived.rows.select("fips_code", storm_days.alias("date")).distinct()
-
-        # A storm's window may reach into the next period, but no further.
-        def around(*shifts: int) -> DataFrame:
-            return self.arrivals.read({p + shift for p in arrived.periods for shift in shifts})
-
-        affected = (
-            around(-1, 0)
-            .where(is_storm)
-            .withColumns({"begin_time": time, "date": F.to_date(time)})
-            .join(touched, COUNTY_DAY, "left_semi")
+        window = F.make_dt_interval(hours=F.lit(MATCH_HOURS))
+        touched = _days_between(arrived.rows, F.when(is_storm, time).otherwise(time - window), time)
+        affected = materialize(self._logged_on(touched).where(is_storm).withColumn("begin_time", time))
+        readings = (
+            self._logged_on(_days_between(affected, time, time + window))
+            .where(~is_storm)
+            .withColumn("run_start_time", time)
         )
-        readings = around(-1, 0, 1).where(~is_storm).withColumn("run_start_time", time)
         upsert(self.table, outage_matches(affected, readings), STORM_KEY, delivery)
 
 
@@ -62,10 +67,10 @@ def live_storm_matches(
     crosswalk: DataFrame,
     path: str,
     study: Study = DEFAULT_STUDY,
-    log_days: int = LOG_DAYS,
+    filing: Filing = WEEKLY,
 ) -> LiveTable:
     """The storms followed by an outage, from streams of raw reports and raw readings."""
-    matches = StormMatches(events.sparkSession, path, log_days)
+    matches = StormMatches(events.sparkSession, path, filing)
     typed = storms.typed_reports(events, study.state, study.years)
     located = storms.locate_reports(typed, storms.zone_counties(crosswalk, study.state))
     counted = outages.counted_readings(readings, [study.state], study.years)
