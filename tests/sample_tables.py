@@ -228,10 +228,16 @@ def _odd_observations(rng: random.Random) -> list[tuple]:
             fields.append((station, day, "PRCP", rng.random() * 300, None))
             fields.append((station, day, "AWND", wind, None))
     file_years = [2013, 2014, 2021, 2022, 2023, 2024]
-    return [
+    rows = [
         (seq, station, day, element, value, None, flag, "7", None, rng.choice(file_years))
         for seq, (station, day, element, value, flag) in enumerate(fields)
     ]
+    # Scorching days and freezing nights across New Year, with one day missing.
+    for offset in (0, 1, 2, 3, 5, 6):
+        day = f"{datetime(2019, 12, 30) + timedelta(offset):%Y%m%d}"
+        for element, value in (("TMAX", 450.0), ("TMIN", -200.0)):
+            rows.append(observation(len(rows), "INSIDE", element, value, day))
+    return rows
 
 
 def _odd_storms(rng: random.Random) -> list[tuple]:

@@ -5,7 +5,7 @@ import pytest
 from gridlapse import StoredTable
 from gridlapse.cli import main
 from gridlapse.plans.report_pack import pack_reports
-from gridlapse.queries import analysis_sql, outages_sql
+from gridlapse.queries import analysis_sql, audits_sql, outages_sql, weather_sql
 from gridlapse.schemas import STATION_MAPPING
 from tests.comparing import assert_same_rows, run_sql
 from tests.sample_tables import odd_rows, write_csv, write_table
@@ -22,8 +22,9 @@ def run(spark, capsys):
 
 def test_from_inputs_through_a_csv_export_to_the_report_pack(spark, run, odd_dir, tmp_path):
     run(f"build panel --input {odd_dir} --output {tmp_path}")
-    pieces = run(f"export --table {tmp_path}/outage_daily_panel --output {tmp_path}/csv")
-    assert pieces == run(f"folders --table {tmp_path}/csv")
+    assert len(run(f"folders --table {tmp_path}/outage_daily_panel").split()) == 10
+    pieces = tmp_path / "csv"
+    run(f"export --table {tmp_path}/outage_daily_panel --output {pieces}")
     assert "top_burden_fips" in run(f"report-pack --csv --panel {pieces} --output {tmp_path}/pack")
 
     for name in pack_reports().keys() - {"outage_day_sample"}:
@@ -57,10 +58,31 @@ def test_a_supplied_geocoding_replaces_the_polygons(spark, run, odd_dir, tmp_pat
     assert (placed["INSIDE"], placed["SECOND"]) == (("05009", "fcc"), ("48003", "centroid"))
 
 
+def test_weather_from_a_stored_map_needs_only_the_observations(spark, run, odd_dir, tmp_path):
+    run(f"build station-map --input {odd_dir} --output {tmp_path}")
+    run(f"export --table {tmp_path}/station_county_map --output {tmp_path}/map.csv")
+    write_table(tmp_path / "in" / "weather_obs.parquet", "weather_obs", odd_rows()["weather_obs"])
+    options = f"--input {tmp_path}/in --station-map {tmp_path}"
+    run(f"build weather {options}/station_county_map --output {tmp_path}")
+    run(f"restate-weather {options}/map.csv --output {tmp_path}/restated")
+    for name in ("weather_county_daily", "restated"):
+        stored = StoredTable(spark, f"{tmp_path}/{name}").read().drop("restated")
+        assert_same_rows(stored, run_sql(odd_dir, weather_sql.WEATHER_COUNTY_DAILY))
+
+
+def test_published_tables_open_by_path_alone(spark, run, odd_dir, tmp_path):
+    assert "control_total" in run(f"publish --input {odd_dir} --output {tmp_path}")
+    for name, statement in audits_sql.PROCESSED_TABLES.items():
+        expected = run_sql(odd_dir, statement)
+        found = spark.read.parquet(f"{tmp_path}/{name}")
+        assert_same_rows(found.select(*expected.column_names), expected)
+
+
 def test_streaming_from_an_inbox(spark, run, odd_dir, tmp_path):
     table = "outage_readings"
     write_table(tmp_path / table / "first.parquet", table, odd_rows()[table])
-    run(f"stream outages --inbox {tmp_path} --input {odd_dir} --output {tmp_path}/days")
+    options = "--table-days 100 --state-partitions 2"
+    run(f"stream outages {options} --inbox {tmp_path} --input {odd_dir} --output {tmp_path}/days")
     stored = StoredTable(spark, f"{tmp_path}/days").read()
     assert_same_rows(stored, run_sql(odd_dir, outages_sql.OUTAGE_DAILY_ROLLUP))
 

@@ -3,9 +3,11 @@
 from pyspark.sql import functions as F
 
 from gridlapse import Delivery
+from gridlapse.operators.weather import with_real_dates
 from gridlapse.plans import incremental
+from gridlapse.plans.restate import RestatedWeather
 from tests.comparing import assert_same_rows
-from tests.sample_tables import input_frame, reading, storm, storm_file
+from tests.sample_tables import frame, input_frame, reading, storm, storm_file
 from tests.stopping import stopped_before_publishing
 
 
@@ -50,6 +52,26 @@ def test_county_weather(spark, odd, tmp_path):
     assert job.set_aside.read().agg(total).first() == odd.weather_set_aside.agg(total).first()
 
 
+def test_restated_weather_equals_a_fresh_build_under_the_corrected_map(spark, odd, tmp_path):
+    first = {"INSIDE": "48001", "SECOND": "48001", "HOLE": "48003", "FAR": "48005", "GAP": "48007"}
+    corrected = {**first, "SECOND": "48003", "CORNER": "48001"}
+    del corrected["FAR"]
+    maps = [frame(spark, m.items(), station_id="string", fips_code="string") for m in (first, corrected)]
+    job = RestatedWeather(odd, str(tmp_path))
+    assert job.apply(maps[0]).reports == {"station_map": [(5, 4)]}
+    with stopped_before_publishing(job.table.path):
+        job.apply(maps[1])
+    restated, folders = job.apply(maps[1]).table, job.table.folders()
+    assert_same_rows(restated.drop("restated"), odd.with_stored_map(maps[1]).weather)
+
+    key = "station_id", "fips_code", "date"
+    before, after = (set(with_real_dates(odd.observed_days(m)).select(*key).collect()) for m in maps)
+    changed = {day[1:] for day in before ^ after}
+    assert all(row.restated == (row[:2] in changed) for row in restated.collect())
+    job.apply(maps[1])
+    assert job.table.folders() == folders
+
+
 def test_station_map(odd, tmp_path):
     newcomer = F.col("station_id") == "HOLE"
     observations = odd.source("weather_obs").where(~newcomer | (F.col("file_year") < 2021))

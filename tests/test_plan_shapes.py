@@ -4,20 +4,27 @@ import re
 
 import pytest
 
+from gridlapse import Datasets, RawFolder
+from gridlapse.config import ELEMENTS
 from gridlapse.operators import frames
 from gridlapse.operators.episodes import find_episodes, slot_levels
 from gridlapse.operators.storm_windows import outage_response
 from gridlapse.operators.storms import county_storms
+from gridlapse.operators.weather import first_observations
+from gridlapse.plans.builds import check_station_days
+from gridlapse.reports.calendar import covered_years
 from gridlapse.reports.input_audits import reading_faults
-from gridlapse.reports.sketches import station_estimates
+from gridlapse.reports.sketches import outage_sizes, station_estimates
 from tests.comparing import assert_same_rows
+from tests.sample_tables import odd_rows, write_raw_folder
 
 
 @pytest.fixture
 def plan(capsys):
     def explain(frame):
         frame.select("*").explain("formatted")
-        text = capsys.readouterr().out
+        # A scalar subquery ends in one row, and so in one partition, by its nature.
+        text = capsys.readouterr().out.partition("===== Subqueries")[0]
         assert not re.search("CartesianProduct|NestedLoop|Python|Pandas|SinglePartition", text)
         return text
 
@@ -52,31 +59,56 @@ def test_observations_are_scanned_once_and_picked_without_a_sort(generated, plan
     assert "partial_min_by" in text and "SortAggregate" not in text and "Window" not in text
 
 
-@pytest.mark.parametrize(
-    "build",
-    [
-        lambda data: data.observed_days(data.listed_station_map),
-        lambda data: outage_response(data.located_storms, data.readings),
-    ],
-    ids=["station days", "storm windows"],
-)
-def test_beyond_the_row_limit_the_same_result_needs_no_broadcast(
-    odd, plan, setting, monkeypatch, build
-):
+def test_raw_observations_get_the_same_plan(spark, tmp_path, odd, plan):
+    raw = Datasets(RawFolder(spark, write_raw_folder(tmp_path, **odd_rows())))
+    days = raw.observed_days(odd.listed_station_map)
+    assert re.search(r"PushedFilters:.*In\(element", plan(days))
+    assert "PushedFilters: []" not in plan(days)
+    for picked in (days, first_observations(raw.source("weather_obs"), ELEMENTS)):
+        assert "partial_min_by" in plan(picked) and "Sort" not in plan(picked)
+
+
+def test_beyond_the_row_limit_the_same_result_needs_no_broadcast(odd, plan, setting, monkeypatch):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
-    within_limit = build(odd)
+    within_limit = odd.observed_days(odd.listed_station_map)
     monkeypatch.setattr(frames, "BROADCAST_ROW_LIMIT", 1)
-    beyond_limit = build(odd)
+    beyond_limit = odd.observed_days(odd.listed_station_map)
     assert "Broadcast" in plan(within_limit) and "Broadcast" not in plan(beyond_limit)
     assert_same_rows(beyond_limit, within_limit)
 
 
+def test_readings_far_from_any_storm_are_dropped_with_or_without_a_broadcast(odd, plan, setting):
+    broadcast = outage_response(odd.located_storms, odd.readings).toArrow()
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    shuffled = outage_response(odd.located_storms, odd.readings)
+    assert "LeftSemi" in plan(shuffled) and "Broadcast" not in plan(shuffled)
+    assert_same_rows(shuffled, broadcast)
+
+
 def test_placing_stations_needs_no_broadcast(generated, plan, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     text = plan(generated.place(generated.listed_stations))
     assert "Broadcast" not in text and _scans(text, "station_catalog") == 1
 
 
+def test_the_nearest_centroid_is_found_without_moving_the_stations(generated, plan):
+    assert not re.search("Join|Exchange|Aggregate", plan(generated.centroid_map))
+
+
+def test_reports_on_outage_days_lay_out_no_calendar(odd, plan):
+    assert "Generate" not in plan(odd.sparse_panel)
+    assert_same_rows(odd.sparse_panel, odd.outage_panel.where("outage_intervals > 0"))
+
+
+def test_the_covered_years_build_the_panel_once(generated, plan):
+    assert "Generate" not in plan(covered_years(generated.outage_panel))
+
+
+def test_station_days_are_read_back_from_parquet(generated, plan):
+    text = plan(check_station_days(generated).table)
+    assert "Scan parquet" in text and "ExistingRDD" not in text and not _scans(text, "weather_obs")
+
+
 def test_the_overall_station_estimate_reuses_the_yearly_sketches(generated, capsys):
     estimates = station_estimates(generated.source("weather_obs"))
     estimates.collect()
@@ -84,6 +116,7 @@ def test_the_overall_station_estimate_reuses_the_yearly_sketches(generated, caps
     assert "ReusedExchange" in capsys.readouterr().out
 
 
-def test_episodes_and_the_fault_audit_scan_the_readings_once(generated, plan):
+def test_episodes_quantiles_and_the_fault_audit_scan_the_readings_once(generated, plan):
+    assert _scans(plan(outage_sizes(generated.readings)), "outage_readings") == 1
     assert _scans(plan(find_episodes(slot_levels(generated.readings))), "outage_readings") == 1
     assert _scans(plan(reading_faults(generated.source("outage_readings"))), "outage_readings") == 1

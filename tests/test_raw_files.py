@@ -51,6 +51,22 @@ def test_text_survives_and_only_empty_and_na_are_null(spark, tmp_path):
     assert rows[-1].run_start_time is None
 
 
+def test_one_file_may_mix_iso_and_month_first_times(spark, tmp_path):
+    times = {
+        "2014-01-06T00:15": datetime(2014, 1, 6, 0, 15),
+        "1/6/2014 00:15": datetime(2014, 1, 6, 0, 15),
+        "3/9/2014 2:30:05": datetime(2014, 3, 9, 2, 30, 5),
+        "12/31/99 23:45": datetime(2099, 12, 31, 23, 45),
+        "01/06/14 0:15:59": datetime(2014, 1, 6, 0, 15, 59),
+        "1/6/2014": datetime(2014, 1, 6),
+        **dict.fromkeys(["2/30/2014 0:15", "13/1/14 0:15", "1/6/14 24:00", "1/6/014 0:15", "unknown"]),
+    }
+    lines = [[*_line(1, text)[:4], text] for text in times]
+    write_csv(tmp_path / "eaglei_outages_2014.csv", [HEADER, *lines])
+    readings = raw.read_outage_readings(spark, str(tmp_path), YEARS)
+    assert dict(readings.select("county", "run_start_time").collect()) == times
+
+
 def test_a_file_with_a_foreign_header_is_an_error(spark, tmp_path):
     write_csv(tmp_path / "eaglei_outages_2014.csv", [["<html>"], ["Not found"]])
     with pytest.raises(ValueError, match="has the header"):
@@ -73,7 +89,7 @@ def test_the_first_weather_line_wins_across_years_pieces_and_splits(spark, tmp_p
 
     unusable = [line(0, "NaN"), line(0, "NA"), line(0, 1, flag=" ")]
     write_csv(tmp_path / "2014.csv" / "part-0", unusable + lines(1000))
-    write_csv(tmp_path / "2014.csv" / "part-1", lines(100_000))
+    write_csv(tmp_path / "2014.csv" / "part-1 +5%", lines(100_000))
     write_csv(tmp_path / "2016.csv", lines(0))
     setting("spark.sql.files.maxPartitionBytes", "2000")
     setting("spark.sql.files.openCostInBytes", "1")
@@ -82,9 +98,11 @@ def test_the_first_weather_line_wins_across_years_pieces_and_splits(spark, tmp_p
     first = first_observations(observations, ELEMENTS).orderBy("value").collect()
     assert first == [(f"S{i}", "20140106", "TMAX", 1000 + i, 2014, 30) for i in range(50)]
 
-    numbered = raw.number_lines(observations, "obs_seq").where("obs_seq > 3")
-    values = [*range(1000, 1500), *range(100_000, 100_500), *range(500)]
-    assert sorted(numbered.select("obs_seq", "value").collect()) == list(enumerate(values, 4))
+    values = [None, None, 1, *range(1000, 1500), *range(100_000, 100_500), *range(500)]
+    by_year = [raw.read_weather_obs(spark, str(tmp_path), range(y, y + 1)) for y in (2016, 2014)]
+    for lines_read in (observations, by_year[0].union(by_year[1])):
+        numbered = dict(lines_read.select("obs_seq", "value").collect())
+        assert [numbered[seq] for seq in sorted(numbered)] == values
 
 
 def test_catalog_lines_keep_their_numbers_across_splits(spark, tmp_path, setting):

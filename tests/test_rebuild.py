@@ -1,14 +1,26 @@
 """The jobs that start from a raw folder."""
 
+from datetime import datetime
+
 import pytest
 
-from gridlapse import Datasets, RawFolder, StoredTable, Study
+from gridlapse import Datasets, RawFolder, StoredTable, Study, schemas
 from gridlapse.plans import builds
-from gridlapse.plans.ingest import ingest
+from gridlapse.plans.ingest import ingest, ingest_yearly_files
 from gridlapse.plans.rebuild import rebuild
 from gridlapse.queries.audits_sql import PROCESSED_TABLE_SUMMARY, PROCESSED_TABLES
 from tests.comparing import assert_same_rows, run_sql
-from tests.sample_tables import odd_rows, write_raw_folder, write_tables
+from tests.sample_tables import (
+    catalog_line,
+    frame,
+    observation,
+    odd_rows,
+    reading,
+    storm,
+    storm_file,
+    write_raw_folder,
+    write_tables,
+)
 from tests.stopping import stopped_before_publishing
 
 
@@ -52,8 +64,69 @@ def test_a_stopped_rebuild_resumes_and_equals_an_unbroken_one(spark, raw, same_a
     assert tables[builds.OUTAGE_PANEL].read().select("year").distinct().collect() == [(2021,)]
 
 
-def test_ingested_tables_give_the_same_results(raw, same_as_tables, tmp_path):
-    data = Datasets(ingest(raw, Study().years, str(tmp_path)))
+def test_ingested_tables_give_the_same_results(raw, same_as_tables, tmp_path, capsys):
+    data = Datasets(ingest(Datasets(raw), str(tmp_path)))
     tables = data.together("outage_panel", "station_map", "weather", "storm_days")
     for table, statement in zip(tables, PROCESSED_TABLES.values(), strict=True):
         assert_same_rows(table, run_sql(same_as_tables, statement))
+    data.source("outage_readings").where("file_year = 2021").explain("formatted")
+    assert "PartitionFilters: [isnotnull(file_year" in capsys.readouterr().out
+
+
+def _small_study(spark, folder, count=11) -> Datasets:
+    """One year of raw files, each with a good record, an unreadable time and a foreign record."""
+    good = reading("2014-01-06 00:15", count)
+    rows = dict.fromkeys(schemas.INPUTS, ()) | {
+        "outage_readings": [
+            (*good[:4], "1/6/14 0:15", 2014),
+            (*good[:4], "soon", 2014),
+            ("40001", "Adair", "Oklahoma", *good[3:]),
+        ],
+        "weather_obs": [
+            observation(1, "A", "TMAX", 100),
+            observation(2, "A", "TMAX", 100, day="20140231"),
+            observation(3, "Z", "TMAX", 100, day="never"),
+        ],
+        "storm_events": [storm(1, "06-JAN-14 10:00:00"), storm(2, None), storm(3, "x", state="OHIO")],
+        "station_catalog": [(1, catalog_line("A", 30, -100))],
+        "county_centroids": [("48001", "Alpha", 30.0, -100.0)],
+    }
+    raw = RawFolder(spark, write_raw_folder(folder, **rows))
+    return Datasets(raw, Study(years=range(2014, 2015)))
+
+
+def test_a_stopped_run_is_not_resumed_after_a_correction_of_the_same_size(spark, tmp_path):
+    panel = StoredTable(spark, f"{tmp_path}/out/{builds.OUTAGE_PANEL}")
+    for count in (11, 99):
+        rebuild(_small_study(spark, tmp_path, count), f"{tmp_path}/out", builds.STATION_MAP)
+        assert panel.read().groupBy().max("max_customers_out").first() == (count,)
+
+
+def test_a_new_primary_map_or_a_finished_run_starts_afresh(spark, tmp_path):
+    data, output = _small_study(spark, tmp_path), f"{tmp_path}/out"
+    placed = StoredTable(spark, f"{output}/{builds.STATION_MAP}")
+    rebuild(data, output, stop_after=builds.STATION_MAP)
+    given = frame(spark, [("A", 30.0, -100.0, "48009", "Delta")], **schemas.STATION_MAPPING)
+    rebuild(Datasets(data.inputs, data.study, given), output)
+    assert StoredTable(spark, f"{output}/{builds.COUNTY_WEATHER}").read().first().fips_code == "48009"
+    finished = placed.folders()
+    rebuild(Datasets(data.inputs, data.study, given), output, stop_after=builds.STATION_MAP)
+    assert placed.folders() != finished
+
+
+def test_every_raw_record_is_accounted_for(spark, tmp_path):
+    data = _small_study(spark, tmp_path / "raw")
+    times = {"outage": (0, 15), "storm": (10, 0), "weather": (0, 0)}
+    expected = [(s, 2014, 3, 2, 1, 1, 1, *[datetime(2014, 1, 6, *at)] * 2) for s, at in times.items()]
+    assert sorted(ingest_yearly_files(data, str(tmp_path)).reports["files"]) == expected
+    jobs = builds.build_outage_panel, builds.build_storms, builds.build_weather
+    assert [job(data, f"{tmp_path}/out").reports["files"][0] for job in jobs] == expected
+
+    quarantined = {
+        "outage_readings": ("eaglei_outages_2014.csv", "soon"),
+        "weather_obs": ("2014.csv", "20140231"),
+        "storm_events": (storm_file(2014), None),
+    }
+    for table, record in quarantined.items():
+        rows = spark.read.parquet(f"{tmp_path}/{table}.parquet/fate=quarantined")
+        assert rows.select("file_name", "time_text").collect() == [record]

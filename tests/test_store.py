@@ -3,14 +3,17 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from gridlapse import Delivery, StoredTable
+from gridlapse.plans import builds
 from gridlapse.plans.builds import export_csv
 from gridlapse.runtime import scratch_folder, shared_root
 from gridlapse.sources import store
+from gridlapse.sources.releases import publish_parquet
 from tests.comparing import assert_same_rows
 from tests.sample_tables import frame
 
@@ -80,13 +83,43 @@ def test_an_export_is_sorted_across_pieces_and_replaces_the_last(spark, tmp_path
     export_csv(days.limit(5), str(tmp_path))
     assert_same_rows(export_csv(days, str(tmp_path)), days)
 
-    (folder,) = StoredTable(spark, str(tmp_path)).folders()
-    pieces = sorted(Path(folder).glob("*.csv"))
+    pieces = sorted(tmp_path.rglob("*.csv"))
     lines = [line for p in pieces for line in csv.DictReader(p.read_text("utf-8").splitlines(True))]
     assert len(pieces) > 1
     assert [(x["fips_code"], x["date"]) for x in lines] == sorted((c, str(d)) for c, _, d in rows)
 
 
+def _county_days(spark, years):
+    return frame(spark, [("48001", date(year, 5, 1)) for year in years], fips_code="string", date="date")
+
+
+def test_reading_one_year_of_a_daily_table_opens_only_its_files(spark, tmp_path):
+    everything = builds.store(_county_days(spark, range(2014, 2018)), str(tmp_path), "days")
+    one_year = StoredTable(spark, f"{tmp_path}/days").read([2015])
+    assert one_year.collect() == [("48001", date(2015, 5, 1))]
+    assert (len(one_year.inputFiles()), len(everything.inputFiles())) == (1, 4)
+
+
+def test_a_plain_reader_finds_only_the_newest_whole_release(spark, tmp_path):
+    path = str(tmp_path / "days")
+    publish_parquet(_county_days(spark, [2014, 2015]), path)
+    publish_parquet(_county_days(spark, [2015, 2016]), path)
+    with pytest.raises(PySparkException):
+        publish_parquet(_county_days(spark, [2017]).where("assert_true(false) IS NULL"), path)
+    assert sorted(pq.read_table(path)["year"].to_pylist()) == [2015, 2016]
+
+    publish_parquet(_county_days(spark, []), path)
+    assert spark.read.parquet(path).select("fips_code", "date", "year").isEmpty()
+    assert len(list(tmp_path.glob("_superseded/*/year=*"))) == 4
+
+
+def test_a_release_does_not_displace_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not ours")
+    with pytest.raises(FileExistsError):
+        publish_parquet(_county_days(spark, [2014]), str(tmp_path))
+    assert [file.name for file in tmp_path.iterdir()] == ["notes.txt"]
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert scratch_folder(spark, "test").startswith(shared_root(spark))
     assert scratch_folder(spark, "test") != scratch_folder(spark, "test")

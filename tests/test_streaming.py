@@ -7,15 +7,16 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gridlapse import StoredTable
 from gridlapse.operators.episodes import find_episodes, slot_levels
 from gridlapse.operators.storm_windows import outage_matches
-from gridlapse.plans.incremental import LOG_DAYS
+from gridlapse.plans.incremental import WEEKLY, YEARLY, Filing
 from gridlapse.streaming import daily
 from gridlapse.streaming.episodes import live_episodes
 from gridlapse.streaming.runner import read_inbox
 from gridlapse.streaming.storm_matches import live_storm_matches
 from tests.comparing import assert_same_rows
-from tests.sample_tables import odd_rows, reading, storm, write_table
+from tests.sample_tables import observation, odd_rows, reading, storm, write_table
 from tests.stopping import stopped_before_publishing
 
 
@@ -57,14 +58,63 @@ def test_outage_days(inboxes, odd):
     assert_same_rows(inboxes.replay(live, "outage_readings"), odd.outage_rollup)
 
 
-def test_state_stays_narrow_and_leaves_the_session_alone(spark, inboxes, setting):
-    setting("spark.sql.shuffle.partitions", "300")
+@pytest.mark.parametrize(("asked", "expected"), [(None, 11), (3, 3)])
+def test_state_follows_the_session_or_the_parameter(spark, inboxes, setting, asked, expected):
+    setting("spark.sql.shuffle.partitions", "11")
     live = daily.live_outage_days(inboxes.stream("outage_readings"), inboxes.output)
     inboxes.put("outage_readings", [reading("2020-05-01 00:00", 3)])
-    query = live.start(availableNow=True)
+    query = live.start(asked, availableNow=True)
     query.awaitTermination()
-    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 8
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "300"
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == expected
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "11"
+
+
+def _one_per_month(table):
+    noons = [datetime(2020, month, 15, 12) for month in range(1, 13)]
+    return {
+        "outage_readings": [reading(str(noon), 500) for noon in noons],
+        "weather_obs": [observation(1, "INSIDE", "TMAX", 5, f"{noon:%Y%m%d}") for noon in noons],
+        "storm_events": [storm(noon.month, f"{noon:%d-%b-%y %H:%M:%S}") for noon in noons],
+    }[table]
+
+
+@pytest.mark.parametrize(
+    ("job", "tables", "lookup"),
+    [
+        (daily.live_outage_days, ["outage_readings"], None),
+        (daily.live_alerts, ["outage_readings"], "county_customers"),
+        (live_episodes, ["outage_readings"], None),
+        (daily.live_weather, ["weather_obs"], "station map"),
+        (daily.live_storm_days, ["storm_events"], "zone_crosswalk"),
+        (live_storm_matches, ["storm_events", "outage_readings"], "zone_crosswalk"),
+    ],
+)
+def test_a_one_row_batch_touches_only_its_own_weeks(inboxes, odd, monkeypatch, job, tables, lookup):
+    static = [odd.weather_map if lookup == "station map" else odd.source(lookup)] if lookup else []
+    live = job(*map(inboxes.stream, tables), *static, inboxes.output)
+    for table in tables:
+        inboxes.put(table, _one_per_month(table))
+    live.catch_up()
+    before, scan, opened = set(live.table.folders()), StoredTable._scan, set()
+
+    def watched_scan(table, schema, folders):
+        opened.update((table.path, folder.rpartition("=")[2]) for folder in folders)
+        return scan(table, schema, folders)
+
+    monkeypatch.setattr(StoredTable, "_scan", watched_scan)
+    inboxes.put(tables[-1], _one_per_month(tables[-1])[5:6])
+    live.catch_up()
+    assert len(before) == 12 and len(before - set(live.table.folders())) == 1
+    # One period of the table and one of its log; episodes also look one period back.
+    assert 1 <= len(opened) <= (3 if job is live_episodes else 2)
+
+
+def test_a_table_keeps_the_periods_it_was_filed_in(inboxes):
+    readings = inboxes.stream("outage_readings")
+    inboxes.put("outage_readings", [reading("2020-05-01 00:00", 3)])
+    daily.live_outage_days(readings, inboxes.output).catch_up()
+    with pytest.raises(ValueError, match="periods of 365 days"):
+        daily.live_outage_days(readings, inboxes.output, filing=YEARLY)
 
 
 def test_a_batch_stored_just_before_a_stop_is_not_counted_twice(inboxes):
@@ -134,6 +184,15 @@ def test_one_late_reading_joins_two_long_episodes_across_new_year(inboxes):
     assert deliver([0]) == [100, 175.25]
 
 
+def test_an_episode_that_outlasts_many_periods_is_still_extended(inboxes):
+    live = live_episodes(inboxes.stream("outage_readings"), inboxes.output, filing=Filing(1, 1))
+    for slots in (range(500), [500]):
+        times = [datetime(2021, 1, 1) + slot * timedelta(minutes=15) for slot in slots]
+        inboxes.put("outage_readings", [reading(str(time), 2) for time in times])
+        live.catch_up()
+    assert [row.hours for row in live.table.read().collect()] == [125.25]
+
+
 def test_episodes_survive_a_placeholder_date_and_a_batch_without_outages(inboxes):
     live = live_episodes(inboxes.stream("outage_readings"), inboxes.output)
     for time, count in (("2020-05-01 00:00", 1), ("9999-12-31 00:00", 2), ("2020-05-01 00:15", 0)):
@@ -154,7 +213,7 @@ def test_storm_matches(inboxes, odd):
 
 @pytest.mark.parametrize("order", [1, -1], ids=["storm first", "reading first"])
 def test_a_match_across_two_log_periods_in_either_order(inboxes, odd, order):
-    border = datetime(1970, 1, 1) + timedelta(days=50 * LOG_DAYS)
+    border = datetime(1970, 1, 1) + timedelta(days=650 * WEEKLY.table_days)
     begin = border - timedelta(hours=2)
     arrivals = [
         ("storm_events", [storm(1, f"{begin:%d-%b-%y %H:%M:%S}")]),

@@ -6,9 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from gridlapse import Datasets, State, StoredTable, Study
-from gridlapse.config import TEXAS_AND_NEIGHBORS
 from gridlapse.operators.stations import merge_mappings
 from gridlapse.plans import builds
+from gridlapse.queries import outages
 from gridlapse.reports.output_audits import centroid_distances, mapping_disagreements
 from tests.sample_tables import (
     catalog_line,
@@ -98,8 +98,9 @@ def test_two_coverage_rows_for_a_year_stop_the_job(spark, given, output):
     )
     with pytest.raises(PySparkException, match="Texas has 2 coverage rows for 2018"):
         builds.build_outage_panel(data, output)
-    with pytest.raises(PySparkException, match="Texas has 2 coverage rows for 2018"):
-        data.multi_state_panel(TEXAS_AND_NEIGHBORS).collect()
+    for query in (outages.multi_state_outage_panel, outages.coverage_scaled_outages):
+        with pytest.raises(PySparkException, match="Texas has 2 coverage rows for 2018"):
+            query(spark, data.inputs.path)
     assert not StoredTable(spark, f"{output}/{builds.OUTAGE_PANEL}").exists()
 
 
