@@ -47,7 +47,7 @@ def standing_signals() -> list[Signal]:
 
 def same_day_signals() -> list[Signal]:
     """The day's own weather and storms. A row with missing or non-finite weather stays."""
-    high, low, rain, wind = (finite_or_null(F.col(name)) for name in ("tmax", "tmin", "prcp", "awnd"))
+    high, low, rain, wind = map(finite_or_null, map(F.col, ("tmax", "tmin", "prcp", "awnd")))
     return [
         Signal("weather", "heat", [_log_size(high - _HOT)]),
         Signal("weather", "frost", [_log_size(-low)]),

@@ -1,8 +1,8 @@
 """Which counties lose power at the same moments.
 
 Joining counties on their slots would make a row for every two counties in every slot. Instead, each
-block of time becomes a matrix of slots by counties, whose Gram matrix holds the block's share of all
-pairs at once. A block is bounded by its slots and the number of counties, not by the readings.
+block of time becomes a matrix of slots by counties, whose Gram matrix holds the block's share of
+all pairs at once. A block is bounded by its slots and the number of counties, not by the readings.
 """
 
 from __future__ import annotations

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridlapse.config import Study
 from gridlapse.functions.times import parse_compact_date, parse_storm_time
 from gridlapse.operators import storms, weather
-from gridlapse.operators.frames import fits_broadcast, for_each_key
+from gridlapse.operators.frames import broadcast_if_small, for_each_key
 
 # The input tables that come as yearly files, and the name of each in reports.
 SOURCES = {"outage_readings": "outage", "weather_obs": "weather", "storm_events": "storm"}
@@ -32,7 +32,7 @@ def outage_fates(records: DataFrame, study: Study) -> DataFrame:
 def weather_fates(records: DataFrame, study: Study, station_map: DataFrame) -> DataFrame:
     """The same for observations. The study keeps unflagged ones of its elements and stations."""
     mapped = station_map.select("station_id", F.lit(True).alias("mapped"))
-    joined = records.join(F.broadcast(mapped) if fits_broadcast(mapped) else mapped, "station_id", "left")
+    joined = records.join(broadcast_if_small(mapped), "station_id", "left")
     kept = F.col("mapped") & weather.is_wanted(study.elements)
     midnight = parse_compact_date(F.col("date")).cast("timestamp_ntz")
     return _with_fate(joined, kept, midnight, "date").drop("mapped")
@@ -64,4 +64,5 @@ def tally(fated: DataFrame, source: str, years: range) -> DataFrame:
             F.max(time).alias("last_time"),
         )
     )
-    return for_each_key(yearly, "file_year", years).fillna(0).select(F.lit(source).alias("source"), "*")
+    every_year = for_each_key(yearly, "file_year", years).fillna(0)
+    return every_year.select(F.lit(source).alias("source"), "*")

@@ -116,7 +116,7 @@ def build_sparse_panel(
 
 
 def _counties(rollup: DataFrame) -> DataFrame:
-    """A few hundred counties become millions of rows, so they are spread out before they multiply."""
+    """The distinct counties, spread over the cluster before they multiply by the calendar."""
     entity = [name for name in ("state", "fips_code", "county") if name in rollup.columns]
     spread = rollup.select(*entity).repartition(cluster_width(rollup.sparkSession), "fips_code")
     return spread.distinct()

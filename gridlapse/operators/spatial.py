@@ -1,7 +1,7 @@
 """Exact planar joins on `lat` and `lon`. The geometry is written in SQL, where it reads best.
 
-Polygons and neighbours meet in equi-joins on grid cells, which Spark broadcasts or shuffles by size.
-The nearest site has no cut-off, so each point looks through an array of all sites.
+Polygons and neighbours meet in equi-joins on grid cells, which Spark broadcasts or shuffles by
+size. The nearest site has no cut-off, so each point looks through an array of all sites.
 """
 
 from __future__ import annotations

@@ -117,7 +117,9 @@ def outage_matches(storms: DataFrame, readings: DataFrame, hours: int = MATCH_HO
     )
 
 
-def attribute_episodes(episodes: DataFrame, located: DataFrame, hours_before: int = 24) -> DataFrame:
+def attribute_episodes(
+    episodes: DataFrame, located: DataFrame, hours_before: int = 24
+) -> DataFrame:
     """Give each episode the storm that began nearest to its start, so that burden splits by cause.
 
     A candidate began in the county from `hours_before` the start until the peak. Ties go to the
@@ -132,7 +134,7 @@ def attribute_episodes(episodes: DataFrame, located: DataFrame, hours_before: in
         .agg(F.count("*").alias("storms"), F.min(F.struct("event_id", "category")).alias("storm"))
     )
     days = F.explode(F.sequence(F.to_date(from_micros(since)), F.to_date("peak_time")))
-    same_day = (F.col("fips_code") == F.col("storm_county")) & (F.col("day") == F.to_date("begin_time"))
+    same_day = F.expr("fips_code = storm_county AND day = to_date(begin_time)")
     ranked = F.struct(F.abs(start - begin), begin.alias("begin"), "storm")
     return (
         episodes.withColumn("day", days)

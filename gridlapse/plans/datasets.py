@@ -22,7 +22,8 @@ class Datasets:
     that a large input is scanned once however many tables build on it.
 
     `primary_map` gives stations that were geocoded elsewhere, and replaces the county polygons.
-    `stored_map` is a finished station map; the weather then needs no catalog, polygons or centroids.
+    `stored_map` is a finished station map; the weather then needs no catalog, polygons or
+    centroids.
     """
 
     def __init__(

@@ -29,9 +29,10 @@ def ingest(raw: Datasets, output: str) -> TableFolder:
 def ingest_yearly_files(raw: Datasets, output: str) -> Outcome:
     """Write the outage, weather and storm records in one scan each, and account for all of them.
 
-    Each table is partitioned by `fate` and `file_year`. `fate=stored` holds the study's records with
-    a typed `time`, and `fate=quarantined` those whose time is unreadable, with their `file_name` and
-    `time_text`. All others lie under `fate=outside`, so the tables serve other studies too.
+    Each table is partitioned by `fate` and `file_year`. `fate=stored` holds the study's records
+    with a typed `time`, and `fate=quarantined` those whose time is unreadable, with their
+    `file_name` and `time_text`. All others lie under `fate=outside`, so the tables serve other
+    studies too.
     """
 
     def convert(table: str) -> DataFrame:

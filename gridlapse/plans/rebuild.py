@@ -30,7 +30,7 @@ def _checksum(rows: DataFrame) -> tuple:
 
 
 def _fingerprint(data: Datasets, output: str) -> str:
-    """A name for all that the result depends on: options, supplied map, and the state of each file."""
+    """A name for all that the result depends on: options, supplied map, and each file's state."""
     stored_here = re.escape(qualified(data.spark, output)) + "/[^/]+/(data|versions)/"
     files = list_files(data.spark, [data.inputs.path]).where(~F.col("path").rlike(stored_here))
     options = {name: value for name, value in vars(data.inputs).items() if name != "spark"}

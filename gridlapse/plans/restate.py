@@ -60,8 +60,8 @@ class RestatedWeather:
             return
         concerned = places.withColumn("fips_code", F.coalesce(after, before))
         concerned = concerned.join(counties, "fips_code", "left_semi")
-        days = weather.with_real_dates(self.data.observed_days(concerned)).join(places, "station_id")
-        days = stored(days, "restated-days")
+        days = weather.with_real_dates(self.data.observed_days(concerned))
+        days = stored(days.join(places, "station_id"), "restated-days")
 
         touched = days.where(moved).select(either, "date").distinct()
         remaining = days.where(after.isNotNull()).join(touched, COUNTY_DAY, "left_semi")

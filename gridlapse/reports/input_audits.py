@@ -167,7 +167,7 @@ def station_activity(observations: DataFrame, stations: DataFrame, years: range)
 
 
 def station_bias(station_days: DataFrame, elements: Sequence[str]) -> DataFrame:
-    """Per station and element, how its values deviate from the median of its county's other stations.
+    """Per station and element, how far it lies from the median of its county's other stations.
 
     One sort of a county-day gives every leave-one-out median: without a value, each one above it
     moves down a rank. No two stations are paired.
@@ -176,8 +176,8 @@ def station_bias(station_days: DataFrame, elements: Sequence[str]) -> DataFrame:
     value, rank, deviation = F.col("value"), F.col("rank"), F.col("deviation")
 
     def among_others(place: Column) -> Column:
-        at_place, after = (F.max(F.when(rank == at, value)).over(peers) for at in (place, place + 1))
-        return F.when(place < rank, at_place).otherwise(after)
+        there, after = (F.max(F.when(rank == at, value)).over(peers) for at in (place, place + 1))
+        return F.when(place < rank, there).otherwise(after)
 
     lower, upper = (among_others(F.floor((F.col("stations") + odd) / 2)) for odd in (0, 1))
     figures = {

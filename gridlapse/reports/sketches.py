@@ -34,12 +34,13 @@ def outage_sizes(counted: DataFrame) -> DataFrame:
     """
     size, year = F.col("size"), F.col("year")
     day = [F.col(name) for name in DAILY_KEY]
+    measure = F.when(size.isNull(), "daily_peak").otherwise("reading").alias("measure")
     return (
         counted.where(F.col("customers_out") > 0)
         .withColumns({"year": F.year("date"), "size": F.col("customers_out")})
         .groupingSets([[year, *day], [year, size]], year, size, *day)
         .agg(F.max("customers_out").cast("double").alias("value"), F.count("*").alias("readings"))
-        .groupBy(F.when(size.isNull(), "daily_peak").otherwise("reading").alias("measure"), year, "value")
+        .groupBy(measure, year, "value")
         .agg(F.sum(F.when(size.isNull(), 1).otherwise(F.col("readings"))).alias("weight"))
     )
 

@@ -25,7 +25,7 @@ from gridlapse.sources.filesystem import list_files, list_folder, qualified
 
 log = logging.getLogger(__name__)
 
-# An `obs_seq` holds the year, the number of the split in that year's files, and the row in its task.
+# An `obs_seq` holds the year, the number of the split in its files, and the row in its task.
 _FIRST_YEAR = 1700
 _SPLIT_BITS = 21
 _ROW_BITS = 33
@@ -74,7 +74,7 @@ def read_outage_records(
 def read_outage_readings(
     spark: SparkSession, folder: str, years: range, multiline: bool = False
 ) -> DataFrame:
-    """Yearly outage files. Their column order and time form drift, and some call the count `sum`."""
+    """Yearly outage files. Column order and time form drift, and some call the count `sum`."""
     return read_outage_records(spark, folder, years, multiline).drop("file_name", "time_text")
 
 
@@ -99,7 +99,7 @@ def read_weather_obs(
         .withColumn("file_year", _year_in_name())
         .where(F.lit(where))
         .withColumn("row", F.monotonically_increasing_id() % 2**_ROW_BITS)
-        .join(_split_numbers(spark, folder, paths), F.col("split.file_path") == F.col("piece"), "left")
+        .join(_split_numbers(spark, folder, paths), F.expr("split.file_path = piece"), "left")
         .select(order.alias("obs_seq"), *layout, "file_year")
     )
 

@@ -38,7 +38,7 @@ def publish_folder(spark: SparkSession, path: str, write: Callable[[str], None])
 
 
 def publish_parquet(table: DataFrame, path: str) -> None:
-    """Release `table` as Parquet, in one `year=` folder per year of `date` if it has that column."""
+    """Release `table` as Parquet, in one `year=` folder per year if it has a `date`."""
 
     def write(folder: str) -> None:
         if "date" not in table.columns:

@@ -45,7 +45,8 @@ class Episodes:
     """
 
     def __init__(self, spark: SparkSession, path: str, filing: Filing = WEEKLY):
-        first, last = (period_of(F.col(end), filing.table_days) for end in ("start_time", "end_time"))
+        first = period_of(F.col("start_time"), filing.table_days)
+        last = period_of(F.col("end_time"), filing.table_days)
         period = F.when(last <= first + 1, first).otherwise(SPARE_PERIOD)
         self.table = StoredTable(spark, path, period, filing.table_days)
         self.levels = open_by_days(spark, f"{path}/levels", F.col("date"), filing.log_days)

@@ -52,7 +52,8 @@ class StormMatches:
 
         window = F.make_dt_interval(hours=F.lit(MATCH_HOURS))
         touched = _days_between(arrived.rows, F.when(is_storm, time).otherwise(time - window), time)
-        affected = materialize(self._logged_on(touched).where(is_storm).withColumn("begin_time", time))
+        affected = self._logged_on(touched).where(is_storm)
+        affected = materialize(affected.withColumn("begin_time", time))
         readings = (
             self._logged_on(_days_between(affected, time, time + window))
             .where(~is_storm)

@@ -56,7 +56,8 @@ def test_restated_weather_equals_a_fresh_build_under_the_corrected_map(spark, od
     first = {"INSIDE": "48001", "SECOND": "48001", "HOLE": "48003", "FAR": "48005", "GAP": "48007"}
     corrected = {**first, "SECOND": "48003", "CORNER": "48001"}
     del corrected["FAR"]
-    maps = [frame(spark, m.items(), station_id="string", fips_code="string") for m in (first, corrected)]
+    layout = {"station_id": "string", "fips_code": "string"}
+    maps = [frame(spark, placed.items(), **layout) for placed in (first, corrected)]
     job = RestatedWeather(odd, str(tmp_path))
     assert job.apply(maps[0]).reports == {"station_map": [(5, 4)]}
     with stopped_before_publishing(job.table.path):
@@ -65,8 +66,8 @@ def test_restated_weather_equals_a_fresh_build_under_the_corrected_map(spark, od
     assert_same_rows(restated.drop("restated"), odd.with_stored_map(maps[1]).weather)
 
     key = "station_id", "fips_code", "date"
-    before, after = (set(with_real_dates(odd.observed_days(m)).select(*key).collect()) for m in maps)
-    changed = {day[1:] for day in before ^ after}
+    before, after = (with_real_dates(odd.observed_days(m)).select(*key).collect() for m in maps)
+    changed = {day[1:] for day in set(before) ^ set(after)}
     assert all(row.restated == (row[:2] in changed) for row in restated.collect())
     job.apply(maps[1])
     assert job.table.folders() == folders

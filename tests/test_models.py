@@ -135,13 +135,13 @@ def test_importance_equals_a_direct_computation_and_ranks_no_controls(spark, gen
 def test_the_scorecard_gives_each_model_its_own_figures(spark, generated_dir, features, risk):
     card = models.model_scorecard(spark, generated_dir).collect()
     card = {(row.model, row.metric): (row.value, row.held_out_rows) for row in card}
-    risks, forecasts, peaks = map(
+    risks, ahead, peaks = map(
         _by_day, (risk.held_out_scores(), next_day_outage(features), peak_size(features))
     )
     rmse = np.sqrt(np.mean((peaks.log_peak - peaks.predicted_log_peak) ** 2))
     expected = [
         ("significant_outage", "roc_auc", _auc(risks.label, risks.risk), risks),
-        ("next_day_outage", "roc_auc", _auc(forecasts.outage_flag, forecasts.probability), forecasts),
+        ("next_day_outage", "roc_auc", _auc(ahead.outage_flag, ahead.probability), ahead),
         ("peak_size", "rmse", rmse, peaks),
     ]
     for model, metric, value, rows in expected:

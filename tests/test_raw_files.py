@@ -59,7 +59,7 @@ def test_one_file_may_mix_iso_and_month_first_times(spark, tmp_path):
         "12/31/99 23:45": datetime(2099, 12, 31, 23, 45),
         "01/06/14 0:15:59": datetime(2014, 1, 6, 0, 15, 59),
         "1/6/2014": datetime(2014, 1, 6),
-        **dict.fromkeys(["2/30/2014 0:15", "13/1/14 0:15", "1/6/14 24:00", "1/6/014 0:15", "unknown"]),
+        **dict.fromkeys(["2/30/2014 0:15", "13/1/14 0:15", "1/6/14 24:00", "1/6/014 0:15", "n/a"]),
     }
     lines = [[*_line(1, text)[:4], text] for text in times]
     write_csv(tmp_path / "eaglei_outages_2014.csv", [HEADER, *lines])

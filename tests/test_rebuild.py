@@ -87,7 +87,7 @@ def _small_study(spark, folder, count=11) -> Datasets:
             observation(2, "A", "TMAX", 100, day="20140231"),
             observation(3, "Z", "TMAX", 100, day="never"),
         ],
-        "storm_events": [storm(1, "06-JAN-14 10:00:00"), storm(2, None), storm(3, "x", state="OHIO")],
+        "storm_events": [storm(1, "06-JAN-14 10:00:00"), storm(2, None), storm(3, "x", state="")],
         "station_catalog": [(1, catalog_line("A", 30, -100))],
         "county_centroids": [("48001", "Alpha", 30.0, -100.0)],
     }
@@ -108,7 +108,8 @@ def test_a_new_primary_map_or_a_finished_run_starts_afresh(spark, tmp_path):
     rebuild(data, output, stop_after=builds.STATION_MAP)
     given = frame(spark, [("A", 30.0, -100.0, "48009", "Delta")], **schemas.STATION_MAPPING)
     rebuild(Datasets(data.inputs, data.study, given), output)
-    assert StoredTable(spark, f"{output}/{builds.COUNTY_WEATHER}").read().first().fips_code == "48009"
+    weather = StoredTable(spark, f"{output}/{builds.COUNTY_WEATHER}").read()
+    assert weather.first().fips_code == "48009"
     finished = placed.folders()
     rebuild(Datasets(data.inputs, data.study, given), output, stop_after=builds.STATION_MAP)
     assert placed.folders() != finished
@@ -116,8 +117,9 @@ def test_a_new_primary_map_or_a_finished_run_starts_afresh(spark, tmp_path):
 
 def test_every_raw_record_is_accounted_for(spark, tmp_path):
     data = _small_study(spark, tmp_path / "raw")
-    times = {"outage": (0, 15), "storm": (10, 0), "weather": (0, 0)}
-    expected = [(s, 2014, 3, 2, 1, 1, 1, *[datetime(2014, 1, 6, *at)] * 2) for s, at in times.items()]
+    clocks = {"outage": (0, 15), "storm": (10, 0), "weather": (0, 0)}
+    times = {source: datetime(2014, 1, 6, *clock) for source, clock in clocks.items()}
+    expected = [(source, 2014, 3, 2, 1, 1, 1, time, time) for source, time in times.items()]
     assert sorted(ingest_yearly_files(data, str(tmp_path)).reports["files"]) == expected
     jobs = builds.build_outage_panel, builds.build_storms, builds.build_weather
     assert [job(data, f"{tmp_path}/out").reports["files"][0] for job in jobs] == expected

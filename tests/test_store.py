@@ -90,7 +90,8 @@ def test_an_export_is_sorted_across_pieces_and_replaces_the_last(spark, tmp_path
 
 
 def _county_days(spark, years):
-    return frame(spark, [("48001", date(year, 5, 1)) for year in years], fips_code="string", date="date")
+    rows = [("48001", date(year, 5, 1)) for year in years]
+    return frame(spark, rows, fips_code="string", date="date")
 
 
 def test_reading_one_year_of_a_daily_table_opens_only_its_files(spark, tmp_path):

@@ -67,9 +67,12 @@ def test_sensitivity_is_the_least_squares_fit(spark):
     rng = np.random.default_rng(1)
     rain, wind = rng.random((2, 40)) * 10
     peaks = (2 * rain + wind + rng.random(40) * 9).astype(int)
-    weather = _weather(spark, prcp=rain, awnd=wind).union(_weather(spark, "b", prcp=rain, awnd=2 * rain))
-    fitted, collinear = sorted(hazards.weather_sensitivity(_panel(spark, a=peaks, b=peaks), weather).collect())
-    slopes, (residual,), *_ = np.linalg.lstsq(np.column_stack([np.ones(40), rain, wind]), peaks / 100)
+    weather = _weather(spark, prcp=rain, awnd=wind)
+    weather = weather.union(_weather(spark, "b", prcp=rain, awnd=2 * rain))
+    fits = hazards.weather_sensitivity(_panel(spark, a=peaks, b=peaks), weather)
+    fitted, collinear = sorted(fits.collect())
+    design = np.column_stack([np.ones(40), rain, wind])
+    slopes, (residual,), *_ = np.linalg.lstsq(design, peaks / 100)
     assert fitted[1:] == pytest.approx((40, *slopes, 1 - residual / 40 / np.var(peaks / 100)))
     assert collinear == ("b", 40, None, None, None, None)
 
@@ -191,7 +194,8 @@ def test_coupling_is_the_correlation_of_the_whole_series(spark):
 def test_hours_are_scaled_only_by_a_usable_bound_of_their_own_year(spark):
     bounds = {"coverage_min": "double", "coverage_max": "double"}
     coverage = frame(spark, [(2021, 0.0, 0.5), (2022, 0.5, math.inf)], year="int", **bounds)
-    hours = calendar.coverage_scaled_hours(_readings(spark, a=[10, -2]), coverage, range(2020, 2023))
+    readings = _readings(spark, a=[10, -2])
+    hours = calendar.coverage_scaled_hours(readings, coverage, range(2020, 2023))
     assert sorted(hours.drop(*bounds).collect()) == [
         (2020, 0.0, None, None),
         (2021, 2.0, 4.0, None),
@@ -208,7 +212,7 @@ def test_a_spell_needs_three_extreme_days_in_a_row(spark):
 
 def test_a_station_is_compared_with_the_median_of_the_others(spark):
     days = [{"p": 1, "q": 1, "r": 4, "s": 9}, {"p": 0, "q": 2, "r": 8}, {"p": 5, "q": math.inf}]
-    rows = [(name, "a", _day(i), value) for i, day in enumerate(days) for name, value in day.items()]
+    rows = [(name, "a", _day(i), day[name]) for i, day in enumerate(days) for name in day]
     layout = {"station_id": "string", "fips_code": "string", "date": "date", "tmax": "double"}
     audit = station_bias(frame(spark, [*rows, ("t", "b", _day(0), 3)], **layout), ["TMAX"])
     assert sorted(audit.drop("element", "fips_code").collect()) == [
