@@ -15,8 +15,9 @@ from gridlapse.llm.decontamination import drop_contaminated
 from gridlapse.llm.language import identify_language, train_language_model
 from gridlapse.llm.pii import pseudonymize
 from gridlapse.llm.simhash import SimHash, drop_near_duplicates
-from gridlapse.llm.tables import in_fold, read_table, stored
+from gridlapse.llm.tables import read_table
 from gridlapse.llm.tokenization import Tokenizer
+from gridlapse.runtime import stored
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -24,11 +25,11 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter, or that no language of the corpus clearly explains.
 
-    The languages are learned from the `lang` of two thirds of the ids. If none has one, there is
+    The languages are learned from the documents that have a `lang`. If none has one, there is
     nothing to judge by, and every text with a letter stays.
     """
     vocabulary = settings.tokenizer_file(settings.MULTILINGUAL_VOCABULARY)
-    model = train_language_model(docs.where(~in_fold(3, 1)), vocabulary)
+    model = train_language_model(docs, vocabulary)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     identified = identify_language(_text_and_row(docs), model)
@@ -49,7 +50,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put pseudonyms in place of personal data. Texts keep their length, so `n_chars` holds."""
     rewritten = pseudonymize(_text_and_row(docs), settings.pseudonym_key(spark))
-    return rewritten.withColumn("row", F.col("row").withField("text", F.col("text"))).select("row.*")
+    row = F.col("row").withField("text", F.col("text"))
+    return rewritten.select(row.alias("row")).select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +60,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def _text_and_row(docs: DataFrame) -> DataFrame:
-    """The text, and the whole row in a struct, where an operator's new columns cannot replace any."""
+    """The text, and the whole row in a struct, safe from the columns that an operator adds."""
     return docs.select("text", F.struct("*").alias("row"))
 
 
@@ -72,7 +74,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder and read back."""
+    """Apply the stages to `documents`. Each result is stored in the shared folder and reread."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
