@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import string
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column
@@ -42,23 +43,35 @@ class Feistel:
         return let(halves, lambda done: done["high"] * low_size + done["low"])
 
     def characters(self, text: Column, tweak: Column) -> Column:
-        """Permute the texts of up to 64 characters that have ASCII letters and digits in the same
-        places. Case and all other characters stay, and case does not affect the letters chosen."""
+        """Permute the texts that have ASCII letters and digits in the same places, 64 at a time.
+
+        Case and all other characters stay, and case does not affect the letters chosen.
+        """
 
         def shift(half: Column, other: Column, step: Column, _: None) -> Column:
             digest = self._digest(tweak, step, F.lower(F.array_join(other, "")))
             return let(digest, lambda pad: F.transform(half, lambda c, at: self._turn(c, pad, at)))
 
-        letters = F.regexp_extract_all(text, F.lit("."), 0)
-        middle = quotient(F.length(text), 2).cast("int")
-        halves = self._run(F.slice(letters, 1, middle), F.slice(letters, middle + 1, 32), shift)
-        return let(halves, lambda done: F.concat_ws("", done["high"], done["low"]))
+        def permute(block: Column) -> Column:
+            letters, middle = F.split(block, ""), quotient(F.length(block), 2).cast("int")
+            halves = self._run(F.slice(letters, 1, middle), F.slice(letters, middle + 1, 32), shift)
+            return let(halves, lambda done: F.concat_ws("", done["high"], done["low"]))
+
+        blocks = F.regexp_extract_all(text, F.lit("(?s).{1,64}"), 0)
+        return F.array_join(F.transform(blocks, permute), "")
 
     @property
     def _sign(self) -> int:
         return -1 if self.inverse else 1
 
-    def _run(self, high: Column, low: Column, shift, high_size=None, low_size=None) -> Column:
+    def _run(
+        self,
+        high: Column,
+        low: Column,
+        shift: Callable[..., Column],
+        high_size: Column | int | None = None,
+        low_size: Column | int | None = None,
+    ) -> Column:
         def pair(high: Column, low: Column) -> Column:
             return F.struct(high.alias("high"), low.alias("low"))
 

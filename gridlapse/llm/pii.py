@@ -28,9 +28,10 @@ def pseudonymize(documents: DataFrame, key: str) -> DataFrame:
     """Replace the personal data in `text`, and list each `kind` and new `value` in `pii`.
 
     The kinds are card, phone and US social security numbers, IPv4 addresses, dates from 1900 to
-    2099, and the part of an e-mail address before the @. Values that fail their check stay, as does
-    every other character, so a text keeps its length. Like any permutation, this may by rare chance
-    map a value to itself. Whoever has `key`, or the query plan, can `restore` the values.
+    2099, the part of an e-mail address before the @, and passwords and access keys. Values that
+    fail their check stay, as does every other character, so a text keeps its length. Like any
+    permutation, this may by rare chance map a value to itself. Whoever has `key`, or the query
+    plan, can `restore` the values.
 
     Each row is rewritten whole and on its own, so repeated rows repeat and other columns may be
     null. A null or empty text stays as it is, with no `pii`. A column `pii` is replaced, and an
@@ -54,8 +55,8 @@ def _padded(number: Column, width: Column | int) -> Column:
 
 def _in_layout(value: Column, digits: Column) -> Column:
     """`value` with its digits replaced, in order, by `digits`; null if these are."""
-    between = F.split(value, r"\d")
-    merged = F.zip_with(between, F.split(digits, ""), lambda gap, digit: F.concat_ws("", gap, digit))
+    gaps = F.split(value, r"\d")
+    merged = F.zip_with(gaps, F.split(digits, ""), lambda gap, digit: F.concat_ws("", gap, digit))
     return F.array_join(merged, "")
 
 
@@ -157,7 +158,8 @@ def _date(value: Column, cipher: Feistel) -> Column:
     digits = _digits(value)
 
     def in_own_layout(convert: Callable[[str], Column]) -> Column:
-        return F.coalesce(*[F.when(value.rlike(start), convert(layouts[start])) for start in layouts])
+        cases = [F.when(value.rlike(start), convert(layout)) for start, layout in layouts.items()]
+        return F.coalesce(*cases)
 
     def read(layout: str) -> Column:
         fields = [F.substring(digits, layout.index(f) + 1, len(f)) for f in ("yyyy", "MM", "dd")]
@@ -180,6 +182,13 @@ def _email(value: Column, cipher: Feistel) -> Column:
     return F.concat(cipher.characters(mailbox, F.lower(domain)), F.lit("@"), domain)
 
 
+def _credential(value: Column, cipher: Feistel) -> Column:
+    """Keep the name or prefix that announces the secret."""
+    announcement = F.regexp_extract(value, f"^(?:{_SECRET_NAME}|{_ACCESS_KEY_PREFIX})", 0)
+    secret = F.substr(value, F.length(announcement) + 1)
+    return F.concat(announcement, cipher.characters(secret, F.lit("credential")))
+
+
 class _Format(NamedTuple):
     """A kind of value, its pattern, and its pseudonym, which is null where the check fails."""
 
@@ -195,6 +204,13 @@ def _number(pattern: str) -> str:
 
 _MAILBOX = r"[\p{L}\d._%+-]"
 _EMAIL = rf"(?<!{_MAILBOX}){_MAILBOX}{{1,64}}+@(?:[\p{{L}}\d-]{{1,63}}\.){{1,8}}\p{{L}}{{2,63}}"
+_SECRET_NAME = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
+_ACCESS_KEY_PREFIX = "A[KS]IA"
+# A named secret must mix letters and digits, which tells it from the next word of a sentence.
+_CREDENTIAL = (
+    rf"{_SECRET_NAME}(?=[\w+/-]*?\d)(?=[\w+/-]*?[A-Za-z])[\w+/-]{{8,}}+(?!{_MAILBOX}{{0,64}}@)"
+    rf"|(?<!\w){_ACCESS_KEY_PREFIX}[0-9A-Z]{{16}}(?!\w)"
+)
 _CARD = _number(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}")
 _SSN = _number(r"\d{3}-\d\d-\d{4}")
 _IPV4 = _number(r"\d{1,3}(?:\.\d{1,3}){3}")
@@ -207,8 +223,8 @@ _NEXT_VALUE = rf" (?:{_CARD}(?! \d{{4}}\b)|{_SSN}|{_DATE}|{_NORTH_AMERICAN_PHONE
 _INTERNATIONAL_PHONE = _number(
     rf"\+[2-9](?:[ ()-]{{0,2}}\d){{7}}(?:(?!{_NEXT_VALUE})[ ()-]{{0,2}}\d){{0,7}}"
 )
-_FORMATS = (
-    _Format("email", _EMAIL, _email),
+_WORDS = (_Format("email", _EMAIL, _email), _Format("credential", _CREDENTIAL, _credential))
+_NUMBERS = (
     _Format("card", _CARD, _card),
     _Format("phone", _NORTH_AMERICAN_PHONE, _north_american_phone),
     _Format("phone", _INTERNATIONAL_PHONE, _international_phone),
@@ -216,8 +232,10 @@ _FORMATS = (
     _Format("ipv4", _IPV4, _ipv4),
     _Format("date", _DATE, _date),
 )
-# All but the first format start with one of a few characters, which spares most places six tries.
-_CANDIDATE = rf"{_FORMATS[0].pattern}|(?=[\d(+])(?:{'|'.join(f.pattern for f in _FORMATS[1:])})"
+# Numbers start with one of a few characters, which spares most places six tries.
+_ANY_NUMBER = rf"(?=[\d(+])(?:{'|'.join(number.pattern for number in _NUMBERS)})"
+_CANDIDATE = f"{_EMAIL}|{_CREDENTIAL}|{_ANY_NUMBER}"
+_HINT = rf"[\d@]|{_ACCESS_KEY_PREFIX}"
 
 
 def _rewrite(documents: DataFrame, cipher: Feistel) -> DataFrame:
@@ -227,7 +245,7 @@ def _rewrite(documents: DataFrame, cipher: Feistel) -> DataFrame:
 
     def finding(value: Column) -> Column:
         found = F.lit(None)
-        for kind, pattern, pseudonym in reversed(_FORMATS):
+        for kind, pattern, pseudonym in reversed(_WORDS + _NUMBERS):
             made = F.struct(F.lit(kind).alias("kind"), pseudonym(value, cipher).alias("value"))
             found = F.when(value.rlike(f"^(?:{pattern})$"), made).otherwise(found)
         return found
@@ -240,7 +258,7 @@ def _rewrite(documents: DataFrame, cipher: Feistel) -> DataFrame:
             F.filter(findings, lambda found: found["value"].isNotNull()).alias("pii"),
         )
 
-    candidates = F.when(text.rlike(r"[\d@]"), F.regexp_extract_all(text, F.lit(_CANDIDATE), 0))
+    candidates = F.when(text.rlike(_HINT), F.regexp_extract_all(text, F.lit(_CANDIDATE), 0))
     result = let(
         F.coalesce(candidates, F.array()),
         lambda values: let(F.transform(values, finding), lambda found: rewritten(values, found)),

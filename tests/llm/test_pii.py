@@ -1,4 +1,4 @@
-"""All personal data here is made up for the tests, or a published test number."""
+"""All personal data and credentials here are made up for the tests, or published test values."""
 
 import ipaddress
 import re
@@ -25,13 +25,15 @@ VALID = {
     "ssn": ["123-45-6789", "001-01-0001", "899-99-9999", "667-01-0001"],
     "ipv4": ["192.0.2.14", "255.255.255.255", "10.0.99.100"],
     "date": ["2020-02-29", "02/29/2020", "29.02.2020", "1900/01/01", "2099-12-31"],
-    "email": ["ann.lee+7@example.com", "ANN.Lee+7@Example.com", "añil_" + "x" * 59 + "@example.org"],
+    "email": ["ann.lee+7@example.com", "ANN.Lee+7@Example.com", f"añil_{'x' * 59}@example.org"],
+    "credential": ["password=made4test", f'Token = "{"ab1-" * 40}', "AKIA" + "MADEUPFORTHETEST"],
 }
 VALUES = [value for values in VALID.values() for value in values]
 LOOK_ALIKES = (
     "4111111111111112 x4111111111111111 41111111111111111111 0.4111111111111111 "
     "000-12-3456 666-12-3456 900-12-3456 123-00-4567 123-45-0000 256.1.1.1 01.2.3.4 1.2.3.4.5 "
-    "2021-02-29 2020-13-01 1899-12-31 0000-00-00 31/12/2020 version 2.0. +12 @example.com a@b"
+    "2021-02-29 2020-13-01 1899-12-31 0000-00-00 31/12/2020 version 2.0. +12 @example.com a@b "
+    "password: forgotten token=12345678 AKIASHORT"
 )
 
 
@@ -42,7 +44,7 @@ def _passes_luhn(number: str) -> bool:
 
 @pytest.fixture(scope="module")
 def rows():
-    crowded = [" ".join(VALUES), "!!\n".join(VALUES * 20) + ".", "at 2020-02-29T10:00, é192.0.2.14"]
+    crowded = [" ".join(VALUES), "!!\n".join(VALUES * 20) + ".", "2020-02-29T10:00, é192.0.2.14"]
     return [*enumerate([*VALUES, *crowded, LOOK_ALIKES]), *odd_documents()]
 
 
@@ -84,6 +86,7 @@ def test_equal_values_stay_linked_across_layouts_and_documents(pseudonym):
 
 def test_look_alikes_and_other_text_stay(rows, rewritten):
     untouched = len(VALUES) + 3
+    assert len(rewritten[untouched - 1]["pii"]) == 2
     assert [tuple(row.values()) for row in rewritten[untouched:]] == [
         (*row, []) for row in rows[untouched:]
     ]
