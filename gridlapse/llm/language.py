@@ -1,8 +1,9 @@
 """Language identification by unigram models that sum over all segmentations.
 
-Every language gives its own probabilities to the pieces of one fixed, public, byte-level vocabulary.
-The likelihood of a word is the sum over all ways to cut it into pieces, from the forward algorithm.
-The probabilities are fitted by expectation-maximisation on the corpus's word counts.
+Every language gives its own probabilities to the pieces of one fixed, public, byte-level
+vocabulary. The likelihood of a word is the sum over all ways to cut it into pieces, from the
+forward algorithm. The probabilities are fitted by expectation-maximisation on the corpus's word
+counts.
 """
 
 from __future__ import annotations
@@ -21,14 +22,16 @@ from gridlapse.llm.arrays import segment_sums, struct_of
 from gridlapse.llm.columns import with_fields
 from gridlapse.llm.lattice import PieceTrie
 from gridlapse.llm.piece_model import read_ranks
-from gridlapse.llm.tables import stored
 from gridlapse.llm.tasks import map_slices, per_text
 from gridlapse.llm.words import enclosed, lower_case_words
+from gridlapse.runtime import stored
 
 UNDETERMINED = "und"
 
 _SLICE_BYTES = 8 << 20
 _SCORED_BYTES = 64 << 20
+# A longer run of letters is scored as several words, which bounds the steps of the forward pass.
+_LONGEST_WORD_BYTES = 1024
 # The share of each language's probability that is spread evenly over all pieces.
 _SMOOTHING = 0.001
 
@@ -54,7 +57,7 @@ def train_language_model(
     if not all(bytes([byte]) in ranks for byte in range(256)):
         raise ValueError("the vocabulary must hold every single byte")
     labelled = documents.select("lang", "text").where(F.col("lang").isNotNull())
-    counts = map_slices(labelled, _count_words, "lang string, word string, n bigint", _SLICE_BYTES)
+    counts = map_slices(labelled, _count_words, "lang string, word binary, n bigint", _SLICE_BYTES)
     counts = stored(counts.groupBy("lang", "word").agg(F.sum("n").alias("n")), "word-counts")
 
     languages = tuple(sorted(row.lang for row in counts.select("lang").distinct().collect()))
@@ -88,9 +91,9 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     """Word numbers, the distinct words after a space as the vocabulary has them, and offsets."""
-    words = lower_case_words(texts, digits=False)
+    words = lower_case_words(texts, digits=False).cut_to(_LONGEST_WORD_BYTES)
     numbers, distinct = words.encoded()
-    return numbers, enclosed(" ", distinct, ""), words.offsets
+    return numbers, enclosed(" ", distinct, "").cast(pa.binary()), words.offsets
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from gridlapse.llm.arrays import bytes_of, from_bytes
+from gridlapse.llm.arrays import bytes_of, from_bytes, offsets_of, owners
 
 _NON_ASCII = np.arange(256) >= 0x80
 _NOT_WHITESPACE = ~np.isin(np.arange(256), list(string.whitespace.encode()))
@@ -30,6 +30,16 @@ class Words(NamedTuple):
     offsets: np.ndarray
     text_offsets: np.ndarray
 
+    def cut_to(self, longest: int) -> Words:
+        """The same words, with those of more than `longest` bytes cut into several."""
+        if (self.ends - self.starts <= longest).all():
+            return self
+        parts = offsets_of(-((self.starts - self.ends) // longest))
+        word = owners(parts)
+        starts = self.starts[word] + (np.arange(len(word)) - parts[word]) * longest
+        ends = np.minimum(starts + longest, self.ends[word])
+        return self._replace(starts=starts, ends=ends, offsets=parts[self.offsets])
+
     def encoded(self) -> tuple[np.ndarray, pa.Array]:
         """The number of each word among the distinct words, and those.
 

@@ -73,6 +73,11 @@ def test_texts_without_letters_are_undetermined_and_foreign_ones_score_low(spark
     assert foreign[0] in LANGUAGES and foreign[1] < 0.01
 
 
+def test_the_whole_of_a_text_without_spaces_counts(spark, model):
+    unbroken = prose(1, 2000, LANGUAGES["aa"]) + prose(2, 100_000, LANGUAGES["cc"])
+    assert _identify(spark, [unbroken.replace(" ", "")], model)[0][0] == "cc"
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     twins = _train(spark, [(prose(1, 50), "zz"), (prose(1, 50), "yy")])
     assert _identify(spark, [prose(1, 20)], twins) == [("yy", pytest.approx(0.5))]
