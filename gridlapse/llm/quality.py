@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from gridlapse.llm import arrays
 from gridlapse.llm.columns import with_fields
-from gridlapse.llm.tables import labelled_examples, stored
+from gridlapse.llm.tables import labelled_examples
 from gridlapse.llm.tasks import per_text, plain_texts, ship_package, slices
 from gridlapse.llm.words import digests, enclosed, split_on_whitespace
+from gridlapse.runtime import stored
 
 _CLASSES = 2
 _END_MARK = 0
@@ -34,7 +35,8 @@ class Training:
     """The shape of the model and its training schedule.
 
     At most `max_examples` labelled documents are learned from. They are dealt into shards of about
-    `shard_bytes`. In each of `stints` Spark jobs, a shard runs whole epochs of at least `steps` steps.
+    `shard_bytes`. In each of `stints` Spark jobs, a shard runs whole epochs of at least `steps`
+    steps.
     """
 
     max_examples: int = 20_000
@@ -73,15 +75,16 @@ def train_quality_model(
     example, the model scores every text 0.5.
     """
     ship_package(documents.sparkSession)
-    examples = stored(labelled_examples(documents, labels, label, training.max_examples), "examples")
-    size = examples.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    sharded = examples.withColumn("shard", F.pmod(F.xxhash64("text"), size // training.shard_bytes + 1))
+    examples = labelled_examples(documents, labels, label, training.max_examples)
+    examples = stored(examples.drop("doc_id"), "examples")
+    n_examples, size = examples.select(F.count("*"), F.sum(F.octet_length("text"))).first()
+    n_shards = (size or 0) // training.shard_bytes + 1
+    sharded = examples.withColumn("shard", F.pmod(F.xxhash64("text"), n_shards))
 
     parameters = np.zeros((2**training.hash_bits + _CLASSES, training.dimensions), np.float32)
     model = QualityModel(training, parameters)
     model.output[:] = np.random.default_rng(training.seed).normal(size=model.output.shape)
     model.output[:] /= np.sqrt(training.dimensions)
-    n_examples = examples.count()
     for stint in range(training.stints):
         model = _train_stint(model, sharded, stint, n_examples)
     return model
@@ -132,7 +135,7 @@ def _features(texts: pa.Array, training: Training) -> _Features:
     previous = np.append(np.uint64(0), word_hashes[numbers, 1])
     previous[words.offsets] = 0
     pairs = previous[:-1] ^ word_hashes[numbers, 0] * arrays.MULTIPLIER
-    # All pairs of a word with itself are one feature, so stuttering is learned for unseen words too.
+    # All pairs of a word with itself are one feature, so stuttering shows in unseen words too.
     pairs[previous[:-1] == word_hashes[numbers, 1]] = 1
 
     marked = enclosed(" ", distinct, " ")
@@ -158,13 +161,16 @@ def _bags(texts: pa.Array, training: Training) -> Iterator[tuple[np.ndarray, np.
         sizes = np.diff(features.subword_offsets)
         for start, stop in zip(features.offsets, features.offsets[1:]):
             words = features.words[start:stop]
-            subwords = features.subwords[arrays.ranges(features.subword_offsets[words], sizes[words])]
-            bag = np.concatenate([subwords, features.pairs[start:stop], [_END_MARK]], dtype=np.int32)
+            subwords = arrays.ranges(features.subword_offsets[words], sizes[words])
+            parts = features.subwords[subwords], features.pairs[start:stop], [_END_MARK]
+            bag = np.concatenate(parts, dtype=np.int32)
             buckets, counts = np.unique(bag, return_counts=True)
             yield buckets, (counts / len(bag)).astype(np.float32)
 
 
-def _train_stint(model: QualityModel, sharded: DataFrame, stint: int, n_examples: int) -> QualityModel:
+def _train_stint(
+    model: QualityModel, sharded: DataFrame, stint: int, n_examples: int
+) -> QualityModel:
     """Descend on every shard from `model`, and move it by the weighted mean of their changes."""
     shared = sharded.sparkSession.sparkContext.broadcast(model)
     axes = [f"axis_{axis}" for axis in range(model.training.dimensions)]
@@ -185,12 +191,13 @@ def _train_stint(model: QualityModel, sharded: DataFrame, stint: int, n_examples
 
 
 def _descend(start: QualityModel, examples: pa.Table, stint: int) -> np.ndarray:
-    """The parameters after one stint on one shard, at a rate that falls linearly over all stints."""
+    """The parameters after one stint on one shard, at a rate that falls over all stints."""
     training = start.training
     model = QualityModel(training, start.parameters.copy())
     embeddings, output = model.embeddings, model.output
-    examples = examples.sort_by("doc_id")
-    bags, labels = list(_bags(plain_texts(examples["text"]), training)), examples["label"].to_numpy()
+    examples = examples.sort_by([("text", "ascending"), ("label", "ascending")])
+    bags = list(_bags(plain_texts(examples["text"]), training))
+    labels = examples["label"].to_numpy()
     random = np.random.default_rng([training.seed, stint, examples["shard"][0].as_py()])
     epochs = [random.permutation(len(bags)) for _ in range(-(-training.steps // len(bags)))]
     order = np.concatenate(epochs)

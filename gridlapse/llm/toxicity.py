@@ -1,12 +1,12 @@
 """Toxicity from the nearest labelled examples under exact TF-IDF cosine.
 
 A few words make a text toxic, and over all words its neighbours would merely share its topic. The
-vectors therefore span only the terms that the labels show to matter (Yang and Pedersen, 1997). Terms
-are words and word stems, so an unseen inflection of a slur is still found. The examples form a
-block-max inverted index, and the nearest ones vote by similarity.
+vectors therefore span only the terms that the labels show to matter (Yang and Pedersen, 1997).
+Terms are words and word stems, so an unseen inflection of a slur is still found. The examples form
+a block-max inverted index, and the nearest ones vote by similarity.
 
-A logistic curve turns a vote into a probability (Platt, 1999). It is fitted by cross-validation: each
-fold of the examples is voted on with the terms and the examples of the other folds only.
+A logistic curve turns a vote into a probability (Platt, 1999). It is fitted by cross-validation:
+each fold of the examples is voted on with the terms and the examples of the other folds only.
 """
 
 from __future__ import annotations
@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from gridlapse.llm import arrays
 from gridlapse.llm.block_max import BlockMaxIndex, Hits, SparseRows
 from gridlapse.llm.columns import with_fields
-from gridlapse.llm.tables import labelled_examples, stored
+from gridlapse.llm.tables import labelled_examples
 from gridlapse.llm.tasks import map_slices, per_text
 from gridlapse.llm.words import enclosed, lower_case_words
 from gridlapse.operators.frames import top_k
+from gridlapse.runtime import stored
 
 STEM_LENGTHS = (3, 4, 5, 6)
 
@@ -34,6 +35,8 @@ _FOLDS = 5
 _SLICE_BYTES = 2 << 20
 # The likelihood-ratio statistic that chance exceeds once in a thousand times.
 _LEAST_EVIDENCE = 10.83
+# A term adds nothing to an example in which another has this many times its evidence.
+_OVERSHADOWING = 3
 _RESULT = (
     "struct<score:double, predicted:int, terms:array<string>, "
     "neighbours:array<struct<example_id:bigint, label:int, similarity:double>>>"
@@ -56,7 +59,7 @@ class Neighbourhood:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The vector space, the indexed examples in id order, and the calibration curve."""
+    """The vector space, the indexed examples, and the calibration curve."""
 
     k: int
     vocabulary: pa.Array
@@ -88,7 +91,8 @@ def train_toxicity_model(
     ids, marks, folds, counts = _collect_examples(examples, terms)
 
     def indexed_without(fold: int) -> tuple[np.ndarray, SparseRows, BlockMaxIndex]:
-        chosen = np.isin(terms.to_pylist(), selections[fold])
+        evidence = np.array([selections[fold].get(term, 0.0) for term in terms.to_pylist()])
+        chosen = _not_overshadowed(evidence, counts.rows((marks == 1) & (folds != fold)))
         vectors = _unit_vectors(counts.only_columns(chosen), idf[chosen])
         numbers, others = _non_empty(vectors, folds != fold)
         return chosen, vectors, BlockMaxIndex(others.transposed(chosen.sum()), numbers)
@@ -105,16 +109,17 @@ def train_toxicity_model(
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, `predicted` (1 from 0.5 upwards), and the evidence: `terms` and `neighbours`.
 
-    Each neighbour has its `example_id`, `label` and `similarity`, nearest first, and the smaller id
-    wins a tie. A text without any of the model's terms, such as a null or empty one, has none, and
-    scores as such examples were labelled.
+    Each neighbour has its `example_id`, `label` and `similarity`, nearest first. Ties follow a hash
+    of the examples' texts. A text without any of the model's terms, such as a null or empty one,
+    has none, and scores as such examples were labelled.
 
     Each row is scored whole and on its own, so repeated rows repeat and other columns may be null.
     Columns of the four names are replaced, and an empty table stays empty.
     """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(model)
-    return with_fields(documents, per_text(spark, lambda texts: _judge(shared.value, texts), _RESULT))
+    verdict = per_text(spark, lambda texts: _judge(shared.value, texts), _RESULT)
+    return with_fields(documents, verdict)
 
 
 def _judge(model: ToxicityModel, texts: pa.Array) -> pa.Array:
@@ -124,15 +129,18 @@ def _judge(model: ToxicityModel, texts: pa.Array) -> pa.Array:
     neighbours = arrays.struct_of(
         example_id=model.example_ids[hits.ids], label=model.labels[hits.ids], similarity=hits.scores
     )
+    first_hits = np.searchsorted(hits.queries, np.arange(len(texts) + 1))
     return arrays.struct_of(
         score=scores,
         predicted=(scores >= 0.5).astype(np.int32),
         terms=arrays.lists_of(model.vocabulary.take(vectors.columns), vectors.offsets),
-        neighbours=arrays.lists_of(neighbours, np.searchsorted(hits.queries, range(len(texts) + 1))),
+        neighbours=arrays.lists_of(neighbours, first_hits),
     )
 
 
-def _term_counts(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[SparseRows, pa.Array]:
+def _term_counts(
+    texts: pa.Array, vocabulary: pa.Array | None = None
+) -> tuple[SparseRows, pa.Array]:
     """How often each text has each term of `vocabulary`, by default all their terms, and those."""
     words = lower_case_words(texts)
     numbers, distinct = words.encoded()
@@ -158,14 +166,15 @@ def _unit_vectors(counts: SparseRows, idf: np.ndarray) -> SparseRows:
     return counts._replace(weights=weights / norms[arrays.owners(counts.offsets)])
 
 
-def _select_terms(examples: DataFrame, settings: Neighbourhood) -> list[list[str]]:
-    """The terms that go with label 1 beyond chance: without each fold in turn, then with all."""
+def _select_terms(examples: DataFrame, settings: Neighbourhood) -> list[dict[str, float]]:
+    """The evidence for terms that go with label 1: without each fold in turn, then with all."""
 
     def count(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices:
             counts, terms = _term_counts(rows["text"])
             cell = (rows["fold"].to_numpy() * 2 + rows["label"].to_numpy()) << 32
-            keys, n = np.unique(cell[arrays.owners(counts.offsets)] | counts.columns, return_counts=True)
+            held = cell[arrays.owners(counts.offsets)] | counts.columns
+            keys, n = np.unique(held, return_counts=True)
             columns = [terms.take(keys & 0xFFFFFFFF), keys >> 33, keys >> 32 & 1, n]
             yield pa.record_batch(columns, names=["term", "fold", "label", "n"])
 
@@ -186,37 +195,57 @@ def _select_terms(examples: DataFrame, settings: Neighbourhood) -> list[list[str
     toxic, clean, all_toxic, all_clean = map(F.col, ["toxic", "clean", "all_toxic", "all_clean"])
     apart = log_likelihood(toxic, all_toxic) + log_likelihood(clean, all_clean)
     evidence = 2 * (apart - log_likelihood(toxic + clean, all_toxic + all_clean))
+    # More examples bring more terms that could pass by chance, so the bar rises with them.
+    bar = F.greatest(F.lit(_LEAST_EVIDENCE), 2 * F.log(all_toxic + all_clean))
+    counted = "term string, fold bigint, label bigint, n bigint"
     significant = (
-        map_slices(examples, count, "term string, fold bigint, label bigint, n bigint", _SLICE_BYTES)
+        map_slices(examples, count, counted, _SLICE_BYTES)
         .groupBy("term")
         .agg(F.array(*map(table_without, range(_FOLDS + 1))).alias("tables"))
         .select("term", F.inline("tables"))
         .where((toxic > 0) & (toxic * all_clean >= settings.min_lift * clean * all_toxic))
-        # More examples bring more terms that could pass by chance, so the bar rises with them.
-        .where(evidence >= F.greatest(F.lit(_LEAST_EVIDENCE), 2 * F.log(all_toxic + all_clean)))
+        .withColumn("evidence", evidence)
+        .where(F.col("evidence") >= bar)
     )
-    chosen = top_k(significant, settings.max_terms, [evidence.desc(), "term"], ["without"]).collect()
-    return [[row.term for row in chosen if row.without == fold] for fold in range(_FOLDS + 1)]
+    chosen = top_k(significant, settings.max_terms, [F.desc("evidence"), "term"], ["without"])
+    selections = [{} for _ in range(_FOLDS + 1)]
+    for row in chosen.collect():
+        selections[row.without][row.term] = row.evidence
+    return selections
+
+
+def _not_overshadowed(evidence: np.ndarray, toxic: SparseRows) -> np.ndarray:
+    """Marks the terms that are among the strongest in at least one toxic example.
+
+    The others only ever accompany a real insult: by chance, or in near copies of one toxic text.
+    """
+    example, own = arrays.owners(toxic.offsets), evidence[toxic.columns]
+    strongest = np.zeros(len(toxic.offsets))
+    np.maximum.at(strongest, example, own)
+    leading = toxic.columns[own * _OVERSHADOWING > strongest[example]]
+    return np.bincount(leading, minlength=len(evidence)) > 0
 
 
 def _collect_examples(
     examples: DataFrame, terms: pa.Array
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, SparseRows]:
-    """The ids, labels and folds of the examples in id order, and their counts of `terms`."""
+    """The ids, labels and folds of the examples in a fixed order, and their counts of `terms`."""
 
     def count(texts: pa.Array) -> pa.Array:
         offsets, columns, counts = _term_counts(texts, terms)[0]
         return arrays.lists_of(arrays.struct_of(term=columns, n=counts), offsets)
 
     counts = per_text(examples.sparkSession, count, "array<struct<term:bigint, n:bigint>>")
-    rows = examples.select("doc_id", "label", "fold", counts).toArrow().sort_by("doc_id")
-    *plain, listed = (column.combine_chunks() for column in rows.columns)
+    rows = examples.withColumns({"lot": F.xxhash64("text", "label"), "counts": counts})
+    rows = rows.drop("text").toArrow().sort_by("lot")
+    ids, marks, folds = (rows[name].to_numpy() for name in ("doc_id", "label", "fold"))
+    listed = rows["counts"].combine_chunks()
     entries = (field.to_numpy() for field in listed.flatten().flatten())
-    return *(column.to_numpy() for column in plain), SparseRows(arrays.list_offsets(listed), *entries)
+    return ids, marks, folds, SparseRows(arrays.list_offsets(listed), *entries)
 
 
 def _inverse_frequencies(documents: DataFrame, vocabulary: pa.Array) -> np.ndarray:
-    """The smoothed IDF of each term. One more counter, after those of the terms, counts the rows."""
+    """The smoothed IDF of each term. A last counter, after the terms, counts the rows."""
 
     def count(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         holders = np.zeros(len(vocabulary) + 1, np.int64)
@@ -246,7 +275,7 @@ def _nearest(
 
 
 def _votes(hits: Hits, labels: np.ndarray, n_texts: int) -> np.ndarray:
-    """The toxic share of the squared similarities. One added clean vote discounts far neighbours."""
+    """The toxic share of the squared similarities. An extra clean vote discounts far ones."""
     weights = hits.scores**2
     toxic = np.bincount(hits.queries, weights * labels[hits.ids], n_texts)
     return toxic / (1 + np.bincount(hits.queries, weights, n_texts))

@@ -51,9 +51,11 @@ def test_examples_are_bounded_unambiguous_and_distinct(spark):
     rows = [(1, "b"), (1, "a"), (2, "a"), (3, None), (4, "d"), (5, "e"), (6, "f"), (None, "g")]
     marks = [(1, 1), (1, 1), (2, 1), (3, 0), (4, 0), (4, 1), (5, None), (6, 0), (None, 1), (9, 1)]
     examples = labelled_examples(documents(spark, rows), _labels(spark, marks), "mark", 10)
-    assert sorted(examples.select("doc_id", "text", "label").collect()) == [(1, "a", 1), (6, "f", 0)]
+    found = examples.select("doc_id", "text", "label").collect()
+    assert sorted(found) == [(1, "a", 1), (6, "f", 0)]
     many = documents(spark, [(i, str(i)) for i in range(50)])
-    assert labelled_examples(many, _labels(spark, [(i, 1) for i in range(50)]), "mark", 7).count() == 7
+    all_labelled = _labels(spark, [(i, 1) for i in range(50)])
+    assert labelled_examples(many, all_labelled, "mark", 7).count() == 7
 
 
 def test_quality_is_learned_across_shards_whatever_the_partitioning(spark):
@@ -72,9 +74,7 @@ def test_quality_is_learned_across_shards_whatever_the_partitioning(spark):
 def test_unseen_inflections_of_insults_are_caught_and_scores_are_calibrated(abusive):
     *_, scored = abusive
     held_out = scored[LEARNED:]
-    assert all(row.predicted for row in held_out if row.doc_id % 5 == 0)
-    # One harmless word happens to stand in six toxic examples and no other, and is taken for a slur.
-    assert np.mean([row.predicted for row in held_out if row.doc_id % 5]) <= 0.02
+    assert [row.predicted for row in held_out] == [int(row.doc_id % 5 == 0) for row in held_out]
     assert np.mean([row.score for row in held_out]) == pytest.approx(0.2, abs=0.02)
 
 
@@ -92,7 +92,8 @@ def test_the_neighbours_are_the_nearest_by_brute_force(abusive):
     vectors = np.array([[c[t] and (1 + math.log(c[t])) * idf[t] for t in idf] for c in counts])
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     for row, cosines in zip(scored, (vectors @ vectors[:LEARNED].T).round(6), strict=True):
-        nearest = [i for i in np.argsort(-cosines, kind="stable")[: model.k] if cosines[i] > 0]
+        ranked = model.example_ids[np.argsort(-cosines[model.example_ids], kind="stable")]
+        nearest = [i for i in ranked[: model.k] if cosines[i] > 0]
         assert row.neighbours == [(i, int(i % 5 == 0), cosines[i]) for i in nearest]
         assert set(row.terms) == set(counts[row.doc_id])
 
