@@ -59,7 +59,8 @@ def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return np.empty(0, np.uint8), np.zeros(1, np.int64)
     wide = strings.type in (pa.large_string(), pa.large_binary())
     _, bounds, data = strings.buffers()
-    bounds = np.frombuffer(bounds, np.int64 if wide else np.int32, strings.offset + len(strings) + 1)
+    end = strings.offset + len(strings) + 1
+    bounds = np.frombuffer(bounds, np.int64 if wide else np.int32, end)
     offsets = bounds[strings.offset :].astype(np.int64)
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 

@@ -35,7 +35,7 @@ def lower_ascii(text: Column) -> Column:
 
 
 def document_key() -> Column:
-    """Tells documents apart even where `doc_id` is null or repeated, and sorts by id, nulls last."""
+    """Tells documents apart even if `doc_id` is null or repeated. Sorts by id, nulls last."""
     return F.struct(
         F.col("doc_id").isNull().alias("unnumbered"),
         F.col("doc_id").alias("doc_id"),

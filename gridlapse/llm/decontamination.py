@@ -12,11 +12,13 @@ only with its hashes under their ceilings. Candidates are then verified on the s
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gridlapse.llm.columns import document_key, indices, let
-from gridlapse.llm.tables import broadcast_if_small, filter_by_key, stored
+from gridlapse.llm.tables import filter_by_key
+from gridlapse.operators.frames import broadcast_if_small
+from gridlapse.runtime import stored
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -125,7 +127,7 @@ def _sketch_items(benchmark: DataFrame, shingle_words: int, threshold: float) ->
 
 
 def _candidates(
-    texts: DataFrame, items: DataFrame, partitions: list, widths: list[int]
+    texts: DataFrame, items: DataFrame, partitions: list[Row], widths: list[int]
 ) -> DataFrame:
     """Each document `key` and `item` that share enough min-hashes to be a match."""
 

@@ -1,8 +1,9 @@
 """All the ways to cut strings into the pieces of a vocabulary, as weighted acyclic automata.
 
-The vocabulary is compiled to a trie: a transducer that reads bytes and emits a piece on returning to
-its root. Composing it with a string gives the lattice of that string's segmentations. Its shortest
-path in the tropical semiring is the best one, and its total in the log semiring sums them all.
+The vocabulary is compiled to a trie: a transducer that reads bytes and emits a piece on returning
+to its root. Composing it with a string gives the lattice of that string's segmentations. Its
+shortest path in the tropical semiring is the best one, and its total in the log semiring sums them
+all.
 """
 
 from __future__ import annotations
@@ -97,9 +98,9 @@ class PieceTrie:
 class Lattice:
     """The segmentations of many strings, from arcs in order of length.
 
-    Where no arc spans a position, what follows is independent of what came before, so such stretches
-    all leave from node 0. Nodes are numbered by their distance from it. One array step then advances
-    every stretch by a byte, and the number of steps is that of the longest stretch.
+    Where no arc spans a position, what follows is independent of what came before, so such
+    stretches all leave from node 0. Nodes are numbered by their distance from it. One array step
+    then advances every stretch by a byte, and the number of steps is that of the longest stretch.
     """
 
     def __init__(self, arcs: list[Arcs], offsets: np.ndarray) -> None:
@@ -182,7 +183,7 @@ class Lattice:
         return np.searchsorted(self._offsets, self._position[self._finals]) - 1
 
     def _steps(self, backwards: bool = False) -> Iterator[tuple[slice, slice, np.ndarray]]:
-        """For each distance from the start: its nodes, their incoming arcs, and each one's first."""
+        """Per distance from the start: its nodes, their incoming arcs, and each one's first."""
         for low, high in map(sorted, pairwise(self._levels[:: -1 if backwards else 1].tolist())):
             first = self._first_arc[low : high + 1]
             yield slice(low, high), slice(first[0], first[-1]), first[:-1] - first[0]

@@ -1,9 +1,9 @@
 """Licence scans through a positional index of rare words, in Spark SQL functions only.
 
 One pass counts the documents that hold each licence word. Every template is then indexed under its
-words of highest IDF, with their offsets. In the second pass, each such word of a text proposes where
-its templates would start. A start on which two postings agree is scored, and kept if the key phrases
-are there. The index is as small as the template list, so no text is ever shuffled.
+words of highest IDF, with their offsets. In the second pass, each such word of a text proposes
+where its templates would start. A start on which two postings agree is scored, and kept if the key
+phrases are there. The index is as small as the template list, so no text is ever shuffled.
 """
 
 from __future__ import annotations

@@ -62,7 +62,8 @@ def read_piece_model(path: str) -> PieceModel:
         )
         for entry in entries
     )
-    algorithm, spaces_as_suffix, escapes_spaces = trainer.get(3, 1), trainer.get(24), normalizer.get(5, 1)
+    algorithm, spaces_as_suffix = trainer.get(3, 1), trainer.get(24)
+    escapes_spaces = normalizer.get(5, 1)
     special = {Kind.USER_DEFINED, Kind.UNUSED} & {piece.kind for piece in pieces}
     if algorithm not in (1, 2) or spaces_as_suffix or not escapes_spaces or special:
         raise ValueError(f"{path} is not a plain unigram or BPE model")

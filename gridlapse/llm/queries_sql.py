@@ -69,7 +69,8 @@ scores AS (
     FROM postings q JOIN postings d USING (term), corpus
     WHERE q.doc_id % 20 = 0 GROUP BY 1, 2
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, doc_id))::INT AS rank,
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, doc_id))::INT AS rank,
        doc_id, score
 FROM scores QUALIFY rank <= 10
 """
@@ -89,7 +90,8 @@ removed AS (
     FROM (SELECT * FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY passage))
 )
 SELECT doc_id, count(word) AS n_words, count(goes) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (goes IS NULL), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (goes IS NULL), ''))
+           AS kept_sha256
 FROM documents LEFT JOIN words USING (doc_id) LEFT JOIN removed USING (doc_id, place)
 GROUP BY doc_id
 """

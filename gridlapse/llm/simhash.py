@@ -1,9 +1,9 @@
 """Near-duplicate documents by SimHash and pigeonhole blocks (Manku, Jain and Das Sarma, 2007).
 
-Cut into d + m blocks, two fingerprints within d bits agree on at least m whole blocks. Each distinct
-fingerprint is therefore filed under every choice of m blocks, and only those that meet in a bucket
-are compared. Copies share a fingerprint and so enter once. A crowded bucket is cut again by the same
-principle on the bits it has not fixed yet, which bounds every bucket and loses no link.
+Cut into d + m blocks, two fingerprints within d bits agree on at least m whole blocks. Each
+distinct fingerprint is therefore filed under every choice of m blocks, and only those that meet in
+a bucket are compared. Copies share a fingerprint and so enter once. A crowded bucket is cut again
+by the same principle on the bits it has not fixed yet, which bounds every bucket and loses no link.
 """
 
 from __future__ import annotations
@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 
 from gridlapse.llm.arrays import chunks, list_offsets, offsets_of, owners, ranges
 from gridlapse.llm.columns import document_key, indices, total
-from gridlapse.llm.tables import broadcast_if_small, filter_by_key, stored
+from gridlapse.llm.tables import filter_by_key
 from gridlapse.llm.tasks import per_text, ship_package
 from gridlapse.llm.words import split_on_whitespace
 from gridlapse.operators.components import connected_components
-from gridlapse.operators.frames import union_all
+from gridlapse.operators.frames import broadcast_if_small, union_all
+from gridlapse.runtime import stored
 
 _SEED = 42
 _SLICE_BYTES = 1 << 20
@@ -176,7 +177,9 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     return pa.array(np.packbits(majority, bitorder="little").view("<i8"))
 
 
-def _verified_links(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
+def _verified_links(
+    batches: Iterator[pa.RecordBatch], max_distance: int
+) -> Iterator[pa.RecordBatch]:
     """Compare the members of each bucket, and emit one edge per linked member, not one per pair."""
     for batch in batches:
         for part in chunks(list_offsets(batch["members"]), _MEMBERS_AT_ONCE):

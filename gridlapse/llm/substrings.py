@@ -10,8 +10,8 @@ The texts are shuffled once, into shards of bounded size, and read three times:
 2. They extend those anchors to the windows around them, and learn which began in a smaller id.
 3. They cut these windows out.
 
-No two occurrences are ever paired. A shard sends each distinct hash once, packed with its others for
-the same bucket, so a passage in a third of all documents costs one record per shard.
+No two occurrences are ever paired. A shard sends each distinct hash once, packed with its others
+for the same bucket, so a passage in a third of all documents costs one record per shard.
 """
 
 from __future__ import annotations
@@ -125,7 +125,7 @@ def _shared_anchors(messages: pa.Table) -> pa.Table:
 
 
 def _later_windows(messages: pa.Table) -> pa.Table:
-    """Send back the windows of a bucket that a smaller id has too. Negative buckets hold verdicts."""
+    """Send back a bucket's windows that a smaller id has too. Negative buckets hold verdicts."""
     if messages["bucket"][0].as_py() < 0:
         return messages
     windows, buckets, shards = _unpack(messages, _WINDOW)
@@ -174,7 +174,7 @@ class _Shard:
         return self._messages(keys.astype("<u4"), keys >> 32)
 
     def window_messages(self, replies: pa.Table) -> pa.Table:
-        """Each distinct window around a shared anchor, and verdicts on its repeats in this shard."""
+        """Each distinct window around a shared anchor, and verdicts on its repeats here."""
         anchors = self._shared_anchors(replies)
         around = _covered(self.size, np.maximum(anchors - self.period + 1, 0), anchors + 1)
         starts = self._starts(self.window_words)

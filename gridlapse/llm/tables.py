@@ -1,4 +1,4 @@
-"""The corpus tables, labelled examples, and intermediate tables that outlive an executor."""
+"""The corpus tables, and the ways to pick rows from them: by key, by fold and by label."""
 
 from __future__ import annotations
 
@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlapse.llm.columns import document_key, unused_name
-from gridlapse.operators.frames import fits_broadcast
-from gridlapse.runtime import scratch_folder
+from gridlapse.operators.frames import broadcast_if_small
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -21,19 +20,6 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{folder}/{table}.parquet")
 
 
-def stored(frame: DataFrame, purpose: str) -> DataFrame:
-    """Write `frame` as Parquet to a fresh place in the shared folder, and read it back."""
-    spark = frame.sparkSession
-    folder = scratch_folder(spark, purpose)
-    frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
-
-
-def broadcast_if_small(narrow: DataFrame) -> DataFrame:
-    """`narrow`, marked for broadcast if it is counted to be small. Otherwise joins shuffle it."""
-    return F.broadcast(narrow) if fits_broadcast(narrow) else narrow
-
-
 def filter_by_key(documents: DataFrame, keys: DataFrame, keep: bool) -> DataFrame:
     """The documents whose `document_key` is among the `key`s, or with `keep` off, all others."""
     name = unused_name(documents)
@@ -52,8 +38,8 @@ def labelled_examples(
     """The `doc_id`, `text` and 0/1 `label` of at most `max_examples` labelled documents.
 
     The sample depends on the ids alone. Rows with a null id, text or label teach nothing, and
-    neither do ids labelled both ways. Of several texts under one id, the first in sort order counts.
-    Copies with the same label count once, under their smallest id.
+    neither do ids labelled both ways. Of several texts under one id, the first in sort order
+    counts. Copies with the same label count once, under their smallest id.
     """
     sample = (
         labels.select("doc_id", F.col(label).cast("int").alias("label"))

@@ -208,7 +208,7 @@ class _MergeWeights:
         return np.array([np.inf, 1.0])[known & 1]
 
     def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Build both pieces side by side, and see that no merge across the seam ever comes first."""
+        """Build both pieces side by side, and see that no merge across the seam comes first."""
         apart, open_ = self._buildable[right], np.arange(len(left))
         i, j = np.zeros_like(left), np.zeros_like(right)
         while len(open_):

@@ -62,5 +62,6 @@ def test_dropping_spares_a_clean_text_under_the_same_id(spark):
 
 
 def test_an_empty_benchmark_leaves_everything_clean(spark):
-    found = find_contamination(documents(spark, [(1, prose(1, 9))]), documents(spark, [], "item_id"))
+    benchmark = documents(spark, [], "item_id")
+    found = find_contamination(documents(spark, [(1, prose(1, 9))]), benchmark)
     assert found.collect() == [(1, False, 0.0, [])]

@@ -44,7 +44,8 @@ def _toxicity(table):
 
 
 def _tokens(table):
-    return Tokenizer(table.sparkSession, settings.tokenizer_file(settings.PIECE_MODEL)).encode(table)
+    model = settings.tokenizer_file(settings.PIECE_MODEL)
+    return Tokenizer(table.sparkSession, model).encode(table)
 
 
 def _pseudonyms(table):

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from gridlapse.llm import queries, queries_sql
-from gridlapse.llm.tables import SCHEMAS, read_table, stored
+from gridlapse.llm.tables import SCHEMAS, read_table
+from gridlapse.runtime import stored
 from tests.comparing import assert_same_rows, run_sql
 from tests.llm.samples import ODD_TEXTS, prose, rows_of
 from tests.sample_tables import arrow_table
@@ -105,8 +106,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
 def test_without_language_labels_texts_with_letters_stay(spark, tmp_path):
     rows = [(i, text, None, None, None) for i, text in enumerate(["a", "1", None])]
     folder = _write_corpus(tmp_path, documents=rows)
-    kept = corpus_pipeline.keep_known_languages(spark, read_table(spark, folder, "documents"), folder)
-    assert kept.collect() == rows[:1]
+    docs = read_table(spark, folder, "documents")
+    assert corpus_pipeline.keep_known_languages(spark, docs, folder).collect() == rows[:1]
 
 
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):

@@ -32,7 +32,8 @@ def _brute_force(rows, queries, k, bm25):
 
     def score(terms, count):
         damping = bm25.k1 * (1 - bm25.b + bm25.b * count.total() / mean_length)
-        parts = (idf[t] * count[t] * (bm25.k1 + 1) / (count[t] + damping) for t in terms & count.keys())
+        shared = terms & count.keys()
+        parts = (idf[t] * count[t] * (bm25.k1 + 1) / (count[t] + damping) for t in shared)
         return round(math.fsum(parts), 6)
 
     for query_id, text in queries:

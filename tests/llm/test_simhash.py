@@ -24,7 +24,8 @@ def _fingerprint(text: str | None) -> int:
     words = (text or "").encode().lower().split()
     shingles = [words[i : i + 3] for i in range(max(len(words) - 2, bool(words)))]
     hashes = np.array([xxhash.xxh64_intdigest(b" ".join(s), 42) for s in shingles], np.uint64)
-    return _signed(sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes)))
+    majority = [bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes)]
+    return _signed(sum(1 << bit for bit in majority))
 
 
 def _close_pairs(fingerprints, distance):
@@ -43,7 +44,7 @@ def _groups(nodes, edges) -> dict:
 
 @pytest.fixture(scope="module")
 def rows():
-    """A text that drifts a word at a time, so that only a chain links its first and last version."""
+    """A text that drifts a word at a time, so that only a chain links its versions."""
     words, versions = prose(7, 900).split(), []
     for step in range(60):
         words[step * 15] = "changed"

@@ -50,7 +50,10 @@ def test_every_difference_occurs_in_a_cover(period, cover):
 def test_removal_equals_brute_force_however_the_rows_are_sharded(spark, width, shard_bytes):
     rows = _patchwork() + odd_documents()
     result = rows_of(remove_repeated_passages(documents(spark, rows), width, shard_bytes))
-    worded = [(i, tuple((text or "").encode().split()), *rest) for i, text, *rest in result.elements()]
+    worded = [
+        (doc_id, tuple((text or "").encode().split()), *figures)
+        for doc_id, text, *figures in result.elements()
+    ]
     assert Counter(worded) == Counter(_brute_force(rows, width))
 
 
