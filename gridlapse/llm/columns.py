@@ -50,8 +50,8 @@ def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
     """
     names = frame.select(struct).schema[0].dataType.names
     holder = unused_name(frame)
-    held = frame.withColumn(holder, F.explode(F.array(struct))).drop(*names)
-    return held.select("*", f"{holder}.*").drop(holder)
+    held = frame.withColumn(holder, F.explode(F.array(struct)))
+    return held.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
 
 
 def unused_name(frame: DataFrame) -> str:

@@ -81,7 +81,7 @@ def test_every_odd_row_gets_one_result_despite_clashing_names(crowded, operator)
     names = [name.lower() for name in result.column_names]
     assert len(set(names)) == len(names)
     assert Counter(result["doc_id"].to_pylist()) == Counter(i for i, _ in odd_documents())
-    assert not any(column.null_count for column in result.drop_columns("doc_id").columns[1:])
+    assert {name for name in result.column_names if result[name].null_count} <= {"doc_id", "text"}
     if operator in ADDING_COLUMNS:
         assert {name.lower() for name in CLASHING} <= set(names)
         assert set(result["a.b"].to_pylist() + result["row"].to_pylist()) == {"mine"}
