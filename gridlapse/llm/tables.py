@@ -9,15 +9,22 @@ from gridlapse.llm.columns import document_key, unused_name
 from gridlapse.operators.frames import broadcast_if_small
 
 SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "benchmark": "item_id bigint, text string",
-    "labels": "doc_id bigint, quality int, toxic int",
+    "documents": {
+        "doc_id": "bigint",
+        "text": "string",
+        "lang": "string",
+        "source": "string",
+        "n_chars": "bigint",
+    },
+    "benchmark": {"item_id": "bigint", "text": "string"},
+    "labels": {"doc_id": "bigint", "quality": "int", "toxic": "int"},
 }
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The table `<folder>/<table>.parquet` with its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{folder}/{table}.parquet")
+    """The declared columns of `<folder>/<table>.parquet`, cast to their declared types."""
+    columns = [F.col(name).cast(kind) for name, kind in SCHEMAS[table].items()]
+    return spark.read.parquet(f"{folder}/{table}.parquet").select(*columns)
 
 
 def filter_by_key(documents: DataFrame, keys: DataFrame, keep: bool) -> DataFrame:

@@ -16,8 +16,7 @@ from tests.sample_tables import arrow_table
 
 
 def _write_corpus(folder, **rows) -> str:
-    for table, schema in SCHEMAS.items():
-        layout = dict(column.split() for column in schema.split(", "))
+    for table, layout in SCHEMAS.items():
         pq.write_table(arrow_table(layout, rows.get(table, ())), folder / f"{table}.parquet")
     return str(folder)
 
