@@ -10,20 +10,22 @@ that test runs on arrays, for several queries at once, in place of one cursor pe
 
 from __future__ import annotations
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from gridlapse.llm.arrays import chunks, offsets_of, owners, ranges
+from gridlapse.llm.arrays import offsets_of, owners, ranges
 
 # Scores are rounded, so that equal documents tie in whatever order their terms were added.
 DECIMALS = 6
 
 _BLOCK = 4
-_LONG_LIST_SHARE = 1 / 20
+_STRIP = 16
+_LONG_LIST_SHARE = 1 / 10
 _LONG_LISTS = 1024
 _LOOKUP_CELLS = 1 << 22
-_BATCH_CELLS = 1 << 19
+_QUERIES_AT_ONCE = 64
 _SINGLE_PRECISION_SLACK = 1.001
 
 
@@ -78,21 +80,29 @@ class BlockMaxIndex:
         place = member * n_blocks + block
         self._ids = np.zeros(self._width, np.int64)
         self._ids[place] = ids
-        self._postings = postings._replace(columns=place[postings.columns])
+        postings = postings._replace(columns=place[postings.columns])
 
         lengths = np.diff(postings.offsets)
         long = np.flatnonzero(lengths >= _LONG_LIST_SHARE * self._width)
         long = long[np.argsort(-lengths[long])][: min(_LONG_LISTS, _LOOKUP_CELLS // self._width)]
         self._long_list = np.full(len(lengths), -1, np.int16)
         self._long_list[long] = np.arange(len(long))
-        self._walked_length = np.where(self._long_list < 0, lengths, 0).astype(np.int32)
-
-        entries = ranges(postings.offsets[long], lengths[long])
-        cells = self._postings.columns[entries], owners(offsets_of(lengths[long]))
         self._lookup = np.zeros((self._width, len(long)))
-        self._lookup[cells] = postings.weights[entries]
+        offsets, places, weights = postings.rows(long)
+        self._lookup[places, owners(offsets)] = weights
         blocks = self._lookup.reshape(_BLOCK, n_blocks, len(long))
-        self._block_maxima = blocks.max(axis=0).astype(np.float32)
+        self._block_maxima = blocks.max(axis=0).T.astype(np.float32, order="C")
+
+        # Short lists are cut into zero-padded strips of one width, which are quick to copy.
+        self._n_strips = np.where(self._long_list < 0, -(-lengths // _STRIP), 0)
+        self._first_strip = offsets_of(self._n_strips)
+        short = np.flatnonzero(self._n_strips)
+        cells = ranges(self._first_strip[short] * _STRIP, lengths[short])
+        shape = self._first_strip[-1], _STRIP
+        self._strip_places = np.zeros(shape, np.min_scalar_type(self._width))
+        self._strip_weights = np.zeros(shape)
+        _, places, weights = postings.rows(short)
+        self._strip_places.ravel()[cells], self._strip_weights.ravel()[cells] = places, weights
 
     def search(self, queries: SparseRows, k: int, floors: np.ndarray | None = None) -> Hits:
         """The `k` best documents of each query, the smaller id first on ties.
@@ -101,13 +111,18 @@ class BlockMaxIndex:
         """
         n_queries = len(queries.offsets) - 1
         floors = np.zeros(n_queries) if floors is None else floors
-        cells = offsets_of(self._walked_length[queries.columns])[queries.offsets]
-        cells += np.arange(n_queries + 1) * sum(self._lookup.shape)
-        found = [Hits(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        for batch in chunks(cells, _BATCH_CELLS):
+        found, at_once = [], min(_QUERIES_AT_ONCE, _LOOKUP_CELLS // self._width + 1)
+        for batch in np.split(self._alike_together(queries), range(at_once, n_queries, at_once)):
             hits = self._search_batch(queries.rows(batch), k, floors[batch])
-            found.append(hits._replace(queries=hits.queries + batch.start))
-        return Hits(*map(np.concatenate, zip(*found)))
+            found.append(hits._replace(queries=batch[hits.queries]))
+        hits = Hits(*map(np.concatenate, zip(*found)))
+        return hits.where(np.argsort(hits.queries, kind="stable"))
+
+    def _alike_together(self, queries: SparseRows) -> np.ndarray:
+        """The queries by commonest term, then size. Neighbours then share lists and pivots."""
+        lists = np.append(self._long_list[queries.columns], -1).astype(np.uint16)
+        commonest = np.minimum.reduceat(lists, queries.offsets[:-1])
+        return np.lexsort((np.diff(queries.offsets), commonest))
 
     def _search_batch(self, queries: SparseRows, k: int, floors: np.ndarray) -> Hits:
         walked, long_weights = self._walk(queries)
@@ -122,13 +137,17 @@ class BlockMaxIndex:
     def _walk(self, queries: SparseRows) -> tuple[np.ndarray, np.ndarray]:
         """Each query's score for each document from the short lists, and its long-list weights."""
         query, n_queries = owners(queries.offsets), len(queries.offsets) - 1
-        lengths = self._walked_length[queries.columns]
-        entries = ranges(self._postings.offsets[queries.columns], lengths)
-        cells, products = self._postings.columns[entries], self._postings.weights[entries]
-        per_query = np.diff(offsets_of(lengths)[queries.offsets])
-        cells += np.repeat(np.arange(n_queries) * self._width, per_query)
-        products *= np.repeat(queries.weights, lengths)
-        walked = np.bincount(cells, products, n_queries * self._width).reshape(n_queries, -1)
+        n_strips = self._n_strips[queries.columns]
+        strips = ranges(self._first_strip[queries.columns], n_strips)
+        factors, weighted = np.repeat(queries.weights, n_strips), (queries.weights != 1).any()
+        walked = np.empty((n_queries, self._width))
+        first_strips = offsets_of(n_strips)[queries.offsets].tolist()
+        for row, (start, stop) in enumerate(pairwise(first_strips)):
+            places = self._strip_places.take(strips[start:stop], axis=0)
+            products = self._strip_weights.take(strips[start:stop], axis=0)
+            if weighted:
+                products *= factors[start:stop, None]
+            walked[row] = np.bincount(places.ravel(), products.ravel(), self._width)
 
         lists = self._long_list[queries.columns]
         long_weights = np.zeros((n_queries, self._lookup.shape[1]))
@@ -139,9 +158,9 @@ class BlockMaxIndex:
         self, walked: np.ndarray, long_weights: np.ndarray, k: int, floors: np.ndarray
     ) -> np.ndarray:
         """The places of the documents whose bound reaches the threshold of one of the queries."""
-        block_bounds = long_weights.astype(np.float32) @ self._block_maxima.T
+        block_bounds = long_weights.astype(np.float32) @ self._block_maxima
         block_bounds = block_bounds[:, None, :] * _SINGLE_PRECISION_SLACK
-        by_block, thresholds = walked.reshape(len(walked), _BLOCK, -1), floors
+        by_block, thresholds = walked.reshape(-1, _BLOCK, self._width // _BLOCK), floors
         if self._width > k and not floors.all():
             # The exact scores of the k most promising documents give a first threshold.
             bounds = (by_block + block_bounds).reshape(walked.shape)

@@ -81,10 +81,10 @@ def search(
 ) -> DataFrame:
     """The `query_id`, `rank`, `doc_id` and `score` of the `k` best documents for each query row.
 
-    A query is the set of terms in its whole `text`, weighted by ln(1 + (N - df + 0.5) / (df + 0.5)).
-    Scores have six decimals, and ties go to the smaller id. Only documents that score above 0 are
-    hits, so a null or empty query, or an empty index, gives no rows. Repeated queries are each
-    answered, a null `query_id` is carried along, and other columns are ignored.
+    A query is the set of terms in its whole `text`, weighted by ln(1 + (N - df + 0.5) / (df +
+    0.5)). Scores have six decimals, and ties go to the smaller id. Only documents that score above
+    0 are hits, so a null or empty query, or an empty index, gives no rows. Repeated queries are
+    each answered, a null `query_id` is carried along, and other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -111,7 +111,8 @@ def _query_blocks(index: SearchIndex, queries: DataFrame, block_bytes: int) -> D
     size = texts.select(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
     inverted = _inverted(texts.repartition(size // block_bytes + 1), block_bytes)
     named = [F.col(name).alias(f"query_{name}") for name in inverted.columns]
-    blocks = stored(inverted.select(F.monotonically_increasing_id().alias("block"), *named), "blocks")
+    block = F.monotonically_increasing_id().alias("block")
+    blocks = stored(inverted.select(block, *named), "query-blocks")
 
     frequencies = (
         index.shards.select(F.inline(F.arrays_zip("terms", "frequencies")))
@@ -167,7 +168,7 @@ def _shard_of(slices: list[pa.RecordBatch]) -> pa.RecordBatch:
         "terms": terms[order[opens]],
         "frequencies": np.diff(opens, append=len(order)).astype(np.int32),
     }
-    columns = {name: lists_of(values, np.array([0, len(values)])) for name, values in listed.items()}
+    columns = {name: lists_of(part, np.array([0, len(part)])) for name, part in listed.items()}
     packed = {"rows": [rows[order].tobytes()], "counts": [counts[order].tobytes()]}
     return pa.record_batch(columns | packed)
 
@@ -183,7 +184,9 @@ def _answer(
             if pair["floors"].is_valid:
                 query, score = pair["floors"].values.flatten()
                 floors[query.to_numpy()] = score.to_numpy()
-            hits = _shard_index(pair, bm25, mean_length).search(_query_vectors(pair), k, floors)
+            in_shard, in_block = _common_terms(pair)
+            shard = _shard_index(pair, in_shard, _numbers(pair, "idf")[in_block], bm25, mean_length)
+            hits = shard.search(_query_vectors(pair, in_block), k, floors)
             block = pa.repeat(pair["block"], len(hits.queries))
             yield pa.record_batch(
                 [block, hits.queries, query_ids.take(hits.queries), hits.ids, hits.scores],
@@ -197,22 +200,30 @@ def _numbers(pair: pa.StructScalar, name: str) -> np.ndarray:
     return np.frombuffer(pair[name].as_buffer(), "<i4")
 
 
-def _shard_index(pair: pa.StructScalar, bm25: Bm25, mean_length: float) -> BlockMaxIndex:
-    rows, counts = _numbers(pair, "rows"), _numbers(pair, "counts")
+def _common_terms(pair: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
+    """The positions in the shard and in the block of the terms that both have."""
+    terms, asked = _numbers(pair, "terms"), _numbers(pair, "query_terms")
+    position = np.searchsorted(terms, asked)
+    known = np.flatnonzero(np.searchsorted(terms, asked, "right") > position)
+    return position[known], known
+
+
+def _shard_index(
+    pair: pa.StructScalar, terms: np.ndarray, idf: np.ndarray, bm25: Bm25, mean_length: float
+) -> BlockMaxIndex:
+    """The posting lists of `terms`, with what each posting adds to a score."""
+    stored_lists = offsets_of(_numbers(pair, "frequencies")), _numbers(pair, "rows")
+    offsets, rows, counts = SparseRows(*stored_lists, _numbers(pair, "counts")).rows(terms)
     damping = bm25.k1 * (1 - bm25.b + bm25.b * _numbers(pair, "lengths") / mean_length)
-    impacts = counts * (bm25.k1 + 1) / (counts + damping[rows])
-    postings = SparseRows(offsets_of(_numbers(pair, "frequencies")), rows, impacts)
-    return BlockMaxIndex(postings, _numbers(pair, "ids"))
+    impacts = np.repeat(idf * (bm25.k1 + 1), np.diff(offsets)) * counts / (counts + damping[rows])
+    return BlockMaxIndex(SparseRows(offsets, rows, impacts), _numbers(pair, "ids"))
 
 
-def _query_vectors(pair: pa.StructScalar) -> SparseRows:
-    """One row per query, with the IDF of each term that the shard has, at its number there."""
-    terms, asked = _numbers(pair, "terms"), _numbers(pair, "query_terms")
-    number = np.searchsorted(terms, asked)
-    known = np.flatnonzero(np.searchsorted(terms, asked, "right") > number)
+def _query_vectors(pair: pa.StructScalar, terms: np.ndarray) -> SparseRows:
+    """One row per query, with a 1 for each of `terms` that it has."""
     frequencies = _numbers(pair, "query_frequencies")
-    entries = ranges(offsets_of(frequencies)[known], frequencies[known])
+    entries = ranges(offsets_of(frequencies)[terms], frequencies[terms])
     queries = _numbers(pair, "query_rows")[entries].astype(np.int64)
-    by_query = np.sort(queries << 32 | np.repeat(known, frequencies[known])) & 0xFFFFFFFF
+    columns = np.sort(queries << 32 | owners(offsets_of(frequencies[terms]))) & 0xFFFFFFFF
     offsets = offsets_of(np.bincount(queries, minlength=len(pair["query_ids"])))
-    return SparseRows(offsets, number[by_query], _numbers(pair, "idf")[by_query])
+    return SparseRows(offsets, columns, np.ones(len(columns), np.int8))
