@@ -59,14 +59,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stored(frame: DataFrame, purpose: str) -> DataFrame:
+def stored(frame: DataFrame, purpose: str, **writer_options: str | int) -> DataFrame:
     """Write `frame` as Parquet to a fresh place in the shared folder, and read it back.
 
     Unlike a checkpoint, this is compressed, has a known size, and lets readers skip columns.
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark, purpose)
-    frame.write.parquet(folder)
+    frame.write.options(**writer_options).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
