@@ -162,10 +162,15 @@ def _verify(
     """Count the shingles that each candidate pair shares, and keep the pairs with enough.
 
     Shingles meet as rows, so a long document is not copied for each item that it may contain.
+    Those that no item has are dropped first.
     """
     shingles = let(_words(), lambda words: F.concat(*[_shingles(words, width) for width in widths]))
-    held = suspects.select(document_key().alias("key"), "text").select(
-        "key", F.explode(shingles).alias("shingle")
+    digest = F.xxhash64("shingle")
+    wanted = items.select(F.explode("shingles").alias("shingle")).select(digest.alias("wanted"))
+    held = (
+        suspects.select(document_key().alias("key"), "text")
+        .select("key", F.explode(shingles).alias("shingle"))
+        .join(broadcast_if_small(wanted), digest == F.col("wanted"), "semi")
     )
     return (
         candidates.join(items, "item")
