@@ -22,13 +22,12 @@ from gridlapse.llm.arrays import segment_sums, struct_of
 from gridlapse.llm.columns import with_fields
 from gridlapse.llm.lattice import PieceTrie
 from gridlapse.llm.piece_model import read_ranks
-from gridlapse.llm.tasks import map_slices, per_text
+from gridlapse.llm.tasks import SLICE_BYTES, map_slices, per_text
 from gridlapse.llm.words import enclosed, lower_case_words
 from gridlapse.runtime import stored
 
 UNDETERMINED = "und"
 
-_SLICE_BYTES = 8 << 20
 _SCORED_BYTES = 64 << 20
 # A longer run of letters is scored as several words, which bounds the steps of the forward pass.
 _LONGEST_WORD_BYTES = 1024
@@ -57,7 +56,7 @@ def train_language_model(
     if not all(bytes([byte]) in ranks for byte in range(256)):
         raise ValueError("the vocabulary must hold every single byte")
     labelled = documents.select("lang", "text").where(F.col("lang").isNotNull())
-    counts = map_slices(labelled, _count_words, "lang string, word binary, n bigint", _SLICE_BYTES)
+    counts = map_slices(labelled, _count_words, "lang string, word binary, n bigint")
     counts = stored(counts.groupBy("lang", "word").agg(F.sum("n").alias("n")), "word-counts")
 
     languages = tuple(sorted(row.lang for row in counts.select("lang").distinct().collect()))
@@ -84,7 +83,7 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
         spark,
         lambda texts: _predict(shared.value, texts),
         "struct<lang_pred:string, score:double>",
-        min(_SLICE_BYTES, _SCORED_BYTES // (len(model.languages) + 1)),
+        min(SLICE_BYTES, _SCORED_BYTES // (len(model.languages) + 1)),
     )
     return with_fields(documents, prediction)
 

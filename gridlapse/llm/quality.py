@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from gridlapse.llm import arrays
 from gridlapse.llm.columns import with_fields
 from gridlapse.llm.tables import labelled_examples
-from gridlapse.llm.tasks import per_text, plain_texts, ship_package, slices
+from gridlapse.llm.tasks import per_text, plain_texts, prepare_executors, slices
 from gridlapse.llm.words import digests, enclosed, split_on_whitespace
 from gridlapse.runtime import stored
 
@@ -74,7 +74,7 @@ def train_quality_model(
     The result depends on the rows and the seed, not on their order or partitioning. Without any
     example, the model scores every text 0.5.
     """
-    ship_package(documents.sparkSession)
+    prepare_executors(documents.sparkSession)
     examples = labelled_examples(documents, labels, label, training.max_examples)
     examples = stored(examples.drop("doc_id"), "examples")
     n_examples, size = examples.select(F.count("*"), F.sum(F.octet_length("text"))).first()

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from gridlapse.llm.arrays import chunks, list_offsets, offsets_of, owners, ranges
 from gridlapse.llm.columns import document_key, indices, total
 from gridlapse.llm.tables import filter_by_key
-from gridlapse.llm.tasks import per_text, ship_package
+from gridlapse.llm.tasks import per_text, prepare_executors
 from gridlapse.llm.words import split_on_whitespace
 from gridlapse.operators.components import connected_components
 from gridlapse.operators.frames import broadcast_if_small, union_all
@@ -88,7 +88,7 @@ def drop_near_duplicates(documents: DataFrame, settings: SimHash = SimHash()) ->
 
 def link_fingerprints(fingerprints: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Edges (`a`, `b`) that connect exactly the distinct `fingerprint`s that chains of links do."""
-    ship_package(fingerprints.sparkSession)
+    prepare_executors(fingerprints.sparkSession)
     bucket = ["mask", "bits"]
     bits = F.col("fingerprint").bitwiseAND(F.col("mask"))
     # A bucket beyond this size has enough free bits to be cut into max_distance + 1 blocks.

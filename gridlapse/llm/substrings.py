@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlapse.llm import arrays
-from gridlapse.llm.tasks import plain_texts, ship_package
+from gridlapse.llm.tasks import plain_texts, prepare_executors
 from gridlapse.llm.words import digests, split_on_whitespace
 
 # Perfect difference sets, by period.
@@ -66,7 +66,7 @@ def remove_repeated_passages(
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")
-    ship_package(documents.sparkSession)
+    prepare_executors(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
     size = texts.select(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0]
     n_shards = (size or 0) // shard_bytes + 1

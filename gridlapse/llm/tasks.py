@@ -18,13 +18,24 @@ from gridlapse.llm.arrays import bytes_of, chunks
 from gridlapse.runtime import scratch_folder
 from gridlapse.sources.filesystem import hadoop_path
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 5 << 20
+
+# Spark's default of 64 MiB is held several times over, by the JVM and by Python, in every task.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
 
 _SUPPLIED: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let the executors import this package, by sending it once through the shared folder."""
+def prepare_executors(spark: SparkSession) -> None:
+    """Let the executors import this package, and keep Arrow batches small unless a size is set."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
+    """Send the package's source once, through the shared folder."""
     package = Path(gridlapse.__file__).parent
     if spark.sparkContext in _SUPPLIED or not package.is_dir():
         return
@@ -63,12 +74,13 @@ def per_text(
 
     A null text arrives empty, and bytes that are not UTF-8 as replacement characters.
     """
-    ship_package(spark)
+    prepare_executors(spark)
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in map(plain_texts, batches):
             for part in slices(texts, slice_bytes):
                 yield function(texts[part])
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(compute, kind)(F.make_valid_utf8("text"))
 
@@ -80,12 +92,13 @@ def map_slices(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """`mapInArrow` over slices of the rows, whose `text` arrives as in `per_text`."""
-    ship_package(frame.sparkSession)
+    prepare_executors(frame.sparkSession)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from function(
-            batch[part] for batch in batches for part in slices(batch["text"], slice_bytes)
-        )
+        sliced = (batch[part] for batch in batches for part in slices(batch["text"], slice_bytes))
+        for result in function(sliced):
+            yield result
+            pa.default_memory_pool().release_unused()
 
     text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
     return frame.withColumn("text", text).mapInArrow(compute, schema)

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from gridlapse.llm.arrays import struct_of
 from gridlapse.llm.columns import with_fields
 from gridlapse.llm.piece_model import read_piece_model
-from gridlapse.llm.tasks import per_text, ship_package, slices
+from gridlapse.llm.tasks import per_text, prepare_executors, slices
 from gridlapse.llm.transducer import Transducer
 
-_SLICE_BYTES = 8 << 20
 _DECODED_BYTES = 1 << 20
 
 
@@ -21,7 +20,7 @@ class Tokenizer:
     """The SentencePiece model at `model_path`, a file that only the submitting process needs."""
 
     def __init__(self, spark: SparkSession, model_path: str) -> None:
-        ship_package(spark)
+        prepare_executors(spark)
         self._transducer = spark.sparkContext.broadcast(Transducer(read_piece_model(model_path)))
 
     def encode(self, documents: DataFrame) -> DataFrame:
@@ -46,7 +45,7 @@ class Tokenizer:
             return struct_of(token_ids=ids, n_tokens=ids.value_lengths(), lossless=lossless)
 
         kind = "struct<token_ids:array<int>, n_tokens:int, lossless:boolean>"
-        return with_fields(documents, per_text(documents.sparkSession, encode, kind, _SLICE_BYTES))
+        return with_fields(documents, per_text(documents.sparkSession, encode, kind))
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add or replace `text` with what `token_ids` spell; null for a null list.
