@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -59,14 +59,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stored(frame: DataFrame, purpose: str, **writer_options: str | int) -> DataFrame:
+def stored(frame: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `frame` as Parquet to a fresh place in the shared folder, and read it back.
 
     Unlike a checkpoint, this is compressed, has a known size, and lets readers skip columns.
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark, purpose)
-    frame.write.options(**writer_options).parquet(folder)
+    frame.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
