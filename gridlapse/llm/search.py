@@ -10,6 +10,7 @@ before, so it prunes more, and all its shards together return only a few hits pe
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -50,7 +51,10 @@ class Bm25:
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """The stored shards of a corpus, one per row, and its global statistics."""
+    """The stored shards of a corpus, one per row, and its global statistics.
+
+    Shards are dealt at random into folders by `tier`, each with a quarter as many as the one below.
+    """
 
     shards: DataFrame
     n_shards: int
@@ -65,8 +69,10 @@ def build_index(documents: DataFrame, shard_bytes: int = SHARD_BYTES) -> SearchI
     text counts as a document without terms. Repeated rows are separate documents.
     """
     numbered = documents.select(F.col("doc_id").alias("id"), "text").where(F.col("id").isNotNull())
-    lot = F.pmod(F.xxhash64("ids"), 2**53) / 2**53
-    shards = stored(_inverted(numbered, shard_bytes).withColumn("lot", lot), "search-shards")
+    lot = (F.pmod(F.xxhash64("ids"), 2**53) + 1) / 2**53
+    tier = F.floor(-F.log(float(_WAVE_GROWTH), lot))
+    shards = _inverted(numbered, shard_bytes).withColumn("tier", tier)
+    shards = stored(shards, "search-shards", partition_by=["tier"])
     sizes = F.count("*"), F.sum(F.size("lengths")), F.sum(total(F.col("lengths")))
     n_shards, n_documents, n_words = shards.select(*sizes).first()
     return SearchIndex(shards, n_shards, n_documents or 0, n_words / n_documents if n_words else 1)
@@ -91,17 +97,17 @@ def search(
     blocks = _query_blocks(index, queries, block_bytes)
     answer = partial(_answer, k=k, bm25=bm25, mean_length=index.mean_length)
     best = queries.sparkSession.createDataFrame([], f"{_HITS}, rank int")
-    searched, wave = 0.0, _FIRST_WAVE / max(index.n_shards, 1)
-    while searched < 1:
+    top_tier = int(math.log(max(index.n_shards / _FIRST_WAVE, 1), _WAVE_GROWTH))
+    for tier in range(top_tier, -1, -1):
         floors = best.where(F.col("rank") == k).groupBy("block")
         floors = floors.agg(F.collect_list(F.struct("query", "score")).alias("floors"))
         asked = stored(blocks.join(floors, "block", "left"), "search-wave")
-        shards = index.shards.where((F.col("lot") >= searched) & (F.col("lot") < wave))
+        shards = index.shards.where(F.least("tier", F.lit(top_tier)) == tier)
         # Each task reads one part of either table from storage: nothing is shuffled or broadcast.
         hits = shards.join(asked.hint("shuffle_replicate_nl")).mapInArrow(answer, _HITS)
         merged = hits.union(best.drop("rank"))
         best = stored(top_k(merged, k, [F.desc("score"), "doc_id"], ["block", "query"]), "hits")
-        blocks, searched, wave = asked.drop("floors"), wave, wave * _WAVE_GROWTH
+        blocks = asked.drop("floors")
     return best.select("query_id", "rank", "doc_id", "score")
 
 
