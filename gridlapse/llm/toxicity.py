@@ -2,8 +2,10 @@
 
 A few words make a text toxic, and over all words its neighbours would merely share its topic. The
 vectors therefore span only the terms that the labels show to matter (Yang and Pedersen, 1997).
-Terms are words and word stems, so an unseen inflection of a slur is still found. The examples form
-a block-max inverted index, and the nearest ones vote by similarity.
+Terms are words and word stems, so an unseen inflection of a slur is still found. One more, the
+empty stem, counts every word: it lets the cosine tell a stray hit in a long text from a tirade.
+The examples with a telling term form a block-max inverted index, and the nearest ones vote, each by
+the inverse of its distance.
 
 A logistic curve turns a vote into a probability (Platt, 1999). It is fitted by cross-validation:
 each fold of the examples is voted on with the terms and the examples of the other folds only.
@@ -30,6 +32,8 @@ from gridlapse.operators.frames import top_k
 from gridlapse.runtime import stored
 
 STEM_LENGTHS = (3, 4, 5, 6)
+# The empty stem, which is the first term of every vocabulary.
+ANY_WORD = "*"
 
 _FOLDS = 5
 _SLICE_BYTES = 2 << 20
@@ -37,6 +41,8 @@ _SLICE_BYTES = 2 << 20
 _LEAST_EVIDENCE = 10.83
 # A term adds nothing to an example in which another has this many times its evidence.
 _OVERSHADOWING = 3
+# Added to each distance, so that one identical example cannot outvote all others.
+_LEAST_DISTANCE = 0.02
 _RESULT = (
     "struct<score:double, predicted:int, terms:array<string>, "
     "neighbours:array<struct<example_id:bigint, label:int, similarity:double>>>"
@@ -47,8 +53,8 @@ _RESULT = (
 class Neighbourhood:
     """The `k` nearest of at most `max_examples` labelled documents vote.
 
-    Vectors have at most `max_terms` terms, each `min_lift` times as common in toxic examples as in
-    others. The two maxima bound the model that is collected and broadcast.
+    Vectors have at most `max_terms` telling terms, each `min_lift` times as common in toxic
+    examples as in others. The two maxima bound the model that is collected and broadcast.
     """
 
     k: int = 15
@@ -86,15 +92,16 @@ def train_toxicity_model(
     folded = examples.withColumn("fold", F.pmod(F.xxhash64("text"), _FOLDS))
     examples = stored(folded.sortWithinPartitions("fold"), "examples")
     selections = _select_terms(examples, settings)
-    terms = pa.array(sorted(set().union(*selections)), pa.string())
+    terms = pa.array([ANY_WORD, *sorted(set().union(*selections) - {ANY_WORD})])
     idf = _inverse_frequencies(documents, terms)
     ids, marks, folds, counts = _collect_examples(examples, terms)
 
     def indexed_without(fold: int) -> tuple[np.ndarray, SparseRows, BlockMaxIndex]:
         evidence = np.array([selections[fold].get(term, 0.0) for term in terms.to_pylist()])
         chosen = _not_overshadowed(evidence, counts.rows((marks == 1) & (folds != fold)))
+        chosen[0] = True
         vectors = _unit_vectors(counts.only_columns(chosen), idf[chosen])
-        numbers, others = _non_empty(vectors, folds != fold)
+        numbers, others = _with_telling_terms(vectors, folds != fold)
         return chosen, vectors, BlockMaxIndex(others.transposed(chosen.sum()), numbers)
 
     votes = np.zeros(len(marks))
@@ -110,8 +117,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, `predicted` (1 from 0.5 upwards), and the evidence: `terms` and `neighbours`.
 
     Each neighbour has its `example_id`, `label` and `similarity`, nearest first. Ties follow a hash
-    of the examples' texts. A text without any of the model's terms, such as a null or empty one,
-    has none, and scores as such examples were labelled.
+    of the examples' texts. A text without a telling term, such as a null or empty one, has none,
+    and scores as such examples were labelled.
 
     Each row is scored whole and on its own, so repeated rows repeat and other columns may be null.
     Columns of the four names are replaced, and an empty table stays empty.
@@ -130,10 +137,11 @@ def _judge(model: ToxicityModel, texts: pa.Array) -> pa.Array:
         example_id=model.example_ids[hits.ids], label=model.labels[hits.ids], similarity=hits.scores
     )
     first_hits = np.searchsorted(hits.queries, np.arange(len(texts) + 1))
+    telling = vectors.only_columns(np.arange(len(model.vocabulary)) > 0)
     return arrays.struct_of(
         score=scores,
         predicted=(scores >= 0.5).astype(np.int32),
-        terms=arrays.lists_of(model.vocabulary.take(vectors.columns), vectors.offsets),
+        terms=arrays.lists_of(model.vocabulary[1:].take(telling.columns), telling.offsets),
         neighbours=arrays.lists_of(neighbours, first_hits),
     )
 
@@ -149,13 +157,18 @@ def _term_counts(
         stems = enclosed("", pc.utf8_slice_codeunits(distinct, 0, length), "*")
         forms.append(pc.if_else(pc.greater_equal(lengths, length), stems, None))
     every_form = pa.concat_arrays(forms)
-    vocabulary = every_form.unique().drop_null() if vocabulary is None else vocabulary
+    if vocabulary is None:
+        vocabulary = pa.concat_arrays([pa.array([ANY_WORD]), every_form.unique().drop_null()])
     term = pc.index_in(every_form, vocabulary).fill_null(-1).to_numpy().reshape(len(forms), -1)
 
     places = np.flatnonzero((term >= 0).any(axis=0)[numbers])
     found, rows = term[:, numbers[places]], np.searchsorted(words.offsets, places, "right") - 1
-    pairs, counts = np.unique((rows << 32 | found)[found >= 0], return_counts=True)
+    n_words = np.diff(words.offsets)
+    worded = np.flatnonzero(n_words)
+    occurrences = np.append(worded << 32, (rows << 32 | found)[found >= 0])
+    pairs, counts = np.unique(occurrences, return_counts=True)
     offsets = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
+    counts[offsets[worded]] = n_words[worded]
     return SparseRows(offsets, pairs & 0xFFFFFFFF, counts), vocabulary
 
 
@@ -261,22 +274,24 @@ def _inverse_frequencies(documents: DataFrame, vocabulary: pa.Array) -> np.ndarr
     return 1 + np.log((1 + holders[-1]) / (1 + holders[:-1]))
 
 
-def _non_empty(vectors: SparseRows, wanted: np.ndarray | bool) -> tuple[np.ndarray, SparseRows]:
-    numbers = np.flatnonzero((np.diff(vectors.offsets) > 0) & wanted)
+def _with_telling_terms(
+    vectors: SparseRows, wanted: np.ndarray | bool
+) -> tuple[np.ndarray, SparseRows]:
+    numbers = np.flatnonzero((np.diff(vectors.offsets) > 1) & wanted)
     return numbers, vectors.rows(numbers)
 
 
 def _nearest(
     index: BlockMaxIndex, vectors: SparseRows, k: int, wanted: np.ndarray | bool = True
 ) -> Hits:
-    numbers, queries = _non_empty(vectors, wanted)
+    numbers, queries = _with_telling_terms(vectors, wanted)
     hits = index.search(queries, k)
     return hits._replace(queries=numbers[hits.queries])
 
 
 def _votes(hits: Hits, labels: np.ndarray, n_texts: int) -> np.ndarray:
-    """The toxic share of the squared similarities. An extra clean vote discounts far ones."""
-    weights = hits.scores**2
+    """The toxic share of the inverse cosine distances. An extra clean vote discounts far ones."""
+    weights = 1 / (1 - hits.scores + _LEAST_DISTANCE)
     toxic = np.bincount(hits.queries, weights * labels[hits.ids], n_texts)
     return toxic / (1 + np.bincount(hits.queries, weights, n_texts))
 

@@ -10,7 +10,7 @@ import pytest
 
 from gridlapse.llm.quality import Training, score_quality, train_quality_model
 from gridlapse.llm.tables import labelled_examples
-from gridlapse.llm.toxicity import STEM_LENGTHS, score_toxicity, train_toxicity_model
+from gridlapse.llm.toxicity import ANY_WORD, STEM_LENGTHS, score_toxicity, train_toxicity_model
 from tests.llm.samples import documents, prose
 from tests.sample_tables import frame
 
@@ -84,18 +84,33 @@ def test_the_neighbours_are_the_nearest_by_brute_force(abusive):
 
     def terms(text):
         stems = [f"{word[:n]}*" for word in text.split() for n in STEM_LENGTHS if len(word) >= n]
+        stems += [ANY_WORD] * len(text.split())
         return Counter(term for term in text.split() + stems if term in vocabulary)
 
     counts = [terms(text) for text in texts]
+    telling = [set(count) - {ANY_WORD} for count in counts]
     holders = Counter(term for count in counts for term in count)
     idf = {term: 1 + math.log((1 + len(texts)) / (1 + n)) for term, n in holders.items()}
     vectors = np.array([[c[t] and (1 + math.log(c[t])) * idf[t] for t in idf] for c in counts])
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     for row, cosines in zip(scored, (vectors @ vectors[:LEARNED].T).round(6), strict=True):
         ranked = model.example_ids[np.argsort(-cosines[model.example_ids], kind="stable")]
-        nearest = [i for i in ranked[: model.k] if cosines[i] > 0]
+        nearest = [i for i in ranked if telling[i] and telling[row.doc_id]][: model.k]
         assert row.neighbours == [(i, int(i % 5 == 0), cosines[i]) for i in nearest]
-        assert set(row.terms) == set(counts[row.doc_id])
+        assert set(row.terms) == telling[row.doc_id]
+
+
+def test_a_stray_word_in_a_long_text_is_told_from_a_tirade(spark):
+    def text(i):
+        if i % 10 == 0:
+            return prose(i, 40) + " snerd" * 5
+        return prose(i, 400) + " snerd" if i % 10 == 1 else prose(i, 100)
+
+    table = documents(spark, [(i, text(i)) for i in range(600)])
+    labels = _labels(spark, [(i, int(i % 10 == 0)) for i in range(LEARNED)])
+    scored = score_toxicity(table, train_toxicity_model(table, labels, "mark"))
+    flagged = scored.where(f"doc_id >= {LEARNED} and predicted = 1").collect()
+    assert sorted(row.doc_id for row in flagged) == list(range(LEARNED, 600, 10))
 
 
 @pytest.mark.parametrize("marks", [[], [0] * 8, [1] * 8], ids=["none", "zeros", "ones"])
