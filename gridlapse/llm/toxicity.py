@@ -9,12 +9,17 @@ the inverse of its distance.
 
 A logistic curve turns a vote into a probability (Platt, 1999). It is fitted by cross-validation:
 each fold of the examples is voted on with the terms and the examples of the other folds only.
+
+Near copies are one observation, or every word of a much-copied text would seem to matter. A group
+of them lies in one fold, and its members of each label count as one example when terms are weighed
+and the curve is fitted. Each member can still be a neighbour.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +28,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlapse.llm import arrays
-from gridlapse.llm.block_max import BlockMaxIndex, Hits, SparseRows
+from gridlapse.llm.block_max import DECIMALS, BlockMaxIndex, Hits, SparseRows
 from gridlapse.llm.columns import with_fields
+from gridlapse.llm.near_copies import first_of_group, sketch_texts
 from gridlapse.llm.tables import labelled_examples
 from gridlapse.llm.tasks import map_slices, per_text
 from gridlapse.llm.words import enclosed, lower_case_words
-from gridlapse.operators.frames import top_k
 from gridlapse.runtime import stored
 
 STEM_LENGTHS = (3, 4, 5, 6)
@@ -37,9 +42,10 @@ ANY_WORD = "*"
 
 _FOLDS = 5
 _SLICE_BYTES = 2 << 20
+_EXAMPLE_ORDER = [("lot", "ascending"), ("doc_id", "ascending")]
 # The likelihood-ratio statistic that chance exceeds once in a thousand times.
 _LEAST_EVIDENCE = 10.83
-# A term adds nothing to an example in which another has this many times its evidence.
+# A borderline term adds nothing to an example in which another has this many times its evidence.
 _OVERSHADOWING = 3
 # Added to each distance, so that one identical example cannot outvote all others.
 _LEAST_DISTANCE = 0.02
@@ -53,13 +59,12 @@ _RESULT = (
 class Neighbourhood:
     """The `k` nearest of at most `max_examples` labelled documents vote.
 
-    Vectors have at most `max_terms` telling terms, each `min_lift` times as common in toxic
-    examples as in others. The two maxima bound the model that is collected and broadcast.
+    A telling term is `min_lift` times as common in toxic examples as in others. There may be any
+    number of them: the labelled sample alone bounds the model that is collected and broadcast.
     """
 
     k: int = 15
     max_examples: int = 30_000
-    max_terms: int = 10_000
     min_lift: float = 4.0
 
 
@@ -77,6 +82,15 @@ class ToxicityModel:
     slope: float
 
 
+class _Sample(NamedTuple):
+    """The examples in a fixed order. The `shares` of near copies with one label add up to 1."""
+
+    ids: np.ndarray
+    labels: np.ndarray
+    folds: np.ndarray
+    shares: np.ndarray
+
+
 def train_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
@@ -89,16 +103,21 @@ def train_toxicity_model(
     one class, every text scores about the share of toxic examples; without any example, 0.5.
     """
     examples = labelled_examples(documents, labels, label, settings.max_examples)
-    folded = examples.withColumn("fold", F.pmod(F.xxhash64("text"), _FOLDS))
+    folded = examples.withColumns(
+        {"fold": F.pmod(F.xxhash64("text"), _FOLDS), "lot": F.xxhash64("text", "label")}
+    )
     examples = stored(folded.sortWithinPartitions("fold"), "examples")
-    selections = _select_terms(examples, settings)
+    ids, marks, folds, shares = sample = _collect_sample(examples)
+    selections, n_tested = _select_terms(examples, sample, settings)
     terms = pa.array([ANY_WORD, *sorted(set().union(*selections) - {ANY_WORD})])
     idf = _inverse_frequencies(documents, terms)
-    ids, marks, folds, counts = _collect_examples(examples, terms)
+    counts = _collect_counts(examples, terms)
 
     def indexed_without(fold: int) -> tuple[np.ndarray, SparseRows, BlockMaxIndex]:
         evidence = np.array([selections[fold].get(term, 0.0) for term in terms.to_pylist()])
         chosen = _not_overshadowed(evidence, counts.rows((marks == 1) & (folds != fold)))
+        # A term that is significant even among so many tested ones (Bonferroni) always stays.
+        chosen |= evidence >= _LEAST_EVIDENCE + 2 * np.log(max(n_tested[fold], 1))
         chosen[0] = True
         vectors = _unit_vectors(counts.only_columns(chosen), idf[chosen])
         numbers, others = _with_telling_terms(vectors, folds != fold)
@@ -109,7 +128,7 @@ def train_toxicity_model(
         _, vectors, index = indexed_without(fold)
         votes += _votes(_nearest(index, vectors, settings.k, folds == fold), marks, len(marks))
     chosen, _, index = indexed_without(_FOLDS)
-    curve = _fit_logistic(votes, marks)
+    curve = _fit_logistic(votes, marks, shares)
     return ToxicityModel(settings.k, terms.filter(chosen), idf[chosen], index, ids, marks, *curve)
 
 
@@ -179,15 +198,32 @@ def _unit_vectors(counts: SparseRows, idf: np.ndarray) -> SparseRows:
     return counts._replace(weights=weights / norms[arrays.owners(counts.offsets)])
 
 
-def _select_terms(examples: DataFrame, settings: Neighbourhood) -> list[dict[str, float]]:
-    """The evidence for terms that go with label 1: without each fold in turn, then with all."""
+def _collect_sample(examples: DataFrame) -> _Sample:
+    """Group the near copies, and give each group the fold of its first member."""
+    sketch = per_text(examples.sparkSession, sketch_texts, "binary", _SLICE_BYTES)
+    rows = examples.withColumn("sketch", sketch).drop("text").toArrow().sort_by(_EXAMPLE_ORDER)
+    ids, marks, folds = (rows[name].to_numpy() for name in ("doc_id", "label", "fold"))
+    first = first_of_group(rows["sketch"].combine_chunks())
+    alike = first * 2 + marks
+    return _Sample(ids, marks, folds[first], 1 / np.bincount(alike)[alike])
+
+
+def _select_terms(
+    examples: DataFrame, sample: _Sample, settings: Neighbourhood
+) -> tuple[list[dict[str, float]], list[int]]:
+    """The evidence for every term that goes with label 1, and the number of terms tested.
+
+    Both are given without each fold in turn, then with all.
+    """
 
     def count(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_id, cell = np.argsort(sample.ids), (sample.folds * 2 + sample.labels) << 32
         for rows in slices:
             counts, terms = _term_counts(rows["text"])
-            cell = (rows["fold"].to_numpy() * 2 + rows["label"].to_numpy()) << 32
-            held = cell[arrays.owners(counts.offsets)] | counts.columns
-            keys, n = np.unique(held, return_counts=True)
+            numbers = by_id[np.searchsorted(sample.ids, rows["doc_id"].to_numpy(), sorter=by_id)]
+            holders = numbers[arrays.owners(counts.offsets)]
+            keys, key = np.unique(cell[holders] | counts.columns, return_inverse=True)
+            n = np.bincount(key, sample.shares[holders]).astype(np.float64)
             columns = [terms.take(keys & 0xFFFFFFFF), keys >> 33, keys >> 32 & 1, n]
             yield pa.record_batch(columns, names=["term", "fold", "label", "n"])
 
@@ -195,42 +231,48 @@ def _select_terms(examples: DataFrame, settings: Neighbourhood) -> list[dict[str
         cells = [F.lit(fold).alias("without")]
         for label, name in enumerate(["clean", "toxic"]):
             counted = (F.col("fold") != fold) & (F.col("label") == label)
-            size = sum(row["count"] for row in sizes if row.fold != fold and row.label == label)
-            cells += [F.sum(F.when(counted, F.col("n")).otherwise(0)).alias(name)]
-            cells += [F.lit(size).cast("bigint").alias(f"all_{name}")]
+            held = F.sum(F.when(counted, F.col("n")).otherwise(0))
+            size = sample.shares[(sample.folds != fold) & (sample.labels == label)].sum()
+            # Rounded, so that the order in which the shares were added does not show.
+            cells += [F.round(held, DECIMALS).alias(name)]
+            cells += [F.lit(round(float(size), DECIMALS)).alias(f"all_{name}")]
         return F.struct(*cells)
 
     def log_likelihood(hits: Column, trials: Column) -> Column:
         outcomes = hits, trials - hits
         return sum(F.when(n > 0, n * F.log(F.try_divide(n, trials))).otherwise(0) for n in outcomes)
 
-    sizes = examples.groupBy("fold", "label").count().collect()
     toxic, clean, all_toxic, all_clean = map(F.col, ["toxic", "clean", "all_toxic", "all_clean"])
     apart = log_likelihood(toxic, all_toxic) + log_likelihood(clean, all_clean)
     evidence = 2 * (apart - log_likelihood(toxic + clean, all_toxic + all_clean))
     # More examples bring more terms that could pass by chance, so the bar rises with them.
     bar = F.greatest(F.lit(_LEAST_EVIDENCE), 2 * F.log(all_toxic + all_clean))
-    counted = "term string, fold bigint, label bigint, n bigint"
-    significant = (
-        map_slices(examples, count, counted, _SLICE_BYTES)
+    lifted = toxic * all_clean >= settings.min_lift * clean * all_toxic
+    counted = "term string, fold bigint, label bigint, n double"
+    # The terms that are not significant are only counted, in one row of nulls per fold.
+    tested = (
+        map_slices(examples.select("doc_id", "text"), count, counted, _SLICE_BYTES)
         .groupBy("term")
         .agg(F.array(*map(table_without, range(_FOLDS + 1))).alias("tables"))
         .select("term", F.inline("tables"))
-        .where((toxic > 0) & (toxic * all_clean >= settings.min_lift * clean * all_toxic))
-        .withColumn("evidence", evidence)
-        .where(F.col("evidence") >= bar)
+        .where(toxic > 0)
+        .withColumn("evidence", F.when(lifted & (evidence >= bar), evidence))
+        .withColumn("term", F.when(F.col("evidence").isNotNull(), F.col("term")))
+        .groupBy("without", "term", "evidence")
+        .count()
     )
-    chosen = top_k(significant, settings.max_terms, [F.desc("evidence"), "term"], ["without"])
-    selections = [{} for _ in range(_FOLDS + 1)]
-    for row in chosen.collect():
-        selections[row.without][row.term] = row.evidence
-    return selections
+    selections, n_tested = [{} for _ in range(_FOLDS + 1)], [0] * (_FOLDS + 1)
+    for row in tested.collect():
+        n_tested[row.without] += row["count"]
+        if row.term is not None:
+            selections[row.without][row.term] = row.evidence
+    return selections, n_tested
 
 
 def _not_overshadowed(evidence: np.ndarray, toxic: SparseRows) -> np.ndarray:
     """Marks the terms that are among the strongest in at least one toxic example.
 
-    The others only ever accompany a real insult: by chance, or in near copies of one toxic text.
+    The others only ever accompany a real insult, as a term that passed by chance does.
     """
     example, own = arrays.owners(toxic.offsets), evidence[toxic.columns]
     strongest = np.zeros(len(toxic.offsets))
@@ -239,22 +281,18 @@ def _not_overshadowed(evidence: np.ndarray, toxic: SparseRows) -> np.ndarray:
     return np.bincount(leading, minlength=len(evidence)) > 0
 
 
-def _collect_examples(
-    examples: DataFrame, terms: pa.Array
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, SparseRows]:
-    """The ids, labels and folds of the examples in a fixed order, and their counts of `terms`."""
+def _collect_counts(examples: DataFrame, terms: pa.Array) -> SparseRows:
+    """Each example's counts of `terms`, in the order of the sample."""
 
     def count(texts: pa.Array) -> pa.Array:
         offsets, columns, counts = _term_counts(texts, terms)[0]
         return arrays.lists_of(arrays.struct_of(term=columns, n=counts), offsets)
 
     counts = per_text(examples.sparkSession, count, "array<struct<term:bigint, n:bigint>>")
-    rows = examples.withColumns({"lot": F.xxhash64("text", "label"), "counts": counts})
-    rows = rows.drop("text").toArrow().sort_by("lot")
-    ids, marks, folds = (rows[name].to_numpy() for name in ("doc_id", "label", "fold"))
+    rows = examples.withColumn("counts", counts).drop("text").toArrow().sort_by(_EXAMPLE_ORDER)
     listed = rows["counts"].combine_chunks()
     entries = (field.to_numpy() for field in listed.flatten().flatten())
-    return ids, marks, folds, SparseRows(arrays.list_offsets(listed), *entries)
+    return SparseRows(arrays.list_offsets(listed), *entries)
 
 
 def _inverse_frequencies(documents: DataFrame, vocabulary: pa.Array) -> np.ndarray:
@@ -265,7 +303,8 @@ def _inverse_frequencies(documents: DataFrame, vocabulary: pa.Array) -> np.ndarr
         for rows in slices:
             np.add.at(holders, _term_counts(rows["text"], vocabulary)[0].columns, 1)
             holders[-1] += len(rows)
-        yield pa.record_batch({"term": np.arange(len(holders)), "n": holders})
+        seen = np.flatnonzero(holders)
+        yield pa.record_batch({"term": seen, "n": holders[seen]})
 
     counted = map_slices(documents.select("text"), count, "term bigint, n bigint")
     holders = np.zeros(len(vocabulary) + 1)
@@ -300,14 +339,14 @@ def _logistic(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def _fit_logistic(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+def _fit_logistic(votes: np.ndarray, labels: np.ndarray, shares: np.ndarray) -> tuple[float, float]:
     """Intercept and slope by Newton's method, on targets softened to keep both finite."""
-    n_toxic = labels.sum()
-    targets = np.where(labels == 1, (n_toxic + 1) / (n_toxic + 2), 1 / (len(labels) - n_toxic + 2))
+    n_toxic, n_clean = shares[labels == 1].sum(), shares[labels == 0].sum()
+    targets = np.where(labels == 1, (n_toxic + 1) / (n_toxic + 2), 1 / (n_clean + 2))
     design, curve = np.column_stack([np.ones(len(votes)), votes]), np.zeros(2)
     for _ in range(100):
         predicted = _logistic(design @ curve)
-        curvature = design.T * (predicted * (1 - predicted)) @ design + 1e-9 * np.eye(2)
-        step = np.linalg.solve(curvature, design.T @ (predicted - targets))
+        curvature = design.T * (shares * predicted * (1 - predicted)) @ design + 1e-9 * np.eye(2)
+        step = np.linalg.solve(curvature, design.T @ (shares * (predicted - targets)))
         curve -= step / max(1, np.abs(step).max() / 2)
     return float(curve[0]), float(curve[1])

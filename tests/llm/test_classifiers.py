@@ -2,6 +2,7 @@
 
 import math
 import random
+import string
 from collections import Counter
 from dataclasses import replace
 
@@ -38,6 +39,18 @@ def _insulting(seed: int) -> str:
     return " ".join(words)
 
 
+def _rare_words(seed: int, n_words: int) -> list[str]:
+    rng = random.Random(seed)
+    return ["".join(rng.choices(string.ascii_lowercase, k=8)) for _ in range(n_words)]
+
+
+def _with_more_toxic_examples(spark, texts, more):
+    added = list(enumerate(more, start=len(texts)))
+    table = documents(spark, [*enumerate(texts), *added])
+    marks = [(i, int(i % 5 == 0)) for i in range(LEARNED)] + [(i, 1) for i, _ in added]
+    return table, train_toxicity_model(table, _labels(spark, marks), "mark")
+
+
 @pytest.fixture(scope="module")
 def abusive(spark):
     texts = [prose(i, 100) if i % 5 else _insulting(i) for i in range(600)]
@@ -113,6 +126,34 @@ def test_a_stray_word_in_a_long_text_is_told_from_a_tirade(spark):
     assert sorted(row.doc_id for row in flagged) == list(range(LEARNED, 600, 10))
 
 
+@pytest.mark.parametrize("changed", [1, 300])
+def test_near_copies_of_a_long_toxic_text_count_once(spark, abusive, changed):
+    # The long text and its altered copies are made up for the test.
+    texts, long, copies = abusive[0], _rare_words(0, 6000), []
+    for seed in range(1, 301):
+        places = random.Random(seed).sample(range(len(long)), changed)
+        edits = dict(zip(places, _rare_words(seed, changed)))
+        copies.append(" ".join(edits.get(at, word) for at, word in enumerate(long)) + " snerd" * 9)
+    table, model = _with_more_toxic_examples(spark, texts, copies)
+    scored = score_toxicity(table, model).select("doc_id", "score", "predicted").collect()
+    held_out = scored[LEARNED : len(texts)]
+    assert [row.predicted for row in held_out] == [int(row.doc_id % 5 == 0) for row in held_out]
+    assert np.mean([row.score for row in held_out]) == pytest.approx(0.2, abs=0.02)
+    assert all(row.predicted for row in scored[len(texts) :])
+    assert set(long).isdisjoint(model.vocabulary.to_pylist())
+    assert len(model.example_ids) == LEARNED + len(copies)
+
+
+def test_every_telling_term_is_kept_however_many_there_are(spark, abusive):
+    # Made-up insults, each in 20 of the added texts. Their order differs, so none is a near copy.
+    insults = _rare_words(0, 4000)
+    tirades = [" ".join(random.Random(i).sample(insults[i % 4 :: 4], 1000)) for i in range(80)]
+    _, model = _with_more_toxic_examples(spark, abusive[0], tirades)
+    assert set(insults) <= set(model.vocabulary.to_pylist())
+    scored = score_toxicity(documents(spark, enumerate(insults)), model)
+    assert scored.where(f"size(neighbours) = {model.k}").count() == len(insults)
+
+
 @pytest.mark.parametrize("marks", [[], [0] * 8, [1] * 8], ids=["none", "zeros", "ones"])
 def test_too_few_labels_give_the_prior(spark, marks):
     table = documents(spark, [(i, prose(i, 20)) for i in range(10)])
